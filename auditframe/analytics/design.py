@@ -1,4 +1,4 @@
-"""The sample as a survey: chances of being drawn, weights, evidence of fairness, and its reach."""
+"""The design of the sample: chances of being drawn, weights, evidence of fairness, and reach."""
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -60,13 +60,16 @@ def raked_weights(sources: Sources, policy: Policy = STANDARD, iterations: int =
 
 
 def first_draw_fairness(sources: Sources, policy: Policy = STANDARD, seed: int = 0) -> DataFrame:
-    """Draw one case per owner, and compare each claim type's draws with what a fair draw expects."""
+    """Draw one case per owner, and compare each claim type's draws with their expectation."""
     order = RoundRobin(["employee"], "stratum", ["pool", "candidate_id"], seed)
     candidates = stratified_population(sources, policy=policy)
     candidates = pin(candidates.select("employee", "stratum", *order.key))
     own_types = F.count("*").over(Window.partitionBy("employee"))
     expected = group_sizes(candidates, ["employee", "stratum"], "candidates").select(
-        "stratum", "candidates", F.lit(1).alias("employees"), (1 / own_types).alias("expected_draws")
+        "stratum",
+        "candidates",
+        F.lit(1).alias("employees"),
+        (1 / own_types).alias("expected_draws"),
     )
     drawn = order.sample(candidates, 1).select("stratum", F.lit(1).alias("draws"))
     return sum_across([expected, drawn], ["stratum"]).withColumnRenamed("stratum", "claim_type")

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml import PipelineModel
+from pyspark.ml import Transformer
 from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression, Regressor
 from pyspark.sql import Column, DataFrame
@@ -26,8 +26,7 @@ PAYOUT_INPUTS = ("claim_type", "business_line", "contract_type")
 # The most effects that MLlib fits by normal equations. Rarer categories count as unseen.
 _MAX_EFFECTS = 4_096
 
-# Prior beliefs. A category shifts the log odds of refusal by about 1 / sqrt(penalty), and needs
-# about ``penalty`` payments before half of its apparent effect on payouts is believed.
+# Ridge penalties worth a few rows each: they hold back only the effects of rare categories.
 _REFUSAL_PENALTY = 1.0
 _PAYOUT_PENALTY = 1.0
 
@@ -37,11 +36,13 @@ class CategoryModel:
     """A fitted regression on categorical columns."""
 
     inputs: Sequence[str]
-    stages: PipelineModel
+    encoding: Transformer
+    regression: Transformer
 
     def predict(self, rows: DataFrame, name: str) -> DataFrame:
         """Add the model's estimate as the column ``name``."""
-        predicted = self.stages.transform(rows.withColumn("_terms", _terms(self.inputs)))
+        encoded = self.encoding.transform(rows.withColumn("_terms", _terms(self.inputs)))
+        predicted = self.regression.transform(encoded)
         return predicted.select(*rows.columns, F.col("prediction").alias(name))
 
 
@@ -111,15 +112,15 @@ def compare_payouts(payments: DataFrame, model: CategoryModel) -> DataFrame:
 
 
 def _terms(inputs: Sequence[str]) -> Column:
-    """Name each row's categories, such as ``claim_type=ZGON``; a null one is just ``claim_type``."""
+    """Name each row's categories, such as ``claim_type=ZGON``, or ``claim_type`` for null."""
     return F.array(*(F.concat_ws("=", F.lit(name), fold(name)) for name in inputs))
 
 
 def _cells(rows: DataFrame, inputs: Sequence[str], outcome: Column, neutral: float) -> DataFrame:
     """Average the outcome per combination of categories, weighted by its number of rows.
 
-    Two imaginary rows with a neutral outcome keep the fit finite when all real rows agree or there
-    are none.
+    Two imagined rows with a neutral outcome, one of them in a category of its own, leave something
+    finite to fit when all real rows agree or there are none.
     """
     observed = (
         rows.groupBy(*folded(*inputs))
@@ -134,4 +135,4 @@ def _cells(rows: DataFrame, inputs: Sequence[str], outcome: Column, neutral: flo
 def _fit(cells: DataFrame, inputs: Sequence[str], regression: Regressor) -> CategoryModel:
     encoder = CountVectorizer(inputCol="_terms", outputCol="features", vocabSize=_MAX_EFFECTS)
     encoding = encoder.fit(cells)
-    return CategoryModel(inputs, PipelineModel([encoding, regression.fit(encoding.transform(cells))]))
+    return CategoryModel(inputs, encoding, regression.fit(encoding.transform(cells)))

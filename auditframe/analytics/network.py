@@ -54,7 +54,7 @@ def influence(approvals: DataFrame, iterations: int = 20) -> DataFrame:
     """
     pairs = group_sizes(approvals.distinct(), ["registrar", "approver"])
     edges = pin(pairs.toDF("source", "target", "weight"))
-    approved = edges.groupBy(F.col("target").alias("employee")).agg(F.sum("weight").alias("approvals"))
+    approved = edges.groupBy("target").sum("weight").toDF("employee", "approvals")
     return (
         page_rank(edges, iterations)
         .toDF("employee", "influence")

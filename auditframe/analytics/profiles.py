@@ -30,7 +30,8 @@ def assign_profiles(shares: DataFrame, profiles: int = 4, seed: int = 0) -> Data
     """Cluster :func:`work_shares` by k-means, numbering from the most fast-track work down."""
     shares = pin(shares)
     features = array_to_vector(F.array(*SHARES))
-    mixes = pin(group_sizes(shares, SHARES, "weight").withColumn("features", features))
+    mixes = group_sizes(shares, SHARES, "weight").sortWithinPartitions(*SHARES)
+    mixes = pin(mixes.withColumn("features", features))
     clusters = min(profiles, mixes.count())
     if clusters < 2:
         return shares.withColumn("profile", F.lit(1))

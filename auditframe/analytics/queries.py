@@ -8,69 +8,69 @@ from auditframe.audit.pools import population
 from auditframe.audit.queries import PERIOD
 from auditframe.audit.roster import audit_roster
 from auditframe.functions.periods import period_bounds
-from auditframe.sources.tables import Sources, read_table
+from auditframe.sources.tables import Inputs, as_sources, read_table
 
 
-def inclusion_probability(spark: SparkSession, folder: str, period: int = PERIOD) -> DataFrame:
+def inclusion_probability(spark: SparkSession, inputs: Inputs, period: int = PERIOD) -> DataFrame:
     """Each candidate's chance of being drawn in its fixed-quota stage, to weight findings by."""
-    chances = design.inclusion_chances(Sources(spark, folder), period)
+    chances = design.inclusion_chances(as_sources(spark, inputs), period)
     return chances.selectExpr(
         "pool", "candidate_id", "employee", "stratum AS claim_type", "probability"
     )
 
 
-def sample_weight_raking(spark: SparkSession, folder: str) -> DataFrame:
+def sample_weight_raking(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Weights for the stored cases that undo the draw's tilt towards rare claim types."""
-    return design.raked_weights(Sources(spark, folder))
+    return design.raked_weights(as_sources(spark, inputs))
 
 
-def sampler_fairness(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:
+def sampler_fairness(spark: SparkSession, inputs: Inputs, seed: int = 0) -> DataFrame:
     """Evidence that small claim types are drawn as readily as large ones."""
-    return design.first_draw_fairness(Sources(spark, folder), seed=seed)
+    return design.first_draw_fairness(as_sources(spark, inputs), seed=seed)
 
 
-def approx_distinct_claims(spark: SparkSession, folder: str) -> DataFrame:
+def approx_distinct_claims(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """About how many claim files each pool touches, per month and cumulatively."""
-    return design.claims_reached(Sources(spark, folder))
+    return design.claims_reached(as_sources(spark, inputs))
 
 
-def approval_circles(spark: SparkSession, folder: str) -> DataFrame:
+def approval_circles(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The groups of employees who approve one another's large payouts."""
-    return network.circles(network.second_approvals(read_table(spark, folder, "payments")))
+    return network.circles(network.second_approvals(read_table(spark, inputs, "payments")))
 
 
-def approver_influence(spark: SparkSession, folder: str) -> DataFrame:
+def approver_influence(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How much of the second-approval control rests on each person."""
-    return network.influence(network.second_approvals(read_table(spark, folder, "payments")))
+    return network.influence(network.second_approvals(read_table(spark, inputs, "payments")))
 
 
-def refusal_risk_model(spark: SparkSession, folder: str, period: int = PERIOD) -> DataFrame:
+def refusal_risk_model(spark: SparkSession, inputs: Inputs, period: int = PERIOD) -> DataFrame:
     """How likely a refusal was for each component decided since ``period`` began."""
     cutoff, _ = period_bounds(period)
-    components = models.decided_components(read_table(spark, folder, "dashboard"))
+    components = models.decided_components(read_table(spark, inputs, "dashboard"))
     recent = components.where(F.col("decision_date") >= cutoff)
     scored = models.fit_refusals(components, cutoff).predict(recent, "refusal_probability")
     return scored.select("component_id", "refused", "refusal_probability")
 
 
-def expected_payout_model(spark: SparkSession, folder: str, period: int = PERIOD) -> DataFrame:
+def expected_payout_model(spark: SparkSession, inputs: Inputs, period: int = PERIOD) -> DataFrame:
     """How each payout since ``period`` began compares with what such a request usually pays."""
     cutoff, _ = period_bounds(period)
-    payments = models.settled_payments(read_table(spark, folder, "payments"))
+    payments = models.settled_payments(read_table(spark, inputs, "payments"))
     recent = payments.where(F.col("decision_date") >= cutoff)
     compared = models.compare_payouts(recent, models.fit_payouts(payments, cutoff))
     return compared.select("payment_id", "payout_amount", "expected_payout", "payout_ratio")
 
 
-def employee_work_profiles(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:
+def employee_work_profiles(spark: SparkSession, inputs: Inputs, seed: int = 0) -> DataFrame:
     """Four kinds of work that audited employees really do, beside the role they are audited in."""
-    sources = Sources(spark, folder)
+    sources = as_sources(spark, inputs)
     shares = profiles.work_shares(population(sources), audit_roster(sources))
     return profiles.assign_profiles(shares, seed=seed)
 
 
 def risk_guided_audit_sample(
-    spark: SparkSession, folder: str, period: int = PERIOD, seed: int = 0
+    spark: SparkSession, inputs: Inputs, period: int = PERIOD, seed: int = 0
 ) -> DataFrame:
     """The month's sample under the usual quotas, leaning towards cases with surprising outcomes."""
-    return risk.draw_by_risk(Sources(spark, folder), period, seed=seed)
+    return risk.draw_by_risk(as_sources(spark, inputs), period, seed=seed)

@@ -5,11 +5,13 @@ surprises the models of earlier months: a refusal of the kind that is usually pa
 kind that is usually refused or far from the usual amount, or an opinion against the odds.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditframe.analytics import models
-from auditframe.audit.jobs import INPUTS
+from auditframe.audit.jobs import AUDIT_TABLES
 from auditframe.audit.pools import PAYMENT_POOLS, stratified_population
 from auditframe.audit.roster import audit_roster
 from auditframe.audit.sample import in_sample_layout
@@ -30,15 +32,13 @@ MIN_RISK = 0.01
 
 def score_candidates(sources: Sources, period: int, policy: Policy = STANDARD) -> DataFrame:
     """Give each candidate of a month a ``risk`` from 0 to 1, learned from earlier months only."""
-    sources.open(*INPUTS)
+    sources.open(*AUDIT_TABLES)
     month_start, _ = period_bounds(period)
     trainings = [
-        (models.fit_refusals, models.decided_components(sources["dashboard"])),
-        (models.fit_payouts, models.settled_payments(sources["payments"])),
+        partial(models.fit_refusals, models.decided_components(sources["dashboard"])),
+        partial(models.fit_payouts, models.settled_payments(sources["payments"])),
     ]
-    refusals, payouts = map_concurrently(
-        sources.spark, lambda training: training[0](training[1], month_start), trainings
-    )
+    refusals, payouts = map_concurrently(sources.spark, lambda fit: fit(month_start), trainings)
     details = [*CASE_DETAILS.names, "payout_amount", "medical_decision"]
     candidates = stratified_population(sources, [period], policy, details=details)
     scored = payouts.predict(refusals.predict(candidates, "refusal_chance"), "usual_log_share")
@@ -53,7 +53,7 @@ def _decision_surprise() -> Column:
 
 
 def _amount_surprise() -> Column:
-    """Rate a payout's distance from the usual one; amounts that cannot be compared rate one half."""
+    """Rate a payout's distance from the usual one; incomparable amounts rate one half."""
     distance = F.pow((models.log_share_paid() - F.col("usual_log_share")) / SUSPICIOUS_LOG_RATIO, 2)
     surprise = F.coalesce(distance / (1 + distance), F.lit(0.5))
     return F.when(F.col("pool").isin(*PAYMENT_POOLS), surprise).otherwise(0.0)
@@ -66,6 +66,7 @@ def draw_by_risk(
 
     A ``focus`` of 0 gives the ordinary audit; a large one always takes the riskiest cases.
     """
-    candidates = score_candidates(sources, period, policy).withColumn("weight", F.pow("risk", focus))
+    scored = score_candidates(sources, period, policy)
+    candidates = scored.withColumn("weight", F.pow("risk", focus))
     draws = draw_cascade(candidates, audit_roster(sources), policy, seed, weight="weight")
     return in_sample_layout(draws, "risk")

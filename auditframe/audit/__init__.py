@@ -1 +1 @@
-"""The monthly audit: who is audited, which cases qualify, and the job that draws and stores them."""
+"""The monthly audit: who is audited, which cases qualify, and the job that draws them."""

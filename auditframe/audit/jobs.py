@@ -6,10 +6,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from auditframe.audit.ledger import Ledger, Verdict, over_cap
-from auditframe.audit.pools import CASE_TABLES, population, stratified_population
+from auditframe.audit.pools import CASE_TABLES, periods_with_candidates, stratified_population
 from auditframe.audit.roster import audit_roster
 from auditframe.audit.sample import draw_sample, summarize
-from auditframe.functions.periods import period_bounds, periods_in, previous_period
+from auditframe.functions.periods import previous_period
 from auditframe.joblog.events import REJECTED
 from auditframe.plans.draw import draw_cascade
 from auditframe.plans.policy import STANDARD, Policy
@@ -17,7 +17,7 @@ from auditframe.sources.scratch import pin
 from auditframe.sources.tables import Sources
 
 JOB_NAME = "monthly_audit"
-INPUTS = (*CASE_TABLES, "staff", "roster_keys")
+AUDIT_TABLES = (*CASE_TABLES, "staff", "roster_keys")
 
 
 @dataclass(frozen=True)
@@ -41,17 +41,17 @@ def run_audit(
     Both outputs are stored or neither is, so a run that fails or is killed can simply be started
     again. Errors are logged and then raised.
     """
-    return _run(sources, ledger, [period or previous_period()], policy, seed)
+    return _run(sources, ledger, [previous_period() if period is None else period], policy, seed)
 
 
 def redraw_month(
     sources: Sources, ledger: Ledger, period: int, policy: Policy = STANDARD, seed: int = 0
 ) -> AuditResult:
-    """Remove a month from the ledger and audit it again. If that is rejected, it stays removed."""
-    period_bounds(period)
-    sources.open(*INPUTS)
-    ledger.delete_period(period)
-    return run_audit(sources, ledger, period, policy, seed)
+    """Audit a month again, in place of whatever the ledger holds for it.
+
+    The old rows are removed once the new ones are drawn, and stay removed if those are rejected.
+    """
+    return _run(sources, ledger, [period], policy, seed, remove_first=True)
 
 
 def backfill(
@@ -66,7 +66,7 @@ def backfill(
     Each run draws several months in one pass over the sources and commits them together. What is
     due is read from the ledger, so a restart continues after the last commit.
     """
-    due = due_periods(sources, ledger, policy)
+    due = periods_with_candidates(sources, policy, skip=ledger.periods())
     results = []
     for first in range(0, len(due), months_per_run):
         results.append(_run(sources, ledger, due[first : first + months_per_run], policy, seed))
@@ -76,11 +76,6 @@ def backfill(
     return results
 
 
-def due_periods(sources: Sources, ledger: Ledger, policy: Policy = STANDARD) -> list[int]:
-    """List the months that have a candidate, under any owner, and no row in either output."""
-    return sorted(set(periods_in(population(sources, policy=policy))) - ledger.periods())
-
-
 def dry_run(
     sources: Sources, stored: DataFrame, period: int, policy: Policy = STANDARD
 ) -> DataFrame:
@@ -90,13 +85,21 @@ def dry_run(
 
 
 def _run(
-    sources: Sources, ledger: Ledger, periods: Collection[int], policy: Policy, seed: int
+    sources: Sources,
+    ledger: Ledger,
+    periods: Collection[int],
+    policy: Policy,
+    seed: int,
+    remove_first: bool = False,
 ) -> AuditResult:
     with ledger.log.run(JOB_NAME) as run:
-        sources.open(*INPUTS)
+        sources.open(*AUDIT_TABLES)
         sample = pin(draw_sample(sources, periods, policy, seed))
         summary = summarize(sample, audit_roster(sources), periods, policy)
         run.reach_middle()
+        if remove_first:
+            for period in periods:
+                ledger.delete_period(period)
         verdict = ledger.publish(sample, summary, policy.cap, run.run_id)
         run.end(verdict.outcome)
     return AuditResult(run.run_id, tuple(periods), verdict)

@@ -1,17 +1,18 @@
 """The audit's stored outputs: the sample, the summary and the log of its runs."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
+from datetime import datetime, timezone
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditframe.functions.text import folded
 from auditframe.joblog.events import COMMITTED, REJECTED, RunLog
-from auditframe.operators.grouping import count_each
+from auditframe.operators.grouping import sum_across
 from auditframe.plans.policy import CAP, STAGES
 from auditframe.session import map_concurrently
-from auditframe.sources.loads import append_with_ids, reserve_ids, restart_ids
+from auditframe.sources.loads import append_with_ids, reserve_ids
 from auditframe.sources.schemas import BIGINT, INT, TABLES, TEXT, extended
 from auditframe.sources.scratch import pin
 from auditframe.sources.store import Change, Store
@@ -49,12 +50,10 @@ class Verdict:
 
 def slot_usage(stored: DataFrame, offered: DataFrame) -> DataFrame:
     """Count ``stored_rows`` and ``new_rows`` per period and folded employee, nulls included."""
-    old = stored.select("period", "employee", F.lit(False).alias("is_new"))
-    return (
-        old.union(offered.select("period", "employee", F.lit(True)))
-        .groupBy("period", *folded("employee"))
-        .agg(F.count_if(~F.col("is_new")).alias("stored_rows"), F.count_if("is_new").alias("new_rows"))
-    )
+    keys, one = ["period", *folded("employee")], F.lit(1)
+    old = stored.select(*keys, one.alias("stored_rows"))
+    new = offered.select(*keys, one.alias("new_rows"))
+    return sum_across([old, new], ["period", "employee"])
 
 
 def over_cap(stored: DataFrame, offered: DataFrame, cap: int = CAP) -> DataFrame:
@@ -64,14 +63,15 @@ def over_cap(stored: DataFrame, offered: DataFrame, cap: int = CAP) -> DataFrame
 
 
 def check_cap(stored: DataFrame, offered: DataFrame, cap: int = CAP) -> Verdict:
-    """Judge an offer. This is only a cap: a rerun passes if it leaves nobody above it."""
+    """Check an offer. This is only a cap: a rerun passes if it leaves nobody above it."""
     count = F.col("stored_rows") + F.col("new_rows")
-    totals = slot_usage(stored, offered).agg(F.sum("new_rows"), F.max(count), F.count_if(count > cap))
+    usage = slot_usage(stored, offered)
+    totals = usage.agg(F.sum("new_rows"), F.max(count), F.count_if(count > cap))
     return Verdict(*(value or 0 for value in totals.first()))
 
 
 class Ledger:
-    """Both audit outputs under one path. They always change together."""
+    """Both audit outputs, which always change together; without a path, a new scratch ledger."""
 
     def __init__(self, spark: SparkSession, path: str | None = None):
         self.store = Store(spark, path)
@@ -92,14 +92,18 @@ class Ledger:
         snapshot = self.store.snapshot()
         return snapshot.read(SAMPLE), snapshot.read(SUMMARY)
 
-    def row_counts(self, *keys: Column | str) -> DataFrame:
-        """Count ``sample_rows`` and ``summary_rows``, in all or by columns that both outputs have."""
-        names = ("sample_rows", "summary_rows")
-        sample, summary = (
-            rows.withColumn("output", F.lit(name)) for name, rows in zip(names, self.outputs())
-        )
-        both = sample.unionByName(summary, allowMissingColumns=True)
-        return both.groupBy(*keys).agg(*count_each("output", names))
+    def as_inputs(self) -> dict[str, DataFrame]:
+        """Return the outputs and the log as input tables, to give to :class:`Sources`."""
+        tables = {name: rows.to(TABLES[name]) for name, rows in zip(OUTPUTS, self.outputs())}
+        return {**tables, "run_events": self.log.events()}
+
+    def row_counts(self, *keys: str) -> DataFrame:
+        """Count ``sample_rows`` and ``summary_rows``, in all or by period and folded employee."""
+        marked = [
+            rows.select("period", *folded("employee")).select(*keys, F.lit(1).alias(name))
+            for name, rows in zip(("sample_rows", "summary_rows"), self.outputs())
+        ]
+        return sum_across(marked, keys)
 
     def periods(self) -> set[int]:
         """Return the months for which either output holds a row."""
@@ -111,12 +115,9 @@ class Ledger:
         with self.store.change() as change:
             if any(change.partitions(table) for table in OUTPUTS):
                 raise ValueError(f"{self.store.path} already holds audits")
-
-            def load(table: str) -> None:
-                restart_ids(change, table)
-                change.append(table, sample if table == SAMPLE else summary)
-
-            map_concurrently(self.store.spark, load, OUTPUTS)
+            _create_outputs(change)
+            loads = {SAMPLE: sample, SUMMARY: summary}
+            map_concurrently(change.spark, lambda table: change.append(table, loads[table]), loads)
 
     def publish(
         self, sample: DataFrame, summary: DataFrame, cap: int = CAP, run_id: int | None = None
@@ -154,13 +155,14 @@ class Ledger:
 def _create_outputs(change: Change) -> None:
     for table, schema in _SCHEMAS.items():
         change.create(table, schema, "period", computed_total() if table == SUMMARY else None)
-        restart_ids(change, table)
 
 
 def _append_outputs(
     change: Change, sample: DataFrame, summary: DataFrame, run_id: int | None
 ) -> None:
+    loads, now = {SAMPLE: sample, SUMMARY: summary}, datetime.now(timezone.utc)
+
     def append(table: str) -> None:
-        append_with_ids(change, table, sample if table == SAMPLE else summary, run_id=run_id)
+        append_with_ids(change, table, loads[table], at=now, run_id=run_id)
 
-    map_concurrently(change.spark, append, OUTPUTS)
+    map_concurrently(change.spark, append, loads)

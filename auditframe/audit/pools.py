@@ -11,7 +11,8 @@ medical_opinion  Opinions on a component someone else registered     The author
 ===============  ==================================================  =====================
 
 The ``*_cases`` functions keep all source rows and columns, repeats included, and add ``pool``,
-``candidate_id``, ``employee`` (the folded owner) and ``case_date``. ``periods=None`` means any month.
+``candidate_id``, ``employee`` (the folded owner) and ``case_date``. Wherever ``periods`` is
+``None``, all months are taken.
 """
 
 import operator
@@ -22,7 +23,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from auditframe.functions.periods import dated_in, period_of
+from auditframe.functions.periods import dated_in, is_period, period_of, periods_in
 from auditframe.functions.text import fold
 from auditframe.functions.values import choose
 from auditframe.operators.grouping import collapse_copies
@@ -55,7 +56,9 @@ _POOL_TABLES = {
 
 def paid_out(payments: DataFrame) -> DataFrame:
     """Keep the payments that were paid on a paid-out component."""
-    return payments.where((fold("payment_status") == "PAID") & (fold("component_status") == "PAIDOUT"))
+    return payments.where(
+        (fold("payment_status") == "PAID") & (fold("component_status") == "PAIDOUT")
+    )
 
 
 def self_approved() -> Column:
@@ -236,3 +239,24 @@ def stratified_population(
     return population(sources, periods, policy, pools, columns).withColumn(
         "stratum", fold("claim_type")
     )
+
+
+def periods_with_candidates(
+    sources: Sources, policy: Policy = STANDARD, skip: Collection[int] = ()
+) -> list[int]:
+    """List the months, other than ``skip``, in which any owner has a candidate.
+
+    Payments and refusals need only a scan. Opinions need four joins, so they are traced only for
+    months that have nothing else.
+    """
+    payments, dashboard, opinions, *_ = sources.open(*CASE_TABLES)
+
+    def months(rows: DataFrame, day: str) -> set[int]:
+        unknown = rows.where(~dated_in(day, filter(is_period, skip)))
+        return set(periods_in(unknown.select(period_of(day).alias("period"))))
+
+    cases = [payment_cases(payments, None, policy.payout_limit), refusal_cases(dashboard)]
+    found = months(union_all(rows.select("case_date") for rows in cases), "case_date")
+    if in_doubt := months(opinions, "medical_opinion_date") - found:
+        found.update(periods_in(population(sources, in_doubt, policy, ["medical_opinion"])))
+    return sorted(found)

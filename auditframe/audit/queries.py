@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import TimestampType
 
 from auditframe.audit import jobs, roster, sample, stages
+from auditframe.audit.jobs import AUDIT_TABLES
 from auditframe.audit.ledger import Ledger
 from auditframe.audit.pools import list_pool, population, stratified_population
 from auditframe.functions.text import folded
@@ -21,170 +22,173 @@ from auditframe.plans.policy import CAP, LEGACY, MEDICAL, REGULAR, STAGES, STAND
 from auditframe.sources.loads import append_with_ids
 from auditframe.sources.schemas import BIGINT, MONEY, extended
 from auditframe.sources.store import Store
-from auditframe.sources.tables import Sources, read_table
+from auditframe.sources.tables import Inputs, Sources, as_sources, read_table
 
 PERIOD = 201909
 
 
-def audit_roster(spark: SparkSession, folder: str) -> DataFrame:
+def audit_roster(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The audited employees and their roles."""
-    return roster.audit_roster(Sources(spark, folder))
+    return roster.audit_roster(as_sources(spark, inputs))
 
 
-def candidate_pools(spark: SparkSession, folder: str) -> DataFrame:
+def candidate_pools(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every auditable case of every month, under the employee who answers for it."""
     details = ["claim_type", "claim_no"]
-    candidates = population(Sources(spark, folder), details=details)
+    candidates = population(as_sources(spark, inputs), details=details)
     return candidates.select("pool", "candidate_id", *EMPLOYEE_MONTH, *folded(*details), "copies")
 
 
-def pool_fast_track(spark: SparkSession, folder: str, period: int = PERIOD) -> DataFrame:
+def pool_fast_track(spark: SparkSession, inputs: Inputs, period: int = PERIOD) -> DataFrame:
     """The month's small payouts that a single person registered and approved."""
-    return list_pool(Sources(spark, folder), "fast_track", period)
+    return list_pool(as_sources(spark, inputs), "fast_track", period)
 
 
-def pool_refusal(spark: SparkSession, folder: str, period: int = PERIOD) -> DataFrame:
+def pool_refusal(spark: SparkSession, inputs: Inputs, period: int = PERIOD) -> DataFrame:
     """The month's refused components, under whoever registered them."""
-    return list_pool(Sources(spark, folder), "refusal", period)
+    return list_pool(as_sources(spark, inputs), "refusal", period)
 
 
-def pool_second_approval(spark: SparkSession, folder: str, period: int = PERIOD) -> DataFrame:
+def pool_second_approval(spark: SparkSession, inputs: Inputs, period: int = PERIOD) -> DataFrame:
     """The month's large payouts with a second approver, under whoever registered them."""
-    return list_pool(Sources(spark, folder), "second_approval", period)
+    return list_pool(as_sources(spark, inputs), "second_approval", period)
 
 
-def pool_approval(spark: SparkSession, folder: str, period: int = PERIOD) -> DataFrame:
+def pool_approval(spark: SparkSession, inputs: Inputs, period: int = PERIOD) -> DataFrame:
     """The month's large payouts with a second approver, under that approver."""
-    return list_pool(Sources(spark, folder), "approval", period)
+    return list_pool(as_sources(spark, inputs), "approval", period)
 
 
-def pool_medical_opinion(spark: SparkSession, folder: str, period: int = PERIOD) -> DataFrame:
+def pool_medical_opinion(spark: SparkSession, inputs: Inputs, period: int = PERIOD) -> DataFrame:
     """The month's independent medical opinions, under their author."""
-    return list_pool(Sources(spark, folder), "medical_opinion", period)
+    return list_pool(as_sources(spark, inputs), "medical_opinion", period)
 
 
-def pool_medical_favourable(spark: SparkSession, folder: str, period: int = PERIOD) -> DataFrame:
+def pool_medical_favourable(spark: SparkSession, inputs: Inputs, period: int = PERIOD) -> DataFrame:
     """The month's independent medical opinions, without those that advise refusal."""
     policy = replace(STANDARD, favourable_opinions_only=True)
-    return list_pool(Sources(spark, folder), "medical_opinion", period, policy)
+    return list_pool(as_sources(spark, inputs), "medical_opinion", period, policy)
 
 
 def stored_pools(
-    spark: SparkSession, folder: str, period: int = PERIOD, store: str | None = None
+    spark: SparkSession, inputs: Inputs, period: int = PERIOD, store: str | None = None
 ) -> DataFrame:
     """Store the month's fast-track and refusal pools as two loads with consecutive ids."""
-    sources = Sources(spark, folder)
+    sources = as_sources(spark, inputs)
     loads = [list_pool(sources, pool, period) for pool in ("fast_track", "refusal")]
     layout, tables = loads[0].schema, Store(spark, store)
     tables.create_if_absent("pools", extended(layout, id=BIGINT, loaded_at=TimestampType()))
     for load in loads:
         with tables.change() as change:
             append_with_ids(change, "pools", load, layout.names, order_by=["candidate_id"])
-    return tables.read("pools").select("id", *EMPLOYEE_MONTH, "category", "candidate_id", "loaded_at")
+    stored = tables.read("pools")
+    return stored.select("id", *EMPLOYEE_MONTH, "category", "candidate_id", "loaded_at")
 
 
-def pool_sizes(spark: SparkSession, folder: str, period: int = PERIOD) -> DataFrame:
+def pool_sizes(spark: SparkSession, inputs: Inputs, period: int = PERIOD) -> DataFrame:
     """How much there is to draw from for each audited employee."""
-    return sample.pool_overview(Sources(spark, folder), [period]).drop("period")
+    return sample.pool_overview(as_sources(spark, inputs, *AUDIT_TABLES), [period]).drop("period")
 
 
-def remaining_quota(spark: SparkSession, folder: str, period: int = PERIOD) -> DataFrame:
+def remaining_quota(spark: SparkSession, inputs: Inputs, period: int = PERIOD) -> DataFrame:
     """Why each stage draws as many cases as it does, employee by employee."""
-    sizes = sample.pool_sizes(_audit_inputs(spark, folder), [period])
+    sizes = sample.pool_sizes(as_sources(spark, inputs, *AUDIT_TABLES), [period])
     return explain_cascade(sizes, STANDARD).drop("period")
 
 
-def audit_summary(spark: SparkSession, folder: str, period: int = PERIOD) -> DataFrame:
+def audit_summary(spark: SparkSession, inputs: Inputs, period: int = PERIOD) -> DataFrame:
     """The number of cases drawn per employee and stage."""
-    return sample.plan_summary(_audit_inputs(spark, folder), [period])
+    return sample.plan_summary(as_sources(spark, inputs, *AUDIT_TABLES), [period])
 
 
-def legacy_audit_summary(spark: SparkSession, folder: str, period: int = PERIOD) -> DataFrame:
+def legacy_audit_summary(spark: SparkSession, inputs: Inputs, period: int = PERIOD) -> DataFrame:
     """The counters that the legacy policy reports, miscounted top-ups included."""
-    return sample.plan_summary(_audit_inputs(spark, folder), [period], LEGACY)
+    return sample.plan_summary(as_sources(spark, inputs, *AUDIT_TABLES), [period], LEGACY)
 
 
-def round_robin_sample(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:
+def round_robin_sample(spark: SparkSession, inputs: Inputs, seed: int = 0) -> DataFrame:
     """Five payments per registrar and month, spread over as many claim types as possible."""
-    draws = stages.sample_payments(read_table(spark, folder, "payments"), CAP, seed)
+    draws = stages.sample_payments(read_table(spark, inputs, "payments"), CAP, seed)
     return draws.select(*EMPLOYEE_MONTH, "draw_no", "turn", "claim_type", "payment_id")
 
 
-def review_queue(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:
+def review_queue(spark: SparkSession, inputs: Inputs, seed: int = 0) -> DataFrame:
     """Every pool in drawing order: the next case to take when a drawn one falls through."""
-    queues = stages.review_queues(Sources(spark, folder), seed=seed)
+    queues = stages.review_queues(as_sources(spark, inputs), seed=seed)
     return queues.select(*EMPLOYEE_MONTH, "pool", "queue_no", "turn", *_drawn_case())
 
 
-def quota_sample(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:
+def quota_sample(spark: SparkSession, inputs: Inputs, seed: int = 0) -> DataFrame:
     """The fixed-quota stages of all months."""
-    sources = _audit_inputs(spark, folder)
+    sources = as_sources(spark, inputs, *AUDIT_TABLES)
     candidates, quotas = stratified_population(sources), stages.fixed_quota_table(spark)
     draws = draw_fixed_quotas(candidates, roster.audit_roster(sources), quotas, seed)
     return draws.select(*EMPLOYEE_MONTH, "audit_role", "stage", "draw_no", "turn", *_drawn_case())
 
 
-def approval_fill(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:
+def approval_fill(spark: SparkSession, inputs: Inputs, seed: int = 0) -> DataFrame:
     """The approvals that fill regular employees' free slots, in all months."""
-    draws = stages.fill_with_approvals(Sources(spark, folder), seed=seed)
+    draws = stages.fill_with_approvals(as_sources(spark, inputs), seed=seed)
     return draws.select(*EMPLOYEE_MONTH, "free_slots", "draw_no", "turn", *_drawn_case())
 
 
-def top_up_stored_months(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:
+def top_up_stored_months(spark: SparkSession, inputs: Inputs, seed: int = 0) -> DataFrame:
     """The top-ups that past audits owe to regular employees."""
-    draws = stages.missed_top_ups(Sources(spark, folder), seed=seed)
+    draws = stages.missed_top_ups(as_sources(spark, inputs), seed=seed)
     return draws.select(*EMPLOYEE_MONTH, "free_slots", "draw_no", "turn", "pool", *_drawn_case())
 
 
 def regular_top_up(
-    spark: SparkSession, folder: str, period: int = PERIOD, seed: int = 0
+    spark: SparkSession, inputs: Inputs, period: int = PERIOD, seed: int = 0
 ) -> DataFrame:
     """The undrawn cases with which regular employees are brought up to the cap."""
-    return _top_up(_audit_inputs(spark, folder), period, STANDARD, REGULAR, seed)
+    return _top_up(as_sources(spark, inputs, *AUDIT_TABLES), period, STANDARD, REGULAR, seed)
 
 
 def legacy_medical_top_up(
-    spark: SparkSession, folder: str, period: int = PERIOD, seed: int = 0
+    spark: SparkSession, inputs: Inputs, period: int = PERIOD, seed: int = 0
 ) -> DataFrame:
     """The legacy policy's top-up of medical employees, which may draw a case a second time."""
-    return _top_up(_audit_inputs(spark, folder), period, LEGACY, MEDICAL, seed)
+    return _top_up(as_sources(spark, inputs, *AUDIT_TABLES), period, LEGACY, MEDICAL, seed)
 
 
-def audit_sample(spark: SparkSession, folder: str, period: int = PERIOD, seed: int = 0) -> DataFrame:
+def audit_sample(
+    spark: SparkSession, inputs: Inputs, period: int = PERIOD, seed: int = 0
+) -> DataFrame:
     """The cases to audit: up to five per employee, spread over pools and claim types."""
-    return sample.draw_sample(_audit_inputs(spark, folder), [period], STANDARD, seed)
+    return sample.draw_sample(as_sources(spark, inputs, *AUDIT_TABLES), [period], STANDARD, seed)
 
 
 def legacy_audit_sample(
-    spark: SparkSession, folder: str, period: int = PERIOD, seed: int = 0
+    spark: SparkSession, inputs: Inputs, period: int = PERIOD, seed: int = 0
 ) -> DataFrame:
     """The cases that the legacy policy would audit."""
-    return sample.draw_sample(_audit_inputs(spark, folder), [period], LEGACY, seed)
+    return sample.draw_sample(as_sources(spark, inputs, *AUDIT_TABLES), [period], LEGACY, seed)
 
 
 def monthly_audit_run(
-    spark: SparkSession, folder: str, period: int = PERIOD, seed: int = 0
+    spark: SparkSession, inputs: Inputs, period: int = PERIOD, seed: int = 0
 ) -> DataFrame:
     """Run the audit and return the cases it stored: none if the cap guard rejected it."""
-    return _run_and_read_back(Sources(spark, folder), period, STANDARD, seed).drop("turn")
+    return _run_and_read_back(as_sources(spark, inputs), period, STANDARD, seed).drop("turn")
 
 
 def legacy_audit_run(
-    spark: SparkSession, folder: str, period: int = PERIOD, seed: int = 0
+    spark: SparkSession, inputs: Inputs, period: int = PERIOD, seed: int = 0
 ) -> DataFrame:
     """Run the audit under the legacy policy and return the cases it stored."""
-    return _run_and_read_back(Sources(spark, folder), period, LEGACY, seed)
+    return _run_and_read_back(as_sources(spark, inputs), period, LEGACY, seed)
 
 
-def audit_dry_run(spark: SparkSession, folder: str, period: int = 201906) -> DataFrame:
+def audit_dry_run(spark: SparkSession, inputs: Inputs, period: int = 201906) -> DataFrame:
     """The employee-months that would block another audit of a month; nothing is stored."""
-    sources = _audit_inputs(spark, folder, "audit_history")
+    sources = as_sources(spark, inputs, *AUDIT_TABLES, "audit_history")
     return jobs.dry_run(sources, sources["audit_history"], period)
 
 
-def audit_rerun_guard(spark: SparkSession, folder: str, period: int = PERIOD) -> DataFrame:
+def audit_rerun_guard(spark: SparkSession, inputs: Inputs, period: int = PERIOD) -> DataFrame:
     """Audit a month twice with different seeds, and show what the cap guard made of each try."""
-    sources = Sources(spark, folder)
+    sources = as_sources(spark, inputs)
     ledger = Ledger.working_copy(sources)
     attempts = []
     for attempt in (1, 2):
@@ -200,20 +204,20 @@ def audit_rerun_guard(spark: SparkSession, folder: str, period: int = PERIOD) ->
     return union_all(attempts)
 
 
-def audit_redraw_month(spark: SparkSession, folder: str, period: int = 201908) -> DataFrame:
+def audit_redraw_month(spark: SparkSession, inputs: Inputs, period: int = 201908) -> DataFrame:
     """Draw a stored month again, then count both outputs per month and employee."""
-    sources = Sources(spark, folder)
+    sources = as_sources(spark, inputs)
     ledger = Ledger.working_copy(sources)
     jobs.redraw_month(sources, ledger, period)
-    return ledger.row_counts("period", *folded("employee"))
+    return ledger.row_counts(*EMPLOYEE_MONTH)
 
 
-def audit_backfill(spark: SparkSession, folder: str) -> DataFrame:
+def audit_backfill(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Audit all months that were missed, and list their summaries beside their stored cases.
 
     The backfill is started a second time, as a scheduler would after a stop, and finds nothing due.
     """
-    sources = Sources(spark, folder)
+    sources = as_sources(spark, inputs)
     ledger = Ledger.working_copy(sources)
     for _ in range(2):
         jobs.backfill(sources, ledger)
@@ -226,12 +230,6 @@ def audit_backfill(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _audit_inputs(spark: SparkSession, folder: str, *others: str) -> Sources:
-    sources = Sources(spark, folder)
-    sources.open(*jobs.INPUTS, *others)
-    return sources
-
-
 def _drawn_case() -> list[Column | str]:
     return [F.col("stratum").alias("claim_type"), "candidate_id"]
 

@@ -47,7 +47,9 @@ def summarize(
     return report_counts(for_whole_roster(counts, roster, periods, STAGES), policy)
 
 
-def plan_summary(sources: Sources, periods: Collection[int], policy: Policy = STANDARD) -> DataFrame:
+def plan_summary(
+    sources: Sources, periods: Collection[int], policy: Policy = STANDARD
+) -> DataFrame:
     """Work out the summary that any seed would give, from pool sizes alone."""
     return report_counts(planned_counts(pool_sizes(sources, periods, policy), policy), policy)
 
@@ -63,7 +65,9 @@ def pool_sizes(sources: Sources, periods: Collection[int], policy: Policy = STAN
     return for_whole_roster(counts, audit_roster(sources), periods, POOLS)
 
 
-def pool_overview(sources: Sources, periods: Collection[int], policy: Policy = STANDARD) -> DataFrame:
+def pool_overview(
+    sources: Sources, periods: Collection[int], policy: Policy = STANDARD
+) -> DataFrame:
     """Show distinct candidates per pool, and over how many ``claim_types`` they spread."""
     counts = (
         stratified_population(sources, periods, policy)

@@ -24,7 +24,7 @@ def sample_payments(payments: DataFrame, n: int, seed: int = 0) -> DataFrame:
         *folded("claim_type"),
         "payment_id",
     )
-    order = RoundRobin(EMPLOYEE_MONTH, "claim_type", ["payment_id"], seed)
+    order = RoundRobin(["employee", "period"], "claim_type", ["payment_id"], seed)
     return order.sample(registered.distinct(), n)
 
 

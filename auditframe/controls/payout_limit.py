@@ -48,7 +48,9 @@ def pools_by_limit(payments: DataFrame, limits: Sequence[int]) -> DataFrame:
     return trials.groupBy("period", "payout_limit").agg(*counts)
 
 
-def claims_paid_in_parts(payments: DataFrame, payout_limit: int | Decimal = PAYOUT_LIMIT) -> DataFrame:
+def claims_paid_in_parts(
+    payments: DataFrame, payout_limit: int | Decimal = PAYOUT_LIMIT
+) -> DataFrame:
     """Find claims on which one person's fast-track payouts of a month together exceed the limit."""
     cases = payment_cases(payments.dropna(subset=["claim_no"]), None, payout_limit, ["fast_track"])
     return (

@@ -4,46 +4,47 @@ from pyspark.sql import DataFrame, SparkSession
 
 from auditframe.controls import blind_spots, payout_limit, quality
 from auditframe.sources.store import Store
-from auditframe.sources.tables import Sources, read_table
+from auditframe.sources.tables import Inputs, as_sources, read_table
 
 TRIAL_LIMITS = (5_000, 10_000, 20_000, 50_000)
 
 
-def source_validation(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+def source_validation(spark: SparkSession, inputs: Inputs, store: str | None = None) -> DataFrame:
     """Quarantine the case rows that would drop out, repeat or overflow, and list their issues."""
-    return quality.quarantine_faulty_rows(Sources(spark, folder), Store(spark, store)).drop("record")
+    issues = quality.quarantine_faulty_rows(as_sources(spark, inputs), Store(spark, store))
+    return issues.drop("record")
 
 
-def employee_spellings(spark: SparkSession, folder: str) -> DataFrame:
+def employee_spellings(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The spellings that count as one person, and the keys that the directory lacks."""
-    return quality.key_spellings(Sources(spark, folder))
+    return quality.key_spellings(as_sources(spark, inputs))
 
 
-def unpooled_payments(spark: SparkSession, folder: str) -> DataFrame:
+def unpooled_payments(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The paid payments that no audit can draw."""
-    return blind_spots.payments_outside_pools(read_table(spark, folder, "payments"))
+    return blind_spots.payments_outside_pools(read_table(spark, inputs, "payments"))
 
 
-def opinion_exclusions(spark: SparkSession, folder: str) -> DataFrame:
+def opinion_exclusions(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The medical opinions that no audit can draw."""
-    return blind_spots.opinions_outside_pool(Sources(spark, folder))
+    return blind_spots.opinions_outside_pool(as_sources(spark, inputs))
 
 
-def unaudited_owners(spark: SparkSession, folder: str) -> DataFrame:
+def unaudited_owners(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The people who handle auditable cases without being audited."""
-    return blind_spots.owners_outside_roster(Sources(spark, folder))
+    return blind_spots.owners_outside_roster(as_sources(spark, inputs))
 
 
-def threshold_what_if(spark: SparkSession, folder: str) -> DataFrame:
+def threshold_what_if(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How payments would divide among the pools under other payout limits."""
-    return payout_limit.pools_by_limit(read_table(spark, folder, "payments"), TRIAL_LIMITS)
+    return payout_limit.pools_by_limit(read_table(spark, inputs, "payments"), TRIAL_LIMITS)
 
 
-def split_payments(spark: SparkSession, folder: str) -> DataFrame:
+def split_payments(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The claims whose payouts may have been split to avoid a second approver."""
-    return payout_limit.claims_paid_in_parts(read_table(spark, folder, "payments"))
+    return payout_limit.claims_paid_in_parts(read_table(spark, inputs, "payments"))
 
 
-def approx_payout_quantiles(spark: SparkSession, folder: str) -> DataFrame:
+def approx_payout_quantiles(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Where the payout limit falls among each month's and claim type's payouts."""
-    return payout_limit.payout_quantiles(read_table(spark, folder, "payments"))
+    return payout_limit.payout_quantiles(read_table(spark, inputs, "payments"))

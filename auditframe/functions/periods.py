@@ -10,11 +10,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
+def is_period(number: int) -> bool:
+    """Tell whether a number names a month."""
+    year, month = divmod(number, 100)
+    return 1 <= year <= 9999 and 1 <= month <= 12
+
+
 def period_bounds(period: int) -> tuple[date, date]:
     """Return the first and last day of a period."""
-    year, month = divmod(period, 100)
-    if not (1 <= year <= 9999 and 1 <= month <= 12):
+    if not is_period(period):
         raise ValueError(f"{period} is not a month in the form yyyyMM")
+    year, month = divmod(period, 100)
     return date(year, month, 1), date(year, month, calendar.monthrange(year, month)[1])
 
 

@@ -55,10 +55,9 @@ def coverage(sources: Sources, policy: Policy = STANDARD) -> DataFrame:
         ],
         ["period", "claim_type"],
     )
-    month_draws = F.sum("draws").over(Window.partitionBy("period"))
-    return counts.withColumns(
-        {"coverage": F.try_divide("draws", "candidates"), "sample_share": F.col("draws") / month_draws}
-    )
+    share = F.col("draws") / F.sum("draws").over(Window.partitionBy("period"))
+    covered = F.try_divide("draws", "candidates")
+    return counts.withColumns({"coverage": covered, "sample_share": share})
 
 
 def arrived_after_audit(sources: Sources, policy: Policy = STANDARD) -> DataFrame:

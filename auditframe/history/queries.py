@@ -11,58 +11,60 @@ from auditframe.history import hindsight, reports, upkeep
 from auditframe.operators.stacking import union_all
 from auditframe.sources.schemas import TABLES
 from auditframe.sources.store import Store
-from auditframe.sources.tables import Sources, read_table
+from auditframe.sources.tables import Inputs, as_sources, read_table
 
 
-def stage_report(spark: SparkSession, folder: str) -> DataFrame:
+def stage_report(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The progress lines of past audits: one per employee, run and stage."""
-    return reports.progress_lines(read_table(spark, folder, SUMMARY))
+    return reports.progress_lines(read_table(spark, inputs, SUMMARY))
 
 
-def under_quota_report(spark: SparkSession, folder: str, month: str = "201907") -> DataFrame:
+def under_quota_report(spark: SparkSession, inputs: Inputs, month: str = "201907") -> DataFrame:
     """The staff for whom a month's audit reported fewer than five cases."""
-    return reports.staff_under_quota(*Sources(spark, folder).open("staff", SUMMARY), month)
+    return reports.staff_under_quota(*as_sources(spark, inputs).open("staff", SUMMARY), month)
 
 
-def duplicate_summary_keys(spark: SparkSession, folder: str) -> DataFrame:
+def duplicate_summary_keys(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The employee-months that were summarized more than once."""
-    return reports.repeated_summaries(read_table(spark, folder, SUMMARY))
+    return reports.repeated_summaries(read_table(spark, inputs, SUMMARY))
 
 
-def summary_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
+def summary_reconciliation(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The employee-months whose summaries disagree with their stored cases."""
-    return reports.reconcile(*Sources(spark, folder).open(*OUTPUTS))
+    return reports.reconcile(*as_sources(spark, inputs).open(*OUTPUTS))
 
 
-def repeat_draws(spark: SparkSession, folder: str) -> DataFrame:
+def repeat_draws(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The claims whose file auditors were asked to open more than once."""
-    return reports.claims_drawn_repeatedly(read_table(spark, folder, SAMPLE))
+    return reports.claims_drawn_repeatedly(read_table(spark, inputs, SAMPLE))
 
 
-def stored_sample_verification(spark: SparkSession, folder: str) -> DataFrame:
+def stored_sample_verification(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Whether today's sources still bear out each stored case."""
-    return hindsight.verify_sample(Sources(spark, folder))
+    return hindsight.verify_sample(as_sources(spark, inputs))
 
 
-def audit_coverage(spark: SparkSession, folder: str) -> DataFrame:
+def audit_coverage(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The share of auditable cases that past audits covered, per month and claim type."""
-    return hindsight.coverage(Sources(spark, folder))
+    return hindsight.coverage(as_sources(spark, inputs))
 
 
-def late_candidates(spark: SparkSession, folder: str) -> DataFrame:
+def late_candidates(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The cases that came too late to be drawn."""
-    return hindsight.arrived_after_audit(Sources(spark, folder))
+    return hindsight.arrived_after_audit(as_sources(spark, inputs))
 
 
-def migrate_history_amounts(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+def migrate_history_amounts(
+    spark: SparkSession, inputs: Inputs, store: str | None = None
+) -> DataFrame:
     """Store the history with decimal amounts, and tell what became of each row's amount text."""
-    migrated = upkeep.migrate_amounts(read_table(spark, folder, SAMPLE), Store(spark, store))
+    migrated = upkeep.migrate_amounts(Store(spark, store), read_table(spark, inputs, SAMPLE))
     return migrated.select("id", "amount_text", "requested_amount", "verdict")
 
 
-def delete_period(spark: SparkSession, folder: str, period: int = 201908) -> DataFrame:
+def delete_period(spark: SparkSession, inputs: Inputs, period: int = 201908) -> DataFrame:
     """Remove a month from both outputs and list the rows left. A retry is harmless."""
-    ledger = Ledger.working_copy(Sources(spark, folder))
+    ledger = Ledger.working_copy(as_sources(spark, inputs))
     for _ in range(2):
         ledger.delete_period(period)
     return union_all(
@@ -71,9 +73,9 @@ def delete_period(spark: SparkSession, folder: str, period: int = 201908) -> Dat
     )
 
 
-def reset_outputs(spark: SparkSession, folder: str) -> DataFrame:
+def reset_outputs(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Empty both outputs and reload them under fresh ids, describing them at each phase."""
-    sources = Sources(spark, folder)
+    sources = as_sources(spark, inputs)
     ledger = Ledger.working_copy(sources)
     before = _describe_outputs(ledger, "before")
     ledger.reset()

@@ -34,7 +34,9 @@ def progress_lines(summaries: DataFrame) -> DataFrame:
     )
 
 
-def staff_under_quota(staff: DataFrame, summaries: DataFrame, month: str, cap: int = CAP) -> DataFrame:
+def staff_under_quota(
+    staff: DataFrame, summaries: DataFrame, month: str, cap: int = CAP
+) -> DataFrame:
     """Keep the directory rows of everyone with a summary that reports fewer cases than the cap.
 
     ``month`` is text such as ``'201907'``, or a pattern such as ``'2019%'``.
@@ -45,10 +47,14 @@ def staff_under_quota(staff: DataFrame, summaries: DataFrame, month: str, cap: i
 
 
 def repeated_summaries(summaries: DataFrame) -> DataFrame:
-    """List the employee-months with more than one summary, which keep that pair from being a key."""
+    """List the employee-months with more than one summary; with none, the pair is a key."""
     return (
         summaries.groupBy("period", *folded("employee"))
-        .agg(F.count("*").alias("copies"), F.min("id").alias("first_id"), F.max("id").alias("last_id"))
+        .agg(
+            F.count("*").alias("copies"),
+            F.min("id").alias("first_id"),
+            F.max("id").alias("last_id"),
+        )
         .where("copies > 1")
     )
 

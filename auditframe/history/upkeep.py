@@ -19,25 +19,38 @@ INVALID_AMOUNTS = "invalid_amounts"
 CURRENT_SUMMARIES = "current_summaries"
 
 
-def migrate_amounts(history: DataFrame, store: Store) -> DataFrame:
-    """Store the audit history with decimal amounts, and its unreadable amounts in a quarantine.
+def with_decimal_amounts(history: DataFrame) -> DataFrame:
+    """Turn the text of ``requested_amount`` into a decimal, where it is an amount.
 
     Nothing is lost: every row keeps its ``amount_text`` and gets a ``verdict`` of ``'converted'``,
-    ``'missing'`` or ``'invalid'``. The history may be the store's own, which is then migrated in
-    place; later audits append to it as before.
+    ``'missing'`` or ``'invalid'``. History that was converted before is returned as it is.
     """
     if history.schema["requested_amount"].dataType == MONEY:
-        raise ValueError("the amounts are decimals already")
+        return history
     verdict = (
         F.when(F.isnotnull("requested_amount"), "converted")
         .when(F.trim("amount_text") != "", "invalid")
         .otherwise("missing")
     )
-    migrated = history.withColumns(
-        {"amount_text": F.col("requested_amount"), "requested_amount": parse_amount("requested_amount")}
-    ).withColumn("verdict", verdict)
+    return (
+        history.withColumn("amount_text", F.col("requested_amount"))
+        .withColumn("requested_amount", parse_amount("amount_text"))
+        .withColumn("verdict", verdict)
+    )
+
+
+def migrate_amounts(store: Store, history: DataFrame | None = None) -> DataFrame:
+    """Store the audit history with decimal amounts, and its unreadable amounts in a quarantine.
+
+    Without ``history``, the store's own is migrated in place, and later audits append to it as
+    before.
+    """
     with store.change() as change:
+        in_place = history is None
+        properties = change.properties(SAMPLE) if in_place else {}
+        migrated = with_decimal_amounts(change.read(SAMPLE) if in_place else history)
         stored = change.replace(SAMPLE, migrated, partition_by="period")
+        change.properties(SAMPLE).update(properties)
         change.replace(INVALID_AMOUNTS, stored.where("verdict = 'invalid'"))
     return stored
 

@@ -3,19 +3,19 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from auditframe.joblog.reports import default_months, fold_runs, reliability
-from auditframe.sources.tables import read_table
+from auditframe.sources.tables import Inputs, read_table
 
 
-def run_history(spark: SparkSession, folder: str) -> DataFrame:
+def run_history(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """One row per run: when it started and ended, how, and with which error."""
-    return fold_runs(read_table(spark, folder, "run_events"))
+    return fold_runs(read_table(spark, inputs, "run_events"))
 
 
-def run_reliability(spark: SparkSession, folder: str) -> DataFrame:
+def run_reliability(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How often each job succeeded per month, and how long it took when it did."""
-    return reliability(run_history(spark, folder))
+    return reliability(run_history(spark, inputs))
 
 
-def previous_month_bounds(spark: SparkSession, folder: str) -> DataFrame:
+def previous_month_bounds(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The month that the runs of each day would audit if they were given none."""
-    return default_months(read_table(spark, folder, "run_events"))
+    return default_months(read_table(spark, inputs, "run_events"))

@@ -54,7 +54,8 @@ def combine_runs(partial_runs: DataFrame, *extra: Column) -> DataFrame:
 def fold_runs(events: DataFrame) -> DataFrame:
     """Give each run its times, its outcome and the details of its latest error."""
     error = F.when(F.col("event_kind") == ERROR, F.struct("event_at", *ERROR_COLUMNS))
-    runs = combine_runs(as_partial_runs(events, error.alias("error")), F.max("error").alias("error"))
+    partial_runs = as_partial_runs(events, error.alias("error"))
+    runs = combine_runs(partial_runs, F.max("error").alias("error"))
     return runs.select("*", *(f"error.{name}" for name in ERROR_COLUMNS)).drop("error")
 
 

@@ -11,50 +11,52 @@ from auditframe.functions.values import total
 from auditframe.joblog.reports import UNFINISHED, as_partial_runs, combine_runs
 from auditframe.operators.grouping import count_each, group_sizes, groups_over
 from auditframe.plans.policy import CAP, POOLS, STAGES
-from auditframe.sources.tables import read_table
+from auditframe.sources.tables import Inputs, read_table
 
 
-def cases_per_audit(spark: SparkSession, folder: str) -> DataFrame:
+def cases_per_audit(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The number of stored cases per month and employee."""
-    return group_sizes(read_table(spark, folder, SAMPLE), ["period", *folded("employee")], "cases")
+    return group_sizes(read_table(spark, inputs, SAMPLE), ["period", *folded("employee")], "cases")
 
 
-def audits_over_cap(spark: SparkSession, folder: str, cap: int = CAP - 1) -> DataFrame:
+def audits_over_cap(spark: SparkSession, inputs: Inputs, cap: int = CAP - 1) -> DataFrame:
     """The stored employee-months that would block every run if the cap were lowered."""
-    return groups_over(read_table(spark, folder, SAMPLE), ["period", *folded("employee")], cap, "cases")
+    stored = read_table(spark, inputs, SAMPLE)
+    return groups_over(stored, ["period", *folded("employee")], cap, "cases")
 
 
-def fullest_audit(spark: SparkSession, folder: str) -> DataFrame:
+def fullest_audit(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The employee-month with the most stored cases; the earliest wins a tie."""
-    return cases_per_audit(spark, folder).orderBy(F.desc("cases"), "period", "employee").limit(1)
+    return cases_per_audit(spark, inputs).orderBy(F.desc("cases"), "period", "employee").limit(1)
 
 
-def cases_per_pool(spark: SparkSession, folder: str) -> DataFrame:
+def cases_per_pool(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """From which pools each employee-month's stored cases came."""
-    cases = read_table(spark, folder, SAMPLE).select("period", *folded("employee"), pool_of_category())
+    stored = read_table(spark, inputs, SAMPLE)
+    cases = stored.select("period", *folded("employee"), pool_of_category())
     return cases.groupBy("period", "employee").agg(*count_each("pool", POOLS))
 
 
-def summaries_of_months(spark: SparkSession, folder: str, pattern: str = "____07") -> DataFrame:
+def summaries_of_months(spark: SparkSession, inputs: Inputs, pattern: str = "____07") -> DataFrame:
     """The summaries whose month matches a pattern, by default July of any year."""
-    return read_table(spark, folder, SUMMARY).where(period_like("period", pattern))
+    return read_table(spark, inputs, SUMMARY).where(period_like("period", pattern))
 
 
-def summary_totals(spark: SparkSession, folder: str) -> DataFrame:
+def summary_totals(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The total of each summary's six counters; null if one of them is."""
-    summaries = read_table(spark, folder, SUMMARY)
+    summaries = read_table(spark, inputs, SUMMARY)
     return summaries.select("id", "period", "employee", total(STAGES).alias("total_cases"))
 
 
-def slots_left_for_top_up(spark: SparkSession, folder: str, cap: int = CAP) -> DataFrame:
+def slots_left_for_top_up(spark: SparkSession, inputs: Inputs, cap: int = CAP) -> DataFrame:
     """How many slots each summary's five pool stages left free."""
-    summaries = read_table(spark, folder, SUMMARY)
+    summaries = read_table(spark, inputs, SUMMARY)
     return summaries.select("id", "period", "employee", (cap - total(POOLS)).alias("free_slots"))
 
 
-def overdue_runs(spark: SparkSession, folder: str, hours: int = 24) -> DataFrame:
+def overdue_runs(spark: SparkSession, inputs: Inputs, hours: int = 24) -> DataFrame:
     """The runs that started more than a day ago, by the clock, and have still not ended."""
-    runs = combine_runs(as_partial_runs(read_table(spark, folder, "run_events")))
+    runs = combine_runs(as_partial_runs(read_table(spark, inputs, "run_events")))
     deadline = F.localtimestamp() - F.make_dt_interval(hours=F.lit(hours))
     overdue = runs.where((F.col("outcome") == UNFINISHED) & (F.col("start_time") < deadline))
     return overdue.select("run_id", "job_name", "start_time")

@@ -12,65 +12,65 @@ from auditframe.operators.joins import lookup
 from auditframe.operators.numbering import number_rows
 from auditframe.operators.stacking import conform, stack
 from auditframe.sources.schemas import BIGINT, CASE_DETAILS, TEXT, TIME, extended, schema
-from auditframe.sources.tables import Sources, read_table
+from auditframe.sources.tables import Inputs, as_sources, read_table
 
 SETTLED_STATUSES = ("PAIDOUT", "REFUSED")
 
 
-def decisions_of_month(spark: SparkSession, folder: str, period: int = PERIOD) -> DataFrame:
+def decisions_of_month(spark: SparkSession, inputs: Inputs, period: int = PERIOD) -> DataFrame:
     """The components decided from the first to the last day of a month."""
-    decided = _dashboard(spark, folder).where(dated_in("decision_date", [period]))
+    decided = _dashboard(spark, inputs).where(dated_in("decision_date", [period]))
     return decided.select("component_id", "decision_date", "component_status", "decided_by")
 
 
-def settled_components(spark: SparkSession, folder: str) -> DataFrame:
+def settled_components(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The components that were paid out or refused."""
-    settled = _dashboard(spark, folder).where(fold("component_status").isin(*SETTLED_STATUSES))
+    settled = _dashboard(spark, inputs).where(fold("component_status").isin(*SETTLED_STATUSES))
     return settled.select("component_id", "claim_no", "component_status")
 
 
-def unsettled_components(spark: SparkSession, folder: str) -> DataFrame:
+def unsettled_components(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The components with a known status other than paid out or refused."""
-    unsettled = _dashboard(spark, folder).where(~fold("component_status").isin(*SETTLED_STATUSES))
+    unsettled = _dashboard(spark, inputs).where(~fold("component_status").isin(*SETTLED_STATUSES))
     return unsettled.select("component_id", "claim_no", "component_status")
 
 
-def components_as_cases(spark: SparkSession, folder: str) -> DataFrame:
+def components_as_cases(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Components in the layout of an audited case, with blanks where a payment would be."""
     blanks = dict.fromkeys(["payment_status", "payment_registered_by", "payment_approved_by"], "")
-    return conform(_dashboard(spark, folder), extended(CASE_DETAILS, component_id=BIGINT), blanks)
+    return conform(_dashboard(spark, inputs), extended(CASE_DETAILS, component_id=BIGINT), blanks)
 
 
-def file_labels(spark: SparkSession, folder: str) -> DataFrame:
+def file_labels(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The label on each component's file; null if its claim or contract number is unknown."""
     label = F.concat("claim_no", F.lit(" / "), "contract_no")
-    return _dashboard(spark, folder).select("component_id", label.alias("label"))
+    return _dashboard(spark, inputs).select("component_id", label.alias("label"))
 
 
-def masked_contract_numbers(spark: SparkSession, folder: str) -> DataFrame:
+def masked_contract_numbers(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Contract numbers with their middle hidden, for lists that leave the team."""
     masked = splice("contract_no", 5, 8, "********")
-    return _dashboard(spark, folder).select("component_id", masked.alias("contract_no"))
+    return _dashboard(spark, inputs).select("component_id", masked.alias("contract_no"))
 
 
-def components_in_random_order(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:
+def components_in_random_order(spark: SparkSession, inputs: Inputs, seed: int = 0) -> DataFrame:
     """A repeatable shuffle of all components, for spot checks outside the monthly audit."""
-    components = read_table(spark, folder, "components").select("component_id")
+    components = read_table(spark, inputs, "components").select("component_id")
     order = [shuffle_key(seed, "component_id"), "component_id"]
     shuffled, _ = number_rows(components, "position", order_by=order)
     return shuffled
 
 
-def component_claims(spark: SparkSession, folder: str) -> DataFrame:
+def component_claims(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The claim that each component's contract names."""
-    components, contracts = Sources(spark, folder).open("components", "customer_contracts")
+    components, contracts = as_sources(spark, inputs).open("components", "customer_contracts")
     linked = components.join(contracts, "customer_contract_id")
     return linked.select("component_id", "customer_contract_id", "claim_id")
 
 
-def opinion_trails(spark: SparkSession, folder: str) -> DataFrame:
+def opinion_trails(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The opinions whose component, contract, claim and dashboard row can all be found."""
-    opinions, dashboard, components, contracts, claims = Sources(spark, folder).open(
+    opinions, dashboard, components, contracts, claims = as_sources(spark, inputs).open(
         "medical_decisions", "dashboard", *TRAIL_TABLES
     )
     traced = (
@@ -82,9 +82,9 @@ def opinion_trails(spark: SparkSession, folder: str) -> DataFrame:
     return lookup(traced, dashboard.select("component_id", "claim_no").distinct(), "component_id")
 
 
-def second_opinions(spark: SparkSession, folder: str) -> DataFrame:
+def second_opinions(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The opinions written by someone other than the component's registrar."""
-    opinions, components = Sources(spark, folder).open("medical_decisions", "components")
+    opinions, components = as_sources(spark, inputs).open("medical_decisions", "components")
     return (
         opinions.join(components, "component_id")
         .where(fold("opinion_user_code") != fold("registration_user_code"))
@@ -92,15 +92,17 @@ def second_opinions(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def opinion_periods(spark: SparkSession, folder: str) -> DataFrame:
+def opinion_periods(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The month in whose audit each opinion falls."""
-    opinions = read_table(spark, folder, "medical_decisions")
+    opinions = read_table(spark, inputs, "medical_decisions")
     return opinions.select("opinion_id", period_of("medical_opinion_date").alias("period"))
 
 
-def case_timeline(spark: SparkSession, folder: str) -> DataFrame:
+def case_timeline(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Reported claims, medical opinions and loaded payments as one list of dated events."""
-    claims, opinions, payments = Sources(spark, folder).open("claims", "medical_decisions", "payments")
+    claims, opinions, payments = as_sources(spark, inputs).open(
+        "claims", "medical_decisions", "payments"
+    )
     events = [
         claims.selectExpr("'claim'", "claim_id", "NULL", "reported_date"),
         opinions.selectExpr("'opinion'", "opinion_id", "opinion_user_code", "medical_opinion_date"),
@@ -109,5 +111,5 @@ def case_timeline(spark: SparkSession, folder: str) -> DataFrame:
     return stack(schema(kind=TEXT, source_id=BIGINT, user_key=TEXT, happened_at=TIME), events)
 
 
-def _dashboard(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "dashboard")
+def _dashboard(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    return read_table(spark, inputs, "dashboard")

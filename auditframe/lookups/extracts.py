@@ -12,51 +12,52 @@ from auditframe.sources.loads import append_by_position, with_load_time
 from auditframe.sources.schemas import BIGINT, DATE, TABLES, TEXT, extended, schema
 from auditframe.sources.scratch import stage
 from auditframe.sources.store import Store
-from auditframe.sources.tables import Sources, read_table
+from auditframe.sources.tables import Inputs, as_sources, read_table
 
 
-def checked_payments(spark: SparkSession, folder: str) -> DataFrame:
+def checked_payments(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """All payments, once their columns and types have been found to be as declared."""
-    return Sources(spark, folder)["payments"]
+    return as_sources(spark, inputs)["payments"]
 
 
-def staged_payouts(spark: SparkSession, folder: str, view: str = "staged_payouts") -> DataFrame:
+def staged_payouts(spark: SparkSession, inputs: Inputs, view: str = "staged_payouts") -> DataFrame:
     """Compute the paid payouts once and keep them under a view name for follow-up SQL."""
-    paid = paid_out(read_table(spark, folder, "payments"))
+    paid = paid_out(read_table(spark, inputs, "payments"))
     return stage(paid.select("payment_id", "decision_date", "payout_amount"), view)
 
 
-def stored_sign_offs(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+def stored_sign_offs(spark: SparkSession, inputs: Inputs, store: str | None = None) -> DataFrame:
     """Store who decided each component and who approved each payment in one table."""
-    dashboard, payments = Sources(spark, folder).open("dashboard", "payments")
+    dashboard, payments = as_sources(spark, inputs).open("dashboard", "payments")
     loads = [
         dashboard.selectExpr("'component'", "component_id", "decided_by", "decision_date"),
         payments.selectExpr("'payment'", "payment_id", "payment_approved_by", "decision_date"),
     ]
+    layout = schema(kind=TEXT, source_id=BIGINT, signed_by=TEXT, signed_on=DATE)
     with Store(spark, store).change() as change:
-        change.create("sign_offs", schema(kind=TEXT, source_id=BIGINT, signed_by=TEXT, signed_on=DATE))
+        change.create("sign_offs", layout)
         for load in loads:
             append_by_position(change, "sign_offs", load)
         return change.read("sign_offs")
 
 
-def reloaded_dashboard(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
-    """Empty the stored copy of the dashboard, if there is one, and load it without repeated rows."""
+def reloaded_dashboard(spark: SparkSession, inputs: Inputs, store: str | None = None) -> DataFrame:
+    """Empty the stored copy of the dashboard, if there is one, and load it without repeats."""
     with Store(spark, store).change() as change:
         change.create("dashboard", TABLES["dashboard"])
-        change.append("dashboard", read_table(spark, folder, "dashboard").distinct())
+        change.append("dashboard", read_table(spark, inputs, "dashboard").distinct())
         return change.read("dashboard")
 
 
-def stamped_claims(spark: SparkSession, folder: str, at: datetime | None = None) -> DataFrame:
+def stamped_claims(spark: SparkSession, inputs: Inputs, at: datetime | None = None) -> DataFrame:
     """All claims with the time at which this extract was taken."""
-    return with_load_time(read_table(spark, folder, "claims"), at)
+    return with_load_time(read_table(spark, inputs, "claims"), at)
 
 
-def extended_directory(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+def extended_directory(spark: SparkSession, inputs: Inputs, store: str | None = None) -> DataFrame:
     """Store the staff directory, then give it a leaving date to fill and a computed folded key."""
     tables = Store(spark, store)
-    tables.save("directory", read_table(spark, folder, "staff"))
+    tables.save("directory", read_table(spark, inputs, "staff"))
     with tables.change() as change:
         layout = extended(change.schema("directory"), left_on=DATE)
         change.alter("directory", layout, computed={"employee_key": "upper(rtrim(employee))"})

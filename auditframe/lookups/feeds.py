@@ -5,35 +5,35 @@ from pyspark.sql import functions as F
 
 from auditframe.functions.text import quote_name
 from auditframe.operators.pivot import column_keys, pivot
-from auditframe.sources.tables import read_table
+from auditframe.sources.tables import Inputs, read_table
 from auditframe.workload.feeds import consolidate, fold_readings
 
 BACKLOG_FEEDS = ("open", "pending", "waiting")
 
 
-def matrix_employees(spark: SparkSession, folder: str) -> DataFrame:
+def matrix_employees(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The folded names that get a column in the workload matrix."""
-    return column_keys(fold_readings(_readings(spark, folder)), "employee")
+    return column_keys(fold_readings(_readings(spark, inputs)), "employee")
 
 
-def quoted_employee_names(spark: SparkSession, folder: str) -> DataFrame:
+def quoted_employee_names(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each spelling of a name as a quoted SQL column; null if it is too long to be one."""
-    names = _readings(spark, folder).select("employee").dropna().distinct()
+    names = _readings(spark, inputs).select("employee").dropna().distinct()
     return names.withColumn("quoted", quote_name("employee"))
 
 
-def aspects_per_feed(spark: SparkSession, folder: str) -> DataFrame:
+def aspects_per_feed(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """What each feed counts, as a comma-separated list of folded aspects."""
-    aspects = fold_readings(_readings(spark, folder)).select("feed", "aspect").distinct()
+    aspects = fold_readings(_readings(spark, inputs)).select("feed", "aspect").distinct()
     listed = F.expr("listagg(aspect, ',') WITHIN GROUP (ORDER BY aspect)")
     return aspects.groupBy("feed").agg(listed.alias("aspects"))
 
 
-def peak_backlogs(spark: SparkSession, folder: str) -> DataFrame:
+def peak_backlogs(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each employee's largest reading in the three backlog feeds, side by side."""
-    readings = fold_readings(_readings(spark, folder))
+    readings = fold_readings(_readings(spark, inputs))
     return pivot(readings, ["employee"], "feed", F.max("volume"), BACKLOG_FEEDS)
 
 
-def _readings(spark: SparkSession, folder: str) -> DataFrame:
-    return consolidate(read_table(spark, folder, "workload_feeds"), "feed")
+def _readings(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    return consolidate(read_table(spark, inputs, "workload_feeds"), "feed")

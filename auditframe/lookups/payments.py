@@ -12,12 +12,12 @@ from auditframe.operators.pivot import dynamic_pivot
 from auditframe.operators.sampling import RoundRobin
 from auditframe.plans.policy import PAYOUT_LIMIT
 from auditframe.sources.scratch import pin
-from auditframe.sources.tables import read_table
+from auditframe.sources.tables import Inputs, read_table
 
 
-def payment_worklist(spark: SparkSession, folder: str, label: str = "Payment") -> DataFrame:
+def payment_worklist(spark: SparkSession, inputs: Inputs, label: str = "Payment") -> DataFrame:
     """Every payment as a labelled item on its registrar's worklist."""
-    return _payments(spark, folder).select(
+    return _payments(spark, inputs).select(
         F.col("payment_id").alias("candidate_id"),
         fold("payment_registered_by").alias("employee"),
         "claim_no",
@@ -26,27 +26,27 @@ def payment_worklist(spark: SparkSession, folder: str, label: str = "Payment") -
     )
 
 
-def paid_payments(spark: SparkSession, folder: str) -> DataFrame:
+def paid_payments(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The payments on which money really left."""
-    return paid_out(_payments(spark, folder)).select("payment_id", "claim_no", "payout_amount")
+    return paid_out(_payments(spark, inputs)).select("payment_id", "claim_no", "payout_amount")
 
 
-def payments_by_handling(spark: SparkSession, folder: str) -> DataFrame:
+def payments_by_handling(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Whether one person or two handled each payment whose two users are known."""
-    handled = _payments(spark, folder).select("payment_id", self_approved().alias("self_approved"))
+    handled = _payments(spark, inputs).select("payment_id", self_approved().alias("self_approved"))
     return handled.dropna(subset=["self_approved"])
 
 
-def large_payouts(spark: SparkSession, folder: str, limit: int = PAYOUT_LIMIT) -> DataFrame:
+def large_payouts(spark: SparkSession, inputs: Inputs, limit: int = PAYOUT_LIMIT) -> DataFrame:
     """The payouts that need a second approver."""
-    large = _payments(spark, folder).where(F.col("payout_amount") > limit)
+    large = _payments(spark, inputs).where(F.col("payout_amount") > limit)
     return large.select("payment_id", "payout_amount", "payment_approved_by")
 
 
-def costly_claims(spark: SparkSession, folder: str, limit: int = PAYOUT_LIMIT) -> DataFrame:
+def costly_claims(spark: SparkSession, inputs: Inputs, limit: int = PAYOUT_LIMIT) -> DataFrame:
     """The claims whose paid payments come to more than the limit."""
     totals = (
-        paid_payments(spark, folder)
+        paid_payments(spark, inputs)
         .dropna(subset=["claim_no"])
         .distinct()
         .groupBy(*folded("claim_no"))
@@ -55,47 +55,47 @@ def costly_claims(spark: SparkSession, folder: str, limit: int = PAYOUT_LIMIT) -
     return totals.where(F.col("total_payout") > limit)
 
 
-def largest_payouts_per_registrar(spark: SparkSession, folder: str, n: int = 2) -> DataFrame:
+def largest_payouts_per_registrar(spark: SparkSession, inputs: Inputs, n: int = 2) -> DataFrame:
     """Each registrar's largest payouts; the lower id wins a tie."""
-    payouts = _payments(spark, folder).select(
+    payouts = _payments(spark, inputs).select(
         fold("payment_registered_by").alias("employee"), "payment_id", "payout_amount"
     )
     largest_first = [F.desc("payout_amount"), "payment_id"]
     return top_n(payouts.dropna().distinct(), ["employee"], largest_first, n)
 
 
-def payment_turns(spark: SparkSession, folder: str, seed: int = 0) -> DataFrame:
+def payment_turns(spark: SparkSession, inputs: Inputs, seed: int = 0) -> DataFrame:
     """Each month's payments, numbered in random order within their claim type."""
-    payments = _payments(spark, folder).select(
+    payments = _payments(spark, inputs).select(
         period_of("decision_date").alias("period"), *folded("claim_type"), "payment_id"
     )
     order = RoundRobin(["period"], "claim_type", ["payment_id"], seed)
     return order.queue(payments.distinct()).drop("queue_no")
 
 
-def payment_register(spark: SparkSession, folder: str) -> DataFrame:
+def payment_register(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """All payment rows under consecutive line numbers, in the order they were decided."""
-    payments = _payments(spark, folder).select("decision_date", "payment_id", "payout_amount")
+    payments = _payments(spark, inputs).select("decision_date", "payment_id", "payout_amount")
     numbered, _ = number_rows(payments, "line_no", order_by=["decision_date", "payment_id"])
     return numbered
 
 
-def largest_payout_by_status(spark: SparkSession, folder: str) -> DataFrame:
+def largest_payout_by_status(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The largest payout of each claim type, with a column for every payment status found."""
     largest = F.max("payout_amount")
-    cells = _payments(spark, folder).groupBy(*folded("claim_type", "payment_status"))
+    cells = _payments(spark, inputs).groupBy(*folded("claim_type", "payment_status"))
     cells = pin(cells.agg(largest.alias("payout_amount")))
     return dynamic_pivot(cells, ["claim_type"], "payment_status", largest)
 
 
-def payments_as_text(spark: SparkSession, folder: str) -> DataFrame:
+def payments_as_text(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Payments for systems that take ids and amounts as text, and days as yyyyMMdd numbers."""
-    return _payments(spark, folder).select(
+    return _payments(spark, inputs).select(
         F.col("payment_id").cast("string"),
         F.col("requested_amount").cast("string"),
         F.date_format("decision_date", "yyyyMMdd").cast("int").alias("decision_day"),
     )
 
 
-def _payments(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "payments")
+def _payments(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    return read_table(spark, inputs, "payments")

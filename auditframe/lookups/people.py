@@ -11,53 +11,53 @@ from auditframe.functions.values import choose
 from auditframe.operators.grouping import group_sizes, groups_over, top_n
 from auditframe.operators.joins import lookup
 from auditframe.plans.policy import STANDARD
-from auditframe.sources.tables import Sources, read_table
+from auditframe.sources.tables import Inputs, as_sources, read_table
 
 
-def repeated_staff_keys(spark: SparkSession, folder: str) -> DataFrame:
+def repeated_staff_keys(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The folded keys that the directory holds more than once."""
-    staff = read_table(spark, folder, "staff").dropna(subset=["employee"])
+    staff = read_table(spark, inputs, "staff").dropna(subset=["employee"])
     return groups_over(staff, folded("employee"), 1, "copies")
 
 
-def user_keys_in_use(spark: SparkSession, folder: str) -> DataFrame:
+def user_keys_in_use(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Every mention of a user key in the four case tables, repeats included."""
-    return user_key_mentions(Sources(spark, folder))
+    return user_key_mentions(as_sources(spark, inputs))
 
 
-def own_decisions(spark: SparkSession, folder: str) -> DataFrame:
+def own_decisions(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The components decided by their own registrar, comparing keys by Polish collation."""
-    dashboard = read_table(spark, folder, "dashboard")
+    dashboard = read_table(spark, inputs, "dashboard")
     own = dashboard.where(caseless("decided_by") == caseless("component_registered_by"))
     return own.select("component_id", "component_registered_by", "decided_by")
 
 
-def roster_refusals(spark: SparkSession, folder: str) -> DataFrame:
+def roster_refusals(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The refusals of audited employees, each with the owner's role."""
-    sources = Sources(spark, folder)
-    refusals = refusal_cases(sources["dashboard"]).select("employee", "component_id", "decision_date")
-    return lookup(refusals, audit_roster(sources), "employee")
+    sources = as_sources(spark, inputs)
+    refusals = lookup(refusal_cases(sources["dashboard"]), audit_roster(sources), "employee")
+    return refusals.select("employee", "component_id", "decision_date", "audit_role")
 
 
-def latest_refusals_by_quota(spark: SparkSession, folder: str) -> DataFrame:
+def latest_refusals_by_quota(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Each audited employee's latest refusals, as many as an audit draws for their role."""
     quota = STANDARD.quotas["refusal"]
-    refusals = roster_refusals(spark, folder).distinct()
+    refusals = roster_refusals(spark, inputs).distinct()
     latest_first = [F.desc("decision_date"), F.desc("component_id")]
     by_role = choose("audit_role", quota._asdict())
     return top_n(refusals, ["employee"], latest_first, max(quota), by_role)
 
 
-def audited_cases_per_employee(spark: SparkSession, folder: str) -> DataFrame:
+def audited_cases_per_employee(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How many cases of each roster employee were ever audited, zeros included."""
-    sources = Sources(spark, folder)
+    sources = as_sources(spark, inputs)
     counts = group_sizes(sources["audit_history"], folded("employee"), "cases")
     return audit_roster(sources).join(counts, "employee", "left").fillna(0, ["cases"])
 
 
-def staff_ever_audited(spark: SparkSession, folder: str) -> DataFrame:
+def staff_ever_audited(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The directory rows of everyone who has a case in the stored sample."""
-    staff, stored = Sources(spark, folder).open("staff", "audit_history")
+    staff, stored = as_sources(spark, inputs).open("staff", "audit_history")
     audited = stored.select(*folded("employee")).distinct()
     directory = staff.select(*folded("employee"), "display_name", "team")
     return lookup(directory, audited, "employee", "left_semi")

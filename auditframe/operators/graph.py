@@ -16,8 +16,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     it until every component is a star. They never add edges, and a long chain takes about as many
     steps as the logarithm of its length.
     """
-    first, second = edges.columns
-    ordered = edges.select(F.greatest(first, second).alias("high"), F.least(first, second).alias("low"))
+    ordered = edges.select(F.greatest(*edges.columns), F.least(*edges.columns)).toDF("high", "low")
     stars = pin(ordered.where("high <> low"))
     while not _are_stars(stars):
         stars = pin(_small_star(pin(_large_star(stars))))
@@ -28,7 +27,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 def _large_star(edges: DataFrame) -> DataFrame:
     """Link every node's higher neighbours to the lowest node in its reach."""
     lowest = _lowest_neighbours(edges).withColumnRenamed("high", "low")
-    return lookup(edges, lowest, "low", "left").select("high", F.coalesce("lowest", "low").alias("low"))
+    return lookup(edges, lowest, "low", "left").selectExpr("high", "coalesce(lowest, low) AS low")
 
 
 def _small_star(edges: DataFrame) -> DataFrame:
@@ -68,7 +67,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float = 0.85) -> DataF
 
     links = pin(_links_with_dead_ends(edges, nodes, node_count))
     even_share = F.when(F.isnull("source"), dead_ends).otherwise(1) / node_count
-    scores = links.select(F.col("target").alias("source")).distinct().withColumn("score", even_share)
+    scores = links.selectExpr("target AS source").distinct().withColumn("score", even_share)
     received = F.sum(F.col("score") * F.col("share")).alias("received")
     new_score = ((1 - damping) * even_share + damping * F.col("received")).alias("score")
     for done in range(iterations):

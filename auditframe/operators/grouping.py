@@ -39,8 +39,8 @@ def sum_across(tables: Sequence[DataFrame], keys: Sequence[str]) -> DataFrame:
     This does the work of aggregating each table and joining the results fully, in one shuffle.
     """
     together = reduce(partial(DataFrame.unionByName, allowMissingColumns=True), tables)
-    measures = [name for name in together.columns if name not in keys]
-    return together.groupBy(*keys).agg(*(F.zeroifnull(F.sum(name)).alias(name) for name in measures))
+    sums = [F.zeroifnull(F.sum(name)).alias(name) for name in together.columns if name not in keys]
+    return together.groupBy(*keys).agg(*sums)
 
 
 def top_n(
@@ -53,8 +53,8 @@ def top_n(
 ) -> DataFrame:
     """Keep and number the first ``n`` rows of each group, or fewer where ``quota`` is lower.
 
-    Spark trims groups before the shuffle only for a constant bound, which is why a quota that
-    varies by group still needs its largest value as ``n``.
+    Spark trims groups before the shuffle only for a constant bound, by default of up to 1000,
+    which is why a quota that varies by group still needs its largest value as ``n``.
     """
     ranked = rows.withColumn(name, rank_within(group, order_by)).where(F.col(name) <= n)
     return ranked if quota is None else ranked.where(F.col(name) <= quota)

@@ -16,7 +16,7 @@ def lookup(
     how: str = "inner",
     null_is_key: bool = False,
 ) -> DataFrame:
-    """Join ``rows``, whose keys may be very uneven, to a ``table`` with one row per key.
+    """Join ``rows``, whose keys may be very uneven, to a ``table`` that describes the keys.
 
     Adaptive execution splits a hot key only if both sides of the join come straight from a
     shuffle. A table that was just grouped by the key doesn't, so a plain join would leave the

@@ -11,7 +11,9 @@ from auditframe.sources.scratch import pin
 _ITERATIONS_PER_CHECKPOINT = 5
 
 
-def rake(cells: DataFrame, strata: Sequence[str], units: Sequence[str], iterations: int) -> DataFrame:
+def rake(
+    cells: DataFrame, strata: Sequence[str], units: Sequence[str], iterations: int
+) -> DataFrame:
     """Give each sampled cell the ``weight`` of its rows, by iterative proportional fitting.
 
     ``cells`` has one row per stratum and unit, with its ``sampled`` and ``population`` rows. An
@@ -37,7 +39,8 @@ def rake(cells: DataFrame, strata: Sequence[str], units: Sequence[str], iteratio
     unit_factor = _factor("unit_total", F.sum(sampled * F.col("stratum_factor")).over(unit))
     fitted = with_strata(totals).withColumn("unit_factor", F.lit(1.0))
     for done in range(iterations):
-        factors = fitted.groupBy(*strata, "stratum_total").agg(stratum_factor.alias("stratum_factor"))
+        by_stratum = fitted.groupBy(*strata, "stratum_total")
+        factors = by_stratum.agg(stratum_factor.alias("stratum_factor"))
         if done and done % _ITERATIONS_PER_CHECKPOINT == 0:
             factors = pin(factors)
         fitted = with_strata(factors).withColumn("unit_factor", unit_factor)

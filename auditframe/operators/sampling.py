@@ -29,7 +29,7 @@ class RoundRobin:
     """A random round-robin order over the rows of each group.
 
     Attributes:
-        group: Columns within which rows compete.
+        group: Columns within which rows compete. Sorting is fastest with the most varied first.
         stratum: The column whose values take turns; null is a stratum of its own.
         key: Columns that tell the rows of a group apart.
         seed: Different seeds give independent orders.
@@ -140,7 +140,7 @@ class RoundRobin:
 
         up_to_slice = Window.partitionBy(*self._cell).orderBy("_slice")
         before = F.sum("_rows").over(up_to_slice) - F.col("_rows")
-        offsets = broadcast_if_small(slices.select(*slice_key, before.alias("_before")), slice_count)
+        offsets = slices.select(*slice_key, before.alias("_before"))
 
         seat = F.struct(self._seat.alias("ticket"), F.col(self.stratum).alias("stratum"))
         strata = (
@@ -154,10 +154,11 @@ class RoundRobin:
             turns_had = F.col("turn") - (stratum["_seat"] > F.col("_seat")).cast("bigint")
             return position + F.least(stratum["_size"], turns_had)
 
+        offsets, strata = (broadcast_if_small(table, slice_count) for table in (offsets, strata))
         ranked = sliced.withColumn("_rank", rank_within(slice_key, self._by_ticket))
         ranked = lookup(ranked, offsets, slice_key, null_is_key=True)
         return (
-            lookup(ranked, broadcast_if_small(strata, slice_count), self.group, null_is_key=True)
+            lookup(ranked, strata, self.group, null_is_key=True)
             .withColumns({"turn": F.col("_before") + F.col("_rank"), "_seat": seat})
             .withColumn("queue_no", F.aggregate("_strata", F.lit(0).cast("bigint"), add_rows_given))
         )

@@ -18,7 +18,8 @@ EMPLOYEE_MONTH = ["period", "employee"]
 
 def draw_order(seed: int, weight: str | None = None) -> RoundRobin:
     """Return the order in which each stage takes an employee's cases."""
-    return RoundRobin([*EMPLOYEE_MONTH, "stage"], "stratum", ["pool", "candidate_id"], seed, weight)
+    group = ["employee", "period", "stage"]
+    return RoundRobin(group, "stratum", ["pool", "candidate_id"], seed, weight)
 
 
 def draw_cascade(

@@ -38,31 +38,19 @@ def append_with_ids(
     position instead of by name. ``constants`` fill further columns.
     """
     rows = rows.toDF(*columns) if columns else rows
-    last_id = _last_id(change, table)
+    last_id = reserve_ids(change, table)
     numbered, count = number_rows(rows, "id", last_id + 1, order_by)
     filled = numbered.withColumns({name: F.lit(value) for name, value in constants.items()})
-    change.notes[_last_id_note(table)] = last_id + count
+    change.properties(table)["last_id"] = last_id + count
     return change.append(table, with_load_time(filled, at))
 
 
-def reserve_ids(change: Change, table: str) -> None:
-    """Remember the largest id of a table from which rows are about to be removed."""
-    change.notes[_last_id_note(table)] = _last_id(change, table)
-
-
-def restart_ids(change: Change, table: str) -> None:
-    """Let the ids of a recreated table follow whatever is stored in it next."""
-    change.notes.pop(_last_id_note(table), None)
-
-
-def _last_id(change: Change, table: str) -> int:
-    if _last_id_note(table) in change.notes:
-        return change.notes[_last_id_note(table)]
-    return change.read(table).agg(F.max("id")).first()[0] or 0
-
-
-def _last_id_note(table: str) -> str:
-    return f"{table}.last_id"
+def reserve_ids(change: Change, table: str) -> int:
+    """Return the largest id that a table ever held, and remember it in case its row is removed."""
+    properties = change.properties(table)
+    if "last_id" not in properties:
+        properties["last_id"] = change.read(table).agg(F.max("id")).first()[0] or 0
+    return properties["last_id"]
 
 
 def touched_partitions(change: Change, table: str, rows: DataFrame) -> Partitions:
@@ -79,7 +67,8 @@ def append_new(
     Rows with the same key must be copies. Only ``partitions`` are searched for stored keys.
     """
     stored = change.read(table, partitions).select(*key)
-    return change.append(table, rows.distinct().join(stored, list(key), "left_anti"))
+    new = rows.distinct().join(stored, list(key), "left_anti")
+    return change.append(table, _in_even_files(change, table, new))
 
 
 def merge(
@@ -99,12 +88,16 @@ def merge(
         partitions = touched_partitions(change, table, rows)
     if partitions != []:
         together = change.read(table, partitions).unionByName(rows, allowMissingColumns=True)
-        change.overwrite(table, combine(together), partitions)
+        change.overwrite(table, _in_even_files(change, table, combine(together)), partitions)
 
 
 def compact(change: Change, table: str, partitions: Partitions = None) -> None:
     """Rewrite many small loads as one load of evenly sized files."""
-    partitions = None if partitions is None else list(partitions)
+    rows = change.read(table, partitions)
+    change.overwrite(table, _in_even_files(change, table, rows), partitions)
+
+
+def _in_even_files(change: Change, table: str, rows: DataFrame) -> DataFrame:
+    """Gather small partitions and split large ones, so that tasks don't each write to all."""
     column = change.partition_column(table)
-    rows = change.read(table, partitions).hint("rebalance", *([column] if column else []))
-    change.overwrite(table, rows, partitions)
+    return rows.hint("rebalance", *([column] if column else []))

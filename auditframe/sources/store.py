@@ -12,7 +12,7 @@ commit it was read from. No file is ever changed or deleted.
 
 import json
 from bisect import bisect_left
-from collections.abc import Iterable, Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
 from uuid import uuid4
@@ -26,7 +26,7 @@ from auditframe.sources.scratch import scratch_folder
 from auditframe.sources.tables import empty_table
 
 # Values of a table's partition column; ``None`` instead of a list means the whole table.
-Partitions = Iterable[int | None] | None
+Partitions = Collection[int | None] | None
 
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
@@ -41,6 +41,7 @@ class _Table:
     partition_by: str | None
     computed: dict[str, str]
     folders: list[str] = field(default_factory=list)
+    properties: dict = field(default_factory=dict)
 
     def folders_of(self, partitions: Partitions) -> list[str]:
         if partitions is None:
@@ -52,15 +53,14 @@ class _Table:
 
 
 class Snapshot:
-    """The tables of a store at its latest commit, and the notes that jobs left with them."""
+    """The tables of a store at its latest commit."""
 
     def __init__(self, spark: SparkSession, root: Folder):
         self.spark = spark
         self._root = root
         self.version = _latest_version(root)
         state = json.loads(root.read_text(_commit_file(self.version))) if self.version else {}
-        self._tables = {name: _Table(**table) for name, table in state.get("tables", {}).items()}
-        self.notes: dict = state.get("notes", {})
+        self._tables = {name: _Table(**table) for name, table in state.items()}
 
     def __contains__(self, name: str) -> bool:
         return name in self._tables
@@ -81,6 +81,23 @@ class Snapshot:
         """Read a table, or only some of its partitions."""
         return self._read_folders(name, self._table(name).folders_of(partitions))
 
+    def unused_folders(self) -> list[str]:
+        """List the folders that no table needs any more, or not yet if a job is writing."""
+        unused = []
+        for name in filter(self._root.exists, self._tables):
+            live = set(self._table(name).folders)
+            live_loads = {folder.partition("/")[0] for folder in live}
+            for load in self._subfolders(name):
+                if load not in live_loads:
+                    unused.append(f"{name}/{load}")
+                    continue
+                parts = (f"{load}/{part}" for part in self._subfolders(f"{name}/{load}"))
+                unused += [f"{name}/{part}" for part in parts if part not in live]
+        return [f"{self._root.path}/{folder}" for folder in unused]
+
+    def _subfolders(self, folder: str) -> list[str]:
+        return [entry for entry in self._root.names(folder) if "=" in entry]
+
     def _table(self, name: str) -> _Table:
         if name not in self._tables:
             raise LookupError(f"{self._root.path} has no table {name}")
@@ -151,8 +168,7 @@ class Change(Snapshot):
         rows.to(columns).write.parquet(path, partitionBy=table.partition_by)
         folders = [load]
         if table.partition_by:
-            entries = self._root.names(f"{name}/{load}")
-            folders = [f"{load}/{entry}" for entry in entries if "=" in entry]
+            folders = [f"{load}/{part}" for part in self._subfolders(f"{name}/{load}")]
         table.folders += folders
         return self._read_folders(name, folders)
 
@@ -172,6 +188,10 @@ class Change(Snapshot):
         self.create(name, rows.schema, partition_by)
         return self.append(name, rows)
 
+    def properties(self, name: str) -> dict:
+        """Return the editable JSON values kept with a table until it is created anew."""
+        return self._table(name).properties
+
     def commit(self) -> None:
         """Show all edits to readers at once."""
         state = self._state()
@@ -184,8 +204,7 @@ class Change(Snapshot):
         self.version, self._committed_state = self.version + 1, state
 
     def _state(self) -> str:
-        tables = {name: asdict(table) for name, table in self._tables.items()}
-        return json.dumps({"tables": tables, "notes": self.notes})
+        return json.dumps({name: asdict(table) for name, table in self._tables.items()})
 
 
 class Store:

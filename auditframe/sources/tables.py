@@ -48,11 +48,6 @@ def _related(actual: T.DataType, wanted: T.DataType) -> bool:
     )
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """Read and check the input table stored as ``<folder>/<name>.parquet``."""
-    return check_schema(name, spark.read.parquet(f"{folder}/{name}.parquet"))
-
-
 def read_stream(
     spark: SparkSession, inbox: str, name: str, files_per_batch: int | None = None
 ) -> DataFrame:
@@ -105,4 +100,20 @@ class Sources:
             return check_schema(name, self.spark.table(given) if isinstance(given, str) else given)
         if self._folder is None:
             raise LookupError(f"no folder or table was given for {name}")
-        return read_table(self.spark, self._folder, name)
+        return check_schema(name, self.spark.read.parquet(f"{self._folder}/{name}.parquet"))
+
+
+# Where a ready-made query finds its tables: a folder of ``<name>.parquet``, or a Sources.
+Inputs = str | Sources
+
+
+def as_sources(spark: SparkSession, inputs: Inputs, *names: str) -> Sources:
+    """Return ``inputs`` as a :class:`Sources`, with the named tables already opened."""
+    sources = inputs if isinstance(inputs, Sources) else Sources(spark, inputs)
+    sources.open(*names)
+    return sources
+
+
+def read_table(spark: SparkSession, inputs: Inputs, name: str) -> DataFrame:
+    """Read and check a single input table."""
+    return as_sources(spark, inputs)[name]

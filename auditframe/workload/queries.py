@@ -9,49 +9,53 @@ from pyspark.sql import functions as F
 from auditframe.functions.periods import period_of
 from auditframe.operators.pivot import pack
 from auditframe.sources.store import Store
-from auditframe.sources.tables import Sources, read_table
+from auditframe.sources.tables import Inputs, as_sources, read_table
 from auditframe.workload.feeds import consolidate, feeds_from_sources
 from auditframe.workload.matrix import aspect_report, build_matrix, column_list, filled_cells
 
 REPORTED_ASPECTS = ("new", "closed", "overdue", "paid", "escalated")
 
 
-def workload_consolidated(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+def workload_consolidated(
+    spark: SparkSession, inputs: Inputs, store: str | None = None
+) -> DataFrame:
     """Store the readings of all feeds as one table of employee, aspect, volume and category."""
-    return Store(spark, store).save("workload_consolidated", _readings(spark, folder))
+    return Store(spark, store).save("workload_consolidated", _readings(spark, inputs))
 
 
-def workload_matrix(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+def workload_matrix(spark: SparkSession, inputs: Inputs, store: str | None = None) -> DataFrame:
     """Store the matrix of largest volumes, and return its rows with the cells as arrays.
 
     It has a row per aspect and category but doesn't show the category, so an aspect can recur.
     """
-    matrix = build_matrix(_readings(spark, folder)).drop("category")
+    matrix = build_matrix(_readings(spark, inputs)).drop("category")
     rows = pack(Store(spark, store).save("workload_matrix", matrix), "employees", "volumes")
     return rows.withColumn("volumes", F.col("volumes").cast("array<bigint>"))
 
 
-def workload_matrix_totals(spark: SparkSession, folder: str, store: str | None = None) -> DataFrame:
+def workload_matrix_totals(
+    spark: SparkSession, inputs: Inputs, store: str | None = None
+) -> DataFrame:
     """Store the matrix of summed volumes by month, category and aspect, and list its cells."""
-    readings = _readings(spark, folder, "loaded_at").withColumn("period", period_of("loaded_at"))
+    readings = _readings(spark, inputs, "loaded_at").withColumn("period", period_of("loaded_at"))
     matrix = build_matrix(readings, ("period", "category", "aspect"), F.sum)
     return filled_cells(Store(spark, store).save("workload_totals", matrix), "total_volume")
 
 
-def pivot_column_list(spark: SparkSession, folder: str) -> DataFrame:
+def pivot_column_list(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The employees that head the matrix, as one quoted list."""
-    return column_list(_readings(spark, folder))
+    return column_list(_readings(spark, inputs))
 
 
-def pivot_given_keys(spark: SparkSession, folder: str) -> DataFrame:
+def pivot_given_keys(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The largest volumes of the reported aspects, in columns that never change."""
-    return aspect_report(_readings(spark, folder), REPORTED_ASPECTS)
+    return aspect_report(_readings(spark, inputs), REPORTED_ASPECTS)
 
 
-def workload_feeds_from_sources(spark: SparkSession, folder: str) -> DataFrame:
+def workload_feeds_from_sources(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The four feeds that can be counted straight from components, payments and opinions."""
-    return feeds_from_sources(Sources(spark, folder))
+    return feeds_from_sources(as_sources(spark, inputs))
 
 
-def _readings(spark: SparkSession, folder: str, *keep: str) -> DataFrame:
-    return consolidate(read_table(spark, folder, "workload_feeds"), *keep)
+def _readings(spark: SparkSession, inputs: Inputs, *keep: str) -> DataFrame:
+    return consolidate(read_table(spark, inputs, "workload_feeds"), *keep)

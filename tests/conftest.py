@@ -6,6 +6,8 @@ from pathlib import Path
 import pytest
 
 from auditframe import build_session
+from tests.support import write_tables
+from tests.worlds import messy_company, small_team
 
 
 @pytest.fixture(scope="session")
@@ -25,3 +27,29 @@ def spark(tmp_path_factory):
 def data_dir() -> Path:
     """The folder that holds sf0.001, sf0.01 and sf0.1."""
     return Path(os.environ["TEST_DATA_DIR"])
+
+
+@pytest.fixture(scope="session")
+def team(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("team"), **small_team())
+
+
+@pytest.fixture(scope="session")
+def messy(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("messy"), **messy_company())
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory) -> str:
+    return write_tables(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="session")
+def realistic(data_dir) -> str:
+    return str(data_dir / "sf0.01")
+
+
+@pytest.fixture(params=["realistic", "messy"])
+def folder(request) -> str:
+    """Each of the two full sets of input tables in turn."""
+    return request.getfixturevalue(request.param)

@@ -6,10 +6,25 @@ from auditframe.catalog import all_queries
 from auditframe.specs import has_sql, sql_of
 from tests.support import assert_matches_sql
 
-SPECIFIED = {name: query for name, query in all_queries().items() if has_sql(query)}
+QUERIES = all_queries()
+SPECIFIED = [name for name, query in QUERIES.items() if has_sql(query)]
 
 
 @pytest.mark.parametrize("name", SPECIFIED)
-def test_query_matches_its_sql(spark, data_dir, name):
-    folder, query = str(data_dir / "sf0.01"), SPECIFIED[name]
-    assert_matches_sql(query(spark, folder), sql_of(query), folder)
+def test_query_matches_its_sql(spark, folder, name):
+    assert_matches_sql(QUERIES[name](spark, folder), sql_of(QUERIES[name]), folder)
+
+
+@pytest.mark.parametrize("name", QUERIES)
+def test_query_copes_with_empty_tables(spark, empty, name):
+    result = QUERIES[name](spark, empty)
+    if name in SPECIFIED:
+        assert_matches_sql(result, sql_of(QUERIES[name]), empty)
+    else:
+        assert result.collect() == []
+
+
+def test_the_comparison_notices_a_wrong_result(spark, realistic):
+    query = QUERIES["audit_summary"]
+    with pytest.raises(AssertionError):
+        assert_matches_sql(query(spark, realistic, period=201908), sql_of(query), realistic)
