@@ -6,10 +6,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auditframe.audit.pools import has_second_approver, paid_out
+from auditframe.functions.lottery import shuffle_key
 from auditframe.functions.text import fold
 from auditframe.operators.graph import connected_components, page_rank
 from auditframe.operators.grouping import group_sizes
 from auditframe.operators.joins import lookup
+from auditframe.operators.numbering import number_rows
 from auditframe.plans.policy import PAYOUT_LIMIT
 from auditframe.sources.scratch import pin
 
@@ -47,6 +49,30 @@ def circles(approvals: DataFrame) -> DataFrame:
     return sized.join(group_sizes(ends, ["employee"], "partners"), "employee")
 
 
+def assign_auditors(roster: DataFrame, members: DataFrame, seed: int = 0) -> DataFrame:
+    """Give each roster employee an ``auditor``: a random colleague from outside their circle.
+
+    Everyone stands in a ring, circle by circle, and is audited by whoever stands as many places on
+    as the largest circle has members. So each audits exactly one other, unless one circle holds
+    over half the roster; then the outsiders share its members evenly. With no outsider, the auditor
+    is null. Someone who isn't among the ``members`` of :func:`circles` is a circle of one.
+    """
+    people = roster.join(members, "employee", "left").selectExpr(
+        "employee", "coalesce(circle, employee) AS circle"
+    )
+    order = [shuffle_key(seed, "circle"), "circle", shuffle_key(seed, "employee"), "employee"]
+    ring, size = number_rows(people, "place", start=0, order_by=order)
+    spans = ring.groupBy("circle").agg(F.min("place").alias("first"), F.count("*").alias("members"))
+    stride = spans.agg(F.max("members")).first()[0] or 0
+
+    after_circle = F.col("first") + F.col("members")
+    outsider = F.try_mod(F.col("place") + stride - after_circle, size - F.col("members"))
+    auditors = ring.selectExpr("place AS auditor_place", "employee AS auditor")
+    auditor_place = (after_circle + outsider) % size
+    placed = lookup(ring, spans, "circle").withColumn("auditor_place", auditor_place)
+    return lookup(placed, auditors, "auditor_place", "left").select("employee", "circle", "auditor")
+
+
 def influence(approvals: DataFrame, iterations: int = 20) -> DataFrame:
     """Score how much the second-approval control rests on each person, by PageRank.
 

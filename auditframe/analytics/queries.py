@@ -39,6 +39,12 @@ def approval_circles(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return network.circles(network.second_approvals(read_table(spark, inputs, "payments")))
 
 
+def auditor_assignment(spark: SparkSession, inputs: Inputs, seed: int = 0) -> DataFrame:
+    """Who audits whom, so that nobody checks the cases of their own approval circle."""
+    sources = as_sources(spark, inputs, "payments", "staff", "roster_keys")
+    return network.assign_auditors(audit_roster(sources), approval_circles(spark, sources), seed)
+
+
 def approver_influence(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """How much of the second-approval control rests on each person."""
     return network.influence(network.second_approvals(read_table(spark, inputs, "payments")))

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from auditframe import Sources
 from auditframe.analytics import queries, risk
+from auditframe.analytics.network import assign_auditors
 from auditframe.analytics.profiles import SHARES, assign_profiles
 from auditframe.audit.queries import audit_sample, candidate_pools
 from auditframe.controls.queries import approx_payout_quantiles
@@ -68,6 +69,26 @@ def test_first_draws_match_their_expectation(spark, folder):
         assert abs(row.draws - row.expected_draws) <= 2 + 4 * math.sqrt(row.expected_draws)
 
 
+def test_everyone_audits_one_colleague_from_another_circle(spark, realistic):
+    members = duck(realistic).sql(sql_of(queries.approval_circles)).fetchall()
+    circles = {employee: circle for employee, circle, *_ in members}
+    pairs = rows_of(queries.auditor_assignment(spark, realistic), "employee", "auditor")
+    audited, auditors = zip(*pairs)
+    assert list(audited) == sorted(auditors) == sorted(roles_in(realistic))
+    assert all(circles.get(one, one) != circles.get(other, other) for one, other in pairs)
+
+
+@pytest.mark.parametrize("outsiders, loads", [(0, [7]), (1, [7]), (2, [3, 4])])
+def test_outsiders_share_a_circle_that_holds_most_of_the_roster(spark, outsiders, loads):
+    inside, outside = [f"IN{n}" for n in range(7)], [f"OUT{n}" for n in range(outsiders)]
+    roster = frame(spark, "employee string", [(key,) for key in inside + outside])
+    members = frame(spark, "employee string, circle string", [(key, "IN0") for key in inside])
+    auditors = dict(rows_of(assign_auditors(roster, members), "employee", "auditor"))
+    of_circle = Counter(auditors[key] for key in inside)
+    assert of_circle.keys() == set(outside or [None]) and sorted(of_circle.values()) == loads
+    assert all(auditors[key] not in (None, key) for key in outside)
+
+
 def log_loss(pairs) -> float:
     return fmean(-math.log(chance if refused else 1 - chance) for refused, chance in pairs)
 
