@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from auditframe.audit.pools import population, stratified_population
+from auditframe.audit.population import population, stratified_population
 from auditframe.audit.roster import audit_roster
 from auditframe.audit.stages import fixed_quota_table
 from auditframe.functions.text import fold, folded

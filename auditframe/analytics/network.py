@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from auditframe.audit.pools import has_second_approver, paid_out
+from auditframe.audit.pools import paid_out, self_approved
 from auditframe.functions.lottery import shuffle_key
 from auditframe.functions.text import fold
 from auditframe.operators.graph import connected_components, page_rank
@@ -19,8 +19,8 @@ from auditframe.sources.scratch import pin
 def second_approvals(payments: DataFrame, payout_limit: int | Decimal = PAYOUT_LIMIT) -> DataFrame:
     """List large paid payouts, dated or not, with their folded ``registrar`` and ``approver``."""
     return (
-        paid_out(payments)
-        .where(has_second_approver(payout_limit))
+        paid_out(payments.where(F.col("payout_amount") > payout_limit))
+        .where(~self_approved())
         .select(
             "payment_id",
             fold("payment_registered_by").alias("registrar"),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditframe.analytics import design, models, network, profiles, risk
-from auditframe.audit.pools import population
+from auditframe.audit.population import population
 from auditframe.audit.queries import PERIOD
 from auditframe.audit.roster import audit_roster
 from auditframe.functions.periods import period_bounds

@@ -12,11 +12,12 @@ from pyspark.sql import functions as F
 
 from auditframe.analytics import models
 from auditframe.audit.jobs import AUDIT_TABLES
-from auditframe.audit.pools import PAYMENT_POOLS, stratified_population
+from auditframe.audit.pools import PAYMENT_POOLS
+from auditframe.audit.population import stratified_population
 from auditframe.audit.roster import audit_roster
 from auditframe.audit.sample import in_sample_layout
 from auditframe.functions.periods import period_bounds
-from auditframe.functions.text import fold
+from auditframe.functions.text import reads
 from auditframe.plans.draw import draw_cascade
 from auditframe.plans.policy import STANDARD, Policy
 from auditframe.session import map_concurrently
@@ -48,7 +49,7 @@ def score_candidates(sources: Sources, period: int, policy: Policy = STANDARD) -
 
 def _decision_surprise() -> Column:
     """Return the probability that the case would have gone the other way."""
-    refused = (F.col("pool") == "refusal") | (fold("medical_decision") == "FALSE")
+    refused = (F.col("pool") == "refusal") | reads("medical_decision", "false")
     return F.when(refused, 1 - F.col("refusal_chance")).otherwise(F.col("refusal_chance"))
 
 

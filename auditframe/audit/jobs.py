@@ -5,14 +5,16 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-from auditframe.audit.ledger import Ledger, Verdict, over_cap
-from auditframe.audit.pools import CASE_TABLES, periods_with_candidates, stratified_population
+from auditframe.audit.ledger import Ledger, Verdict, slot_usage
+from auditframe.audit.pools import CASE_TABLES
+from auditframe.audit.population import periods_with_candidates
 from auditframe.audit.roster import audit_roster
-from auditframe.audit.sample import draw_sample, summarize
+from auditframe.audit.sample import draw_sample, pool_sizes, summarize
 from auditframe.functions.periods import previous_period
+from auditframe.functions.values import total
 from auditframe.joblog.events import REJECTED
-from auditframe.plans.draw import draw_cascade
-from auditframe.plans.policy import STANDARD, Policy
+from auditframe.plans.cascade import planned_counts
+from auditframe.plans.policy import STAGES, STANDARD, Policy
 from auditframe.sources.scratch import pin
 from auditframe.sources.tables import Sources
 
@@ -66,6 +68,8 @@ def backfill(
     Each run draws several months in one pass over the sources and commits them together. What is
     due is read from the ledger, so a restart continues after the last commit.
     """
+    if months_per_run < 1:
+        raise ValueError("a run must cover at least one month")
     due = periods_with_candidates(sources, policy, skip=ledger.periods())
     results = []
     for first in range(0, len(due), months_per_run):
@@ -79,9 +83,14 @@ def backfill(
 def dry_run(
     sources: Sources, stored: DataFrame, period: int, policy: Policy = STANDARD
 ) -> DataFrame:
-    """List the employee-months that would block an audit on top of the ``stored`` sample."""
-    candidates = stratified_population(sources, [period], policy)
-    return over_cap(stored, draw_cascade(candidates, audit_roster(sources), policy), policy.cap)
+    """List the employee-months, of any period, that would block an audit, with their ``excess``.
+
+    How many cases an audit adds to the ``stored`` sample doesn't depend on which it draws.
+    """
+    planned = planned_counts(pool_sizes(sources, [period], policy), policy)
+    usage = slot_usage(stored, planned.withColumn("new_rows", total(STAGES)))
+    excess = total(["stored_rows", "new_rows"]) - policy.cap
+    return usage.withColumn("excess", excess).where("excess > 0")
 
 
 def _run(

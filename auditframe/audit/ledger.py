@@ -49,23 +49,19 @@ class Verdict:
 
 
 def slot_usage(stored: DataFrame, offered: DataFrame) -> DataFrame:
-    """Count ``stored_rows`` and ``new_rows`` per period and folded employee, nulls included."""
-    keys, one = ["period", *folded("employee")], F.lit(1)
-    old = stored.select(*keys, one.alias("stored_rows"))
-    new = offered.select(*keys, one.alias("new_rows"))
-    return sum_across([old, new], ["period", "employee"])
+    """Add up the ``stored_rows`` of a sample and the ``new_rows`` of an offer per employee-month.
 
+    Employees are folded, and null is a period or an employee like any other.
+    """
+    keys = ["period", *folded("employee")]
+    old = stored.select(*keys, F.lit(1).alias("stored_rows"))
+    return sum_across([old, offered.select(*keys, "new_rows")], ["period", "employee"])
 
-def over_cap(stored: DataFrame, offered: DataFrame, cap: int = CAP) -> DataFrame:
-    """List the employee-months, of any period, that would block an offer, with their ``excess``."""
-    excess = F.col("stored_rows") + F.col("new_rows") - cap
-    return slot_usage(stored, offered).withColumn("excess", excess).where("excess > 0")
 
-
-def check_cap(stored: DataFrame, offered: DataFrame, cap: int = CAP) -> Verdict:
-    """Check an offer. This is only a cap: a rerun passes if it leaves nobody above it."""
+def check_cap(stored: DataFrame, sample: DataFrame, cap: int = CAP) -> Verdict:
+    """Check a new sample. This is only a cap: a rerun passes if it leaves nobody above it."""
+    usage = slot_usage(stored, sample.withColumn("new_rows", F.lit(1)))
     count = F.col("stored_rows") + F.col("new_rows")
-    usage = slot_usage(stored, offered)
     totals = usage.agg(F.sum("new_rows"), F.max(count), F.count_if(count > cap))
     return Verdict(*(value or 0 for value in totals.first()))
 

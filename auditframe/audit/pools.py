@@ -16,20 +16,18 @@ The ``*_cases`` functions keep all source rows and columns, repeats included, an
 """
 
 import operator
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from decimal import Decimal
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from auditframe.functions.periods import dated_in, is_period, period_of, periods_in
-from auditframe.functions.text import fold
+from auditframe.functions.periods import dated_in, period_of
+from auditframe.functions.text import fold, reads, same_text
 from auditframe.functions.values import choose
-from auditframe.operators.grouping import collapse_copies
 from auditframe.operators.joins import lookup
-from auditframe.operators.stacking import union_all
-from auditframe.plans.policy import PAYOUT_LIMIT, POOLS, STANDARD, Policy
+from auditframe.plans.policy import PAYOUT_LIMIT, STANDARD, Policy
 from auditframe.sources.schemas import CASE_DETAILS, MONEY, TEXT
 from auditframe.sources.tables import Sources
 
@@ -47,7 +45,7 @@ PAYMENT_POOLS = ("fast_track", "second_approval", "approval")
 
 TRAIL_TABLES = ("components", "customer_contracts", "claims")
 CASE_TABLES = ("payments", "dashboard", "medical_decisions", *TRAIL_TABLES)
-_POOL_TABLES = {
+POOL_TABLES = {
     **dict.fromkeys(PAYMENT_POOLS, ("payments",)),
     "refusal": ("dashboard",),
     "medical_opinion": ("medical_decisions", "dashboard", *TRAIL_TABLES),
@@ -56,24 +54,12 @@ _POOL_TABLES = {
 
 def paid_out(payments: DataFrame) -> DataFrame:
     """Keep the payments that were paid on a paid-out component."""
-    return payments.where(
-        (fold("payment_status") == "PAID") & (fold("component_status") == "PAIDOUT")
-    )
+    return payments.where(reads("payment_status", "PAID") & reads("component_status", "PAIDOUT"))
 
 
 def self_approved() -> Column:
     """Tell whether a payment's registrar also approved it; null if either is unknown."""
-    return fold("payment_registered_by") == fold("payment_approved_by")
-
-
-def is_fast_track(payout_limit: int | Decimal = PAYOUT_LIMIT) -> Column:
-    """Tell whether a payment is small and was handled by one person."""
-    return (F.col("payout_amount") <= payout_limit) & self_approved()
-
-
-def has_second_approver(payout_limit: int | Decimal = PAYOUT_LIMIT) -> Column:
-    """Tell whether a payment is large and was approved by someone other than its registrar."""
-    return (F.col("payout_amount") > payout_limit) & ~self_approved()
+    return same_text(F.col("payment_registered_by"), F.col("payment_approved_by"))
 
 
 def payment_cases(
@@ -83,23 +69,26 @@ def payment_cases(
     pools: Collection[str] = PAYMENT_POOLS,
 ) -> DataFrame:
     """Route paid payments into those of ``pools`` that they qualify for, in a single pass."""
-    small, large = is_fast_track(payout_limit), has_second_approver(payout_limit)
-    routes = [(small, ["fast_track"]), (large, ["second_approval", "approval"])]
-    routes = [(test, [pool for pool in names if pool in pools]) for test, names in routes]
-    qualifies = reduce(operator.or_, (test for test, names in routes if names), F.lit(False))
-    if_small, if_large = (F.array(*map(F.lit, names)) for _, names in routes)
-    names = F.when(F.col("payout_amount") <= payout_limit, if_small).otherwise(if_large)
+    small = F.col("payout_amount") <= payout_limit
+    sizes = {"fast_track": small, "second_approval": ~small, "approval": ~small}
+    routes = {pool: fits for pool, fits in sizes.items() if pool in pools}
+    in_scope = dated_in("decision_date", periods) & reduce(operator.or_, routes.values())
+    cases = (
+        paid_out(payments.where(in_scope))
+        .where(small == self_approved())
+        .withColumn("pool", F.explode(F.array(*(F.when(routes[pool], pool) for pool in routes))))
+        .where(F.isnotnull("pool"))
+    )
     owner = F.expr("IF(pool = 'approval', payment_approved_by, payment_registered_by)")
-    cases = paid_out(payments).where(dated_in("decision_date", periods) & qualifies)
-    return _tagged(cases.withColumn("pool", F.explode(names)), "payment_id", owner, "decision_date")
+    return _tagged(cases, "payment_id", owner, "decision_date")
 
 
 def refusal_cases(dashboard: DataFrame, periods: Periods = None) -> DataFrame:
     """List refused components. They have no payment, so its text is blank and its amount null."""
     blank = F.lit("")
     cases = dashboard.where(
-        (fold("component_status") == "REFUSED")
-        & dated_in("decision_date", periods)
+        dated_in("decision_date", periods)
+        & reads("component_status", "REFUSED")
         & F.isnotnull("component_registered_by")
     ).withColumns(
         {
@@ -130,7 +119,7 @@ def dated_opinions(
 ) -> DataFrame:
     """Keep the opinions of some months, optionally only those that don't advise refusal."""
     opinions = opinions.where(dated_in("medical_opinion_date", periods))
-    return opinions.where(fold("medical_decision") != "FALSE") if favourable_only else opinions
+    return opinions.where(~reads("medical_decision", "false")) if favourable_only else opinions
 
 
 def opinion_cases(opinions: DataFrame, dashboard: DataFrame) -> DataFrame:
@@ -177,86 +166,7 @@ def list_pool(sources: Sources, pool: str, period: int, policy: Policy = STANDAR
     elif pool == "refusal":
         cases = refusal_cases(sources["dashboard"], [period])
     else:
-        opinions, dashboard, *_ = sources.open(*_POOL_TABLES[pool])
+        opinions, dashboard, *_ = sources.open(*POOL_TABLES[pool])
         opinions = dated_opinions(opinions, [period], policy.favourable_opinions_only)
         cases = opinion_cases(independent_opinions(opinions, sources), dashboard)
     return cases.select("period", "employee", *CASE_DETAILS.names, category(), "candidate_id")
-
-
-def population(
-    sources: Sources,
-    periods: Periods = None,
-    policy: Policy = STANDARD,
-    pools: Collection[str] = POOLS,
-    details: Sequence[str] = (),
-) -> DataFrame:
-    """Give one row to every candidate of every pool, however often the source repeats it.
-
-    The columns are ``pool``, ``candidate_id``, ``period``, ``employee``, the source columns named
-    in ``details`` (null in pools that lack them) and ``copies``. Nothing else is read or shuffled.
-    """
-    sources.open(*{table for pool in pools for table in _POOL_TABLES[pool]})
-    keys = ["pool", "candidate_id", period_of("case_date").alias("period"), "employee"]
-
-    def narrowed(cases: DataFrame, *extra: str) -> DataFrame:
-        known = [name if name in cases.columns else F.lit(None).alias(name) for name in details]
-        return cases.select(*keys, *known, *extra)
-
-    parts = []
-    if any(pool in pools for pool in PAYMENT_POOLS):
-        cases = payment_cases(sources["payments"], periods, policy.payout_limit, pools)
-        parts.append(collapse_copies(narrowed(cases)))
-    if "refusal" in pools:
-        parts.append(collapse_copies(narrowed(refusal_cases(sources["dashboard"], periods))))
-    if "medical_opinion" in pools:
-        parts.append(narrowed(_opinion_candidates(sources, periods, policy, details), "copies"))
-    return union_all(parts)
-
-
-def _opinion_candidates(
-    sources: Sources, periods: Periods, policy: Policy, details: Sequence[str]
-) -> DataFrame:
-    """Collapse the dashboard before the join, so that its copies don't multiply the opinions."""
-    opinions, dashboard = sources.open("medical_decisions", "dashboard")
-    opinions = dated_opinions(opinions, periods, policy.favourable_opinions_only)
-    dashboard = dashboard.select("component_id", *(c for c in details if c in dashboard.columns))
-    if periods is not None:
-        # A month's opinions concern few of the components of all time.
-        wanted = opinions.select("component_id").distinct()
-        dashboard = lookup(dashboard, wanted, "component_id", "left_semi")
-    return opinion_cases(independent_opinions(opinions, sources), collapse_copies(dashboard))
-
-
-def stratified_population(
-    sources: Sources,
-    periods: Periods = None,
-    policy: Policy = STANDARD,
-    pools: Collection[str] = POOLS,
-    details: Sequence[str] = (),
-) -> DataFrame:
-    """Return the :func:`population` with each case's ``stratum``: its folded claim type."""
-    columns = list(dict.fromkeys([*details, "claim_type"]))
-    return population(sources, periods, policy, pools, columns).withColumn(
-        "stratum", fold("claim_type")
-    )
-
-
-def periods_with_candidates(
-    sources: Sources, policy: Policy = STANDARD, skip: Collection[int] = ()
-) -> list[int]:
-    """List the months, other than ``skip``, in which any owner has a candidate.
-
-    Payments and refusals need only a scan. Opinions need four joins, so they are traced only for
-    months that have nothing else.
-    """
-    payments, dashboard, opinions, *_ = sources.open(*CASE_TABLES)
-
-    def months(rows: DataFrame, day: str) -> set[int]:
-        unknown = rows.where(~dated_in(day, filter(is_period, skip)))
-        return set(periods_in(unknown.select(period_of(day).alias("period"))))
-
-    cases = [payment_cases(payments, None, policy.payout_limit), refusal_cases(dashboard)]
-    found = months(union_all(rows.select("case_date") for rows in cases), "case_date")
-    if in_doubt := months(opinions, "medical_opinion_date") - found:
-        found.update(periods_in(population(sources, in_doubt, policy, ["medical_opinion"])))
-    return sorted(found)

@@ -12,7 +12,8 @@ from pyspark.sql.types import TimestampType
 from auditframe.audit import jobs, roster, sample, stages
 from auditframe.audit.jobs import AUDIT_TABLES
 from auditframe.audit.ledger import Ledger
-from auditframe.audit.pools import list_pool, population, stratified_population
+from auditframe.audit.pools import list_pool
+from auditframe.audit.population import population, stratified_population
 from auditframe.functions.text import folded
 from auditframe.operators.grouping import group_sizes
 from auditframe.operators.stacking import union_all

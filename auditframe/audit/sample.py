@@ -5,7 +5,8 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from auditframe.audit.pools import category, population, stratified_population
+from auditframe.audit.pools import category
+from auditframe.audit.population import population, stratified_population
 from auditframe.audit.roster import audit_roster
 from auditframe.functions.values import literal_array
 from auditframe.operators.grouping import count_each

@@ -5,7 +5,8 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from auditframe.audit.pools import TRAIL_TABLES, paid_out, population, self_approved
+from auditframe.audit.pools import TRAIL_TABLES, paid_out, self_approved
+from auditframe.audit.population import population
 from auditframe.audit.roster import known_keys
 from auditframe.functions.periods import period_of
 from auditframe.functions.text import fold

@@ -20,6 +20,16 @@ def folded(*names: str) -> list[Column]:
     return [fold(name).alias(name) for name in names]
 
 
+def same_text(one: Column, other: Column) -> Column:
+    """Compare two texts folded; null if either is null. Identical spellings skip the folding."""
+    return (one == other) | (fold(one) == fold(other))
+
+
+def reads(name: str, label: str) -> Column:
+    """Tell whether the named column holds some spelling of ``label``."""
+    return same_text(F.col(name), F.lit(label))
+
+
 def caseless(text: Column | str, locale: str = "pl") -> Column:
     """Keep the spelling, but compare and sort by a locale, ignoring case and trailing spaces."""
     return F.collate(text, f"{locale}_CI_RTRIM")

@@ -8,7 +8,8 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from auditframe.audit.pools import CASE_TABLES, pool_of_category, population
+from auditframe.audit.pools import CASE_TABLES, pool_of_category
+from auditframe.audit.population import population
 from auditframe.functions.periods import periods_in
 from auditframe.functions.text import folded
 from auditframe.operators.grouping import group_sizes, sum_across

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from auditframe.audit.pools import CATEGORIES
 from auditframe.functions.periods import period_like
-from auditframe.functions.text import fold, folded
+from auditframe.functions.text import fold, folded, reads
 from auditframe.functions.values import choose, total
 from auditframe.operators.grouping import group_sizes, sum_across
 from auditframe.operators.joins import lookup
@@ -61,7 +61,7 @@ def repeated_summaries(summaries: DataFrame) -> DataFrame:
 
 def reconcile(sample: DataFrame, summaries: DataFrame) -> DataFrame:
     """List the employee-months whose summaries report other totals or approvals than are stored."""
-    is_approval = fold("category") == CATEGORIES["approval"].upper()
+    is_approval = reads("category", CATEGORIES["approval"])
     stored = sample.select(
         "period",
         *folded("employee"),

@@ -21,7 +21,7 @@ def lookup(
     Adaptive execution splits a hot key only if both sides of the join come straight from a
     shuffle. A table that was just grouped by the key doesn't, so a plain join would leave the
     whole key to one task. Null-safe equality partitions by different expressions, which gives
-    the table a shuffle of its own, and costs nothing when Spark finds it small and broadcasts it.
+    the table a shuffle of its own, unless Spark finds it small and broadcasts it instead.
 
     A null key matches nothing unless ``null_is_key``.
     """

@@ -1,6 +1,6 @@
 """Ways of loading rows into a stored table."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
@@ -9,6 +9,8 @@ from pyspark.sql import functions as F
 from auditframe.operators.numbering import number_rows
 from auditframe.sources.store import Change, Partitions
 
+MAX_LOADS_PER_PARTITION = 32
+
 
 def with_load_time(rows: DataFrame, at: datetime | None = None) -> DataFrame:
     """Stamp all rows with one ``loaded_at``, by default now, that no retry can change."""
@@ -60,12 +62,16 @@ def touched_partitions(change: Change, table: str, rows: DataFrame) -> Partition
 
 
 def append_new(
-    change: Change, table: str, rows: DataFrame, key: Sequence[str], partitions: Partitions
+    change: Change, table: str, rows: DataFrame, key: Sequence[str], partitions: Collection
 ) -> DataFrame:
     """Append, once each, the rows whose key is not stored yet, and return them as stored.
 
-    Rows with the same key must be copies. Only ``partitions`` are searched for stored keys.
+    Rows with the same key must be copies. Only ``partitions`` are searched for stored keys, and
+    those that have grown to many loads are compacted first, so that the search stays quick.
     """
+    loads = change.partitions(table)
+    if crowded := [value for value in partitions if loads[value] >= MAX_LOADS_PER_PARTITION]:
+        compact(change, table, crowded)
     stored = change.read(table, partitions).select(*key)
     new = rows.distinct().join(stored, list(key), "left_anti")
     return change.append(table, _in_even_files(change, table, new))

@@ -12,6 +12,7 @@ commit it was read from. No file is ever changed or deleted.
 
 import json
 from bisect import bisect_left
+from collections import Counter
 from collections.abc import Collection, Iterator, Mapping
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field
@@ -73,9 +74,9 @@ class Snapshot:
         """Return the column by which a table is partitioned, if any."""
         return self._table(name).partition_by
 
-    def partitions(self, name: str) -> set[int | None]:
-        """Return the values for which a partitioned table holds rows."""
-        return set(map(_partition_value, self._table(name).folders))
+    def partitions(self, name: str) -> Counter[int | None]:
+        """Return the values for which a partitioned table holds rows, and in how many loads."""
+        return Counter(map(_partition_value, self._table(name).folders))
 
     def read(self, name: str, partitions: Partitions = None) -> DataFrame:
         """Read a table, or only some of its partitions."""

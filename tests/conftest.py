@@ -14,6 +14,7 @@ from tests.worlds import messy_company, small_team
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "6g",
+        "spark.buffer.pageSize": "2m",
         "spark.sql.shuffle.partitions": "8",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from auditframe import RoundRobin, Sources
 from auditframe.audit import queries
-from auditframe.audit.pools import population
+from auditframe.audit.population import population
 from auditframe.operators.joins import lookup
 from auditframe.sources.scratch import pin
 from auditframe.workload.feeds import consolidate
