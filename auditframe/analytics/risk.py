@@ -65,8 +65,10 @@ def draw_by_risk(
 ) -> DataFrame:
     """Draw a month under the usual quotas and turns, with chances in proportion to risk ** focus.
 
-    A ``focus`` of 0 gives the ordinary audit; a large one always takes the riskiest cases.
+    A ``focus`` of 0 gives the ordinary audit; one of 100 nearly always takes the riskiest cases.
     """
+    if not 0 <= focus <= 100:
+        raise ValueError("focus must lie between 0 and 100")
     scored = score_candidates(sources, period, policy)
     candidates = scored.withColumn("weight", F.pow("risk", focus))
     draws = draw_cascade(candidates, audit_roster(sources), policy, seed, weight="weight")

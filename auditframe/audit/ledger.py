@@ -67,19 +67,31 @@ def check_cap(stored: DataFrame, sample: DataFrame, cap: int = CAP) -> Verdict:
 
 
 class Ledger:
-    """Both audit outputs, which always change together; without a path, a new scratch ledger."""
+    """Both audit outputs, which always change together, and the log of the runs that wrote them.
 
-    def __init__(self, spark: SparkSession, path: str | None = None):
+    Opening a path without a ledger is an error: an audit of a mistyped path would meet no history,
+    and so get past the cap guard.
+    """
+
+    def __init__(self, spark: SparkSession, path: str):
         self.store = Store(spark, path)
         self.log = RunLog(spark, f"{self.store.path}/run_events")
-        with self.store.change() as change:
+        if SAMPLE not in self.store.snapshot():
+            raise FileNotFoundError(f"there is no ledger at {path}")
+
+    @classmethod
+    def create(cls, spark: SparkSession, path: str | None = None) -> "Ledger":
+        """Open a ledger, making an empty one if need be; without a path, a new scratch ledger."""
+        store = Store(spark, path)
+        with store.change() as change:
             if SAMPLE not in change:
                 _create_outputs(change)
+        return cls(spark, store.path)
 
     @classmethod
     def working_copy(cls, sources: Sources) -> "Ledger":
         """Return a scratch ledger holding a copy of the history tables, to rehearse jobs on."""
-        ledger = cls(sources.spark)
+        ledger = cls.create(sources.spark)
         ledger.import_history(*sources.open(*OUTPUTS))
         return ledger
 

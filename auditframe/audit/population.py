@@ -58,15 +58,16 @@ def population(
 def _opinion_candidates(
     sources: Sources, periods: Periods, policy: Policy, details: Sequence[str]
 ) -> DataFrame:
-    """Collapse the dashboard before the join, so that its copies don't multiply the opinions."""
+    """Cut the dashboard down to one row per component with an opinion, then join the two.
+
+    The whole dashboard is shuffled at most once, and its copies don't multiply the opinions.
+    """
     opinions, dashboard = sources.open("medical_decisions", "dashboard")
     opinions = dated_opinions(opinions, periods, policy.favourable_opinions_only)
     dashboard = dashboard.select("component_id", *(c for c in details if c in dashboard.columns))
-    if periods is not None:
-        # A month's opinions concern few of the components of all time.
-        wanted = opinions.select("component_id").distinct()
-        dashboard = lookup(dashboard, wanted, "component_id", "left_semi")
-    return opinion_cases(independent_opinions(opinions, sources), collapse_copies(dashboard))
+    wanted = opinions.select("component_id").distinct()
+    shown = collapse_copies(lookup(dashboard, wanted, "component_id", "left_semi"))
+    return opinion_cases(independent_opinions(opinions, sources), shown)
 
 
 def stratified_population(

@@ -10,7 +10,7 @@ from auditframe.functions.text import fold, folded
 from auditframe.operators.grouping import count_each, group_sizes
 from auditframe.operators.joins import lookup
 from auditframe.operators.sampling import RoundRobin
-from auditframe.plans.cascade import allot, slots_before
+from auditframe.plans.cascade import allot, slots_before, stage_quota
 from auditframe.plans.draw import EMPLOYEE_MONTH, draw_order, fill_slots
 from auditframe.plans.policy import FILL, POOLS, REGULAR, REGULAR_POOLS, STANDARD, TOP_UP, Policy
 from auditframe.sources.tables import Sources, inline_table
@@ -55,12 +55,12 @@ def fill_with_approvals(sources: Sources, policy: Policy = STANDARD, seed: int =
         .sample(approvals.withColumn("stage", F.col("pool")), policy.cap)
         .join(sizes, EMPLOYEE_MONTH, "left")
         .fillna(0, list(POOLS))
-        .join(_regular_roster(sources), "employee")
+        .join(audit_roster(sources), "employee")
     )
     return (
         allot(in_line, policy)
         .withColumn("free_slots", slots_before("approval", policy).cast("int"))
-        .where("draw_no <= free_slots")
+        .where(F.col("draw_no") <= stage_quota("approval", policy))
         .select(*approvals.columns, "free_slots", "draw_no", "turn")
     )
 
@@ -72,13 +72,14 @@ def missed_top_ups(sources: Sources, policy: Policy = STANDARD, seed: int = 0) -
     """
     stored, summaries = sources.open("audit_history", "summary_history")
     audited = stored.select("period", *folded("employee", "claim_no"))
+    regulars = audit_roster(sources).where(F.col("audit_role") == REGULAR)
     slots = (
         summaries.select("period", *folded("employee"))
         .distinct()
         .join(group_sizes(audited, EMPLOYEE_MONTH, "taken"), EMPLOYEE_MONTH, "left")
         .withColumn("free_slots", (policy.cap - F.zeroifnull("taken")))
         .where("free_slots > 0")
-        .join(_regular_roster(sources), "employee", "left_semi")
+        .join(regulars, "employee", "left_semi")
         .select(*EMPLOYEE_MONTH, F.col("free_slots").cast("int"))
     )
     periods = periods_in(summaries)
@@ -90,7 +91,3 @@ def missed_top_ups(sources: Sources, policy: Policy = STANDARD, seed: int = 0) -
         "left_anti",
     )
     return fill_slots(unaudited, slots, TOP_UP, policy.cap, seed)
-
-
-def _regular_roster(sources: Sources) -> DataFrame:
-    return audit_roster(sources).where(F.col("audit_role") == REGULAR)

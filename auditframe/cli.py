@@ -63,7 +63,7 @@ def _backfill(spark: SparkSession, options: Namespace) -> int:
 
 def _import_history(spark: SparkSession, options: Namespace) -> None:
     """Fill a new ledger from the audit_history and summary_history tables."""
-    Ledger(spark, options.store).import_history(*_sources(spark, options).open(*OUTPUTS))
+    Ledger.create(spark, options.store).import_history(*_sources(spark, options).open(*OUTPUTS))
 
 
 def _delete_month(spark: SparkSession, options: Namespace) -> None:
@@ -72,8 +72,8 @@ def _delete_month(spark: SparkSession, options: Namespace) -> None:
 
 
 def _reset(spark: SparkSession, options: Namespace) -> None:
-    """Empty both outputs of a ledger."""
-    Ledger(spark, options.store).reset()
+    """Empty both outputs of a ledger, or start one without history."""
+    Ledger.create(spark, options.store).reset()
 
 
 def _refresh_matrix(spark: SparkSession, options: Namespace) -> None:

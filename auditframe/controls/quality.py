@@ -7,9 +7,11 @@ from pyspark.sql import functions as F
 
 from auditframe.functions.text import fold, folded
 from auditframe.operators.grouping import group_sizes, groups_over
-from auditframe.operators.joins import lookup
+from auditframe.operators.joins import broadcast_if_small, lookup
 from auditframe.operators.stacking import union_all
+from auditframe.session import map_concurrently
 from auditframe.sources.schemas import TEXT
+from auditframe.sources.scratch import pin
 from auditframe.sources.store import Store
 from auditframe.sources.tables import Sources
 
@@ -52,22 +54,26 @@ USER_KEY_COLUMNS = {
 def quarantine_faulty_rows(sources: Sources, store: Store) -> DataFrame:
     """Store one row per faulty source record and issue, with the whole ``record`` as JSON."""
     tables = zip(_CASE_SOURCES, sources.open(*_CASE_SOURCES))
-    return store.save(QUARANTINE, union_all(find_issues(name, rows) for name, rows in tables))
+    issues = map_concurrently(sources.spark, lambda table: find_issues(*table), tables)
+    return store.save(QUARANTINE, union_all(issues))
 
 
 def find_issues(table: str, rows: DataFrame) -> DataFrame:
-    """List what is wrong with the rows of ``payments``, ``dashboard`` or ``medical_decisions``."""
+    """List what is wrong with the rows of ``payments``, ``dashboard`` or ``medical_decisions``.
+
+    Repeats are found from the ids alone. While they are few, only faulty rows are shuffled whole.
+    """
     checks = _CASE_SOURCES[table]
     texts = [field.name for field in rows.schema if field.dataType == TEXT]
     conditions = {
         "repeated": "copies > 1",
         "no_owner": f"coalesce(rtrim({checks.owner_column}), '') = ''",
-        "too_long": " OR ".join(f"length(rtrim({name})) > {MAX_TEXT_LENGTH}" for name in texts),
+        "too_long": " OR ".join(map(_too_long, texts)),
         **checks.conditions,
     }
-    repeated = groups_over(rows, [checks.id_column], 1, "copies")
+    repeated = pin(groups_over(rows, [checks.id_column], 1, "copies"))
     faulty = (
-        lookup(rows, repeated, checks.id_column, "left")
+        lookup(rows, broadcast_if_small(repeated, repeated.count()), checks.id_column, "left")
         .withColumns({issue: F.expr(condition) for issue, condition in conditions.items()})
         .where(" OR ".join(conditions))
         .distinct()
@@ -82,6 +88,11 @@ def find_issues(table: str, rows: DataFrame) -> DataFrame:
     ).dropna(subset=["issue"])
 
 
+def _too_long(name: str) -> str:
+    """Characters are counted only in text that has enough bytes."""
+    return f"octet_length({name}) > {MAX_TEXT_LENGTH} AND length(rtrim({name})) > {MAX_TEXT_LENGTH}"
+
+
 def user_key_mentions(sources: Sources) -> DataFrame:
     """List every user key in the case tables as it is spelled, with its ``source_table``."""
     tables = zip(USER_KEY_COLUMNS.items(), sources.open(*USER_KEY_COLUMNS))

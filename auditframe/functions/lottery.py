@@ -25,11 +25,6 @@ def ticket(seed: int, *keys: Column | str) -> Column:
     return -F.log1p(bits * -(2.0**-_MANTISSA_BITS))
 
 
-def ticket_quantile(value: Column | str) -> Column:
-    """Return the share of tickets that lie below ``value``, from 0 to 1."""
-    return -F.expm1(F.negative(value))
-
-
 def nth_lowest_ticket(seed: int, n: Column, copies: Column, *keys: Column | str) -> Column:
     """Return the ``n``-th lowest ticket among ``copies`` identical rows, without listing them.
 

@@ -3,6 +3,7 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+# The longest name that a column of a SQL report can have.
 MAX_NAME_LENGTH = 128
 
 

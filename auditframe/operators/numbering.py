@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditframe.functions.values import literal_array
+from auditframe.operators.joins import broadcast_if_small, lookup
 from auditframe.sources.scratch import pin
 
 # monotonically_increasing_id() keeps a row's position within its partition in the low 33 bits.
@@ -31,3 +32,13 @@ def number_rows(
     starts = literal_array(accumulate(earlier, initial=start), "bigint")
     position = F.monotonically_increasing_id().bitwiseAND(_POSITION_MASK)
     return rows.withColumn(name, starts[F.spark_partition_id()] + position), sum(sizes.values())
+
+
+def number_within(
+    rows: DataFrame, group: Sequence[str], order_by: Sequence[Column | str], name: str
+) -> DataFrame:
+    """Number the rows of each group from 1, like a window, for groups too large for one task."""
+    numbered, _ = number_rows(rows, name, order_by=[*group, *order_by])
+    offsets = pin(numbered.groupBy(*group).agg((F.min(name) - 1).alias("_before")))
+    placed = lookup(numbered, broadcast_if_small(offsets, offsets.count()), group, null_is_key=True)
+    return placed.withColumn(name, F.col(name) - F.col("_before")).drop("_before")

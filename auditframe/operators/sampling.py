@@ -15,13 +15,14 @@ from functools import cached_property
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from auditframe.functions.lottery import nth_lowest_ticket, ticket, ticket_quantile
-from auditframe.operators.grouping import group_sizes, groups_over, rank_within, top_n
+from auditframe.functions.lottery import nth_lowest_ticket, ticket
+from auditframe.operators.grouping import groups_over, rank_within, top_n
 from auditframe.operators.joins import broadcast_if_small, lookup
+from auditframe.operators.numbering import number_within
 from auditframe.sources.scratch import pin
 
 TICKET = "_ticket"
-ROWS_PER_SLICE = 100_000
+MAX_ROWS_PER_TASK = 100_000
 
 
 @dataclass(frozen=True)
@@ -99,69 +100,36 @@ class RoundRobin:
             expected += F.when(rows >= turn, F.least(share, F.lit(1.0))).otherwise(0.0)
         return strata.withColumn("probability", expected / rows)
 
-    def queue(self, rows: DataFrame, rows_per_slice: int = ROWS_PER_SLICE) -> DataFrame:
+    def queue(self, rows: DataFrame, max_rows_per_task: int = MAX_ROWS_PER_TASK) -> DataFrame:
         """Put all rows in order, adding bigint ``turn`` and ``queue_no``, both from 1.
 
-        The head of a queue is what :meth:`sample` draws. Groups of more than ``rows_per_slice``
-        rows are cut into slices of about that size, which are ranked in separate tasks.
+        The head of a queue is what :meth:`sample` draws. Most groups are ranked by windows after
+        one shuffle; those of more than ``max_rows_per_task`` rows by sorts that span many tasks.
         """
-        if self.weight:
-            raise ValueError("a full queue cannot be weighted")
         ticketed = self.issue_tickets(pin(rows))
-        large = pin(groups_over(ticketed, self.group, rows_per_slice, "_group_size"))
+        large = pin(groups_over(ticketed, self.group, max_rows_per_task))
         large_count = large.count()
         if not large_count:
-            return self._queue_whole(ticketed).select(*rows.columns, "turn", "queue_no")
+            return self._queue_small_groups(ticketed).drop(TICKET)
 
         large = broadcast_if_small(large, large_count)
         of_small = lookup(ticketed, large, self.group, "left_anti", null_is_key=True)
-        of_large = lookup(ticketed, large, self.group, null_is_key=True).withColumn(
-            "_slice", F.floor(ticket_quantile(TICKET) * F.col("_group_size") / rows_per_slice)
-        )
-        whole = self._queue_whole(of_small).select(*rows.columns, "turn", "queue_no")
-        return whole.union(self._queue_sliced(of_large).select(*whole.columns))
+        of_large = lookup(ticketed, large, self.group, "left_semi", null_is_key=True)
+        queues = self._queue_small_groups(of_small).union(self._queue_large_groups(of_large))
+        return queues.drop(TICKET)
 
-    def _queue_whole(self, ticketed: DataFrame) -> DataFrame:
+    def _queue_small_groups(self, ticketed: DataFrame) -> DataFrame:
         return (
             ticketed.repartition(*self.group)
             .withColumn("turn", rank_within(self._cell, self._by_ticket).cast("bigint"))
             .withColumn("queue_no", rank_within(self.group, self._by_turn).cast("bigint"))
         )
 
-    def _queue_sliced(self, sliced: DataFrame) -> DataFrame:
-        """Rank within ticket ranges, then derive the queue position from stratum sizes alone.
-
-        When a row's turn comes, the strata seated up to its own have had that many turns and the
-        others one fewer, as far as their rows reach.
-        """
-        slice_key = [*self._cell, "_slice"]
-        slices = pin(group_sizes(sliced, slice_key, "_rows"))
-        slice_count = slices.count()
-
-        up_to_slice = Window.partitionBy(*self._cell).orderBy("_slice")
-        before = F.sum("_rows").over(up_to_slice) - F.col("_rows")
-        offsets = slices.select(*slice_key, before.alias("_before"))
-
-        seat = F.struct(self._seat.alias("ticket"), F.col(self.stratum).alias("stratum"))
-        strata = (
-            slices.groupBy(*self._cell)
-            .agg(F.sum("_rows").alias("_size"))
-            .groupBy(*self.group)
-            .agg(F.collect_list(F.struct(seat.alias("_seat"), "_size")).alias("_strata"))
-        )
-
-        def add_rows_given(position: Column, stratum: Column) -> Column:
-            turns_had = F.col("turn") - (stratum["_seat"] > F.col("_seat")).cast("bigint")
-            return position + F.least(stratum["_size"], turns_had)
-
-        offsets, strata = (broadcast_if_small(table, slice_count) for table in (offsets, strata))
-        ranked = sliced.withColumn("_rank", rank_within(slice_key, self._by_ticket))
-        ranked = lookup(ranked, offsets, slice_key, null_is_key=True)
-        return (
-            lookup(ranked, strata, self.group, null_is_key=True)
-            .withColumns({"turn": F.col("_before") + F.col("_rank"), "_seat": seat})
-            .withColumn("queue_no", F.aggregate("_strata", F.lit(0).cast("bigint"), add_rows_given))
-        )
+    def _queue_large_groups(self, ticketed: DataFrame) -> DataFrame:
+        with_turns = number_within(ticketed, self._cell, self._by_ticket, "turn")
+        seated = with_turns.withColumn("_seat", self._seat)
+        order = ["turn", "_seat", self.stratum]
+        return number_within(seated, self.group, order, "queue_no").drop("_seat")
 
     @property
     def _cell(self) -> list[str]:

@@ -19,7 +19,7 @@ def is_medical() -> Column:
 def allot(sizes: DataFrame, policy: Policy) -> DataFrame:
     """Add ``drawn_<stage>`` for every stage, from ``audit_role`` and one size column per pool."""
     for stage in STAGES:
-        draws = F.least(_quota(stage, policy), _available(stage, policy))
+        draws = F.least(stage_quota(stage, policy), _available(stage, policy))
         sizes = sizes.withColumn(drawn(stage), draws)
     return sizes
 
@@ -36,7 +36,7 @@ def explain_cascade(sizes: DataFrame, policy: Policy) -> DataFrame:
             F.lit(number).alias("stage_no"),
             F.lit(stage).alias("stage"),
             slots_before(stage, policy).alias("slots_before"),
-            _quota(stage, policy).alias("quota"),
+            stage_quota(stage, policy).alias("quota"),
             _available(stage, policy).alias("available"),
             F.col(drawn(stage)).alias("drawn"),
         )
@@ -73,7 +73,8 @@ def slots_before(stage: str, policy: Policy) -> Column:
     return policy.cap - total(map(drawn, STAGES[: STAGES.index(stage)]))
 
 
-def _quota(stage: str, policy: Policy) -> Column:
+def stage_quota(stage: str, policy: Policy) -> Column:
+    """Return how many cases ``stage`` may draw for the row's role, in an allotted row."""
     regular, medical = (policy.cap if n is FILL else n for n in policy.quotas[stage])
     return F.least(F.when(is_medical(), medical).otherwise(regular), slots_before(stage, policy))
 

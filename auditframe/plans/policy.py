@@ -18,6 +18,7 @@ REGULAR_POOLS = ("fast_track", "refusal", "second_approval", "approval")
 # A quota of all the slots that earlier stages left free.
 FILL = None
 
+# The cases audited per employee and month, and the largest payout that one person may handle alone.
 CAP = 5
 PAYOUT_LIMIT = 10_000
 
@@ -65,6 +66,7 @@ class Policy:
         return replace(self, quotas={**self.quotas, **changed})
 
 
+# The quotas of the monthly audit.
 STANDARD = Policy(
     {
         "fast_track": Quota(regular=2, medical=2),

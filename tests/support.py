@@ -86,7 +86,7 @@ def _close(got, wanted) -> bool:
 
 
 @contextmanager
-def settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
+def session_settings(spark: SparkSession, values: Mapping[str, object]) -> Iterator[None]:
     """Change session settings for the duration of a block."""
     before = {name: spark.conf.get(name) for name in values}
     for name, value in values.items():

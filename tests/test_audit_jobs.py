@@ -27,7 +27,7 @@ def cases(spark, *groups):
 
 
 def ledger_with(spark, *groups) -> Ledger:
-    ledger = Ledger(spark)
+    ledger = Ledger.create(spark)
     ledger.import_history(cases(spark, *groups), cases(spark, *((p, e, 1) for p, e, _ in groups)))
     return ledger
 
@@ -78,7 +78,7 @@ def test_run_appends_under_new_ids_and_logs_its_steps(spark, team):
 
 
 def test_rerun_is_rejected_and_changes_nothing(spark, team):
-    sources, ledger = Sources(spark, team), Ledger(spark)
+    sources, ledger = Sources(spark, team), Ledger.create(spark)
     run_audit(sources, ledger, PERIOD)
     before = contents(ledger)
     assert run_audit(sources, ledger, PERIOD, seed=1).verdict == Verdict(20, 10, 4)
@@ -88,13 +88,13 @@ def test_rerun_is_rejected_and_changes_nothing(spark, team):
 
 
 def test_month_defaults_to_the_previous_one(spark, team):
-    ledger = Ledger(spark)
+    ledger = Ledger.create(spark)
     assert run_audit(Sources(spark, team), ledger).periods == (previous_period(),)
     assert ledger.periods() == {previous_period()}
 
 
 def test_failure_is_logged_and_raised_and_stores_nothing(spark, team):
-    ledger, payments = Ledger(spark), Sources(spark, team)["payments"]
+    ledger, payments = Ledger.create(spark), Sources(spark, team)["payments"]
     with pytest.raises(SchemaError):
         run_audit(Sources(spark, team, payments=payments.drop("payout_amount")), ledger, PERIOD)
     [run] = fold_runs(ledger.log.events()).collect()
@@ -104,7 +104,7 @@ def test_failure_is_logged_and_raised_and_stores_nothing(spark, team):
 
 
 def test_run_killed_between_its_writes_is_invisible_and_restartable(spark, team, monkeypatch):
-    sources, ledger, append = Sources(spark, team), Ledger(spark), Change.append
+    sources, ledger, append = Sources(spark, team), Ledger.create(spark), Change.append
 
     def die_before_the_summary(change, name, rows):
         if name == SUMMARY:
@@ -148,7 +148,7 @@ def test_redraw_from_broken_sources_removes_nothing(spark, team):
 
 
 def test_backfill_continues_after_a_stop(spark, team, monkeypatch):
-    sources, ledger, draw = Sources(spark, team), Ledger(spark), jobs.draw_sample
+    sources, ledger, draw = Sources(spark, team), Ledger.create(spark), jobs.draw_sample
 
     def stop_at_september(sources, periods, *arguments):
         if PERIOD in periods:
@@ -187,7 +187,7 @@ def test_history_is_imported_only_into_an_empty_ledger(spark):
 
 
 def test_audits_continue_after_amounts_are_migrated_in_place(spark, team):
-    ledger = Ledger(spark)
+    ledger = Ledger.create(spark)
     texts = [(1, 201908, "12,50"), (2, None, "n/a"), (9, 201907, "1")]
     ledger.import_history(
         frame(spark, "id bigint, period int, requested_amount string", texts), cases(spark)

@@ -16,9 +16,12 @@ def run(command: str, *arguments) -> int:
 
 def test_a_ledgers_life(spark, team, tmp_path, capsys):
     at = ("--ledger", tmp_path / "ledger")
-    job, ledger = ("--sources", team, *at), Ledger(spark, str(at[1]))
+    job = ("--sources", team, *at)
+    with pytest.raises(FileNotFoundError, match="no ledger"):
+        run("audit --month 201909", *job)
 
     assert run("import-history", *job) == 0
+    ledger = Ledger(spark, str(at[1]))
     assert run("dry-run --month 201909", *job) == 0
     assert run("audit --month 201909", *job) == 0
     assert "for 201909 committed: 20 cases drawn" in capsys.readouterr().out

@@ -12,7 +12,7 @@ from auditframe.operators.joins import lookup
 from auditframe.operators.numbering import number_rows
 from auditframe.operators.stacking import stack
 from auditframe.sources.schemas import BIGINT, TEXT, schema
-from tests.support import frame, rows_of, settings
+from tests.support import frame, rows_of, session_settings
 
 
 def test_numbers_run_through_partitions_of_any_size(spark):
@@ -23,7 +23,7 @@ def test_numbers_run_through_partitions_of_any_size(spark):
 
 def test_numbers_follow_the_order_even_through_a_key_that_spans_partitions(spark):
     rows = spark.range(0, 6000, numPartitions=12).selectExpr("IF(id % 3 > 0, 7, hash(id)) AS key")
-    with settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
         numbered, _ = number_rows(rows, "n", order_by=["key"])
     assert rows_of(numbered, "n", "key") == [(n + 1, *row) for n, row in enumerate(rows_of(rows))]
     sizes = Counter(rows_of(numbered.selectExpr("spark_partition_id()")))

@@ -11,7 +11,7 @@ from auditframe.audit.population import population
 from auditframe.operators.joins import lookup
 from auditframe.sources.scratch import pin
 from auditframe.workload.feeds import consolidate
-from tests.support import executed_plan, settings
+from tests.support import executed_plan, session_settings
 from tests.worlds import PERIOD
 
 # Small data behaves like large data: nothing is broadcast, and a few kilobytes count as skew.
@@ -26,7 +26,7 @@ AT_SCALE = {
 
 @pytest.fixture(autouse=True)
 def at_scale(spark):
-    with settings(spark, AT_SCALE):
+    with session_settings(spark, AT_SCALE):
         yield
 
 

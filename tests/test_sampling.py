@@ -10,7 +10,7 @@ from hypothesis import strategies as st
 
 from auditframe import RoundRobin
 from tests.draws import Case, assert_round_robin, grouped
-from tests.support import frame, rows_of
+from tests.support import frame, rows_of, session_settings
 
 ORDER = RoundRobin(["team"], "kind", ["id"], seed=7)
 GROUPS = 6000
@@ -72,15 +72,16 @@ def test_sampling_a_sample_with_new_rows_equals_sampling_everything(spark):
     assert rows_of(merged) == rows_of(ORDER.sample(rows.repartition(11), 7))
 
 
-@pytest.mark.parametrize("rows_per_slice", [1, 40, 700])
-def test_slicing_large_groups_does_not_change_the_queue(spark, rows_per_slice):
+@pytest.mark.parametrize("max_rows_per_task", [1, 700])
+def test_spreading_large_groups_does_not_change_the_queue(spark, max_rows_per_task):
     rows = spark.range(3000).selectExpr(
         "CASE WHEN id % 3 = 0 THEN NULL WHEN id % 3 = 1 THEN -1 ELSE id % 50 END AS team",
         "nullif(string(int(log2(1 + pmod(hash(id), 100)))), '5') AS kind",
         "id",
     )
-    whole = rows_of(ORDER.queue(rows, rows_per_slice=10_000))
-    assert rows_of(ORDER.queue(rows, rows_per_slice)) == whole
+    whole = rows_of(ORDER.queue(rows))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": False}):
+        assert rows_of(ORDER.queue(rows, max_rows_per_task)) == whole
     assert [row for row in whole if row[-1] <= 9] == rows_of(ORDER.sample(rows, 9))
 
 

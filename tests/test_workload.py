@@ -6,7 +6,7 @@ from auditframe import Store
 from auditframe.operators.pivot import TooManyColumnsError, unpivot
 from auditframe.workload.feeds import stack_feeds
 from auditframe.workload.matrix import build_matrix, filled_cells, refresh_matrix
-from tests.support import frame, rows_of, settings
+from tests.support import frame, rows_of, session_settings
 
 # Names in this file are made up for the tests.
 READINGS = [
@@ -59,7 +59,8 @@ def test_readings_without_a_usable_name_make_rows_but_no_columns(spark):
 
 
 def test_too_many_names_are_an_error_rather_than_lost_columns(spark):
-    with settings(spark, {"spark.sql.pivotMaxValues": 2}), pytest.raises(TooManyColumnsError):
+    narrow = {"spark.sql.pivotMaxValues": 2}
+    with session_settings(spark, narrow), pytest.raises(TooManyColumnsError):
         build_matrix(readings(spark, READINGS))
 
 
