@@ -23,8 +23,8 @@ from auditframe.sources.tables import inline_table
 REFUSAL_INPUTS = ("claim_type", "business_line", "contract_type", "agreement_type")
 PAYOUT_INPUTS = ("claim_type", "business_line", "contract_type")
 
-# The most effects that MLlib fits by normal equations. Rarer categories count as unseen.
-_MAX_EFFECTS = 4_096
+# The commonest categories get an effect each; rows of rarer ones count towards the other effects.
+_MAX_EFFECTS = 1_000
 
 # Ridge penalties worth a few rows each: they hold back only the effects of rare categories.
 _REFUSAL_PENALTY = 1.0

@@ -102,12 +102,27 @@ def refusal_cases(dashboard: DataFrame, periods: Periods = None) -> DataFrame:
     return _tagged(cases, "component_id", "component_registered_by", "decision_date")
 
 
+def by_another_person() -> Column:
+    """Tell whether an opinion's author differs from the registrar; null if either is unknown."""
+    return fold("opinion_user_code") != fold("registration_user_code")
+
+
+def traceable_components(sources: Sources) -> DataFrame:
+    """List the components whose contract and claim both exist, with their registrar."""
+    components, contracts, claims = sources.open(*TRAIL_TABLES)
+    traced = components.join(contracts, "customer_contract_id").join(claims, "claim_id")
+    return traced.select("component_id", "registration_user_code")
+
+
 def independent_opinions(opinions: DataFrame, sources: Sources) -> DataFrame:
-    """Keep the opinions that trace back to a claim and whose author is not the registrar."""
+    """Keep the opinions that trace back to a claim and whose author is not the registrar.
+
+    The joins start from the opinions, which are far fewer than the :func:`traceable_components`.
+    """
     components, contracts, claims = sources.open(*TRAIL_TABLES)
     return (
         opinions.join(components, "component_id")
-        .where(fold("opinion_user_code") != fold("registration_user_code"))
+        .where(by_another_person())
         .join(contracts, "customer_contract_id")
         .join(claims, "claim_id")
         .select(*opinions.columns)

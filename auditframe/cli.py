@@ -13,6 +13,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from auditframe.audit import jobs
 from auditframe.audit.ledger import OUTPUTS, Ledger
+from auditframe.audit.pools import traceable_components
 from auditframe.audit.roster import audit_roster
 from auditframe.catalog import Query, all_queries
 from auditframe.functions.periods import is_period, previous_period
@@ -137,7 +138,7 @@ def _start_stream(spark: SparkSession, options: Namespace) -> StreamingQuery:
             return pools.sample_fast_track(payments, roster, seed=options.seed, **target)
         case "medical-pool":
             streams = arriving("medical_decisions"), arriving("dashboard")
-            return opinions.match_opinions(*streams, sources, **target)
+            return opinions.match_opinions(*streams, traceable_components(sources), **target)
         case "workload":
             return monitors.track_workload(arriving("workload_feeds"), **target)
         case _:

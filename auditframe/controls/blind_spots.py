@@ -5,7 +5,7 @@ from decimal import Decimal
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from auditframe.audit.pools import TRAIL_TABLES, paid_out, self_approved
+from auditframe.audit.pools import TRAIL_TABLES, by_another_person, paid_out, self_approved
 from auditframe.audit.population import population
 from auditframe.audit.roster import known_keys
 from auditframe.functions.periods import period_of
@@ -63,7 +63,7 @@ def opinions_outside_pool(sources: Sources) -> DataFrame:
             "no_claim": F.isnull("has_claim"),
             "no_dashboard": F.isnull("has_dashboard"),
             "no_user": F.isnull("opinion_user_code") | F.isnull("registration_user_code"),
-            "own_component": fold("opinion_user_code") == fold("registration_user_code"),
+            "own_component": ~by_another_person(),
         }
     )
     explained = lookup(traced, shown, "component_id", "left").select(

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditframe.audit.pools import TRAIL_TABLES
+from auditframe.audit.pools import TRAIL_TABLES, by_another_person
 from auditframe.audit.queries import PERIOD
 from auditframe.functions.lottery import shuffle_key
 from auditframe.functions.periods import dated_in, period_of
@@ -87,7 +87,7 @@ def second_opinions(spark: SparkSession, inputs: Inputs) -> DataFrame:
     opinions, components = as_sources(spark, inputs).open("medical_decisions", "components")
     return (
         opinions.join(components, "component_id")
-        .where(fold("opinion_user_code") != fold("registration_user_code"))
+        .where(by_another_person())
         .select("opinion_id", "component_id", "opinion_user_code", "registration_user_code")
     )
 

@@ -22,6 +22,7 @@ def shared_folder(spark: SparkSession) -> str:
     """
     context = spark.sparkContext
     with _choosing_folder:
+        # A context that was started with the setting has already made its folder there.
         if context.getCheckpointDir() is None:
             configured = spark.conf.get(CHECKPOINT_SETTING, None)
             context.setCheckpointDir(configured or _temporary_folder(context.master))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from auditframe.audit.pools import dated_opinions, independent_opinions
+from auditframe.audit.pools import by_another_person, dated_opinions
 from auditframe.functions.periods import period_of
 from auditframe.functions.text import fold, folded
 from auditframe.plans.policy import STANDARD, Policy
@@ -12,7 +12,6 @@ from auditframe.sources.loads import append_new, touched_partitions
 from auditframe.sources.schemas import BIGINT, INT, TEXT, extended, schema
 from auditframe.sources.scratch import pin
 from auditframe.sources.store import Change, Store
-from auditframe.sources.tables import Sources
 from auditframe.streaming.runner import follow, id_block
 
 MEDICAL_CANDIDATES = "medical_candidates"
@@ -30,17 +29,19 @@ _LAYOUTS = {
 def match_opinions(
     opinions: DataFrame,
     dashboard: DataFrame,
-    sources: Sources,
+    components: DataFrame,
     store: Store,
     policy: Policy = STANDARD,
     every: str | None = None,
 ) -> StreamingQuery:
     """Append each independent opinion to the pool once its component is on the dashboard.
 
-    ``sources`` supplies components, contracts and claims. Unlike a stream-to-stream join, this
-    keeps an opinion waiting only until it is matched, and a component with very many opinions is
-    split like any hot key of a batch join. All three tables are partitioned by component block.
+    ``components`` are the traceable ones, taken as they are when the query starts. Unlike a
+    stream-to-stream join, this keeps an opinion waiting only until it is matched, and a component
+    with very many opinions is split like any hot key of a batch join. All three tables are
+    partitioned by component block.
     """
+    components = pin(components)
     shown = dashboard.select("component_id", *folded("claim_no", "claim_type"))
     dated = dated_opinions(opinions, favourable_only=policy.favourable_opinions_only).select(
         "opinion_id",
@@ -59,10 +60,11 @@ def match_opinions(
 
     def update(change: Change, batch: DataFrame) -> None:
         blocks = touched_partitions(change, SHOWN_COMPONENTS, batch)
-        components = batch.where("opinion_id IS NULL").select(*_LAYOUTS[SHOWN_COMPONENTS].names)
-        append_new(change, SHOWN_COMPONENTS, components, ["component_id"], blocks)
+        new_rows = batch.where("opinion_id IS NULL").select(*_LAYOUTS[SHOWN_COMPONENTS].names)
+        append_new(change, SHOWN_COMPONENTS, new_rows, ["component_id"], blocks)
 
-        arrived = independent_opinions(batch.where("opinion_id IS NOT NULL"), sources)
+        traced = batch.where("opinion_id IS NOT NULL").join(components, "component_id")
+        arrived = traced.where(by_another_person())
         pending = change.read(WAITING_OPINIONS, blocks).union(arrived.select(*_OPINION.names))
         known = change.read(SHOWN_COMPONENTS, blocks).drop("block").withColumn("shown", F.lit(True))
         tried = pin(pending.distinct().join(known, "component_id", "left"))

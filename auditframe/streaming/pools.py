@@ -12,6 +12,7 @@ from auditframe.plans.draw import EMPLOYEE_MONTH, draw_order
 from auditframe.plans.policy import REGULAR_POOLS, STANDARD, Policy
 from auditframe.sources.loads import append_new, merge, touched_partitions
 from auditframe.sources.schemas import BIGINT, INT, TEXT, schema
+from auditframe.sources.scratch import pin
 from auditframe.sources.store import Change, Store
 from auditframe.streaming.runner import follow
 
@@ -61,6 +62,7 @@ def count_pools(
 
     The keys already counted are committed with the counts, so that no candidate counts twice.
     """
+    roster = pin(roster)
     columns = ["pool", "candidate_id", period_of("case_date").alias("period"), "employee"]
     candidates = payment_cases(payments, payout_limit=policy.payout_limit).select(*columns)
     candidates = candidates.union(refusal_cases(dashboard).select(*columns))
@@ -93,6 +95,7 @@ def sample_fast_track(
     A payment that has lost its place can never win it back, so the sample is all the state there
     is. At month end it holds the very payments that an audit with the same seed draws.
     """
+    roster = pin(roster)
     candidates = payment_cases(payments, None, policy.payout_limit, ["fast_track"]).select(
         period_of("case_date").alias("period"), "employee", *folded("claim_type"), "payment_id"
     )

@@ -155,6 +155,17 @@ def test_models_stay_sane_on_no_or_one_sided_history(spark, tmp_path, history):
     assert 100 <= seen <= unseen <= 123.45
 
 
+def test_refusal_model_copes_with_a_perfect_predictor_and_one_off_categories(spark, tmp_path):
+    def decided(n: int, day: str) -> dict:
+        status = "REFUSED" if n % 4 == 0 else "PAIDOUT"
+        return component(n, "E1", status, day, claim_type=status, agreement_type=f"Annex {n}")
+
+    rows = [decided(n, "2019-01-01" if n < 3000 else "2019-09-01") for n in range(3008)]
+    scored = rows_of(queries.refusal_risk_model(spark, write_tables(tmp_path, dashboard=rows)))
+    assert len(scored) == 8
+    assert all(0.99 < p < 1 if refused else 0 < p < 0.01 for _, refused, p in scored)
+
+
 def test_profiles_are_settled_clusters_of_true_shares(spark, realistic):
     rows = queries.employee_work_profiles(spark, realistic).collect()
     roles, owned = roles_in(realistic), {}

@@ -1,20 +1,13 @@
-"""Lookups and side outputs that no SQL specification covers."""
+"""Lookups that no SQL specification covers."""
 
-import json
 from datetime import datetime, timezone
 
-from auditframe import Store
-from auditframe.controls.quality import QUARANTINE
-from auditframe.controls.queries import source_validation
-from auditframe.history.upkeep import CURRENT_SUMMARIES, add_counter, upsert_summaries
 from auditframe.lookups.cases import components_in_random_order
 from auditframe.lookups.extracts import stamped_claims
 from auditframe.lookups.payments import largest_payout_by_status, payment_turns
 from auditframe.operators.pivot import unpivot
-from auditframe.plans.policy import POOLS, STAGES
 from tests.draws import grouped
-from tests.support import assert_matches_sql, duck, frame, rows_of, write_tables
-from tests.worlds import payment
+from tests.support import assert_matches_sql, duck, rows_of
 
 
 def test_shuffle_is_a_repeatable_permutation(spark, messy):
@@ -48,44 +41,3 @@ def test_extract_is_stamped_with_one_time(spark, messy):
     assert before <= stamp <= datetime.now()
     given = datetime(2019, 10, 1, tzinfo=timezone.utc)
     assert stamped_claims(spark, messy, given).first().loaded_at.astimezone(timezone.utc) == given
-
-
-def test_quarantine_holds_the_whole_record_under_each_issue(spark, tmp_path):
-    payments = [payment(1, "E1"), *[payment(2, "  ", payout=None)] * 3]
-    folder, store = write_tables(tmp_path / "in", payments=payments), str(tmp_path / "out")
-    source_validation(spark, folder, store)
-    issues = rows_of(Store(spark, store).read(QUARANTINE))
-    assert [row[1:4] for row in issues] == [
-        (2, issue, 3) for issue in ("no_owner", "no_payout", "repeated")
-    ]
-    assert {json.loads(row[4])["decision_date"] for row in issues} == {"2019-09-10"}
-
-
-def summaries(spark, *rows):
-    counters = ", ".join(f"{stage} int" for stage in STAGES)
-    columns = f"id bigint, period int, employee string, loaded_at timestamp_ntz, {counters}"
-    return frame(spark, columns, [(*row, *[1] * len(STAGES)) for row in rows])
-
-
-def test_latest_summary_wins_whatever_the_order_of_deliveries(spark):
-    early, late = datetime(2019, 8, 1), datetime(2019, 8, 9)
-    one = [(1, 201907, "e1 ", late), (5, 201907, "E2", None), (6, 201906, "E1", None)]
-    two = [(2, 201907, "E1", early), (3, 201907, "E2", early), (4, 201907, "e2", early)]
-    for deliveries in ([one, two, one], [two, one]):
-        store = Store(spark)
-        for delivery in deliveries:
-            upsert_summaries(store, summaries(spark, *delivery))
-        current = rows_of(store.read(CURRENT_SUMMARIES), "period", "employee", "id")
-        assert current == [(201906, "E1", 6), (201907, "E1", 1), (201907, "E2", 4)]
-
-
-def test_a_new_counter_leaves_older_rows_without_a_total(spark):
-    store = Store(spark)
-    store.save("summaries", summaries(spark, (1, 201906, "E1", None)).select("id", *POOLS))
-    add_counter(store, "summaries", "medical_opinion")
-    assert rows_of(store.read("summaries"), "total_cases") == [(5,)]
-    add_counter(store, "summaries", "top_up")
-    with store.change() as change:
-        change.append("summaries", summaries(spark, (2, 201907, "E1", None)).select("id", *STAGES))
-    stored = rows_of(store.read("summaries"), "id", "top_up", "total_cases")
-    assert stored == [(1, None, None), (2, 1, 6)]

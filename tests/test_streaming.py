@@ -8,6 +8,7 @@ from pyspark.errors import StreamingQueryException
 
 from auditframe import Sources, Store
 from auditframe.audit import queries
+from auditframe.audit.pools import traceable_components
 from auditframe.audit.roster import audit_roster
 from auditframe.joblog.queries import run_history
 from auditframe.sources.store import Change
@@ -84,8 +85,9 @@ def test_running_sample_ends_as_the_batch_draw_of_the_same_seed(spark, messy, in
 
 
 def test_medical_pool_ends_as_the_batch_pool(spark, messy, inbox, store):
-    sources, tables = Sources(spark, messy), ("medical_decisions", "dashboard")
-    inbox.play(lambda *rows: opinions.match_opinions(*rows, sources, store), *tables)
+    components = traceable_components(Sources(spark, messy))
+    tables = ("medical_decisions", "dashboard")
+    inbox.play(lambda *rows: opinions.match_opinions(*rows, components, store), *tables)
     batch = queries.candidate_pools(spark, messy).where("pool = 'medical_opinion'")
     columns = ("period", "employee", "claim_type", "claim_no")
     streamed = store.read(opinions.MEDICAL_CANDIDATES)
@@ -93,12 +95,14 @@ def test_medical_pool_ends_as_the_batch_pool(spark, messy, inbox, store):
 
 
 def test_an_opinion_waits_only_until_its_component_arrives(spark, team, inbox, store):
+    components = traceable_components(Sources(spark, team))
+
     def deliver(new_opinions, new_components):
         streams = (
             inbox.deliver("medical_decisions", new_opinions),
             inbox.deliver("dashboard", new_components),
         )
-        opinions.match_opinions(*streams, Sources(spark, team), store).awaitTermination()
+        opinions.match_opinions(*streams, components, store).awaitTermination()
         tables = (opinions.WAITING_OPINIONS, opinions.MEDICAL_CANDIDATES)
         return [rows_of(store.read(table), "opinion_id") for table in tables]
 
