@@ -137,6 +137,16 @@ def dated_opinions(
     return opinions.where(~reads("medical_decision", "false")) if favourable_only else opinions
 
 
+def with_opinions(dashboard: DataFrame, opinions: DataFrame) -> DataFrame:
+    """Cut the dashboard of all time down to the rows that some opinions concern.
+
+    Unlike the traced opinions, their ids have a size that Spark can estimate beforehand, so the
+    dashboard is not shuffled whole while they are few.
+    """
+    wanted = opinions.select("component_id").distinct()
+    return lookup(dashboard, wanted, "component_id", "left_semi")
+
+
 def opinion_cases(opinions: DataFrame, dashboard: DataFrame) -> DataFrame:
     """Describe :func:`independent_opinions` by each dashboard row of their component.
 
@@ -183,5 +193,6 @@ def list_pool(sources: Sources, pool: str, period: int, policy: Policy = STANDAR
     else:
         opinions, dashboard, *_ = sources.open(*POOL_TABLES[pool])
         opinions = dated_opinions(opinions, [period], policy.favourable_opinions_only)
-        cases = opinion_cases(independent_opinions(opinions, sources), dashboard)
+        shown = with_opinions(dashboard, opinions)
+        cases = opinion_cases(independent_opinions(opinions, sources), shown)
     return cases.select("period", "employee", *CASE_DETAILS.names, category(), "candidate_id")

@@ -15,11 +15,11 @@ from auditframe.audit.pools import (
     opinion_cases,
     payment_cases,
     refusal_cases,
+    with_opinions,
 )
 from auditframe.functions.periods import dated_in, is_period, period_of, periods_in
 from auditframe.functions.text import fold
 from auditframe.operators.grouping import collapse_copies
-from auditframe.operators.joins import lookup
 from auditframe.operators.stacking import union_all
 from auditframe.plans.policy import POOLS, STANDARD, Policy
 from auditframe.sources.tables import Sources
@@ -58,15 +58,11 @@ def population(
 def _opinion_candidates(
     sources: Sources, periods: Periods, policy: Policy, details: Sequence[str]
 ) -> DataFrame:
-    """Cut the dashboard down to one row per component with an opinion, then join the two.
-
-    The whole dashboard is shuffled at most once, and its copies don't multiply the opinions.
-    """
+    """Collapse the dashboard before the join, so that its copies don't multiply the opinions."""
     opinions, dashboard = sources.open("medical_decisions", "dashboard")
     opinions = dated_opinions(opinions, periods, policy.favourable_opinions_only)
     dashboard = dashboard.select("component_id", *(c for c in details if c in dashboard.columns))
-    wanted = opinions.select("component_id").distinct()
-    shown = collapse_copies(lookup(dashboard, wanted, "component_id", "left_semi"))
+    shown = collapse_copies(with_opinions(dashboard, opinions))
     return opinion_cases(independent_opinions(opinions, sources), shown)
 
 

@@ -1,5 +1,6 @@
 """Small text files and folder listings on any file system that Spark can write to."""
 
+import posixpath
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -32,14 +33,17 @@ class Folder:
 
     def create_text(self, name: str, text: str) -> None:
         """Make a file appear whole or not at all; raise ``FileExistsError`` if it is there."""
-        target = self._at(name)
-        draft = self._hadoop_path(target.getParent(), f"_draft-{uuid4().hex}")
-        stream = self._files.create(draft, False)
+        draft = posixpath.join(posixpath.dirname(name), f"_draft-{uuid4().hex}")
+        stream = self._files.create(self._at(draft), False)
         try:
             stream.write(text.encode())
         finally:
             stream.close()
-        if self._files.exists(target) or not self._files.rename(draft, target):
+        self.publish(draft, name)
+
+    def publish(self, draft: str, name: str) -> None:
+        """Give a finished file its final name; raise ``FileExistsError`` if that is taken."""
+        if self.exists(name) or not self._files.rename(self._at(draft), self._at(name)):
             raise FileExistsError(f"{self.path}/{name}")
 
     def _at(self, name: str):

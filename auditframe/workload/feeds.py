@@ -39,7 +39,7 @@ def stack_feeds(feeds: Iterable[DataFrame]) -> DataFrame:
 
 def fold_readings(readings: DataFrame) -> DataFrame:
     """Fold the text of readings, so that all spellings of a name or label count as one."""
-    labels = ("employee", "aspect", "category")
+    labels = [name for name in ("employee", "aspect", "category") if name in readings.columns]
     return readings.withColumns(dict(zip(labels, folded(*labels))))
 
 

@@ -5,7 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from auditframe.functions.text import is_column_name, quote_name
+from auditframe.functions.text import quote_name
 from auditframe.operators.pivot import column_keys, dynamic_pivot, pivot, unpivot
 from auditframe.sources.scratch import pin
 from auditframe.sources.store import Store
@@ -19,14 +19,13 @@ def build_matrix(
     rows: Sequence[str] = MATRIX_ROWS,
     measure: Callable[[str], Column] = F.max,
 ) -> DataFrame:
-    """Pivot readings to one column per folded employee, by default showing the largest volume.
+    """Pivot readings to one column per folded employee; ``measure`` is max, min or sum.
 
     The readings are scanned once and reduced to cells; finding the columns and filling them both
     work on those. Readings under a name that cannot head a column still make a row.
     """
-    employee = F.when(is_column_name("employee"), F.col("employee")).alias("employee")
-    cells = fold_readings(readings).groupBy(*rows, employee).agg(measure("volume").alias("volume"))
-    return dynamic_pivot(pin(cells), rows, "employee", F.max("volume"))
+    cells = pin(_folded_cells(readings, [*rows, "employee"], measure))
+    return dynamic_pivot(cells, rows, "employee", measure("volume"))
 
 
 def refresh_matrix(store: Store, name: str, readings: DataFrame) -> DataFrame:
@@ -53,13 +52,21 @@ def aspect_report(readings: DataFrame, aspects: Sequence[str]) -> DataFrame:
     keys = [aspect.rstrip(" ").upper() for aspect in aspects]
     labels = [f"max_{aspect}" for aspect in aspects]
     group = ["employee", "category"]
-    return pivot(fold_readings(readings), group, "aspect", F.max("volume"), keys, labels)
+    cells = _folded_cells(readings, [*group, "aspect"], F.max)
+    return pivot(cells, group, "aspect", F.max("volume"), keys, labels)
 
 
 def column_list(readings: DataFrame) -> DataFrame:
     """Give the matrix's employee columns as one bracket-quoted list, for reports written in SQL."""
-    names = column_keys(fold_readings(readings), "employee")
+    names = column_keys(fold_readings(readings.select("employee").distinct()), "employee")
     return names.withColumn("quoted", quote_name("employee")).selectExpr(
         "listagg(quoted, ',') WITHIN GROUP (ORDER BY employee) AS column_list",
         "count(*) AS column_count",
     )
+
+
+def _folded_cells(
+    readings: DataFrame, keys: Sequence[str], measure: Callable[[str], Column]
+) -> DataFrame:
+    """Aggregate before folding, which is the costly part: spellings are few, readings many."""
+    return fold_readings(readings.groupBy(*keys).agg(measure("volume").alias("volume")))
