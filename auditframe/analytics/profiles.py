@@ -15,8 +15,8 @@ SHARES = tuple(f"{pool}_share" for pool in POOLS)
 _MAX_ITERATIONS = 100
 _MAX_STARTS = 5
 
-# Centres that move by less than this share of an employee's work have settled.
-_TOLERANCE = 1e-3
+# Centres have settled when they move by less than this fraction of the spread of the shares.
+_TOLERANCE = 0.003
 
 
 def work_shares(candidates: DataFrame, roster: DataFrame) -> DataFrame:
@@ -32,11 +32,12 @@ def assign_profiles(shares: DataFrame, profiles: int = 4, seed: int = 0) -> Data
     features = array_to_vector(F.array(*SHARES))
     mixes = group_sizes(shares, SHARES, "weight").sortWithinPartitions(*SHARES)
     mixes = pin(mixes.withColumn("features", features))
-    clusters = min(profiles, mixes.count())
+    distinct, spread = mixes.agg(F.count("*"), F.sqrt(sum(map(F.var_pop, SHARES)))).first()
+    clusters = min(profiles, distinct)
     if clusters < 2:
         return shares.withColumn("profile", F.lit(1))
 
-    model = _fit(mixes, clusters, seed)
+    model = _fit(mixes, clusters, _TOLERANCE * spread, seed)
     centres = [tuple(centre) for centre in model.clusterCenters()]
     ranking = sorted(centres, reverse=True)
     numbers = literal_array((ranking.index(centre) + 1 for centre in centres), "int")
@@ -44,9 +45,9 @@ def assign_profiles(shares: DataFrame, profiles: int = 4, seed: int = 0) -> Data
     return clustered.select(*shares.columns, numbers[F.col("prediction")].alias("profile"))
 
 
-def _fit(mixes: DataFrame, clusters: int, seed: int) -> KMeansModel:
+def _fit(mixes: DataFrame, clusters: int, tolerance: float, seed: int) -> KMeansModel:
     """Start over in the rare case that a cluster ends up empty."""
-    kmeans = KMeans(k=clusters, weightCol="weight", maxIter=_MAX_ITERATIONS, tol=_TOLERANCE)
+    kmeans = KMeans(k=clusters, weightCol="weight", maxIter=_MAX_ITERATIONS, tol=tolerance)
     for start in range(_MAX_STARTS):
         model = kmeans.setSeed(seed + start).fit(mixes)
         if all(model.summary.clusterSizes):

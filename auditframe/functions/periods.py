@@ -9,6 +9,8 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+_MAX_RANGES = 24
+
 
 def is_period(number: int) -> bool:
     """Tell whether a number names a month."""
@@ -32,8 +34,8 @@ def previous_period(today: date | None = None) -> int:
 
 def periods_in(rows: DataFrame) -> list[int]:
     """Collect the months that a ``period`` column names, skipping values that are no month."""
-    months = rows.where("period BETWEEN 101 AND 999912 AND period % 100 BETWEEN 1 AND 12")
-    return sorted(period for (period,) in months.select("period").distinct().collect())
+    values = rows.where("period BETWEEN 101 AND 999912").select("period").distinct()
+    return sorted(period for (period,) in values.collect() if is_period(period))
 
 
 def period_of(day: Column | str) -> Column:
@@ -49,16 +51,21 @@ def previous_month_start(day: Column | str) -> Column:
 def dated_in(day: str, periods: Iterable[int] | None) -> Column:
     """Tell whether a date column lies in one of the periods; ``None`` accepts any date.
 
-    The test is a set of ranges on the bare column, so Parquet can skip row groups by it.
+    Unless the months are widely scattered, the test is a few ranges on the bare column, by which
+    Parquet can skip row groups.
     """
     if periods is None:
         return F.isnotnull(day)
+    periods = sorted(set(periods))
     ranges: list[tuple[date, date]] = []
-    for first, last in map(period_bounds, sorted(set(periods))):
+    for first, last in map(period_bounds, periods):
         if ranges and (first - ranges[-1][1]).days == 1:
             first = ranges.pop()[0]
         ranges.append((first, last))
-    return reduce(operator.or_, (F.col(day).between(*days) for days in ranges), F.lit(False))
+    if len(ranges) > _MAX_RANGES:
+        return period_of(day).isin(periods)
+    tests = (F.col(day).between(str(first), str(last)) for first, last in ranges)
+    return reduce(operator.or_, tests, F.lit(False))
 
 
 def period_like(period: str, pattern: str) -> Column:

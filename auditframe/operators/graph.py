@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auditframe.operators.joins import broadcast_if_small, lookup
-from auditframe.sources.scratch import pin
+from auditframe.sources.scratch import pin, write_through
 
 _ITERATIONS_PER_CHECKPOINT = 5
 
@@ -19,7 +19,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
     ordered = edges.select(F.greatest(*edges.columns), F.least(*edges.columns)).toDF("high", "low")
     stars = pin(ordered.where("high <> low"))
     while not _are_stars(stars):
-        stars = pin(_small_star(pin(_large_star(stars))))
+        stars = write_through(_small_star(pin(_large_star(stars))))
     centres = stars.select("low", F.col("low").alias("centre")).distinct()
     return stars.union(centres).toDF("node", "component")
 

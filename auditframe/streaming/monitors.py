@@ -10,6 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from auditframe.functions.text import is_column_name
 from auditframe.joblog.reports import as_partial_runs, combine_runs
 from auditframe.sources.loads import merge
+from auditframe.sources.schemas import INT, extended
 from auditframe.sources.store import Change, Store
 from auditframe.streaming.runner import follow, id_block
 from auditframe.workload.feeds import consolidate, fold_readings
@@ -41,11 +42,12 @@ def track_workload(feeds: DataFrame, store: Store, every: str | None = None) ->
 
 def track_runs(events: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep one row per run with its times and outcome so far, partitioned by block of run ids."""
-    block = id_block("run_id")
-    partial_runs = as_partial_runs(events).withColumn("block", block)
-    store.create_if_absent(RUNS, partial_runs.schema, partition_by="block")
+    partial_runs = as_partial_runs(events)
+    store.create_if_absent(RUNS, extended(partial_runs.schema, block=INT), partition_by="block")
 
     def update(change: Change, batch: DataFrame) -> None:
-        merge(change, RUNS, batch, lambda runs: combine_runs(runs).withColumn("block", block))
+        block = id_block(change, RUNS, batch, "run_id")
+        rows = batch.withColumn("block", block)
+        merge(change, RUNS, rows, lambda runs: combine_runs(runs).withColumn("block", block))
 
     return follow(partial_runs, store, RUNS, update, every)

@@ -50,15 +50,12 @@ def match_opinions(
         period_of("medical_opinion_date").alias("period"),
         fold("opinion_user_code").alias("employee"),
     )
-    arrivals = (
-        dated.unionByName(shown, allowMissingColumns=True)
-        .dropna(subset=["component_id"])
-        .withColumn("block", id_block("component_id"))
-    )
+    arrivals = dated.unionByName(shown, allowMissingColumns=True).dropna(subset=["component_id"])
     for name, layout in _LAYOUTS.items():
         store.create_if_absent(name, layout, partition_by="block")
 
     def update(change: Change, batch: DataFrame) -> None:
+        batch = batch.withColumn("block", id_block(change, SHOWN_COMPONENTS, batch, "component_id"))
         blocks = touched_partitions(change, SHOWN_COMPONENTS, batch)
         new_rows = batch.where("opinion_id IS NULL").select(*_LAYOUTS[SHOWN_COMPONENTS].names)
         append_new(change, SHOWN_COMPONENTS, new_rows, ["component_id"], blocks)

@@ -8,15 +8,23 @@ from pyspark.sql.streaming import StreamingQuery
 
 from auditframe.sources.store import Change, Store
 
-# Consecutive ids share a block, so a batch of recent ids touches few of them. Blocks wrap around,
-# which bounds the number of folders whatever the ids are.
-_IDS_PER_BLOCK_BITS = 22
-_BLOCKS = 1_024
+# A block spans at least four million ids. Blocks wrap around, which bounds the number of folders.
+_MIN_BLOCK_BITS = 22
+_MAX_BLOCKS = 1_024
 
 
-def id_block(id_column: str) -> Column:
-    """Return a partition value for tables that are looked up by an id rather than by month."""
-    return F.pmod(F.shiftright(id_column, _IDS_PER_BLOCK_BITS), _BLOCKS).cast("int")
+def id_block(change: Change, table: str, batch: DataFrame, id_column: str) -> Column:
+    """Return the partition value for a table that is looked up by an id rather than by month.
+
+    Neighbouring ids share a block, so a batch of recent ids touches few. The first batch settles
+    the width of the blocks for good, such that most of its own ids fall into a handful.
+    """
+    properties = change.properties(table)
+    if "block_bits" not in properties and not batch.isEmpty():
+        low, high = batch.approxQuantile(id_column, [0.1, 0.9], relativeError=0.01)
+        properties["block_bits"] = int((high - low) / 8).bit_length()
+    bits = max(properties.get("block_bits", 0), _MIN_BLOCK_BITS)
+    return F.pmod(F.shiftright(id_column, bits), _MAX_BLOCKS).cast("int")
 
 
 def follow(

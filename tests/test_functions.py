@@ -60,6 +60,13 @@ def test_dates_are_tested_against_whole_months(spark):
     assert not any(evaluate(spark, "date", days, periods.dated_in("x", [])))
 
 
+def test_any_number_of_months_of_any_year_can_be_asked_for(spark):
+    days = [date(2019, 1, 31), date(2019, 2, 1), None]
+    for years in ([19, 2019, 9999], range(1, 3000)):
+        januaries = periods.dated_in("x", (year * 100 + 1 for year in years))
+        assert evaluate(spark, "date", days, januaries) == [True, False, None]
+
+
 @pytest.mark.parametrize(
     "pattern, matches",
     [("201908", [True, False]), ("2019%", [True, True]), ("0201908", [False, False])],

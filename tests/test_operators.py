@@ -69,6 +69,11 @@ def test_components_of_chains_hubs_cycles_and_random_edges(spark):
     assert rows_of(found) == components_by_flooding(edges)
 
 
+def test_a_long_chain_is_one_component(spark):
+    chain = spark.range(10_000).selectExpr("id AS one", "id + 1 AS other")
+    assert rows_of(connected_components(chain).groupBy("component").count()) == [(0, 10_001)]
+
+
 def ranks_by_iterating(edges, iterations) -> list[float]:
     nodes = sorted({node for edge in edges for node in edge[:2]})
     outflow = {node: sum(w for source, _, w in edges if source == node) for node in nodes}

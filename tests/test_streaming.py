@@ -1,5 +1,6 @@
 """Each stream, fed in several deliveries with stops between them, ends equal to its batch job."""
 
+from datetime import datetime
 from itertools import count
 from pathlib import Path
 
@@ -123,6 +124,19 @@ def test_run_rows_end_as_the_folded_log(spark, messy, inbox, store):
     assert rows_of(streamed) == rows_of(run_history(spark, messy), *streamed.columns)
 
 
+@pytest.mark.parametrize("step", [2**20, 2**53])
+def test_a_batch_of_new_runs_leaves_older_blocks_alone(inbox, store, step):
+    def deliver(first: int) -> set[str]:
+        start = {"event_kind": "start", "event_at": datetime(2019, 9, 1)}
+        events = [{"run_id": n * step, **start} for n in range(first, first + 500)]
+        monitors.track_runs(inbox.deliver("run_events", events), store).awaitTermination()
+        return set(store.read(monitors.RUNS).inputFiles())
+
+    before, after = deliver(-500), deliver(0)
+    assert before < after and 4 <= len(before) <= 12
+    assert store.read(monitors.RUNS).count() == 1000
+
+
 @pytest.mark.parametrize("commits_first", [False, True])
 def test_a_batch_cut_off_around_its_commit_counts_once(
     spark, team, inbox, store, monkeypatch, commits_first
