@@ -32,7 +32,10 @@ MIN_RISK = 0.01
 
 
 def score_candidates(sources: Sources, period: int, policy: Policy = STANDARD) -> DataFrame:
-    """Give each candidate of a month a ``risk`` from 0 to 1, learned from earlier months only."""
+    """Give each candidate of a month a ``risk`` from 0 to 1, learned from earlier months only.
+
+    It combines ``decision_risk`` and ``amount_risk``, which tell the auditor what to look at.
+    """
     sources.open(*AUDIT_TABLES)
     month_start, _ = period_bounds(period)
     trainings = [
@@ -43,8 +46,10 @@ def score_candidates(sources: Sources, period: int, policy: Policy = STANDARD) -
     details = [*CASE_DETAILS.names, "payout_amount", "medical_decision"]
     candidates = stratified_population(sources, [period], policy, details=details)
     scored = payouts.predict(refusals.predict(candidates, "refusal_chance"), "usual_log_share")
-    risk = 1 - (1 - _decision_surprise()) * (1 - _amount_surprise())
-    return scored.select(*candidates.columns, F.greatest(risk, F.lit(MIN_RISK)).alias("risk"))
+    parts = {"decision_risk": _decision_surprise(), "amount_risk": _amount_surprise()}
+    either = 1 - (1 - F.col("decision_risk")) * (1 - F.col("amount_risk"))
+    risk = F.greatest(either, F.lit(MIN_RISK)).alias("risk")
+    return scored.withColumns(parts).select(*candidates.columns, *parts, risk)
 
 
 def _decision_surprise() -> Column:
@@ -72,4 +77,4 @@ def draw_by_risk(
     scored = score_candidates(sources, period, policy)
     candidates = scored.withColumn("weight", F.pow("risk", focus))
     draws = draw_cascade(candidates, audit_roster(sources), policy, seed, weight="weight")
-    return in_sample_layout(draws, "risk")
+    return in_sample_layout(draws, "decision_risk", "amount_risk", "risk")

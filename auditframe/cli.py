@@ -12,11 +12,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from auditframe.audit import jobs
-from auditframe.audit.ledger import OUTPUTS, Ledger
+from auditframe.audit.ledger import OUTPUTS, SUMMARY, Ledger
 from auditframe.audit.pools import traceable_components
 from auditframe.audit.roster import audit_roster
 from auditframe.catalog import Query, all_queries
 from auditframe.functions.periods import is_period, previous_period
+from auditframe.history.upkeep import migrate_amounts, upsert_summaries
 from auditframe.joblog.events import REJECTED
 from auditframe.plans.policy import CAP, FILL, LEGACY, PAYOUT_LIMIT, STAGES, STANDARD, Policy
 from auditframe.session import build_session
@@ -77,6 +78,16 @@ def _reset(spark: SparkSession, options: Namespace) -> None:
     Ledger.create(spark, options.store).reset()
 
 
+def _migrate_amounts(spark: SparkSession, options: Namespace) -> None:
+    """Turn a ledger's amounts from text into decimals."""
+    migrate_amounts(Ledger(spark, options.store).store)
+
+
+def _upsert_summaries(spark: SparkSession, options: Namespace) -> None:
+    """Merge summary_history into a table of the latest summary per month and employee."""
+    upsert_summaries(Store(spark, options.store), _sources(spark, options)[SUMMARY])
+
+
 def _refresh_matrix(spark: SparkSession, options: Namespace) -> None:
     """Merge a delivery of workload feeds into a stored matrix."""
     readings = consolidate(_sources(spark, options)["workload_feeds"])
@@ -228,6 +239,8 @@ def _parser() -> ArgumentParser:
     command(_import_history, *job)
     command(_delete_month, _store_option).add_argument("month", type=_month)
     command(_reset, _store_option)
+    command(_migrate_amounts, _store_option)
+    command(_upsert_summaries, *job)
     command(_refresh_matrix, *job).add_argument("name", help="name of the stored matrix")
     command(_stream, *job, _stream_options, _seed_option)
     command(_query, _query_options, _source_options, _output_options)

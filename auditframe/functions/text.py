@@ -52,8 +52,3 @@ def splice(text: Column | str, start: int, length: int, replacement: str) -> Col
     if start < 1 or length < 0:
         return F.lit(None).cast("string")
     return F.when(F.length(text) >= start, F.overlay(text, F.lit(replacement), start, length))
-
-
-def exact_column(name: str) -> Column:
-    """Refer to a column whose name may hold dots, backticks or any other character."""
-    return F.col("`" + name.replace("`", "``") + "`")

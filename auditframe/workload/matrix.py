@@ -42,9 +42,8 @@ def refresh_matrix(store: Store, name: str, readings: DataFrame) -> DataFrame:
 
 def filled_cells(matrix: DataFrame, name: str = "volume") -> DataFrame:
     """List the cells of a matrix that hold a value, each with its ``employee``."""
-    return unpivot(matrix, "employee", name).dropna(subset=[name]).withColumn(
-        name, F.col(name).cast("bigint")
-    )
+    cells = unpivot(matrix, "employee", name).dropna(subset=[name])
+    return cells.withColumn(name, F.col(name).cast("bigint"))
 
 
 def aspect_report(readings: DataFrame, aspects: Sequence[str]) -> DataFrame:

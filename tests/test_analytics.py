@@ -54,6 +54,12 @@ def test_distinct_claim_estimates_are_close(spark, folder):
         assert abs(to_date - len(seen[pool])) <= 0.03 * len(seen[pool]) + 1
 
 
+def test_a_month_without_claim_numbers_reaches_no_claims(spark, tmp_path):
+    payments = [payment(1, "E1", claim_no=None), payment(2, "E1", day="2019-10-01")]
+    estimates = queries.approx_distinct_claims(spark, write_tables(tmp_path, payments=payments))
+    assert rows_of(estimates) == [("fast_track", 201909, 1, 0, 0), ("fast_track", 201910, 1, 1, 1)]
+
+
 def test_first_draws_match_their_expectation(spark, folder):
     owners = {}
     for (_, employee), cases in cases_in(folder).items():
@@ -204,12 +210,13 @@ def test_risk_guided_draw_finds_slipped_digits_that_the_plain_draw_mostly_misses
         return sample.where("candidate_id % 40 = 0").count()
 
     assert slips(audit_sample(spark, folder)) < 20
-    assert slips(queries.risk_guided_audit_sample(spark, folder)) >= 58
+    guided = queries.risk_guided_audit_sample(spark, folder).checkpoint()
+    assert slips(guided) == guided.where("amount_risk > 0.9").count() >= 58
 
 
 def test_focus_raises_the_samples_risk_from_that_of_the_plain_audit(spark, realistic):
     sources = Sources(spark, realistic)
     plain, focused = (rows_of(risk.draw_by_risk(sources, PERIOD, focus=n)) for n in (0.0, 3.0))
-    assert [row[:-1] for row in plain] == rows_of(audit_sample(spark, sources))
+    assert [row[:-3] for row in plain] == rows_of(audit_sample(spark, sources))
     assert all(risk.MIN_RISK <= row[-1] <= 1 for row in focused)
     assert fmean(row[-1] for row in focused) > 1.1 * fmean(row[-1] for row in plain)

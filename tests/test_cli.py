@@ -34,7 +34,9 @@ def test_a_ledgers_life(spark, team, tmp_path, capsys):
     assert run("backfill --legacy", *job) == 0
     assert run("delete-month 201909", *at) == 0
     assert run("compact audit_history", *at) == 0
+    assert run("migrate-amounts", *at) == 0
     assert ledger.periods() == {201908, 201910}
+    assert ("requested_amount", "decimal(18,2)") in ledger.outputs()[0].dtypes
     capsys.readouterr()
     assert run("query run_history", *at) == 0
     assert capsys.readouterr().out.count("committed") == 3
@@ -52,6 +54,12 @@ def test_query_takes_arguments_and_writes_files(spark, team, tmp_path):
         run("query pool_fast_track --set month=1 --sources", team)
 
 
+def test_summaries_are_upserted_to_one_row_per_key(spark, messy, tmp_path):
+    assert run("upsert-summaries --sources", messy, "--store", tmp_path) == 0
+    keys = rows_of(Store(spark, str(tmp_path)).read("current_summaries"), "period", "employee")
+    assert len(keys) == len(set(keys)) > 0
+
+
 def test_matrix_is_refreshed_and_shown(messy, tmp_path, capsys):
     assert run("refresh-matrix workload --sources", messy, "--store", tmp_path) == 0
     assert run("show workload --store", tmp_path) == 0
