@@ -1,4 +1,9 @@
-"""Every query with a SQL specification returns exactly what that SQL returns."""
+"""Every query with a SQL specification returns exactly what that SQL returns.
+
+The others are checked here only on empty tables, from which they must return no rows.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -7,21 +12,37 @@ from auditframe.specs import has_sql, sql_of
 from tests.support import assert_matches_sql
 
 QUERIES = all_queries()
-SPECIFIED = [name for name, query in QUERIES.items() if has_sql(query)]
+CASES = [
+    (tables, name)
+    for tables in ("realistic", "messy", "empty")
+    for name, query in QUERIES.items()
+    if has_sql(query) or tables == "empty"
+]
+
+
+def check(spark, folder: str, name: str) -> None:
+    query = QUERIES[name]
+    if has_sql(query):
+        assert_matches_sql(query(spark, folder), sql_of(query), folder)
+    else:
+        assert query(spark, folder).collect() == []
 
 
-@pytest.mark.parametrize("name", SPECIFIED)
-def test_query_matches_its_sql(spark, folder, name):
-    assert_matches_sql(QUERIES[name](spark, folder), sql_of(QUERIES[name]), folder)
+@pytest.fixture(scope="module")
+def checks(request, spark):
+    """Start the selected cases four at a time: on small tables, one leaves most cores idle."""
+    items = [item for item in request.session.items if "checks" in item.fixturenames]
+    with ThreadPoolExecutor(4) as threads:
+        yield {
+            (tables, name): threads.submit(check, spark, request.getfixturevalue(tables), name)
+            for tables, name in (item.callspec.params["case"] for item in items)
+        }
+        threads.shutdown(cancel_futures=True)
 
 
-@pytest.mark.parametrize("name", QUERIES)
-def test_query_copes_with_empty_tables(spark, empty, name):
-    result = QUERIES[name](spark, empty)
-    if name in SPECIFIED:
-        assert_matches_sql(result, sql_of(QUERIES[name]), empty)
-    else:
-        assert result.collect() == []
+@pytest.mark.parametrize("case", CASES, ids="-".join)
+def test_query_returns_what_is_specified(checks, case):
+    checks[case].result()
 
 
 def test_the_comparison_notices_a_wrong_result(spark, realistic):
