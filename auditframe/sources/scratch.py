@@ -55,14 +55,14 @@ def pin(rows: DataFrame) -> DataFrame:
     return rows
 
 
-def write_through(rows: DataFrame) -> DataFrame:
+def write_through(rows: DataFrame, *partition_by: str) -> DataFrame:
     """Write ``rows`` to the shared folder and read them back, so that Spark knows their true size.
 
     A checkpoint keeps the size that was estimated for it. In a loop that joins its result to
     itself, that estimate is squared in every step, until computing it takes longer than the job.
     """
     spark, path = rows.sparkSession, scratch_folder(rows.sparkSession, "step")
-    rows.write.parquet(path)
+    rows.write.parquet(path, partitionBy=list(partition_by) or None)
     return spark.read.schema(rows.schema).parquet(path)
 
 
