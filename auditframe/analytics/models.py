@@ -1,50 +1,20 @@
 """Models of what usually happens to a case, against which unusual cases stand out.
 
-Both are ridge regressions on categories. Their training rows are first added up per combination
-of categories, which loses nothing, so the iterative fit never touches the large tables. A category
-that training never saw has no effect.
+Both are regressions on categories, in which every category seen in training has an effect.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
 from datetime import date
 
-from pyspark.ml import Transformer
-from pyspark.ml.feature import CountVectorizer
-from pyspark.ml.regression import GeneralizedLinearRegression, LinearRegression, Regressor
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditframe.audit.pools import paid_out
-from auditframe.functions.text import fold, folded
-from auditframe.sources.scratch import pin
-from auditframe.sources.tables import inline_table
+from auditframe.functions.text import fold
+from auditframe.operators.backfitting import CategoryModel, backfit
 
 REFUSAL_INPUTS = ("claim_type", "business_line", "contract_type", "agreement_type")
 PAYOUT_INPUTS = ("claim_type", "business_line", "contract_type")
 
-# The commonest categories get an effect each; rows of rarer ones count towards the other effects.
-_MAX_EFFECTS = 1_000
-
-# Ridge penalties worth a few rows each: they hold back only the effects of rare categories.
-_REFUSAL_PENALTY = 1.0
-_PAYOUT_PENALTY = 1.0
-
-
-@dataclass(frozen=True)
-class CategoryModel:
-    """A fitted regression on categorical columns."""
-
-    inputs: Sequence[str]
-    encoding: Transformer
-    regression: Transformer
-
-    def predict(self, rows: DataFrame, name: str) -> DataFrame:
-        """Add the model's estimate as the column ``name``."""
-        encoded = self.encoding.transform(rows.withColumn("_terms", _terms(self.inputs)))
-        predicted = self.regression.transform(encoded)
-        return predicted.select(*rows.columns, F.col("prediction").alias(name))
-
 
 def decided_components(dashboard: DataFrame) -> DataFrame:
     """List, once each, the components that were refused or paid out on a known date."""
@@ -57,20 +27,7 @@ def decided_components(dashboard: DataFrame) -> DataFrame:
 def fit_refusals(components: DataFrame, before: date) -> CategoryModel:
     """Learn the probability of refusal from :func:`decided_components`, by logistic regression."""
     training = components.where(F.col("decision_date") < before)
-    cells = _cells(training, REFUSAL_INPUTS, F.col("refused").cast("double"), neutral=0.5)
-    regression = GeneralizedLinearRegression(
-        family="binomial",
-        weightCol="weight",
-        regParam=_REFUSAL_PENALTY / _information(cells),
-        tol=1e-3,
-    )
-    return _fit(cells, REFUSAL_INPUTS, regression)
-
-
-def _information(cells: DataFrame) -> float:
-    """Approximate the total working weight of a logistic fit, by which MLlib scales its penalty."""
-    weight, refusals = cells.selectExpr("sum(weight)", "sum(weight * label)").first()
-    return refusals * (1 - refusals / weight)
+    return backfit(training, REFUSAL_INPUTS, F.col("refused").cast("double"), logistic=True)
 
 
 def settled_payments(payments: DataFrame) -> DataFrame:
@@ -91,14 +48,7 @@ def log_share_paid() -> Column:
 def fit_payouts(payments: DataFrame, before: date) -> CategoryModel:
     """Learn :func:`log_share_paid` from :func:`settled_payments`, by linear regression."""
     training = payments.where(F.col("decision_date") < before)
-    cells = _cells(training, PAYOUT_INPUTS, log_share_paid(), neutral=0.0)
-    regression = LinearRegression(
-        weightCol="weight",
-        regParam=_PAYOUT_PENALTY / cells.agg(F.sum("weight")).first()[0],
-        standardization=False,
-        solver="normal",
-    )
-    return _fit(cells, PAYOUT_INPUTS, regression)
+    return backfit(training, PAYOUT_INPUTS, log_share_paid())
 
 
 def compare_payouts(payments: DataFrame, model: CategoryModel) -> DataFrame:
@@ -109,30 +59,3 @@ def compare_payouts(payments: DataFrame, model: CategoryModel) -> DataFrame:
         .withColumn("expected_payout", expected)
         .withColumn("payout_ratio", F.col("payout_amount") / F.col("expected_payout"))
     )
-
-
-def _terms(inputs: Sequence[str]) -> Column:
-    """Name each row's categories, such as ``claim_type=ZGON``, or ``claim_type`` for null."""
-    return F.array(*(F.concat_ws("=", F.lit(name), fold(name)) for name in inputs))
-
-
-def _cells(rows: DataFrame, inputs: Sequence[str], outcome: Column, neutral: float) -> DataFrame:
-    """Average the outcome per combination of categories, weighted by its number of rows.
-
-    Two imagined rows with a neutral outcome, one of them in a category of its own, leave something
-    finite to fit when all real rows agree or there are none.
-    """
-    observed = (
-        rows.groupBy(*folded(*inputs))
-        .agg(F.avg(outcome).alias("label"), F.count("*").alias("weight"))
-        .select(_terms(inputs).alias("_terms"), "label", "weight")
-    )
-    imagined = [{"_terms": terms, "label": neutral, "weight": 1} for terms in ([], ["imagined"])]
-    columns = "_terms array<string>, label double, weight bigint"
-    return pin(observed.union(inline_table(rows.sparkSession, imagined, columns)))
-
-
-def _fit(cells: DataFrame, inputs: Sequence[str], regression: Regressor) -> CategoryModel:
-    encoder = CountVectorizer(inputCol="_terms", outputCol="features", vocabSize=_MAX_EFFECTS)
-    encoding = encoder.fit(cells)
-    return CategoryModel(inputs, encoding, regression.fit(encoding.transform(cells)))

@@ -46,10 +46,10 @@ def assign_profiles(shares: DataFrame, profiles: int = 4, seed: int = 0) -> Data
 
 
 def _fit(mixes: DataFrame, clusters: int, tolerance: float, seed: int) -> KMeansModel:
-    """Start over in the rare case that a cluster ends up empty."""
+    """Start over if a cluster ends up empty or the centres don't settle; never return either."""
     kmeans = KMeans(k=clusters, weightCol="weight", maxIter=_MAX_ITERATIONS, tol=tolerance)
     for start in range(_MAX_STARTS):
         model = kmeans.setSeed(seed + start).fit(mixes)
-        if all(model.summary.clusterSizes):
-            break
-    return model
+        if model.summary.numIter < _MAX_ITERATIONS and all(model.summary.clusterSizes):
+            return model
+    raise RuntimeError(f"{_MAX_STARTS} starts found no {clusters} settled profiles; ask for fewer")

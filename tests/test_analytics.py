@@ -6,6 +6,7 @@ from statistics import fmean
 
 import numpy as np
 import pytest
+from pyspark.ml.clustering import KMeansSummary
 from pyspark.sql import functions as F
 
 from auditframe import Sources
@@ -15,6 +16,7 @@ from auditframe.analytics.profiles import SHARES, assign_profiles
 from auditframe.audit.queries import audit_sample, candidate_pools
 from auditframe.controls.queries import approx_payout_quantiles
 from auditframe.plans.policy import POOLS
+from auditframe.sources.schemas import TABLES
 from auditframe.specs import sql_of
 from tests.draws import cases_in, grouped, roles_in
 from tests.support import duck, frame, rows_of, write_tables
@@ -172,6 +174,48 @@ def test_refusal_model_copes_with_a_perfect_predictor_and_one_off_categories(spa
     assert all(0.99 < p < 1 if refused else 0 < p < 0.01 for _, refused, p in scored)
 
 
+@pytest.mark.parametrize("types", [1_500, 10_000])
+def test_models_keep_up_with_their_baselines_however_many_claim_types(spark, types):
+    # Every claim type has 30 rows, of which 24 are decided before September.
+    rows = spark.range(30 * types).selectExpr(
+        "id AS component_id",
+        "id AS payment_id",
+        f"string(id % {types}) AS claim_type",
+        "string(hash(id) % 20000) AS contract_type",
+        f"IF(id < {24 * types}, DATE '2019-05-01', DATE '2019-09-01') AS decision_date",
+        "'PAID' AS payment_status",
+        "100 AS requested_amount",
+        "round(IF(id % 2 = 0, 50, 95) * (0.9 + pmod(xxhash64(id), 1000) / 5000), 2) payout_amount",
+        "pmod(xxhash64(-id), 100) < IF(id % 2 = 0, 10, 80) AS refused",
+    )
+    statuses = {"dashboard": "IF(refused, 'REFUSED', 'PAIDOUT')", "payments": "'PAIDOUT'"}
+    tables = {
+        name: rows.withColumn("component_status", F.expr(status)).to(TABLES[name])
+        for name, status in statuses.items()
+    }
+    earlier, share = "month(decision_date) < 9", F.log(F.col("payout_amount") / 100)
+    chance = ((F.count_if("refused") + 1) / (F.count("*") + 2)).alias("p")
+    usual = rows.where(earlier).groupBy("claim_type").agg(chance, F.avg(share).alias("s"))
+    baseline = rows.where(f"NOT {earlier}").join(usual, "claim_type")
+
+    def mean_log_loss(scored, chance: str) -> float:
+        return scored.selectExpr(f"avg(-ln(IF(refused, {chance}, 1 - {chance})))").first()[0]
+
+    refusals = queries.refusal_risk_model(spark, Sources(spark, **tables))
+    assert mean_log_loss(refusals, "refusal_probability") <= 1.01 * mean_log_loss(baseline, "p")
+    payouts = queries.expected_payout_model(spark, Sources(spark, **tables))
+    error = payouts.agg(F.avg(F.log("payout_ratio") ** 2)).first()[0]
+    assert error <= 1.02 * baseline.agg(F.avg((share - F.col("s")) ** 2)).first()[0]
+
+
+def test_a_clustering_with_an_empty_profile_is_never_returned(spark, monkeypatch):
+    mixes = [tuple(float(pool == kind) for pool in range(5)) for kind in range(3)]
+    shares = frame(spark, ", ".join(f"{share} double" for share in SHARES), mixes)
+    monkeypatch.setattr(KMeansSummary, "clusterSizes", [3, 0])
+    with pytest.raises(RuntimeError, match="no 2 settled profiles"):
+        assign_profiles(shares, profiles=2)
+
+
 def test_profiles_are_settled_clusters_of_true_shares(spark, realistic):
     rows = queries.employee_work_profiles(spark, realistic).collect()
     roles, owned = roles_in(realistic), {}
