@@ -1,6 +1,6 @@
 """An audit that leans towards the cases most likely to have been mishandled.
 
-The tables hold no audit findings to learn from, so a case counts as risky when its outcome
+Findings exist only for the few cases that were drawn, so a case counts as risky when its outcome
 surprises the models of earlier months: a refusal of the kind that is usually paid, a payout of the
 kind that is usually refused or far from the usual amount, or an opinion against the odds.
 """
@@ -13,15 +13,14 @@ from pyspark.sql import functions as F
 from auditframe.analytics import models
 from auditframe.audit.jobs import AUDIT_TABLES
 from auditframe.audit.pools import PAYMENT_POOLS
-from auditframe.audit.population import stratified_population
+from auditframe.audit.population import audited_population
 from auditframe.audit.roster import audit_roster
-from auditframe.audit.sample import in_sample_layout
+from auditframe.audit.sample import in_sample_layout, with_details
 from auditframe.functions.periods import period_bounds
 from auditframe.functions.text import reads
 from auditframe.plans.draw import draw_cascade
 from auditframe.plans.policy import STANDARD, Policy
 from auditframe.session import map_concurrently
-from auditframe.sources.schemas import CASE_DETAILS
 from auditframe.sources.tables import Sources
 
 # A payout this far from the expected one, on a log scale, is as likely wrong as right.
@@ -43,13 +42,13 @@ def score_candidates(sources: Sources, period: int, policy: Policy = STANDARD) -
         partial(models.fit_payouts, models.settled_payments(sources["payments"])),
     ]
     refusals, payouts = map_concurrently(sources.spark, lambda fit: fit(month_start), trainings)
-    details = [*CASE_DETAILS.names, "payout_amount", "medical_decision"]
-    candidates = stratified_population(sources, [period], policy, details=details)
+    inputs = [*models.REFUSAL_INPUTS, "requested_amount", "payout_amount", "medical_decision"]
+    candidates = audited_population(sources, [period], policy, inputs)
     scored = payouts.predict(refusals.predict(candidates, "refusal_chance"), "usual_log_share")
     parts = {"decision_risk": _decision_surprise(), "amount_risk": _amount_surprise()}
     either = 1 - (1 - F.col("decision_risk")) * (1 - F.col("amount_risk"))
     risk = F.greatest(either, F.lit(MIN_RISK)).alias("risk")
-    return scored.withColumns(parts).select(*candidates.columns, *parts, risk)
+    return scored.withColumns(parts).select(*candidates.columns, *parts, risk).drop(*inputs)
 
 
 def _decision_surprise() -> Column:
@@ -77,4 +76,5 @@ def draw_by_risk(
     scored = score_candidates(sources, period, policy)
     candidates = scored.withColumn("weight", F.pow("risk", focus))
     draws = draw_cascade(candidates, audit_roster(sources), policy, seed, weight="weight")
-    return in_sample_layout(draws, "decision_risk", "amount_risk", "risk")
+    described = with_details(draws, sources, [period], policy)
+    return in_sample_layout(described, "decision_risk", "amount_risk", "risk")

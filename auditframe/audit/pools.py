@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from auditframe.functions.periods import dated_in, period_of
 from auditframe.functions.text import fold, reads, same_text
 from auditframe.functions.values import choose
-from auditframe.operators.joins import lookup
+from auditframe.operators.joins import lookup, near_ids
 from auditframe.plans.policy import PAYOUT_LIMIT, STANDARD, Policy
 from auditframe.sources.schemas import CASE_DETAILS, MONEY, TEXT
 from auditframe.sources.tables import Sources
@@ -114,12 +114,22 @@ def traceable_components(sources: Sources) -> DataFrame:
     return traced.select("component_id", "registration_user_code")
 
 
-def independent_opinions(opinions: DataFrame, sources: Sources) -> DataFrame:
+def tables_around(opinions: DataFrame, sources: Sources) -> list[DataFrame]:
+    """Cut the dashboard and the trail tables, which hold all time, down to about these opinions."""
+    dashboard, components, contracts, claims = sources.open("dashboard", *TRAIL_TABLES)
+    components = near_ids(components, opinions, "component_id")
+    contracts = near_ids(contracts, components, "customer_contract_id")
+    claims = near_ids(claims, contracts, "claim_id")
+    return [near_ids(dashboard, opinions, "component_id"), components, contracts, claims]
+
+
+def independent_opinions(
+    opinions: DataFrame, components: DataFrame, contracts: DataFrame, claims: DataFrame
+) -> DataFrame:
     """Keep the opinions that trace back to a claim and whose author is not the registrar.
 
     The joins start from the opinions, which are far fewer than the :func:`traceable_components`.
     """
-    components, contracts, claims = sources.open(*TRAIL_TABLES)
     return (
         opinions.join(components, "component_id")
         .where(by_another_person())
@@ -137,16 +147,6 @@ def dated_opinions(
     return opinions.where(~reads("medical_decision", "false")) if favourable_only else opinions
 
 
-def with_opinions(dashboard: DataFrame, opinions: DataFrame) -> DataFrame:
-    """Cut the dashboard of all time down to the rows that some opinions concern.
-
-    Unlike the traced opinions, their ids have a size that Spark can estimate beforehand, so the
-    dashboard is not shuffled whole while they are few.
-    """
-    wanted = opinions.select("component_id").distinct()
-    return lookup(dashboard, wanted, "component_id", "left_semi")
-
-
 def opinion_cases(opinions: DataFrame, dashboard: DataFrame) -> DataFrame:
     """Describe :func:`independent_opinions` by each dashboard row of their component.
 
@@ -191,8 +191,8 @@ def list_pool(sources: Sources, pool: str, period: int, policy: Policy = STANDAR
     elif pool == "refusal":
         cases = refusal_cases(sources["dashboard"], [period])
     else:
-        opinions, dashboard, *_ = sources.open(*POOL_TABLES[pool])
+        opinions, *_ = sources.open(*POOL_TABLES[pool])
         opinions = dated_opinions(opinions, [period], policy.favourable_opinions_only)
-        shown = with_opinions(dashboard, opinions)
-        cases = opinion_cases(independent_opinions(opinions, sources), shown)
+        dashboard, *trail = tables_around(opinions, sources)
+        cases = opinion_cases(independent_opinions(opinions, *trail), dashboard)
     return cases.select("period", "employee", *CASE_DETAILS.names, category(), "candidate_id")

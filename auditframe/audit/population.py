@@ -9,16 +9,17 @@ from auditframe.audit.pools import (
     CASE_TABLES,
     PAYMENT_POOLS,
     POOL_TABLES,
+    TRAIL_TABLES,
     Periods,
     dated_opinions,
     independent_opinions,
     opinion_cases,
     payment_cases,
     refusal_cases,
-    with_opinions,
+    tables_around,
 )
 from auditframe.functions.periods import dated_in, is_period, period_of, periods_in
-from auditframe.functions.text import fold
+from auditframe.functions.text import fold, folded
 from auditframe.operators.grouping import collapse_copies
 from auditframe.operators.stacking import union_all
 from auditframe.plans.policy import POOLS, STANDARD, Policy
@@ -31,11 +32,13 @@ def population(
     policy: Policy = STANDARD,
     pools: Collection[str] = POOLS,
     details: Sequence[str] = (),
+    authors: DataFrame | None = None,
 ) -> DataFrame:
     """Give one row to every candidate of every pool, however often the source repeats it.
 
     The columns are ``pool``, ``candidate_id``, ``period``, ``employee``, the source columns named
     in ``details`` (null in pools that lack them) and ``copies``. Nothing else is read or shuffled.
+    If ``authors`` lists each ``employee`` whose opinions matter, other opinions are left out.
     """
     sources.open(*{table for pool in pools for table in POOL_TABLES[pool]})
     keys = ["pool", "candidate_id", period_of("case_date").alias("period"), "employee"]
@@ -51,19 +54,43 @@ def population(
     if "refusal" in pools:
         parts.append(collapse_copies(narrowed(refusal_cases(sources["dashboard"], periods))))
     if "medical_opinion" in pools:
-        parts.append(narrowed(_opinion_candidates(sources, periods, policy, details), "copies"))
+        opinions = _opinion_candidates(sources, periods, policy, details, authors)
+        parts.append(narrowed(opinions, "copies"))
     return union_all(parts)
 
 
 def _opinion_candidates(
-    sources: Sources, periods: Periods, policy: Policy, details: Sequence[str]
+    sources: Sources,
+    periods: Periods,
+    policy: Policy,
+    details: Sequence[str],
+    authors: DataFrame | None,
 ) -> DataFrame:
     """Collapse the dashboard before the join, so that its copies don't multiply the opinions."""
     opinions, dashboard = sources.open("medical_decisions", "dashboard")
     opinions = dated_opinions(opinions, periods, policy.favourable_opinions_only)
+    trail = sources.open(*TRAIL_TABLES)
+    if periods is not None:
+        dashboard, *trail = tables_around(opinions, sources)
+    if authors is not None:
+        opinions = opinions.join(authors, fold("opinion_user_code") == F.col("employee"), "semi")
     dashboard = dashboard.select("component_id", *(c for c in details if c in dashboard.columns))
-    shown = collapse_copies(with_opinions(dashboard, opinions))
-    return opinion_cases(independent_opinions(opinions, sources), shown)
+    return opinion_cases(independent_opinions(opinions, *trail), collapse_copies(dashboard))
+
+
+def audited_population(
+    sources: Sources, periods: Periods, policy: Policy = STANDARD, details: Sequence[str] = ()
+) -> DataFrame:
+    """Return what a draw needs: the keys and ``stratum`` of each candidate, and any ``details``.
+
+    Where only medical employees are audited on their opinions, no others are traced.
+    """
+    authors = None
+    if policy.quotas["medical_opinion"].regular == 0:
+        authors = sources["roster_keys"].where("is_medical").select(*folded("employee"))
+    columns = list(dict.fromkeys([*details, "claim_type"]))
+    candidates = population(sources, periods, policy, POOLS, columns, authors)
+    return candidates.withColumn("stratum", fold("claim_type")).drop(*set(columns) - set(details))
 
 
 def stratified_population(

@@ -5,15 +5,24 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from auditframe.audit.pools import category
-from auditframe.audit.population import population, stratified_population
+from auditframe.audit.pools import (
+    category,
+    dated_opinions,
+    opinion_cases,
+    payment_cases,
+    refusal_cases,
+)
+from auditframe.audit.population import audited_population, population, stratified_population
 from auditframe.audit.roster import audit_roster
 from auditframe.functions.values import literal_array
 from auditframe.operators.grouping import count_each
+from auditframe.operators.joins import broadcast_if_small, near_ids
+from auditframe.operators.stacking import union_all
 from auditframe.plans.cascade import planned_counts, report_counts
 from auditframe.plans.draw import EMPLOYEE_MONTH, draw_cascade
 from auditframe.plans.policy import POOLS, STAGES, STANDARD, Policy
 from auditframe.sources.schemas import CASE_DETAILS
+from auditframe.sources.scratch import pin
 from auditframe.sources.tables import Sources
 
 SAMPLE_COLUMNS = (
@@ -31,8 +40,37 @@ def draw_sample(
     sources: Sources, periods: Collection[int], policy: Policy = STANDARD, seed: int = 0
 ) -> DataFrame:
     """Draw the cases to audit for every roster employee in the given months."""
-    candidates = stratified_population(sources, periods, policy, details=CASE_DETAILS.names)
-    return in_sample_layout(draw_cascade(candidates, audit_roster(sources), policy, seed))
+    draws = draw_keys(sources, periods, policy, seed)
+    return in_sample_layout(with_details(draws, sources, periods, policy))
+
+
+def draw_keys(
+    sources: Sources, periods: Collection[int], policy: Policy = STANDARD, seed: int = 0
+) -> DataFrame:
+    """Decide which cases are drawn. Only their keys and strata are shuffled and sorted."""
+    candidates = audited_population(sources, periods, policy)
+    return draw_cascade(candidates, audit_roster(sources), policy, seed)
+
+
+def with_details(
+    draws: DataFrame, sources: Sources, periods: Collection[int], policy: Policy = STANDARD
+) -> DataFrame:
+    """Fetch the details of drawn cases by a second scan of their months."""
+    key = ["pool", "candidate_id"]
+    draws = pin(draws)
+    winners = broadcast_if_small(draws.select(*key), draws.count())
+    payments, dashboard, opinions = sources.open("payments", "dashboard", "medical_decisions")
+
+    as_candidate = {"pool": F.lit("medical_opinion"), "candidate_id": F.col("opinion_id")}
+    opinions = dated_opinions(opinions, periods).withColumns(as_candidate)
+    shown = near_ids(dashboard, opinions, "component_id")
+    kinds = [
+        payment_cases(payments, periods, policy.payout_limit).join(winners, key, "left_semi"),
+        refusal_cases(dashboard, periods).join(winners, key, "left_semi"),
+        opinion_cases(opinions.join(winners, key, "left_semi"), shown),
+    ]
+    details = union_all(cases.select(*key, *CASE_DETAILS.names) for cases in kinds)
+    return draws.join(details.distinct(), key)
 
 
 def in_sample_layout(draws: DataFrame, *extra: str) -> DataFrame:

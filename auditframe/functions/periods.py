@@ -3,7 +3,7 @@
 import calendar
 import operator
 from collections.abc import Iterable
-from datetime import date, timedelta
+from datetime import date, datetime, timedelta, timezone
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
@@ -32,6 +32,13 @@ def previous_period(today: date | None = None) -> int:
     return last_day.year * 100 + last_day.month
 
 
+def utc_clock(now: datetime | None = None) -> Column:
+    """Return what a clock in UTC shows at ``now``, by default when the query starts."""
+    instant = F.lit(now.replace(tzinfo=now.tzinfo or timezone.utc)) if now else F.now()
+    epoch = F.lit("1970-01-01").cast("timestamp_ntz")
+    return F.timestamp_add("MICROSECOND", F.unix_micros(instant), epoch)
+
+
 def periods_in(rows: DataFrame) -> list[int]:
     """Collect the months that a ``period`` column names, skipping values that are no month."""
     values = rows.where("period BETWEEN 101 AND 999912").select("period").distinct()
@@ -51,8 +58,8 @@ def previous_month_start(day: Column | str) -> Column:
 def dated_in(day: str, periods: Iterable[int] | None) -> Column:
     """Tell whether a date column lies in one of the periods; ``None`` accepts any date.
 
-    Unless the months are widely scattered, the test is a few ranges on the bare column, by which
-    Parquet can skip row groups.
+    The test is a few ranges on the bare column, by which Parquet can skip row groups. Widely
+    scattered months get one range around them all.
     """
     if periods is None:
         return F.isnotnull(day)
@@ -63,7 +70,8 @@ def dated_in(day: str, periods: Iterable[int] | None) -> Column:
             first = ranges.pop()[0]
         ranges.append((first, last))
     if len(ranges) > _MAX_RANGES:
-        return period_of(day).isin(periods)
+        around = F.col(day).between(str(ranges[0][0]), str(ranges[-1][1]))
+        return around & period_of(day).isin(periods)
     tests = (F.col(day).between(str(first), str(last)) for first, last in ranges)
     return reduce(operator.or_, tests, F.lit(False))
 

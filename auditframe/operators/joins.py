@@ -5,9 +5,14 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from auditframe.functions.values import literal_array
+
 # A million rows of keys and counters are some tens of megabytes.
 MAX_BROADCAST_ROWS = 1_000_000
 
+# A map of 2**18 stretches of ids takes 32 kilobytes.
+_MAP_BITS = 18
+
 
 def lookup(
     rows: DataFrame,
@@ -35,3 +40,26 @@ def lookup(
 def broadcast_if_small(table: DataFrame, row_count: int) -> DataFrame:
     """Mark a narrow table of known size for broadcasting; a larger one is left to be shuffled."""
     return F.broadcast(table) if row_count <= MAX_BROADCAST_ROWS else table
+
+
+def near_ids(rows: DataFrame, wanted: DataFrame, id_column: str) -> DataFrame:
+    """Drop, as they are scanned, most rows whose id ``wanted`` doesn't name. A join does the rest.
+
+    The range of the wanted ids goes to Parquet, and a bitmap of fixed size marks the stretches of
+    that range in which any of them lies. Where ids grow with time, one month's ids thus leave out
+    the history, however many they are. A table that Spark would broadcast is not worth the passes.
+    """
+    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold():
+        return rows
+    lowest, highest = wanted.agg(F.min(id_column), F.max(id_column)).first()
+    if lowest is None:
+        return rows.limit(0)
+    shift = max((highest - lowest).bit_length() - _MAP_BITS, 0)
+    stretch = F.shiftright(id_column, shift).bitwiseAND(2**_MAP_BITS - 1).cast("int")
+    word, bit = F.shiftright(stretch, 6), stretch % 64
+    flag = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+    marked = dict(wanted.groupBy(word).agg(F.bit_or(flag)).collect())
+    bitmap = literal_array((marked.get(n, 0) for n in range(2**_MAP_BITS // 64)), "bigint")
+    is_marked = F.bit_get(bitmap[word], bit) == 1
+    return rows.where(F.col(id_column).between(lowest, highest) & is_marked)

@@ -1,6 +1,7 @@
 """Helpers for building small tables and comparing results."""
 
 import math
+import re
 from collections.abc import Iterable, Iterator, Mapping
 from contextlib import contextmanager
 from pathlib import Path
@@ -52,10 +53,10 @@ def _sort_key(value):
 
 
 def duck(folder: str | Path) -> duckdb.DuckDBPyConnection:
-    """Open an in-memory DuckDB with a view for every input table."""
+    """Open an in-memory DuckDB with a view for every table in a folder."""
     connection = duckdb.connect()
-    for name in TABLES:
-        connection.read_parquet(f"{folder}/{name}.parquet").create_view(name)
+    for table in Path(folder).glob("*.parquet"):
+        connection.read_parquet(str(table)).create_view(table.stem)
     return connection
 
 
@@ -69,10 +70,12 @@ def assert_matches_sql(result: DataFrame, sql: str, folder: str | Path) -> None:
 
 
 def _columns(table: pa.Table) -> list[tuple]:
-    def kind(field: pa.Field):
-        return [field.type.value_type] if pa.types.is_list(field.type) else field.type
+    def kind(of: pa.DataType):
+        if pa.types.is_struct(of):
+            return [(field.name, kind(field.type)) for field in of]
+        return [kind(of.value_type)] if pa.types.is_list(of) else of
 
-    return [(field.name, kind(field)) for field in table.schema]
+    return kind(pa.struct(table.schema))
 
 
 def _arrow_rows(table: pa.Table) -> list[tuple]:
@@ -103,3 +106,13 @@ def executed_plan(result: DataFrame) -> str:
     result.collect()
     plan = result._jdf.queryExecution().executedPlan().toString()
     return plan.split("== Initial Plan ==")[0]
+
+
+def shuffled_bytes(result: DataFrame) -> float:
+    """Run a query and add up the sizes of its shuffles before compression."""
+    result.collect()
+    plan = result.sparkSession._jvm.PythonSQLUtils.explainString(
+        result._jdf.queryExecution(), "formatted"
+    )
+    sizes = re.findall(r"ShuffleQueryStage .*sizeInBytes=([\d.]+) ([KMG]?)", plan)
+    return sum(float(size) * 1024 ** " KMG".index(unit) for size, unit in sizes)

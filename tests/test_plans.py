@@ -7,11 +7,15 @@ from pyspark.sql import functions as F
 
 from auditframe import RoundRobin, Sources
 from auditframe.audit import queries
+from auditframe.audit.pools import TRAIL_TABLES
 from auditframe.audit.population import population
-from auditframe.operators.joins import lookup
+from auditframe.audit.sample import draw_keys
+from auditframe.functions.periods import dated_in
+from auditframe.operators import joins
+from auditframe.operators.joins import lookup, near_ids
 from auditframe.sources.scratch import pin
 from auditframe.workload.feeds import consolidate
-from tests.support import executed_plan, session_settings
+from tests.support import executed_plan, frame, rows_of, session_settings, shuffled_bytes
 from tests.worlds import PERIOD
 
 # Small data behaves like large data: nothing is broadcast, and a few kilobytes count as skew.
@@ -34,8 +38,9 @@ def scans(plan: str, table: str) -> list[str]:
     return [line for line in plan.splitlines() if "FileScan" in line and f"/{table}." in line]
 
 
-def test_audit_reads_one_month_of_payments_once_and_stays_in_the_jvm(spark, realistic):
-    plan = executed_plan(queries.audit_sample(spark, realistic))
+def test_the_draw_reads_one_month_of_payments_once_and_moves_no_details(spark, realistic):
+    plan = executed_plan(draw_keys(Sources(spark, realistic), [PERIOD]))
+    assert not re.search("claim_no|contract_no|agreement_type|requested_amount|decided_by", plan)
     [scan] = scans(plan, "payments")
     assert "GreaterThanOrEqual(decision_date,2019-09-01)" in scan
     assert "LessThanOrEqual(decision_date,2019-09-30)" in scan
@@ -43,6 +48,46 @@ def test_audit_reads_one_month_of_payments_once_and_stays_in_the_jvm(spark, real
     assert not re.search("Python|Pandas|Cartesian|Broadcast|SinglePartition", plan)
 
 
+def test_tenfold_older_history_barely_adds_to_the_medical_pools_shuffle(spark, realistic):
+    sources, ids = Sources(spark, realistic), ("component_id", "customer_contract_id", "claim_id")
+
+    def with_history(rows):
+        aged = rows.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(10))))
+        older = {name: F.col(name) - F.col("age") * 10**7 for name in ids if name in rows.columns}
+        return pin(aged.withColumns(older).drop("age"))
+
+    grown = {name: with_history(sources[name]) for name in ("dashboard", *TRAIL_TABLES)}
+    pools = [
+        queries.pool_medical_opinion(spark, inputs)
+        for inputs in (sources, Sources(spark, realistic, **grown))
+    ]
+    plan = executed_plan(pools[0])
+    assert len(scans(plan, "dashboard")) == 1 and plan.count("SortMergeJoin") == 4
+    assert rows_of(pools[0]) == rows_of(pools[1])
+    assert 0 < shuffled_bytes(pools[1]) < 1.5 * shuffled_bytes(pools[0])
+
+
+@pytest.mark.parametrize("wanted", [[], [None], [7], [-(2**63), -1, 5, 2**62, 2**63 - 1]])
+def test_the_filter_for_nearby_ids_loses_no_wanted_one(spark, wanted):
+    ids = [*wanted, 2**60, 2**61]
+    rows, keys = (frame(spark, "id bigint", [(n,) for n in values]) for values in (ids, wanted))
+    assert rows_of(near_ids(rows, keys, "id")) == rows_of(keys.dropna())
+
+
+def test_pruning_changes_neither_the_medical_pool_nor_the_sample(spark, messy, monkeypatch):
+    chosen = queries.pool_medical_opinion, queries.audit_sample
+    with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        unpruned = [rows_of(query(spark, messy)) for query in chosen]
+    monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
+    assert [rows_of(query(spark, messy)) for query in chosen] == unpruned
+
+
+def test_many_scattered_months_still_push_a_range_to_parquet(spark, realistic):
+    mays = dated_in("decision_date", [year * 100 + 5 for year in range(1990, 2020)])
+    plan = executed_plan(Sources(spark, realistic)["payments"].where(mays).select("payment_id"))
+    assert "LessThanOrEqual(decision_date,2019-05-31)" in plan
+
+
 def test_counting_reads_no_case_details(spark, realistic):
     plan = executed_plan(queries.audit_summary(spark, realistic))
     assert scans(plan, "payments") and not re.search("claim_no|claim_type|agreement_type", plan)
