@@ -11,11 +11,12 @@ from datetime import datetime, timezone
 from pyspark.sql import DataFrame, SparkSession
 
 from auditframe.sources.files import Folder
-from auditframe.sources.schemas import TABLES
+from auditframe.sources.schemas import TABLES, TEXT, extended
 from auditframe.sources.tables import empty_table
 
 START, MIDDLE, COMMITTED, REJECTED, ERROR = "start", "middle", "committed", "rejected", "error"
 
+_EVENTS = extended(TABLES["run_events"], error_condition=TEXT, sql_state=TEXT)
 _RANDOM_ID_BITS = 20
 
 
@@ -50,7 +51,7 @@ class Run:
 
 
 class RunLog:
-    """A folder of run events in the layout of the ``run_events`` table."""
+    """A folder of events as in ``run_events``, plus ``error_condition`` and ``sql_state``."""
 
     def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
@@ -69,12 +70,37 @@ class RunLog:
                 ERROR,
                 error_procedure=origin.name,
                 error_line=origin.lineno,
-                error_message=f"{type(error).__name__}: {error}",
+                **_diagnosis(error),
             )
             raise
 
     def events(self) -> DataFrame:
         """Read all events logged so far."""
         if not self._folder.exists("."):
-            return empty_table(self._spark, TABLES["run_events"])
-        return self._spark.read.schema(TABLES["run_events"]).json(self._folder.path)
+            return empty_table(self._spark, _EVENTS)
+        return self._spark.read.schema(_EVENTS).json(self._folder.path)
+
+
+def _diagnosis(error: Exception) -> dict[str, str | None]:
+    """Describe an error by its innermost cause that Spark has a name for, or else as it is."""
+    found = {"error_message": f"{type(error).__name__}: {error}"}
+    for cause in _causes(error):
+        if "getCondition" in dir(cause) and cause.getCondition():
+            found = {
+                "error_condition": cause.getCondition(),
+                "sql_state": cause.getSqlState() or found.get("sql_state"),
+                "error_message": cause.getMessage(),
+            }
+    return found
+
+
+def _causes(error: BaseException | None) -> Iterator:
+    """Follow an exception to what caused it, in Python and then in the JVM."""
+    while error is not None:
+        in_jvm = getattr(error, "java_exception", None) or getattr(error, "_origin", None)
+        if in_jvm is None:
+            yield error
+        while in_jvm is not None:
+            yield in_jvm
+            in_jvm = in_jvm.getCause()
+        error = error.__cause__

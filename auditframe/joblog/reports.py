@@ -18,6 +18,8 @@ ERROR_COLUMNS = (
     "error_procedure",
     "error_line",
     "error_message",
+    "error_condition",
+    "sql_state",
 )
 
 
@@ -52,11 +54,12 @@ def combine_runs(partial_runs: DataFrame, *extra: Column) -> DataFrame:
 
 
 def fold_runs(events: DataFrame) -> DataFrame:
-    """Give each run its times, its outcome and the details of its latest error."""
-    error = F.when(F.col("event_kind") == ERROR, F.struct("event_at", *ERROR_COLUMNS))
+    """Give each run its times, its outcome and whichever details of its latest error are logged."""
+    details = [name for name in ERROR_COLUMNS if name in events.columns]
+    error = F.when(F.col("event_kind") == ERROR, F.struct("event_at", *details))
     partial_runs = as_partial_runs(events, error.alias("error"))
     runs = combine_runs(partial_runs, F.max("error").alias("error"))
-    return runs.select("*", *(f"error.{name}" for name in ERROR_COLUMNS)).drop("error")
+    return runs.select("*", *(f"error.{name}" for name in details)).drop("error")
 
 
 def reliability(runs: DataFrame) -> DataFrame:

@@ -2,8 +2,11 @@
 
 from datetime import datetime
 
+import pytest
+
 from auditframe.joblog.events import RunLog
 from auditframe.joblog.queries import run_history, run_reliability
+from auditframe.joblog.reports import fold_runs
 from tests.support import rows_of, session_settings, write_tables
 
 NOON, LATER = datetime(2019, 5, 1, 12), datetime(2019, 5, 1, 13)
@@ -46,3 +49,16 @@ def test_a_log_is_readable_before_its_first_run(spark, tmp_path):
         run.end()
     kinds = rows_of(log.events(), "run_id", "job_name", "event_kind")
     assert kinds == [(run.run_id, "export", "committed"), (run.run_id, "export", "start")]
+
+
+def test_the_engines_own_error_is_logged_rather_than_its_wrappers(spark, tmp_path):
+    log = RunLog(spark, str(tmp_path / "log"))
+    with pytest.raises(RuntimeError), log.run("export"):
+        try:
+            spark.range(-5, 1, 1, 1).selectExpr("1 / id AS n").write.parquet(str(tmp_path / "out"))
+        except Exception as error:
+            raise RuntimeError("the export failed") from error
+    with pytest.raises(KeyError), log.run("plain"):
+        raise KeyError("month")
+    runs = rows_of(fold_runs(log.events()), "job_name", "error_condition", "sql_state")
+    assert runs == [("export", "DIVIDE_BY_ZERO", "22012"), ("plain", None, None)]
