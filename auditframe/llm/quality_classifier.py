@@ -7,9 +7,8 @@ minimises this unbiased risk, held at zero from below as Kiryo et al. (2017) pro
 
 import string
 from collections.abc import Callable
-from dataclasses import dataclass, replace
+from dataclasses import dataclass
 from functools import partial
-from math import log, sqrt
 
 import numpy as np
 import pyarrow as pa
@@ -42,6 +41,7 @@ FEATURES = (
     *_CHARACTER_CLASSES,
 )
 
+_MIN_SPREAD = 0.01
 _SCORE_BINS = 1_000
 _MAX_PASSES = 200
 # The least drop in risk that is worth another pass over the features.
@@ -78,8 +78,8 @@ def fit_quality_model(
     """Learn from the :func:`text_features` of a corpus and the ``doc_id`` of ``trusted`` texts.
 
     All rows are the unlabelled text, and each pass collects only a gradient and a Hessian.
-    The trusted documents should be typical of the good ones. Unless ``prior`` is given, a first fit
-    ranks the corpus and :func:`estimate_prior` reads it off. ``penalty`` is the weight of the ridge.
+    The trusted documents should be typical of the good ones. Unless ``prior`` is given, the corpus
+    is ranked by its likeness to them for :func:`estimate_prior`. ``penalty`` weighs the ridge.
 
     Trusted ids that are null, repeated or unknown do no harm. If no trusted document has words,
     there is nothing to learn from, and every text with words scores one half.
@@ -89,20 +89,23 @@ def fit_quality_model(
     examples = write_through(marked.select("features", F.isnotnull("trusted").alias("trusted")))
 
     values = [F.col("features")[n] for n in range(len(FEATURES))]
-    moments = (F.array(*map(moment, values)) for moment in (F.avg, F.stddev_pop))
-    rows, positives, means, spreads = examples.agg(
-        F.count("*"), F.count_if("trusted"), *moments
-    ).first()
+    of_trusted = [F.when(F.col("trusted"), value) for value in values]
+    moments = (F.array(*map(f, v)) for v in (values, of_trusted) for f in (F.avg, F.stddev_pop))
+    totals = examples.agg(F.count("*"), F.count_if("trusted"), *moments).first()
+    rows, positives, means, spreads, trusted_means, trusted_spreads = totals
     if not positives:
         return QualityModel(0.0, (0.0,) * len(FEATURES), prior or 0.5)
-    scale = _Scale(np.array(means), np.maximum(spreads, 0.01), rows, positives)
 
-    weights = np.zeros(len(FEATURES) + 1)
     if prior is None:
-        weights = _minimised(partial(_risks, examples, scale), weights, penalty)
-        prior = estimate_prior(examples.withColumn("score", scale.model(weights).score()))
-    scale = replace(scale, prior=prior)
-    return scale.model(_minimised(partial(_risks, examples, scale), weights, penalty))
+        # A fitted ranking would favour the very rows that it was fitted on, and lower the estimate.
+        distance = sum(
+            ((value - mean) / max(spread, _MIN_SPREAD)) ** 2
+            for value, mean, spread in zip(values, trusted_means, trusted_spreads)
+        )
+        prior = estimate_prior(examples.withColumn("score", 1 / (1 + distance / len(FEATURES))))
+    scale = _Scale(np.array(means), np.maximum(spreads, _MIN_SPREAD), rows, positives, prior)
+    start = np.zeros(len(FEATURES) + 1)
+    return scale.model(_minimised(partial(_risks, examples, scale), start, penalty))
 
 
 def estimate_prior(scored: DataFrame) -> float:
@@ -110,13 +113,13 @@ def estimate_prior(scored: DataFrame) -> float:
 
     Above a score that only good rows reach, the corpus is the prior times as frequent as the
     trusted rows. As in the best-bin estimator of Garg et al. (2021), the cut is the one whose ratio
-    has the lowest upper confidence bound.
+    has the lowest upper confidence bound, here one of three standard errors.
     """
     bins = scored.groupBy(F.floor(F.col("score") * _SCORE_BINS))
     counts = sorted(bins.agg(F.count("*"), F.count_if("trusted")).collect(), reverse=True)
     everyone, trusted = np.cumsum([tuple(row[1:]) for row in counts], axis=0).T
     corpus_share, trusted_share = everyone / everyone[-1], np.maximum(trusted, 1e-9) / trusted[-1]
-    margin = sqrt(log(4 / 0.1) / (2 * trusted[-1]))
+    margin = 3 * np.sqrt(trusted_share * (1 - trusted_share) / trusted[-1]) + 3 / trusted[-1]
     best = np.argmin((corpus_share + margin) / trusted_share)
     return float(min(corpus_share[best] / trusted_share[best], 1.0))
 
@@ -154,7 +157,7 @@ class _Scale:
     spreads: np.ndarray
     rows: int
     positives: int
-    prior: float = 0.5
+    prior: float
 
     def model(self, weights: np.ndarray) -> QualityModel:
         """Translate an intercept and weights on standardised features."""
