@@ -51,9 +51,10 @@ def redraw_month(
 ) -> AuditResult:
     """Audit a month again, in place of whatever the ledger holds for it.
 
-    The old rows are removed once the new ones are drawn, and stay removed if those are rejected.
+    The old rows go only once the new ones are written, so a failure loses nothing. If the guard
+    rejects the new rows, the old ones are removed all the same.
     """
-    return _run(sources, ledger, [period], policy, seed, remove_first=True)
+    return _run(sources, ledger, [period], policy, seed, replacing=[period])
 
 
 def backfill(
@@ -99,16 +100,13 @@ def _run(
     periods: Collection[int],
     policy: Policy,
     seed: int,
-    remove_first: bool = False,
+    replacing: Collection[int] = (),
 ) -> AuditResult:
     with ledger.log.run(JOB_NAME) as run:
         sources.open(*AUDIT_TABLES)
         sample = pin(draw_sample(sources, periods, policy, seed))
         summary = summarize(sample, audit_roster(sources), periods, policy)
         run.reach_middle()
-        if remove_first:
-            for period in periods:
-                ledger.delete_period(period)
-        verdict = ledger.publish(sample, summary, policy.cap, run.run_id)
+        verdict = ledger.publish(sample, summary, policy.cap, run.run_id, replacing)
         run.end(verdict.outcome)
     return AuditResult(run.run_id, tuple(periods), verdict)

@@ -1,21 +1,25 @@
 """The audit's stored outputs: the sample, the summary and the log of its runs."""
 
-from collections.abc import Sequence
-from dataclasses import dataclass
+import json
+from collections.abc import Callable, Collection, Mapping
+from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditframe.functions.text import folded
+from auditframe.functions.values import total
 from auditframe.joblog.events import COMMITTED, REJECTED, RunLog
 from auditframe.operators.grouping import sum_across
+from auditframe.operators.numbering import number_rows
+from auditframe.operators.stacking import union_all
 from auditframe.plans.policy import CAP, STAGES
 from auditframe.session import map_concurrently
-from auditframe.sources.loads import append_with_ids, reserve_ids
-from auditframe.sources.schemas import BIGINT, INT, TABLES, TEXT, extended
+from auditframe.sources.loads import largest_id, with_load_time
+from auditframe.sources.schemas import BIGINT, INT, MONEY, TABLES, TEXT, extended
 from auditframe.sources.scratch import pin
-from auditframe.sources.store import Change, Store
+from auditframe.sources.store import Layout, Store, Table
 from auditframe.sources.tables import Sources
 
 SAMPLE, SUMMARY = OUTPUTS = ("audit_history", "summary_history")
@@ -27,11 +31,12 @@ _SCHEMAS = {
     ),
     SUMMARY: extended(TABLES[SUMMARY], run_id=BIGINT),
 }
+_DECIMAL_SAMPLE = extended(_SCHEMAS[SAMPLE], requested_amount=MONEY, amount_text=TEXT, verdict=TEXT)
 
 
-def computed_total(counters: Sequence[str] = STAGES) -> dict[str, str]:
-    """Define a summary table's ``total_cases``, which is null if any counter is."""
-    return {"total_cases": " + ".join(f"BIGINT({counter})" for counter in counters)}
+def with_total(summaries: DataFrame) -> DataFrame:
+    """Define ``total_cases`` as the sum of the table's stage counters; null if any of them is."""
+    return summaries.withColumn("total_cases", total(s for s in STAGES if s in summaries.columns))
 
 
 @dataclass(frozen=True)
@@ -66,27 +71,44 @@ def check_cap(stored: DataFrame, sample: DataFrame, cap: int = CAP) -> Verdict:
     return Verdict(*(value or 0 for value in totals.first()))
 
 
+@dataclass(frozen=True)
+class _Marker:
+    """Says that both outputs of a change are ready in the folder ``staged``."""
+
+    number: int = 0
+    staged: str = ""
+    emptied: Mapping[str, list[int | None]] = field(default_factory=dict)
+    last_ids: Mapping[str, int] = field(default_factory=dict)
+    decimal_amounts: bool = False
+
+    def file(self, ending: str) -> str:
+        """Name the marker, or the file that says its change has reached the tables."""
+        return f"_commits/{self.number:08d}.{ending}"
+
+
 class Ledger:
     """Both audit outputs, which always change together, and the log of the runs that wrote them.
 
+    The outputs are Parquet tables partitioned by period. A change writes the months that it touches
+    aside, then a marker, and only then puts them in place. If it stops before the marker, nothing
+    has happened; if it stops after it, the next change finishes it first.
+
     Opening a path without a ledger is an error: an audit of a mistyped path would meet no history,
     and so get past the cap guard.
     """
 
-    def __init__(self, spark: SparkSession, path: str):
+    def __init__(self, spark: SparkSession, path: str | None, create: bool = False):
         self.store = Store(spark, path)
         self.log = RunLog(spark, f"{self.store.path}/run_events")
-        if SAMPLE not in self.store.snapshot():
-            raise FileNotFoundError(f"there is no ledger at {path}")
+        if not self._marker().number:
+            if not create:
+                raise FileNotFoundError(f"there is no ledger at {path}")
+            self._change(_Marker())
 
     @classmethod
     def create(cls, spark: SparkSession, path: str | None = None) -> "Ledger":
         """Open a ledger, making an empty one if need be; without a path, a new scratch ledger."""
-        store = Store(spark, path)
-        with store.change() as change:
-            if SAMPLE not in change:
-                _create_outputs(change)
-        return cls(spark, store.path)
+        return cls(spark, path, create=True)
 
     @classmethod
     def working_copy(cls, sources: Sources) -> "Ledger":
@@ -96,9 +118,9 @@ class Ledger:
         return ledger
 
     def outputs(self) -> tuple[DataFrame, DataFrame]:
-        """Return the sample and the summary as of one commit."""
-        snapshot = self.store.snapshot()
-        return snapshot.read(SAMPLE), snapshot.read(SUMMARY)
+        """Return the sample and the summary. Ask again after a change."""
+        marker = self._marker()
+        return self._read(SAMPLE, marker), with_total(self._read(SUMMARY, marker))
 
     def as_inputs(self) -> dict[str, DataFrame]:
         """Return the outputs and the log as input tables, to give to :class:`Sources`."""
@@ -115,62 +137,146 @@ class Ledger:
 
     def periods(self) -> set[int]:
         """Return the months for which either output holds a row."""
-        snapshot = self.store.snapshot()
-        return {period for table in OUTPUTS for period in snapshot.partitions(table)} - {None}
+        months = union_all(rows.select("period") for rows in self.outputs()).dropna().distinct()
+        return {period for (period,) in months.collect()}
 
     def import_history(self, sample: DataFrame, summary: DataFrame) -> None:
         """Fill an empty ledger with the results of earlier audits, keeping their ids and times."""
-        with self.store.change() as change:
-            if any(change.partitions(table) for table in OUTPUTS):
-                raise ValueError(f"{self.store.path} already holds audits")
-            _create_outputs(change)
-            loads = {SAMPLE: sample, SUMMARY: summary}
-            map_concurrently(change.spark, lambda table: change.append(table, loads[table]), loads)
+        marker = self._finished()
+        if any(name in self.store and not self._read(name, marker).isEmpty() for name in OUTPUTS):
+            raise ValueError(f"{self.store.path} already holds audits")
+        self._change(_Marker(marker.number), {SAMPLE: sample, SUMMARY: summary})
 
     def publish(
-        self, sample: DataFrame, summary: DataFrame, cap: int = CAP, run_id: int | None = None
+        self,
+        sample: DataFrame,
+        summary: DataFrame,
+        cap: int = CAP,
+        run_id: int | None = None,
+        replacing: Collection[int] = (),
     ) -> Verdict:
         """Append a sample and its summary, unless some employee-month would exceed the cap.
 
+        The stored rows of the months ``replacing`` go in the same change, whatever the verdict.
         If another job commits between the check and the write, this one fails and stores nothing.
         """
-        sample = pin(sample)
-        with self.store.change() as change:
-            verdict = check_cap(change.read(SAMPLE), sample, cap)
-            if verdict.outcome == COMMITTED:
-                _append_outputs(change, sample, summary, run_id)
+        marker, sample = self._finished(), pin(sample)
+        stored = self._table(SAMPLE, marker)
+        verdict = check_cap(stored.read(stored.partitions() - set(replacing)), sample, cap)
+        if verdict.outcome == COMMITTED:
+            self._append(marker, {SAMPLE: sample, SUMMARY: summary}, run_id, replacing)
+        elif replacing:
+            self._change(self._with_last_ids(marker), dropped=replacing)
         return verdict
 
     def reload(self, sample: DataFrame, summary: DataFrame) -> None:
         """Append archived rows under new ids and a new load time, whatever the cap says."""
-        with self.store.change() as change:
-            _append_outputs(change, sample, summary, run_id=None)
+        self._append(self._finished(), {SAMPLE: sample, SUMMARY: summary})
 
     def delete_period(self, period: int) -> None:
         """Remove one month from both outputs, without touching the files of any other."""
-        with self.store.change() as change:
-            for table in OUTPUTS:
-                if period in change.partitions(table):
-                    reserve_ids(change, table)
-                    change.remove(table, [period])
+        self._change(self._with_last_ids(self._finished()), dropped=[period])
 
     def reset(self) -> None:
         """Recreate both outputs empty, with ids that start again at 1."""
-        with self.store.change() as change:
-            _create_outputs(change)
-
-
-def _create_outputs(change: Change) -> None:
-    for table, schema in _SCHEMAS.items():
-        change.create(table, schema, "period", computed_total() if table == SUMMARY else None)
-
-
-def _append_outputs(
-    change: Change, sample: DataFrame, summary: DataFrame, run_id: int | None
-) -> None:
-    loads, now = {SAMPLE: sample, SUMMARY: summary}, datetime.now(timezone.utc)
-
-    def append(table: str) -> None:
-        append_with_ids(change, table, loads[table], at=now, run_id=run_id)
-
-    map_concurrently(change.spark, append, loads)
+        marker = self._finished()
+        months = set().union(*(self._table(name, marker).partitions() for name in OUTPUTS))
+        self._change(_Marker(marker.number), dropped=months)
+
+    def convert_amounts(self, convert: Callable[[DataFrame], DataFrame]) -> None:
+        """Rewrite the sample with decimal amounts, which later audits then store too."""
+        marker = self._finished()
+        sample = self._table(SAMPLE, marker)
+        converted, months = {SAMPLE: convert(sample.read())}, sample.partitions()
+        self._change(replace(marker, decimal_amounts=True), converted, months, [SAMPLE])
+
+    def _append(
+        self,
+        marker: _Marker,
+        offers: Mapping[str, DataFrame],
+        run_id: int | None = None,
+        dropped: Collection[int] = (),
+    ) -> None:
+        last_ids, now = dict(self._with_last_ids(marker).last_ids), datetime.now(timezone.utc)
+
+        def numbered(name: str) -> DataFrame:
+            rows, count = number_rows(offers[name], "id", last_ids[name] + 1)
+            last_ids[name] += count
+            return with_load_time(rows, now).withColumn("run_id", F.lit(run_id)).drop("total_cases")
+
+        loads = dict(zip(OUTPUTS, map_concurrently(self.store.spark, numbered, OUTPUTS)))
+        self._change(replace(marker, last_ids=last_ids), loads, dropped)
+
+    def _with_last_ids(self, marker: _Marker) -> _Marker:
+        """Remember the largest ids, so that those of removed rows are not used again."""
+        if marker.last_ids:
+            return marker
+        ids = map_concurrently(self.store.spark, largest_id, self.outputs())
+        return replace(marker, last_ids=dict(zip(OUTPUTS, ids)))
+
+    def _change(
+        self,
+        before: _Marker,
+        loads: Mapping[str, DataFrame] | None = None,
+        dropped: Collection[int | None] = (),
+        outputs: Collection[str] = OUTPUTS,
+    ) -> None:
+        """Remove the stored rows of the ``dropped`` months and add the ``loads``, or do neither."""
+        with self.store.folder.workspace() as workspace:
+            marker = replace(before, number=before.number + 1, staged=workspace)
+
+            def emptied_after_staging(name: str) -> list[int | None]:
+                table, staged = self._table(name, marker), self._staged(name, marker)
+                table.claim()
+                if loads:
+                    self._stage(staged, loads[name])
+                if joined := (staged.partitions() & table.partitions()) - set(dropped):
+                    staged.append(table.read(joined))
+                return list((table.partitions() & set(dropped)) - staged.partitions())
+
+            emptied = map_concurrently(self.store.spark, emptied_after_staging, outputs)
+            marker = replace(marker, emptied=dict(zip(outputs, emptied)))
+            self.store.folder.create_text(marker.file("json"), json.dumps(asdict(marker)))
+            self._finished()
+
+    def _stage(self, staged: Table, rows: DataFrame) -> None:
+        staged.append(rows)
+
+    def _finished(self) -> _Marker:
+        """Put the months of the latest change in place. Doing so again does no harm."""
+        marker, folder = self._marker(), self.store.folder
+        if folder.exists(marker.file("done")):
+            return marker
+        for name, emptied in marker.emptied.items():
+            table, staged = self._table(name, marker), self._staged(name, marker)
+            if emptied and table.partitions() <= set(emptied):
+                table.reset()
+            table.clear(emptied)
+            for month in map(table.folder_of, staged.partitions() - table.partitions()):
+                folder.publish(f"{marker.staged}/{month}", month)
+            if staged.partitions():
+                table.overwrite_partitions(staged.read())
+        folder.create_text(marker.file("done"), "")
+        return marker
+
+    def _read(self, name: str, marker: _Marker) -> DataFrame:
+        table = self._table(name, marker)
+        if self.store.folder.exists(marker.file("done")):
+            return table.read()
+        staged = self._staged(name, marker)
+        current = table.partitions() - staged.partitions() - set(marker.emptied.get(name, ()))
+        return table.read(current).union(staged.read())
+
+    def _marker(self) -> _Marker:
+        folder = self.store.folder
+        if files := [name for name in folder.names("_commits") if name.endswith(".json")]:
+            return _Marker(**json.loads(folder.read_text(f"_commits/{files[-1]}")))
+        return _Marker()
+
+    def _table(self, name: str, marker: _Marker, store: Store | None = None) -> Table:
+        schema = _DECIMAL_SAMPLE if name == SAMPLE and marker.decimal_amounts else _SCHEMAS[name]
+        return (store or self.store).table(Layout(name, schema, "period"))
+
+    def _staged(self, name: str, marker: _Marker) -> Table:
+        aside = Store(self.store.spark, f"{self.store.path}/{marker.staged}")
+        return self._table(name, marker, aside)

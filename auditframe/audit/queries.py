@@ -22,7 +22,8 @@ from auditframe.plans.draw import EMPLOYEE_MONTH, draw_cascade, draw_fixed_quota
 from auditframe.plans.policy import CAP, LEGACY, MEDICAL, REGULAR, STAGES, STANDARD, TOP_UP, Policy
 from auditframe.sources.loads import append_with_ids
 from auditframe.sources.schemas import BIGINT, MONEY, extended
-from auditframe.sources.store import Store
+from auditframe.sources.scratch import pin
+from auditframe.sources.store import Layout, Store
 from auditframe.sources.tables import Inputs, Sources, as_sources, read_table
 
 PERIOD = 201909
@@ -77,12 +78,12 @@ def stored_pools(
     """Store the month's fast-track and refusal pools as two loads with consecutive ids."""
     sources = as_sources(spark, inputs)
     loads = [list_pool(sources, pool, period) for pool in ("fast_track", "refusal")]
-    layout, tables = loads[0].schema, Store(spark, store)
-    tables.create_if_absent("pools", extended(layout, id=BIGINT, loaded_at=TimestampType()))
+    columns = loads[0].schema
+    layout = Layout("pools", extended(columns, id=BIGINT, loaded_at=TimestampType()))
+    table = Store(spark, store).table(layout)
     for load in loads:
-        with tables.change() as change:
-            append_with_ids(change, "pools", load, layout.names, order_by=["candidate_id"])
-    stored = tables.read("pools")
+        append_with_ids(table, load, columns.names, order_by=["candidate_id"])
+    stored = table.read()
     return stored.select("id", *EMPLOYEE_MONTH, "category", "candidate_id", "loaded_at")
 
 
@@ -195,7 +196,7 @@ def audit_rerun_guard(spark: SparkSession, inputs: Inputs, period: int = PERIOD)
     for attempt in (1, 2):
         verdict = jobs.run_audit(sources, ledger, period, seed=attempt).verdict
         attempts.append(
-            ledger.row_counts().select(
+            pin(ledger.row_counts()).select(
                 F.lit(attempt).alias("attempt"),
                 F.lit(verdict.outcome).alias("outcome"),
                 *(F.lit(n).cast("bigint").alias(name) for name, n in asdict(verdict).items()),

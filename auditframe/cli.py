@@ -17,16 +17,18 @@ from auditframe.audit.pools import traceable_components
 from auditframe.audit.roster import audit_roster
 from auditframe.catalog import Query, all_queries
 from auditframe.functions.periods import is_period, previous_period
-from auditframe.history.upkeep import migrate_amounts, upsert_summaries
+from auditframe.history.upkeep import migrate_ledger, upsert_summaries
 from auditframe.joblog.events import REJECTED
+from auditframe.joblog.reports import fold_runs
 from auditframe.plans.policy import CAP, FILL, LEGACY, PAYOUT_LIMIT, STAGES, STANDARD, Policy
 from auditframe.session import build_session
 from auditframe.sources.loads import compact
 from auditframe.sources.store import Store
 from auditframe.sources.tables import Sources, read_stream
 from auditframe.streaming import monitors, opinions, pools
+from auditframe.streaming.runner import Blocks
 from auditframe.workload.feeds import consolidate
-from auditframe.workload.matrix import refresh_matrix
+from auditframe.workload.matrix import refresh_matrix, store_matrix_of_feeds
 
 EXIT_REJECTED = 3
 
@@ -80,7 +82,7 @@ def _reset(spark: SparkSession, options: Namespace) -> None:
 
 def _migrate_amounts(spark: SparkSession, options: Namespace) -> None:
     """Turn a ledger's amounts from text into decimals."""
-    migrate_amounts(Ledger(spark, options.store).store)
+    migrate_ledger(Ledger(spark, options.store))
 
 
 def _upsert_summaries(spark: SparkSession, options: Namespace) -> None:
@@ -88,6 +90,12 @@ def _upsert_summaries(spark: SparkSession, options: Namespace) -> None:
     upsert_summaries(Store(spark, options.store), _sources(spark, options)[SUMMARY])
 
 
+def _build_matrix(spark: SparkSession, options: Namespace) -> None:
+    """Stack separate feed tables by position, and store the readings and their matrix."""
+    feeds = [spark.read.parquet(at) if "/" in at else spark.table(at) for at in options.feeds]
+    store_matrix_of_feeds(Store(spark, options.store), feeds)
+
+
 def _refresh_matrix(spark: SparkSession, options: Namespace) -> None:
     """Merge a delivery of workload feeds into a stored matrix."""
     readings = consolidate(_sources(spark, options)["workload_feeds"])
@@ -116,24 +124,27 @@ def _list() -> int:
 
 def _show(spark: SparkSession, options: Namespace) -> None:
     """Show or export a stored table."""
-    _deliver(Store(spark, options.store).read(options.name), options)
+    if options.name in OUTPUTS:
+        rows = Ledger(spark, options.store).outputs()[OUTPUTS.index(options.name)]
+    else:
+        rows = Store(spark, options.store).read(options.name)
+    _deliver(rows, options)
 
 
-def _compact(spark: SparkSession, options: Namespace) -> None:
-    """Rewrite a stored table in evenly sized files."""
-    with Store(spark, options.store).change() as change:
-        compact(change, options.name)
+def _runs(spark: SparkSession, options: Namespace) -> None:
+    """Show a ledger's runs, with the error condition and SQLSTATE of those that failed."""
+    _deliver(fold_runs(Ledger(spark, options.store).log.events()).orderBy("run_id"), options)
 
 
-def _unused_folders(spark: SparkSession, options: Namespace) -> None:
-    """List the folders that a store no longer needs."""
-    for folder in Store(spark, options.store).snapshot().unused_folders():
-        print(folder)
+def _compact(spark: SparkSession, options: Namespace) -> None:
+    """Rewrite a stored table in evenly sized files."""
+    compact(Store(spark, options.store).table(options.name))
 
 
 def _start_stream(spark: SparkSession, options: Namespace) -> StreamingQuery:
     sources = _sources(spark, options)
     target = {"store": Store(spark, options.store), "every": options.every}
+    by_id = target | ({"blocks": Blocks(*options.blocks)} if options.blocks else {})
 
     def arriving(table: str) -> DataFrame:
         return read_stream(spark, f"{options.inbox}/{table}", table, options.files_per_batch)
@@ -149,11 +160,11 @@ def _start_stream(spark: SparkSession, options: Namespace) -> StreamingQuery:
             return pools.sample_fast_track(payments, roster, seed=options.seed, **target)
         case "medical-pool":
             streams = arriving("medical_decisions"), arriving("dashboard")
-            return opinions.match_opinions(*streams, traceable_components(sources), **target)
+            return opinions.match_opinions(*streams, traceable_components(sources), **by_id)
         case "workload":
             return monitors.track_workload(arriving("workload_feeds"), **target)
         case _:
-            return monitors.track_runs(arriving("run_events"), **target)
+            return monitors.track_runs(arriving("run_events"), **by_id)
 
 
 def _sources(spark: SparkSession, options: Namespace, **tables: DataFrame) -> Sources:
@@ -241,13 +252,15 @@ def _parser() -> ArgumentParser:
     command(_reset, _store_option)
     command(_migrate_amounts, _store_option)
     command(_upsert_summaries, *job)
+    matrix = command(_build_matrix, _store_option)
+    matrix.add_argument("feeds", nargs="+", metavar="FEED", help="Parquet path or catalog table")
     command(_refresh_matrix, *job).add_argument("name", help="name of the stored matrix")
     command(_stream, *job, _stream_options, _seed_option)
     command(_query, _query_options, _source_options, _output_options)
     command(_list)
     command(_show, _store_option, _output_options).add_argument("name")
     command(_compact, _store_option).add_argument("name")
-    command(_unused_folders, _store_option)
+    command(_runs, _store_option, _output_options)
     return parser
 
 
@@ -281,6 +294,8 @@ def _stream_options(parser: ArgumentParser) -> None:
     parser.add_argument("--inbox", required=True)
     parser.add_argument("--every", help="such as '10 minutes'; default: catch up and stop")
     parser.add_argument("--files-per-batch", type=int)
+    text = "partition by blocks of 2**BITS ids, in COUNT folders at most"
+    parser.add_argument("--blocks", type=int, nargs=2, metavar=("BITS", "COUNT"), help=text)
 
 
 def _query_options(parser: ArgumentParser) -> None:

@@ -5,18 +5,22 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from auditframe.audit.ledger import SAMPLE, computed_total
+from auditframe.audit.ledger import SAMPLE, Ledger, with_total
 from auditframe.functions.text import folded
 from auditframe.functions.values import parse_amount
 from auditframe.operators.grouping import latest_per_key
 from auditframe.plans.draw import EMPLOYEE_MONTH
 from auditframe.plans.policy import STAGES
 from auditframe.sources.loads import merge
-from auditframe.sources.schemas import INT, MONEY, extended
-from auditframe.sources.store import Store
+from auditframe.sources.schemas import BIGINT, INT, MONEY, TEXT, TIME, schema
+from auditframe.sources.store import Layout, Store, Table
 
 INVALID_AMOUNTS = "invalid_amounts"
-CURRENT_SUMMARIES = "current_summaries"
+CURRENT_SUMMARIES = Layout(
+    "current_summaries",
+    schema(period=INT, employee=TEXT, id=BIGINT, **dict.fromkeys(STAGES, INT), loaded_at=TIME),
+    partition_by="period",
+)
 
 
 def with_decimal_amounts(history: DataFrame) -> DataFrame:
@@ -39,34 +43,34 @@ def with_decimal_amounts(history: DataFrame) -> DataFrame:
     )
 
 
-def migrate_amounts(store: Store, history: DataFrame | None = None) -> DataFrame:
-    """Store the audit history with decimal amounts, and its unreadable amounts in a quarantine.
-
-    Without ``history``, the store's own is migrated in place, and later audits append to it as
-    before.
-    """
-    with store.change() as change:
-        in_place = history is None
-        properties = change.properties(SAMPLE) if in_place else {}
-        migrated = with_decimal_amounts(change.read(SAMPLE) if in_place else history)
-        stored = change.replace(SAMPLE, migrated, partition_by="period")
-        change.properties(SAMPLE).update(properties)
-        change.replace(INVALID_AMOUNTS, stored.where("verdict = 'invalid'"))
+def migrate_amounts(store: Store, history: DataFrame) -> DataFrame:
+    """Store the audit history with decimal amounts, and its unreadable amounts in a quarantine."""
+    stored = store.save(SAMPLE, with_decimal_amounts(history), partition_by="period")
+    store.save(INVALID_AMOUNTS, stored.where("verdict = 'invalid'"))
     return stored
 
 
-def add_counter(store: Store, table: str, counter: str) -> None:
-    """Give a stored summary table another stage's counter, and count it in ``total_cases``.
+def migrate_ledger(ledger: Ledger) -> None:
+    """Do as :func:`migrate_amounts` to a ledger's own sample, so that audits can go on in it."""
+    ledger.convert_amounts(with_decimal_amounts)
+    ledger.store.save(INVALID_AMOUNTS, ledger.outputs()[0].where("verdict = 'invalid'"))
 
-    Older rows read null in the counter, and therefore in their total.
-    """
+
+def add_counter(summaries: Table, counter: str) -> Table:
+    """Declare another stage's counter in a stored summary table. Older rows read null in it."""
     if counter not in STAGES:
         raise ValueError(f"{counter} is not a stage")
-    with store.change() as change:
-        layout = change.schema(table)
-        if counter not in layout.names:
-            layout = extended(layout, **{counter: INT})
-        change.alter(table, layout, computed_total([s for s in STAGES if s in layout.names]))
+    return summaries.with_columns(**{counter: INT})
+
+
+def append_summaries(summaries: Table, rows: DataFrame) -> None:
+    """Store summary rows with the total of the counters that the table has now."""
+    summaries.with_columns(total_cases=BIGINT).append(with_total(rows.to(summaries.schema)))
+
+
+def read_summaries(summaries: Table) -> DataFrame:
+    """Read old and new rows together, with the total as it is defined now, not as it was stored."""
+    return with_total(summaries.read())
 
 
 def upsert_summaries(store: Store, delivery: DataFrame) -> None:
@@ -75,7 +79,5 @@ def upsert_summaries(store: Store, delivery: DataFrame) -> None:
     The latest load wins, then the highest id, so deliveries may come twice or out of order.
     """
     rows = delivery.select("period", *folded("employee"), "id", *STAGES, "loaded_at")
-    store.create_if_absent(CURRENT_SUMMARIES, rows.schema, partition_by="period")
     latest = partial(latest_per_key, key=EMPLOYEE_MONTH, version=["loaded_at", "id"])
-    with store.change() as change:
-        merge(change, CURRENT_SUMMARIES, rows, latest)
+    merge(store.table(CURRENT_SUMMARIES), rows, latest)

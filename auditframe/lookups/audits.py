@@ -1,11 +1,13 @@
 """Lookups on past audits and runs."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditframe.audit.ledger import SAMPLE, SUMMARY
 from auditframe.audit.pools import pool_of_category
-from auditframe.functions.periods import period_like
+from auditframe.functions.periods import period_like, utc_clock
 from auditframe.functions.text import folded
 from auditframe.functions.values import total
 from auditframe.joblog.reports import UNFINISHED, as_partial_runs, combine_runs
@@ -54,9 +56,14 @@ def slots_left_for_top_up(spark: SparkSession, inputs: Inputs, cap: int = CAP) -
     return summaries.select("id", "period", "employee", (cap - total(POOLS)).alias("free_slots"))
 
 
-def overdue_runs(spark: SparkSession, inputs: Inputs, hours: int = 24) -> DataFrame:
-    """The runs that started more than a day ago, by the clock, and have still not ended."""
+def overdue_runs(
+    spark: SparkSession, inputs: Inputs, hours: int = 24, now: datetime | None = None
+) -> DataFrame:
+    """The runs that started more than a day ago, by the clock, and have still not ended.
+
+    The log's times are in UTC, whatever the session's time zone, and so is a ``now`` without one.
+    """
     runs = combine_runs(as_partial_runs(read_table(spark, inputs, "run_events")))
-    deadline = F.localtimestamp() - F.make_dt_interval(hours=F.lit(hours))
+    deadline = utc_clock(now) - F.make_dt_interval(hours=F.lit(hours))
     overdue = runs.where((F.col("outcome") == UNFINISHED) & (F.col("start_time") < deadline))
     return overdue.select("run_id", "job_name", "start_time")

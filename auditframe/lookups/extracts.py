@@ -6,12 +6,15 @@ Those that store their result take the path of a store, and use a scratch one wi
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType
 
 from auditframe.audit.pools import paid_out
+from auditframe.functions.text import fold
 from auditframe.sources.loads import append_by_position, with_load_time
-from auditframe.sources.schemas import BIGINT, DATE, TABLES, TEXT, extended, schema
-from auditframe.sources.scratch import stage
-from auditframe.sources.store import Store
+from auditframe.sources.schemas import BIGINT, DATE, TABLES, TEXT, schema
+from auditframe.sources.scratch import pin, stage
+from auditframe.sources.store import Layout, Store
 from auditframe.sources.tables import Inputs, as_sources, read_table
 
 
@@ -33,20 +36,22 @@ def stored_sign_offs(spark: SparkSession, inputs: Inputs, store: str | None = No
         dashboard.selectExpr("'component'", "component_id", "decided_by", "decision_date"),
         payments.selectExpr("'payment'", "payment_id", "payment_approved_by", "decision_date"),
     ]
-    layout = schema(kind=TEXT, source_id=BIGINT, signed_by=TEXT, signed_on=DATE)
-    with Store(spark, store).change() as change:
-        change.create("sign_offs", layout)
-        for load in loads:
-            append_by_position(change, "sign_offs", load)
-        return change.read("sign_offs")
+    columns = schema(kind=TEXT, source_id=BIGINT, signed_by=TEXT, signed_on=DATE)
+    table = Store(spark, store).table(Layout("sign_offs", columns))
+    table.reset()
+    for load in loads:
+        append_by_position(table, load)
+    return table.read()
 
 
 def reloaded_dashboard(spark: SparkSession, inputs: Inputs, store: str | None = None) -> DataFrame:
-    """Empty the stored copy of the dashboard, if there is one, and load it without repeats."""
-    with Store(spark, store).change() as change:
-        change.create("dashboard", TABLES["dashboard"])
-        change.append("dashboard", read_table(spark, inputs, "dashboard").distinct())
-        return change.read("dashboard")
+    """Land the dashboard in its stored copy, then empty that and reload it without repeats."""
+    table = Store(spark, store).table(Layout("dashboard", TABLES["dashboard"]))
+    table.append(read_table(spark, inputs, "dashboard"))
+    once_each = pin(table.read().distinct())
+    table.reset()
+    table.append(once_each)
+    return table.read()
 
 
 def stamped_claims(spark: SparkSession, inputs: Inputs, at: datetime | None = None) -> DataFrame:
@@ -55,10 +60,14 @@ def stamped_claims(spark: SparkSession, inputs: Inputs, at: datetime | None = No
 
 
 def extended_directory(spark: SparkSession, inputs: Inputs, store: str | None = None) -> DataFrame:
-    """Store the staff directory, then give it a leaving date to fill and a computed folded key."""
-    tables = Store(spark, store)
-    tables.save("directory", read_table(spark, inputs, "staff"))
-    with tables.change() as change:
-        layout = extended(change.schema("directory"), left_on=DATE)
-        change.alter("directory", layout, computed={"employee_key": "upper(rtrim(employee))"})
-    return tables.read("directory")
+    """Store the staff directory, then widen it to take the listed keys that it doesn't know.
+
+    Only those newer rows say whether their key ``is_medical``; the older ones read null.
+    """
+    staff, listed = as_sources(spark, inputs).open("staff", "roster_keys")
+    directory = Store(spark, store).table(Layout("directory", staff.schema))
+    directory.overwrite(staff)
+    widened = directory.with_columns(is_medical=BooleanType())
+    known = staff.select(fold("employee").alias("key"))
+    widened.append(listed.join(known, fold("employee") == F.col("key"), "left_anti"))
+    return widened.read().withColumn("employee_key", fold("employee"))

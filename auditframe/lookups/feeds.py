@@ -4,16 +4,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditframe.functions.text import quote_name
-from auditframe.operators.pivot import column_keys, pivot
+from auditframe.operators.pivot import pivot
 from auditframe.sources.tables import Inputs, read_table
 from auditframe.workload.feeds import consolidate, fold_readings
+from auditframe.workload.matrix import column_names
 
 BACKLOG_FEEDS = ("open", "pending", "waiting")
 
 
 def matrix_employees(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """The folded names that get a column in the workload matrix."""
-    return column_keys(fold_readings(_readings(spark, inputs)), "employee")
+    return column_names(_readings(spark, inputs))
 
 
 def quoted_employee_names(spark: SparkSession, inputs: Inputs) -> DataFrame:

@@ -70,7 +70,7 @@ def payment_turns(spark: SparkSession, inputs: Inputs, seed: int = 0) -> DataFra
         period_of("decision_date").alias("period"), *folded("claim_type"), "payment_id"
     )
     order = RoundRobin(["period"], "claim_type", ["payment_id"], seed)
-    return order.queue(payments.distinct()).drop("queue_no")
+    return order.turns(payments.distinct())
 
 
 def payment_register(spark: SparkSession, inputs: Inputs) -> DataFrame:

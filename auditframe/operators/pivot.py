@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from auditframe.functions.text import is_column_name
+from auditframe.functions.text import MAX_NAME_LENGTH
 from auditframe.functions.values import literal_array
 
 # Each pivoted column carries its key in its metadata, which Parquet files keep.
@@ -18,19 +18,17 @@ class TooManyColumnsError(ValueError):
     """The data holds more keys than a table can usefully have columns."""
 
 
-def column_keys(rows: DataFrame, key: str) -> DataFrame:
-    """Return the distinct values of ``key`` that can head a column."""
-    return rows.select(key).where(is_column_name(key)).distinct()
-
-
-def dynamic_pivot(rows: DataFrame, group: Sequence[str], key: str, cell: Column) -> DataFrame:
+def dynamic_pivot(
+    rows: DataFrame, group: Sequence[str], key: str, cell: Column, wanted: Column | None = None
+) -> DataFrame:
     """Spread an aggregate over one column per value of ``key``, in code point order.
 
-    A key that cannot head a column gets none, but its group still gets a row. The keys are the
-    only thing collected, and ``spark.sql.pivotMaxValues`` bounds their number.
+    A null key gets no column, nor does one that fails the test ``wanted``, but their groups still
+    get a row. Only the keys are collected, and ``spark.sql.pivotMaxValues`` bounds their number.
     """
     limit = int(rows.sparkSession.conf.get("spark.sql.pivotMaxValues"))
-    keys = sorted(value for (value,) in column_keys(rows, key).take(limit + 1))
+    found = (rows if wanted is None else rows.where(wanted)).select(key).dropna().distinct()
+    keys = sorted(value for (value,) in found.take(limit + 1))
     if len(keys) > limit:
         raise TooManyColumnsError(
             f"{key} has over {limit} values: keep the long form or raise spark.sql.pivotMaxValues"
@@ -49,13 +47,19 @@ def pivot(
     """Spread an aggregate over the given ``keys``, naming columns by ``labels`` or by the keys."""
     if not keys:
         return rows.select(*group).distinct()
-    names = _distinct_names([*group, *(labels or keys)])
-    wide = rows.groupBy(*group).pivot(key, list(keys)).agg(cell).toDF(*names)
-    cells = [
-        T.StructField(field.name, field.dataType, metadata={_KEY: value})
-        for field, value in zip(wide.schema.fields[len(group) :], keys)
-    ]
-    return wide.to(T.StructType([*wide.schema.fields[: len(group)], *cells]))
+    names = _distinct_names([*group, *(labels or map(_label, keys))])[len(group) :]
+    slots = [f"_{position}" for position in range(len(keys))]
+    wide = rows.groupBy(*group).pivot(key, list(keys)).agg(cell).toDF(*group, *slots)
+    cells = (
+        F.col(slot).alias(name, metadata={_KEY: value})
+        for slot, name, value in zip(slots, names, keys)
+    )
+    return wide.select(*group, *cells)
+
+
+def _label(key: str) -> str:
+    """Name the column of a key that is blank or too long to be a name itself."""
+    return f"{key[: MAX_NAME_LENGTH // 2]}…" if len(key) > MAX_NAME_LENGTH else key or "(blank)"
 
 
 def _distinct_names(labels: Sequence[str]) -> list[str]:

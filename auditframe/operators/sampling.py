@@ -100,6 +100,11 @@ class RoundRobin:
             expected += F.when(rows >= turn, F.least(share, F.lit(1.0))).otherwise(0.0)
         return strata.withColumn("probability", expected / rows)
 
+    def turns(self, rows: DataFrame) -> DataFrame:
+        """Give all rows only their bigint ``turn``, by one sort that spans many tasks."""
+        ticketed = self.issue_tickets(rows)
+        return number_within(ticketed, self._cell, self._by_ticket, "turn").drop(TICKET)
+
     def queue(self, rows: DataFrame, max_rows_per_task: int = MAX_ROWS_PER_TASK) -> DataFrame:
         """Put all rows in order, adding bigint ``turn`` and ``queue_no``, both from 1.
 

@@ -1,6 +1,8 @@
 """Small text files and folder listings on any file system that Spark can write to."""
 
 import posixpath
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -20,8 +22,12 @@ class Folder:
         return self._files.exists(self._at(name))
 
     def names(self, name: str) -> list[str]:
-        """List the entries of a subfolder."""
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(self._at(name)))
+        """List the entries of a subfolder; one that doesn't exist has none."""
+        return sorted(entry.getPath().getName() for entry in self._entries(name))
+
+    def sizes(self, name: str) -> list[int]:
+        """List the sizes in bytes of the entries of a subfolder."""
+        return [entry.getLen() for entry in self._entries(name)]
 
     def read_text(self, name: str) -> str:
         """Return the content of a UTF-8 file."""
@@ -42,9 +48,20 @@ class Folder:
         self.publish(draft, name)
 
     def publish(self, draft: str, name: str) -> None:
-        """Give a finished file its final name; raise ``FileExistsError`` if that is taken."""
+        """Give a finished file or folder its name; raise ``FileExistsError`` if that is taken."""
+        self._files.mkdirs(self._at(name).getParent())
         if self.exists(name) or not self._files.rename(self._at(draft), self._at(name)):
             raise FileExistsError(f"{self.path}/{name}")
 
+    @contextmanager
+    def workspace(self) -> Iterator[str]:
+        """Name a new subfolder, and remove it if the block ends without an exception."""
+        name = f"_work-{uuid4().hex}"
+        yield name
+        self._files.delete(self._at(name), True)
+
+    def _entries(self, name: str):
+        return self._files.listStatus(self._at(name)) if self.exists(name) else []
+
     def _at(self, name: str):
         return self._hadoop_path(f"{self.path}/{name}")

@@ -1,15 +1,19 @@
 """Ways of loading rows into a stored table."""
 
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from auditframe.operators.joins import broadcast_if_small
 from auditframe.operators.numbering import number_rows
-from auditframe.sources.store import Change, Partitions
+from auditframe.sources.scratch import pin
+from auditframe.sources.store import Partitions, Table
 
-MAX_LOADS_PER_PARTITION = 32
+# A partition is compacted once it holds this many files of under a megabyte.
+MAX_SMALL_FILES = 32
+_SMALL_FILE_BYTES = 1 << 20
 
 
 def with_load_time(rows: DataFrame, at: datetime | None = None) -> DataFrame:
@@ -17,69 +21,52 @@ def with_load_time(rows: DataFrame, at: datetime | None = None) -> DataFrame:
     return rows.withColumn("loaded_at", F.lit(at or datetime.now(timezone.utc)))
 
 
-def append_by_position(
-    change: Change, table: str, rows: DataFrame, columns: Sequence[str] | None = None
-) -> DataFrame:
-    """Append rows whose columns line up with ``columns``, by default with all of the table's."""
-    return change.append(table, rows.toDF(*(columns or change.schema(table).names)))
+def append_by_position(table: Table, rows: DataFrame) -> None:
+    """Append rows whose columns line up with the table's, whatever they are called."""
+    table.append(rows.toDF(*table.schema.names))
 
 
-def append_with_ids(
-    change: Change,
-    table: str,
-    rows: DataFrame,
-    columns: Sequence[str] | None = None,
-    order_by: Sequence[str] = (),
-    at: datetime | None = None,
-    **constants: object,
-) -> DataFrame:
-    """Append rows with a consecutive ``id`` and a ``loaded_at``, and return them as stored.
-
-    Ids follow ``order_by`` and continue after the largest one the table ever held, so that the
-    ids of removed rows are not used again. With ``columns``, rows are matched to that list by
-    position instead of by name. ``constants`` fill further columns.
-    """
-    rows = rows.toDF(*columns) if columns else rows
-    last_id = reserve_ids(change, table)
-    numbered, count = number_rows(rows, "id", last_id + 1, order_by)
-    filled = numbered.withColumns({name: F.lit(value) for name, value in constants.items()})
-    change.properties(table)["last_id"] = last_id + count
-    return change.append(table, with_load_time(filled, at))
+def largest_id(rows: DataFrame) -> int:
+    """Return the largest ``id``, or 0 if there is none."""
+    return rows.agg(F.max("id")).first()[0] or 0
 
 
-def reserve_ids(change: Change, table: str) -> int:
-    """Return the largest id that a table ever held, and remember it in case its row is removed."""
-    properties = change.properties(table)
-    if "last_id" not in properties:
-        properties["last_id"] = change.read(table).agg(F.max("id")).first()[0] or 0
-    return properties["last_id"]
+def append_with_ids(
+    table: Table, rows: DataFrame, columns: Sequence[str], order_by: Sequence[str] = ()
+) -> None:
+    """Append rows, matched to ``columns`` by position, with an ``id`` and a ``loaded_at``.
+
+    The ids are consecutive, follow ``order_by`` and continue after the largest one stored.
+    """
+    numbered, _ = number_rows(rows.toDF(*columns), "id", largest_id(table.read()) + 1, order_by)
+    table.append(with_load_time(numbered))
 
 
-def touched_partitions(change: Change, table: str, rows: DataFrame) -> Partitions:
+def touched_partitions(table: Table, rows: DataFrame) -> list[int | None]:
     """List the partitions of ``table`` that ``rows`` belong to: one value for each folder."""
-    column = change.partition_column(table)
-    return [row[0] for row in rows.select(column).distinct().collect()] if column else None
+    return [value for (value,) in rows.select(table.partition_by).distinct().collect()]
 
 
-def append_new(
-    change: Change, table: str, rows: DataFrame, key: Sequence[str], partitions: Collection
-) -> DataFrame:
-    """Append, once each, the rows whose key is not stored yet, and return them as stored.
+def append_new(table: Table, rows: DataFrame, key: Sequence[str]) -> list[int | None]:
+    """Append, once each, the rows whose key isn't stored yet; return the partitions they touch.
 
-    Rows with the same key must be copies. Only ``partitions`` are searched for stored keys, and
-    those that have grown to many loads are compacted first, so that the search stays quick.
+    Rows with the same key must be copies, and the key must begin with an id. Stored keys are read
+    only from those partitions and from the rows' range of ids, and are shuffled only if they match.
     """
-    loads = change.partitions(table)
-    if crowded := [value for value in partitions if loads[value] >= MAX_LOADS_PER_PARTITION]:
-        compact(change, table, crowded)
-    stored = change.read(table, partitions).select(*key)
-    new = rows.distinct().join(stored, list(key), "left_anti")
-    return change.append(table, _in_even_files(change, table, new))
+    spread = F.min(key[0]), F.max(key[0]), F.count("*")
+    if not (touched := rows.groupBy(table.partition_by).agg(*spread).collect()):
+        return []
+    partitions, lowest, highest, counts = map(list, zip(*touched))
+    if crowded := [value for value in partitions if _small_files(table, value) >= MAX_SMALL_FILES]:
+        compact(table, crowded)
+    nearby = table.read(partitions).where(F.col(key[0]).between(min(lowest), max(highest)))
+    known = nearby.join(broadcast_if_small(rows.select(*key), sum(counts)), list(key), "left_semi")
+    table.append(_in_even_files(table, rows.distinct().join(known, list(key), "left_anti")))
+    return partitions
 
 
 def merge(
-    change: Change,
-    table: str,
+    table: Table,
     rows: DataFrame,
     combine: Callable[[DataFrame], DataFrame],
     partitions: Partitions = None,
@@ -90,20 +77,24 @@ def merge(
     be part of, or follow from, the key that ``combine`` groups by. A caller that already knows
     those ``partitions`` saves a pass over ``rows``.
     """
-    if partitions is None:
-        partitions = touched_partitions(change, table, rows)
-    if partitions != []:
-        together = change.read(table, partitions).unionByName(rows, allowMissingColumns=True)
-        change.overwrite(table, _in_even_files(change, table, combine(together)), partitions)
+    if partitions := touched_partitions(table, rows) if partitions is None else partitions:
+        together = table.read(partitions).unionByName(rows, allowMissingColumns=True)
+        table.overwrite_partitions(_in_even_files(table, combine(together)))
+
+
+def compact(table: Table, partitions: Partitions = None) -> None:
+    """Rewrite many small loads in evenly sized files."""
+    if table.partition_by:
+        table.overwrite_partitions(_in_even_files(table, table.read(partitions)))
+    else:
+        table.overwrite(pin(table.read().hint("rebalance")))
 
 
-def compact(change: Change, table: str, partitions: Partitions = None) -> None:
-    """Rewrite many small loads as one load of evenly sized files."""
-    rows = change.read(table, partitions)
-    change.overwrite(table, _in_even_files(change, table, rows), partitions)
+def _small_files(table: Table, partition: int | None) -> int:
+    sizes = table.store.folder.sizes(table.folder_of(partition))
+    return sum(size < _SMALL_FILE_BYTES for size in sizes)
 
 
-def _in_even_files(change: Change, table: str, rows: DataFrame) -> DataFrame:
+def _in_even_files(table: Table, rows: DataFrame) -> DataFrame:
     """Gather small partitions and split large ones, so that tasks don't each write to all."""
-    column = change.partition_column(table)
-    return rows.hint("rebalance", *([column] if column else []))
+    return rows.hint("rebalance", table.partition_by)

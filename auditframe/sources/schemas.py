@@ -16,8 +16,8 @@ def schema(**columns: T.DataType) -> T.StructType:
 
 
 def extended(base: T.StructType, **columns: T.DataType) -> T.StructType:
-    """Return ``base`` with more columns at its end."""
-    return T.StructType([*base, *schema(**columns)])
+    """Return ``base`` with more columns at its end; one that it has gets the new type."""
+    return schema(**{field.name: field.dataType for field in base} | columns)
 
 
 _CLAIM = {
@@ -113,4 +113,8 @@ TABLES = {
         error_line=INT,
         error_message=TEXT,
     ),
+    "audit_case_links": schema(
+        id=BIGINT, payment_id=BIGINT, component_id=BIGINT, opinion_id=BIGINT
+    ),
+    "audit_findings": schema(id=BIGINT, verdict=TEXT, reviewed_at=TIME),
 }

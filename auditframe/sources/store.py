@@ -1,28 +1,16 @@
-"""A folder of Parquet output tables that change together or not at all.
+"""Output tables: ordinary Parquet folders that Spark's writer fills, overwrites and empties.
 
-Spark writes every load into a new folder. A load counts only once a numbered JSON file lists it,
-and that file is written last::
-
-    <store>/_commits/00000002.json
-    <store>/audit_history/load=00000002-5f1c…/period=201909/part-….parquet
-
-So a job that stops halfway leaves nothing that readers see, and a DataFrame keeps showing the
-commit it was read from. No file is ever changed or deleted.
+Any tool can read them. Run one writer per table at a time, and read a table anew after a change.
 """
 
-import json
-from bisect import bisect_left
-from collections import Counter
-from collections.abc import Collection, Iterator, Mapping
-from contextlib import contextmanager
-from dataclasses import asdict, dataclass, field
-from uuid import uuid4
+from collections.abc import Collection
+from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import types as T
 
 from auditframe.sources.files import Folder
+from auditframe.sources.schemas import extended
 from auditframe.sources.scratch import scratch_folder
 from auditframe.sources.tables import empty_table
 
@@ -32,180 +20,90 @@ Partitions = Collection[int | None] | None
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
-class ConcurrentChangeError(RuntimeError):
-    """Another job committed to the store first. Nothing of this change was stored."""
-
-
-@dataclass
-class _Table:
-    schema: dict
-    partition_by: str | None
-    computed: dict[str, str]
-    folders: list[str] = field(default_factory=list)
-    properties: dict = field(default_factory=dict)
-
-    def folders_of(self, partitions: Partitions) -> list[str]:
-        if partitions is None:
-            return list(self.folders)
-        if self.partition_by is None:
-            raise ValueError("the table is not partitioned")
-        wanted = set(partitions)
-        return [folder for folder in self.folders if _partition_value(folder) in wanted]
-
-
-class Snapshot:
-    """The tables of a store at its latest commit."""
-
-    def __init__(self, spark: SparkSession, root: Folder):
-        self.spark = spark
-        self._root = root
-        self.version = _latest_version(root)
-        state = json.loads(root.read_text(_commit_file(self.version))) if self.version else {}
-        self._tables = {name: _Table(**table) for name, table in state.items()}
-
-    def __contains__(self, name: str) -> bool:
-        return name in self._tables
-
-    def schema(self, name: str) -> T.StructType:
-        """Return the stored columns of a table; computed ones are not among them."""
-        return T.StructType.fromJson(self._table(name).schema)
+class Layout(NamedTuple):
+    """A table's name, its declared columns, and the integer column that partitions it, if any."""
 
-    def partition_column(self, name: str) -> str | None:
-        """Return the column by which a table is partitioned, if any."""
-        return self._table(name).partition_by
+    name: str
+    schema: T.StructType
+    partition_by: str | None = None
 
-    def partitions(self, name: str) -> Counter[int | None]:
-        """Return the values for which a partitioned table holds rows, and in how many loads."""
-        return Counter(map(_partition_value, self._table(name).folders))
 
-    def read(self, name: str, partitions: Partitions = None) -> DataFrame:
-        """Read a table, or only some of its partitions."""
-        return self._read_folders(name, self._table(name).folders_of(partitions))
+class Table:
+    """One table of a store. It reads as empty until something is written."""
 
-    def unused_folders(self) -> list[str]:
-        """List the folders that no table needs any more, or not yet if a job is writing."""
-        unused = []
-        for name in filter(self._root.exists, self._tables):
-            live = set(self._table(name).folders)
-            live_loads = {folder.partition("/")[0] for folder in live}
-            for load in self._subfolders(name):
-                if load not in live_loads:
-                    unused.append(f"{name}/{load}")
-                    continue
-                parts = (f"{load}/{part}" for part in self._subfolders(f"{name}/{load}"))
-                unused += [f"{name}/{part}" for part in parts if part not in live]
-        return [f"{self._root.path}/{folder}" for folder in unused]
+    def __init__(self, store: "Store", layout: Layout):
+        if not layout.name.isidentifier() or layout.name.startswith("_"):
+            raise ValueError(f"{layout.name!r} cannot name a table")
+        self.store, self.name, self.partition_by = store, layout.name, layout.partition_by
+        self.schema = layout.schema.toNullable()
+        self.path = f"{store.path}/{layout.name}"
 
-    def _subfolders(self, folder: str) -> list[str]:
-        return [entry for entry in self._root.names(folder) if "=" in entry]
+    def folder_of(self, partition: int | None) -> str:
+        """Name a partition's folder within the store."""
+        value = _NULL_PARTITION if partition is None else partition
+        return f"{self.name}/{self.partition_by}={value}"
 
-    def _table(self, name: str) -> _Table:
-        if name not in self._tables:
-            raise LookupError(f"{self._root.path} has no table {name}")
-        return self._tables[name]
+    def partitions(self) -> set[int | None]:
+        """List the partitions that have a folder, emptied ones included."""
+        entries = self.store.folder.names(self.name)
+        values = (entry.partition("=")[2] for entry in entries if "=" in entry)
+        return {None if value == _NULL_PARTITION else int(value) for value in values}
 
-    def _read_folders(self, name: str, folders: list[str]) -> DataFrame:
-        table, columns, base = self._table(name), self.schema(name), f"{self._root.path}/{name}"
-        reader = self.spark.read.schema(columns)
-        paths = [f"{base}/{folder}" for folder in folders]
-        if not paths:
-            rows = empty_table(self.spark, columns)
-        elif table.partition_by:
-            rows = reader.option("basePath", base).parquet(*paths).to(columns)
+    def read(self, partitions: Partitions = None) -> DataFrame:
+        """Read the declared columns, listing the files of no other partitions than those named."""
+        if partitions is None:
+            folders = [self.name] if self.name in self.store else []
         else:
-            rows = reader.parquet(*paths)
-        for column, expression in table.computed.items():
-            rows = rows.withColumn(column, F.expr(expression))
-        return rows
-
-
-class Change(Snapshot):
-    """A snapshot being edited. It reads its own writes; nobody else does until it commits."""
-
-    def __init__(self, spark: SparkSession, root: Folder):
-        super().__init__(spark, root)
-        self._committed_state = self._state()
-
-    def create(
-        self,
-        name: str,
-        schema: T.StructType,
-        partition_by: str | None = None,
-        computed: Mapping[str, str] | None = None,
-    ) -> None:
-        """Make an empty table, whether or not one of that name exists.
-
-        ``computed`` maps further columns to SQL expressions that are evaluated on reading.
-        """
-        if not name.isidentifier() or name.startswith("_"):
-            raise ValueError(f"{name!r} cannot name a table")
-        if partition_by and not isinstance(schema[partition_by].dataType, T.IntegralType):
-            raise ValueError(f"partition column {partition_by} must hold integers")
-        self._tables[name] = _Table(_nullable(schema), partition_by, dict(computed or {}))
-
-    def alter(
-        self, name: str, schema: T.StructType, computed: Mapping[str, str] | None = None
-    ) -> None:
-        """Add stored columns and redefine the computed ones, without rewriting a file.
-
-        Rows stored earlier read null in the new columns.
-        """
-        kinds = {column.name: column.dataType for column in schema}
-        if lost := [old.name for old in self.schema(name) if kinds.get(old.name) != old.dataType]:
-            raise ValueError(f"dropping or retyping {', '.join(lost)} needs a rewrite of {name}")
-        table = self._table(name)
-        table.schema, table.computed = _nullable(schema), dict(computed or {})
-
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
-        """Add rows, matched by column name, and return them as stored.
-
-        Columns that ``rows`` lacks are null; columns that the table lacks are an error.
-        """
-        table, columns = self._table(name), self.schema(name)
-        if unknown := sorted(set(rows.columns) - {*columns.names, *table.computed}):
-            raise ValueError(f"{name} has no column {', '.join(unknown)}")
-        load = f"load={self.version + 1:08d}-{uuid4().hex}"
-        path = f"{self._root.path}/{name}/{load}"
-        rows.to(columns).write.parquet(path, partitionBy=table.partition_by)
-        folders = [load]
-        if table.partition_by:
-            folders = [f"{load}/{part}" for part in self._subfolders(f"{name}/{load}")]
-        table.folders += folders
-        return self._read_folders(name, folders)
-
-    def remove(self, name: str, partitions: Partitions) -> None:
-        """Take whole partitions out of a table; absent ones are no error."""
-        table = self._table(name)
-        removed = set(table.folders_of(partitions))
-        table.folders = [folder for folder in table.folders if folder not in removed]
-
-    def overwrite(self, name: str, rows: DataFrame, partitions: Partitions = None) -> DataFrame:
-        """Put ``rows`` in the place of some partitions. They may be derived from the same table."""
-        self.remove(name, partitions)
-        return self.append(name, rows)
-
-    def replace(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
-        """Store ``rows`` under a name with their own schema, replacing any earlier table."""
-        self.create(name, rows.schema, partition_by)
-        return self.append(name, rows)
-
-    def properties(self, name: str) -> dict:
-        """Return the editable JSON values kept with a table until it is created anew."""
-        return self._table(name).properties
-
-    def commit(self) -> None:
-        """Show all edits to readers at once."""
-        state = self._state()
-        if state == self._committed_state:
-            return
-        try:
-            self._root.create_text(_commit_file(self.version + 1), state)
-        except FileExistsError as error:
-            raise ConcurrentChangeError(f"{self._root.path} changed meanwhile") from error
-        self.version, self._committed_state = self.version + 1, state
-
-    def _state(self) -> str:
-        return json.dumps({name: asdict(table) for name, table in self._tables.items()})
+            folders = [self.folder_of(value) for value in self.partitions() & set(partitions)]
+        if not folders:
+            return self._nothing()
+        reader = self.store.spark.read.schema(self.schema).option("basePath", self.path)
+        rows = reader.parquet(*(f"{self.store.path}/{folder}" for folder in folders))
+        return rows.to(self.schema) if self.partition_by else rows
+
+    def append(self, rows: DataFrame) -> None:
+        """Add rows by column name. Columns that they lack are null; further ones are an error."""
+        self._writer(rows).parquet(self.path, "append", self.partition_by)
+
+    def overwrite(self, rows: DataFrame) -> None:
+        """Put ``rows``, which must not be read from this table, in the place of all its rows."""
+        self._writer(rows).parquet(self.path, "overwrite", self.partition_by)
+
+    def reset(self) -> None:
+        """Recreate the table empty, whether or not it exists."""
+        self.overwrite(self._nothing())
+
+    def overwrite_partitions(self, rows: DataFrame) -> None:
+        """Replace the partitions that ``rows`` have. They may be read from this table."""
+        self._writer(rows, "dynamic").parquet(self.path, "overwrite", self.partition_by)
+
+    def clear(self, partitions: Collection[int | None]) -> None:
+        """Overwrite partitions with no rows, which a dynamic overwrite cannot; skip absent ones."""
+        for value in self.partitions() & set(partitions):
+            self.claim()
+            nothing = self._nothing().drop(self.partition_by)
+            nothing.write.parquet(f"{self.store.path}/{self.folder_of(value)}", "overwrite")
+
+    def with_columns(self, **columns: T.DataType) -> "Table":
+        """Declare more columns. No file is rewritten, and rows stored earlier read null in them."""
+        new = {name: kind for name, kind in columns.items() if name not in self.schema.names}
+        return Table(self.store, Layout(self.name, extended(self.schema, **new), self.partition_by))
+
+    def claim(self) -> None:
+        """Refuse a folder that this library didn't start, so a mistyped path destroys nothing."""
+        if not self.store.folder.exists(mark := f"_own/{self.name}"):
+            if self.name in self.store:
+                raise FileExistsError(f"{self.path} holds something else")
+            self.store.folder.create_text(mark, "")
+
+    def _nothing(self) -> DataFrame:
+        return empty_table(self.store.spark, self.schema)
+
+    def _writer(self, rows: DataFrame, overwrite_mode: str = "static") -> DataFrameWriter:
+        if unknown := sorted(set(rows.columns) - set(self.schema.names)):
+            raise ValueError(f"{self.name} has no column {', '.join(unknown)}")
+        self.claim()
+        return rows.to(self.schema).write.option("partitionOverwriteMode", overwrite_mode)
 
 
 class Store:
@@ -216,54 +114,23 @@ class Store:
         self.folder = Folder(spark, path or scratch_folder(spark, "store"))
         self.path = self.folder.path
 
-    def snapshot(self) -> Snapshot:
-        """Return the latest commit, for reading several tables that agree with one another."""
-        return Snapshot(self.spark, self.folder)
+    def __contains__(self, name: str) -> bool:
+        return self.folder.exists(name)
 
-    def read(self, name: str) -> DataFrame:
-        """Read one table as of the latest commit."""
-        return self.snapshot().read(name)
+    def table(self, layout: Layout | str) -> Table:
+        """Open a table as declared or, given only its name, as its files describe it."""
+        if isinstance(layout, str):
+            files = self.spark.read.parquet(f"{self.path}/{layout}", mergeSchema=True)
+            keys = (entry.partition("=")[0] for entry in self.folder.names(layout) if "=" in entry)
+            layout = Layout(layout, files.schema, next(keys, None))
+        return Table(self, layout)
 
-    def create_if_absent(
-        self, name: str, schema: T.StructType, partition_by: str | None = None
-    ) -> None:
-        """Make an empty table, unless one of that name exists."""
-        with self.change() as change:
-            if name not in change:
-                change.create(name, schema, partition_by)
+    def read(self, layout: Layout | str) -> DataFrame:
+        """Read a whole table."""
+        return self.table(layout).read()
 
     def save(self, name: str, rows: DataFrame, partition_by: str | None = None) -> DataFrame:
         """Store ``rows`` under a name, replacing any earlier table, and return them as stored."""
-        with self.change() as change:
-            return change.replace(name, rows, partition_by)
-
-    @contextmanager
-    def change(self) -> Iterator[Change]:
-        """Edit tables, and commit the edits together if the block ends without an exception."""
-        change = Change(self.spark, self.folder)
-        yield change
-        change.commit()
-
-
-def _partition_value(folder: str) -> int | None:
-    value = folder.rpartition("=")[2]
-    return None if value == _NULL_PARTITION else int(value)
-
-
-def _nullable(schema: T.StructType) -> dict:
-    return schema.toNullable().jsonValue()
-
-
-def _commit_file(version: int) -> str:
-    return f"_commits/{version:08d}.json"
-
-
-def _latest_version(root: Folder) -> int:
-    """Find the last of the consecutively numbered commits without listing them all."""
-    beyond = 1
-    while root.exists(_commit_file(beyond)):
-        beyond *= 2
-    versions = range(1, beyond)
-    return bisect_left(
-        versions, True, lo=beyond // 2, key=lambda version: not root.exists(_commit_file(version))
-    )
+        table = self.table(Layout(name, rows.schema, partition_by))
+        table.overwrite(rows)
+        return table.read()

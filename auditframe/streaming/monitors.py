@@ -10,44 +10,52 @@ from pyspark.sql.streaming import StreamingQuery
 from auditframe.functions.text import is_column_name
 from auditframe.joblog.reports import as_partial_runs, combine_runs
 from auditframe.sources.loads import merge
-from auditframe.sources.schemas import INT, extended
-from auditframe.sources.store import Change, Store
-from auditframe.streaming.runner import follow, id_block
+from auditframe.sources.schemas import BIGINT, INT, TEXT, TIME, schema
+from auditframe.sources.store import Layout, Store
+from auditframe.streaming.runner import Blocks, follow
 from auditframe.workload.feeds import consolidate, fold_readings
 
-WORKLOAD_CELLS = "workload_cells"
-RUNS = "runs"
+_CELL = dict.fromkeys(("aspect", "category", "employee"), TEXT)
+_TIMES = dict.fromkeys(("start_time", "middle_time", "end_time", "error_time"), TIME)
+_CELL_BLOCKS = 8
 
-_CELL = ("aspect", "category", "employee")
+WORKLOAD_CELLS = Layout(
+    "workload_cells", schema(**_CELL, volume=BIGINT, last_loaded_at=TIME, block=INT), "block"
+)
+RUNS = Layout(
+    "runs", schema(run_id=BIGINT, job_name=TEXT, **_TIMES, outcome=TEXT, block=INT), "block"
+)
 
 
 def track_workload(feeds: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
     """Keep the largest volume and the latest load time of each cell of the workload matrix."""
+    block = F.pmod(F.hash("employee"), _CELL_BLOCKS).alias("block")
     readings = (
         fold_readings(consolidate(feeds, "loaded_at"))
         .where(is_column_name("employee"))
-        .select(*_CELL, "volume", F.col("loaded_at").alias("last_loaded_at"))
+        .select(*_CELL, "volume", F.col("loaded_at").alias("last_loaded_at"), block)
     )
-    store.create_if_absent(WORKLOAD_CELLS, readings.schema)
 
     def largest(cells: DataFrame) -> DataFrame:
         maxima = [F.max(name).alias(name) for name in ("volume", "last_loaded_at")]
-        return cells.groupBy(*_CELL).agg(*maxima)
+        return cells.groupBy(*_CELL, "block").agg(*maxima)
 
-    def update(change: Change, batch: DataFrame) -> None:
-        merge(change, WORKLOAD_CELLS, batch, largest)
+    def update(batch: DataFrame, _number: int) -> None:
+        merge(store.table(WORKLOAD_CELLS), batch, largest)
 
-    return follow(readings, store, WORKLOAD_CELLS, update, every)
+    return follow(readings, store, WORKLOAD_CELLS.name, update, every)
 
 
-def track_runs(events: DataFrame, store: Store, every: str | None = None) -> StreamingQuery:
+def track_runs(
+    events: DataFrame, store: Store, every: str | None = None, blocks: Blocks = Blocks()
+) -> StreamingQuery:
     """Keep one row per run with its times and outcome so far, partitioned by block of run ids."""
-    partial_runs = as_partial_runs(events)
-    store.create_if_absent(RUNS, extended(partial_runs.schema, block=INT), partition_by="block")
+    blocks.settle(store, RUNS.name)
 
-    def update(change: Change, batch: DataFrame) -> None:
-        block = id_block(change, RUNS, batch, "run_id")
-        rows = batch.withColumn("block", block)
-        merge(change, RUNS, rows, lambda runs: combine_runs(runs).withColumn("block", block))
+    def in_blocks(runs: DataFrame) -> DataFrame:
+        return runs.withColumn("block", blocks.of("run_id"))
 
-    return follow(partial_runs, store, RUNS, update, every)
+    def update(batch: DataFrame, _number: int) -> None:
+        merge(store.table(RUNS), batch, lambda runs: in_blocks(combine_runs(runs)))
+
+    return follow(in_blocks(as_partial_runs(events)), store, RUNS.name, update, every)

@@ -9,40 +9,46 @@ from auditframe.functions.periods import period_of
 from auditframe.functions.text import fold, folded
 from auditframe.plans.policy import STANDARD, Policy
 from auditframe.sources.loads import append_new, touched_partitions
-from auditframe.sources.schemas import BIGINT, INT, TEXT, extended, schema
+from auditframe.sources.schemas import BIGINT, INT, TEXT, schema
 from auditframe.sources.scratch import pin
-from auditframe.sources.store import Change, Store
-from auditframe.streaming.runner import follow, id_block
+from auditframe.sources.store import Layout, Store
+from auditframe.streaming.runner import Blocks, follow
 
-MEDICAL_CANDIDATES = "medical_candidates"
-WAITING_OPINIONS = "waiting_opinions"
-SHOWN_COMPONENTS = "shown_components"
+_OPINION = {"opinion_id": BIGINT, "component_id": BIGINT, "period": INT, "employee": TEXT}
+_CLAIM = {"claim_no": TEXT, "claim_type": TEXT}
 
-_OPINION = schema(opinion_id=BIGINT, component_id=BIGINT, period=INT, employee=TEXT, block=INT)
-_LAYOUTS = {
-    SHOWN_COMPONENTS: schema(component_id=BIGINT, claim_no=TEXT, claim_type=TEXT, block=INT),
-    WAITING_OPINIONS: _OPINION,
-    MEDICAL_CANDIDATES: extended(_OPINION, claim_no=TEXT, claim_type=TEXT),
-}
+MEDICAL_CANDIDATES = Layout("medical_candidates", schema(**_OPINION, **_CLAIM, block=INT), "block")
+WAITING_OPINIONS = Layout("waiting_opinions", schema(**_OPINION, block=INT), "block")
+SHOWN = Layout("shown_components", schema(component_id=BIGINT, **_CLAIM, block=INT), "block")
+REGISTRARS = Layout(
+    "registrars", schema(component_id=BIGINT, registration_user_code=TEXT, block=INT), "block"
+)
 
 
 def match_opinions(
     opinions: DataFrame,
     dashboard: DataFrame,
-    components: DataFrame,
+    components: DataFrame | None,
     store: Store,
     policy: Policy = STANDARD,
     every: str | None = None,
+    blocks: Blocks = Blocks(bits=14),
 ) -> StreamingQuery:
     """Append each independent opinion to the pool once its component is on the dashboard.
 
-    ``components`` are the traceable ones, taken as they are when the query starts. Unlike a
-    stream-to-stream join, this keeps an opinion waiting only until it is matched, and a component
-    with very many opinions is split like any hot key of a batch join. All three tables are
-    partitioned by component block.
+    ``components`` are the traceable ones; they are stored when the query starts, and ``None`` keeps
+    those of an earlier start. All four tables are partitioned by component block, and a batch reads
+    only the blocks that it touches. Unlike a stream-to-stream join, this keeps an opinion waiting
+    only until it is matched, and splits a component with very many opinions like any hot key.
     """
-    components = pin(components)
-    shown = dashboard.select("component_id", *folded("claim_no", "claim_type"))
+    blocks.settle(store, MEDICAL_CANDIDATES.name)
+    block = blocks.of("component_id").alias("block")
+    registrars, shown, waiting, pool = map(
+        store.table, (REGISTRARS, SHOWN, WAITING_OPINIONS, MEDICAL_CANDIDATES)
+    )
+    if components is not None:
+        registrars.overwrite(components.select("*", block).hint("rebalance", "block"))
+
     dated = dated_opinions(opinions, favourable_only=policy.favourable_opinions_only).select(
         "opinion_id",
         "component_id",
@@ -50,23 +56,26 @@ def match_opinions(
         period_of("medical_opinion_date").alias("period"),
         fold("opinion_user_code").alias("employee"),
     )
-    arrivals = dated.unionByName(shown, allowMissingColumns=True).dropna(subset=["component_id"])
-    for name, layout in _LAYOUTS.items():
-        store.create_if_absent(name, layout, partition_by="block")
+    described = dashboard.select("component_id", *folded(*_CLAIM))
+    arrivals = dated.unionByName(described, allowMissingColumns=True)
 
-    def update(change: Change, batch: DataFrame) -> None:
-        batch = batch.withColumn("block", id_block(change, SHOWN_COMPONENTS, batch, "component_id"))
-        blocks = touched_partitions(change, SHOWN_COMPONENTS, batch)
-        new_rows = batch.where("opinion_id IS NULL").select(*_LAYOUTS[SHOWN_COMPONENTS].names)
-        append_new(change, SHOWN_COMPONENTS, new_rows, ["component_id"], blocks)
+    def update(batch: DataFrame, _number: int) -> None:
+        new_opinions = batch.where("opinion_id IS NOT NULL")
+        asked = touched_partitions(registrars, new_opinions)
+        traced = new_opinions.join(registrars.read(asked).drop("block"), "component_id")
+        new_rows = batch.where("opinion_id IS NULL").to(shown.schema)
+        touched = {*asked, *append_new(shown, new_rows, ["component_id"])}
 
-        traced = batch.where("opinion_id IS NOT NULL").join(components, "component_id")
-        arrived = traced.where(by_another_person())
-        pending = change.read(WAITING_OPINIONS, blocks).union(arrived.select(*_OPINION.names))
-        known = change.read(SHOWN_COMPONENTS, blocks).drop("block").withColumn("shown", F.lit(True))
+        pending = waiting.read(touched).union(traced.where(by_another_person()).to(waiting.schema))
+        known = shown.read(touched).drop("block").withColumn("shown", F.lit(True))
         tried = pin(pending.distinct().join(known, "component_id", "left"))
-        matched = tried.where("shown").drop("shown")
-        append_new(change, MEDICAL_CANDIDATES, matched, ["opinion_id"], blocks)
-        change.overwrite(WAITING_OPINIONS, tried.where("shown IS NULL").to(_OPINION), blocks)
+        append_new(pool, tried.where("shown").drop("shown"), ["opinion_id"])
+
+        # Opinions stop waiting only now that they are in the pool, so a stop loses none.
+        unmatched = tried.where("shown IS NULL").to(waiting.schema)
+        waited = touched_partitions(waiting, waiting.read(touched))
+        waiting.overwrite_partitions(unmatched.hint("rebalance", "block"))
+        waiting.clear(set(waited) - set(touched_partitions(waiting, unmatched)))
 
-    return follow(arrivals, store, MEDICAL_CANDIDATES, update, every)
+    arrivals = arrivals.dropna(subset=["component_id"]).select("*", block)
+    return follow(arrivals, store, MEDICAL_CANDIDATES.name, update, every)

@@ -7,25 +7,34 @@ from pyspark.sql.streaming import StreamingQuery
 from auditframe.audit.pools import payment_cases, refusal_cases
 from auditframe.functions.periods import period_of
 from auditframe.functions.text import folded
-from auditframe.operators.grouping import count_each, sum_across
+from auditframe.operators.grouping import count_each
 from auditframe.plans.draw import EMPLOYEE_MONTH, draw_order
 from auditframe.plans.policy import REGULAR_POOLS, STANDARD, Policy
-from auditframe.sources.loads import append_new, merge, touched_partitions
-from auditframe.sources.schemas import BIGINT, INT, TEXT, schema
+from auditframe.sources.loads import append_new, merge
+from auditframe.sources.schemas import BIGINT, INT, MONEY, TEXT, schema
 from auditframe.sources.scratch import pin
-from auditframe.sources.store import Change, Store
+from auditframe.sources.store import Layout, Store
 from auditframe.streaming.runner import follow
 
-PAYMENT_CANDIDATES = "payment_candidates"
-POOL_SIZES = "pool_sizes"
-COUNTED_CANDIDATES = "counted_candidates"
-FAST_TRACK_SAMPLE = "fast_track_sample"
+_MONTH = {"period": INT, "employee": TEXT}
 
-_SIZES_LAYOUT = schema(
-    period=INT, employee=TEXT, audit_role=TEXT, **dict.fromkeys(REGULAR_POOLS, BIGINT)
+PAYMENT_CANDIDATES = Layout(
+    "payment_candidates",
+    schema(pool=TEXT, payment_id=BIGINT, **_MONTH, claim_type=TEXT, requested_amount=MONEY),
+    "period",
 )
-_SAMPLE_LAYOUT = schema(
-    period=INT, employee=TEXT, draw_no=INT, turn=INT, claim_type=TEXT, payment_id=BIGINT
+COUNTED_CANDIDATES = Layout(
+    "counted_candidates", schema(pool=TEXT, candidate_id=BIGINT, **_MONTH, batch=BIGINT), "period"
+)
+POOL_SIZES = Layout(
+    "pool_sizes",
+    schema(**_MONTH, audit_role=TEXT, **dict.fromkeys(REGULAR_POOLS, BIGINT), batch=BIGINT),
+    "period",
+)
+FAST_TRACK_SAMPLE = Layout(
+    "fast_track_sample",
+    schema(**_MONTH, draw_no=INT, turn=INT, claim_type=TEXT, payment_id=BIGINT),
+    "period",
 )
 
 
@@ -41,13 +50,11 @@ def route_payments(
         *folded("claim_type"),
         "requested_amount",
     )
-    store.create_if_absent(PAYMENT_CANDIDATES, candidates.schema, partition_by="period")
 
-    def update(change: Change, batch: DataFrame) -> None:
-        months = touched_partitions(change, PAYMENT_CANDIDATES, batch)
-        append_new(change, PAYMENT_CANDIDATES, batch, ["pool", "payment_id"], months)
+    def update(batch: DataFrame, _number: int) -> None:
+        append_new(store.table(PAYMENT_CANDIDATES), batch, ["payment_id", "pool"])
 
-    return follow(candidates, store, PAYMENT_CANDIDATES, update, every)
+    return follow(candidates, store, PAYMENT_CANDIDATES.name, update, every)
 
 
 def count_pools(
@@ -60,25 +67,32 @@ def count_pools(
 ) -> StreamingQuery:
     """Keep each roster employee's monthly number of payment and refusal candidates.
 
-    The keys already counted are committed with the counts, so that no candidate counts twice.
+    A candidate is stored with the ``batch`` that first brought it, and a count with the last batch
+    that it includes, so neither a repeated row nor a replayed batch counts twice.
     """
     roster = pin(roster)
     columns = ["pool", "candidate_id", period_of("case_date").alias("period"), "employee"]
     candidates = payment_cases(payments, payout_limit=policy.payout_limit).select(*columns)
     candidates = candidates.union(refusal_cases(dashboard).select(*columns))
-    store.create_if_absent(COUNTED_CANDIDATES, candidates.schema, partition_by="period")
-    store.create_if_absent(POOL_SIZES, _SIZES_LAYOUT, partition_by="period")
-
-    def add_up(counts: DataFrame) -> DataFrame:
-        return sum_across([counts], [*EMPLOYEE_MONTH, "audit_role"])
-
-    def update(change: Change, batch: DataFrame) -> None:
-        months = touched_partitions(change, COUNTED_CANDIDATES, batch)
-        new = append_new(change, COUNTED_CANDIDATES, batch, ["pool", "candidate_id"], months)
+    counted, sizes = store.table(COUNTED_CANDIDATES), store.table(POOL_SIZES)
+
+    def update(batch: DataFrame, number: int) -> None:
+        def add_up(rows: DataFrame) -> DataFrame:
+            is_stored, has_batch = F.isnotnull("batch"), F.max("batch") == number
+            totals = (
+                F.when(has_batch, F.sum(F.when(is_stored, F.col(pool)))).otherwise(F.sum(pool))
+                for pool in REGULAR_POOLS
+            )
+            added = rows.groupBy(*EMPLOYEE_MONTH, "audit_role").agg(*totals, F.lit(number))
+            return added.toDF(*sizes.schema.names)
+
+        numbered = batch.withColumn("batch", F.lit(number))
+        months = append_new(counted, numbered, ["candidate_id", "pool"])
+        new = counted.read(months).where(F.col("batch") == number)
         counts = new.groupBy(*EMPLOYEE_MONTH).agg(*count_each("pool", REGULAR_POOLS))
-        merge(change, POOL_SIZES, counts.join(roster, "employee"), add_up, months)
+        merge(sizes, counts.join(roster, "employee"), add_up, months)
 
-    return follow(candidates, store, POOL_SIZES, update, every)
+    return follow(candidates, store, POOL_SIZES.name, update, every)
 
 
 def sample_fast_track(
@@ -99,7 +113,6 @@ def sample_fast_track(
     candidates = payment_cases(payments, None, policy.payout_limit, ["fast_track"]).select(
         period_of("case_date").alias("period"), "employee", *folded("claim_type"), "payment_id"
     )
-    store.create_if_absent(FAST_TRACK_SAMPLE, _SAMPLE_LAYOUT, partition_by="period")
     as_audit_candidate = {
         "stage": F.lit("fast_track"),
         "pool": F.lit("fast_track"),
@@ -110,9 +123,9 @@ def sample_fast_track(
     def redraw(contenders: DataFrame) -> DataFrame:
         entries = contenders.select(*candidates.columns).distinct().withColumns(as_audit_candidate)
         drawn = draw_order(seed).sample(entries, n)
-        return drawn.join(roster, "employee").select(*_SAMPLE_LAYOUT.names)
+        return drawn.join(roster, "employee").select(*FAST_TRACK_SAMPLE.schema.names)
 
-    def update(change: Change, batch: DataFrame) -> None:
-        merge(change, FAST_TRACK_SAMPLE, batch, redraw)
+    def update(batch: DataFrame, _number: int) -> None:
+        merge(store.table(FAST_TRACK_SAMPLE), batch, redraw)
 
-    return follow(candidates, store, FAST_TRACK_SAMPLE, update, every)
+    return follow(candidates, store, FAST_TRACK_SAMPLE.name, update, every)

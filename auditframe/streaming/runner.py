@@ -1,49 +1,57 @@
-"""Applying a stream to a store, one commit per batch."""
+"""Applying a stream to stored tables, one batch at a time."""
 
 from collections.abc import Callable
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from auditframe.sources.store import Change, Store
+from auditframe.sources.store import Store
 
-# A block spans at least four million ids. Blocks wrap around, which bounds the number of folders.
-_MIN_BLOCK_BITS = 22
-_MAX_BLOCKS = 1_024
 
+class Blocks(NamedTuple):
+    """How to partition a table that is looked up by an id rather than by month.
 
-def id_block(change: Change, table: str, batch: DataFrame, id_column: str) -> Column:
-    """Return the partition value for a table that is looked up by an id rather than by month.
-
-    Neighbouring ids share a block, so a batch of recent ids touches few. The first batch settles
-    the width of the blocks for good, such that most of its own ids fall into a handful.
+    ``2 ** bits`` neighbouring ids share a block, so a batch of recent ids touches few: choose about
+    as many as a batch brings. After ``count`` blocks they wrap around, which bounds the folders.
     """
-    properties = change.properties(table)
-    if "block_bits" not in properties and not batch.isEmpty():
-        low, high = batch.approxQuantile(id_column, [0.1, 0.9], relativeError=0.01)
-        properties["block_bits"] = int((high - low) / 8).bit_length()
-    bits = max(properties.get("block_bits", 0), _MIN_BLOCK_BITS)
-    return F.pmod(F.shiftright(id_column, bits), _MAX_BLOCKS).cast("int")
+
+    bits: int = 12
+    count: int = 1_024
+
+    def of(self, id_column: str) -> Column:
+        """Return the block of an id."""
+        return F.pmod(F.shiftright(id_column, self.bits), self.count).cast("int")
+
+    def settle(self, store: Store, name: str) -> None:
+        """Record these blocks for a stream, and refuse others when it is started again."""
+        note = f"_streams/{name}.blocks"
+        if not store.folder.exists(note):
+            store.folder.create_text(note, repr(self))
+        if (settled := store.folder.read_text(note)) != repr(self):
+            raise ValueError(f"{name} is stored in {settled}, not {self}")
 
 
 def follow(
     stream: DataFrame,
     store: Store,
     name: str,
-    update: Callable[[Change, DataFrame], None],
+    update: Callable[[DataFrame, int], object],
     every: str | None = None,
 ) -> StreamingQuery:
-    """Start a query that passes each batch to ``update`` and commits its edits together.
+    """Start a query that reads each batch once and passes it, with its number, to ``update``.
 
     It runs at an interval such as ``'10 minutes'``, or without ``every`` until it has caught up.
     Progress is kept in the store under ``name``, so starting it again resumes it. Spark replays a
-    batch that a stop interrupted; ``update`` must therefore ignore rows that it has seen before.
+    batch that a stop interrupted, so ``update`` must finish what it has begun, not double it.
     """
 
-    def apply(batch: DataFrame, _batch_id: int) -> None:
-        with store.change() as change:
-            update(change, batch)
+    def apply(batch: DataFrame, number: int) -> None:
+        try:
+            update(batch.persist(), number)
+        finally:
+            batch.unpersist()
 
     trigger = {"processingTime": every} if every else {"availableNow": True}
     return (

@@ -9,7 +9,7 @@ from auditframe.functions.text import folded
 from auditframe.operators.grouping import group_sizes
 from auditframe.operators.stacking import stack
 from auditframe.sources.schemas import BIGINT, TEXT, schema
-from auditframe.sources.tables import Sources
+from auditframe.sources.tables import SchemaError, Sources
 
 READING = schema(employee=TEXT, aspect=TEXT, volume=BIGINT, category=TEXT)
 
@@ -34,6 +34,10 @@ def consolidate(landed: DataFrame, *keep: str) -> DataFrame:
 
 def stack_feeds(feeds: Iterable[DataFrame]) -> DataFrame:
     """Restate feeds that are four-column tables of their own as readings, matching by position."""
+    feeds = list(feeds)
+    for number, feed in enumerate(feeds, start=1):
+        if len(feed.columns) != len(READING):
+            raise SchemaError(f"feed {number} has {len(feed.columns)} columns, not {len(READING)}")
     return stack(READING, feeds)
 
 

@@ -1,16 +1,17 @@
 """The workload matrix: one column for every employee who has a reading."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from auditframe.functions.text import quote_name
-from auditframe.operators.pivot import column_keys, dynamic_pivot, pivot, unpivot
+from auditframe.functions.text import is_column_name, quote_name
+from auditframe.operators.pivot import dynamic_pivot, pack, pivot, unpivot
 from auditframe.sources.scratch import pin
 from auditframe.sources.store import Store
-from auditframe.workload.feeds import fold_readings
+from auditframe.workload.feeds import fold_readings, stack_feeds
 
+CONSOLIDATED = "workload_consolidated"
 MATRIX_ROWS = ("aspect", "category")
 
 
@@ -25,7 +26,23 @@ def build_matrix(
     work on those. Readings under a name that cannot head a column still make a row.
     """
     cells = pin(_folded_cells(readings, [*rows, "employee"], measure))
-    return dynamic_pivot(cells, rows, "employee", measure("volume"))
+    return dynamic_pivot(cells, rows, "employee", measure("volume"), is_column_name("employee"))
+
+
+def store_matrix(store: Store, readings: DataFrame) -> DataFrame:
+    """Store the matrix of largest volumes. It doesn't show the category, so an aspect can recur."""
+    return store.save("workload_matrix", build_matrix(readings).drop("category"))
+
+
+def store_matrix_of_feeds(store: Store, feeds: Iterable[DataFrame]) -> DataFrame:
+    """Stack separate feed tables by position, and store both the readings and their matrix."""
+    return store_matrix(store, store.save(CONSOLIDATED, stack_feeds(feeds)))
+
+
+def packed_rows(matrix: DataFrame) -> DataFrame:
+    """Give a matrix a fixed schema: the ``employees`` as one array, its ``volumes`` as another."""
+    rows = pack(matrix, "employees", "volumes")
+    return rows.withColumn("volumes", F.col("volumes").cast("array<bigint>"))
 
 
 def refresh_matrix(store: Store, name: str, readings: DataFrame) -> DataFrame:
@@ -33,11 +50,10 @@ def refresh_matrix(store: Store, name: str, readings: DataFrame) -> DataFrame:
 
     The stored cells stand in for all earlier readings, and merging a reading twice changes nothing.
     """
-    with store.change() as change:
-        if name in change:
-            stored = unpivot(change.read(name), "employee", "volume")
-            readings = readings.select(*stored.columns).union(stored)
-        return change.replace(name, build_matrix(readings))
+    if name in store:
+        stored = unpivot(store.read(name), "employee", "volume")
+        readings = readings.select(*stored.columns).union(stored)
+    return store.save(name, build_matrix(readings))
 
 
 def filled_cells(matrix: DataFrame, name: str = "volume") -> DataFrame:
@@ -55,9 +71,15 @@ def aspect_report(readings: DataFrame, aspects: Sequence[str]) -> DataFrame:
     return pivot(cells, group, "aspect", F.max("volume"), keys, labels)
 
 
+def column_names(readings: DataFrame) -> DataFrame:
+    """List each folded ``employee`` who gets a column: names of 1 to 128 characters."""
+    names = fold_readings(readings.select("employee").distinct())
+    return names.where(is_column_name("employee")).distinct()
+
+
 def column_list(readings: DataFrame) -> DataFrame:
     """Give the matrix's employee columns as one bracket-quoted list, for reports written in SQL."""
-    names = column_keys(fold_readings(readings.select("employee").distinct()), "employee")
+    names = column_names(readings)
     return names.withColumn("quoted", quote_name("employee")).selectExpr(
         "listagg(quoted, ',') WITHIN GROUP (ORDER BY employee) AS column_list",
         "count(*) AS column_count",

@@ -7,11 +7,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditframe.functions.periods import period_of
-from auditframe.operators.pivot import pack
 from auditframe.sources.store import Store
 from auditframe.sources.tables import Inputs, as_sources, read_table
 from auditframe.workload.feeds import consolidate, feeds_from_sources
-from auditframe.workload.matrix import aspect_report, build_matrix, column_list, filled_cells
+from auditframe.workload.matrix import (
+    CONSOLIDATED,
+    aspect_report,
+    build_matrix,
+    column_list,
+    filled_cells,
+    packed_rows,
+    store_matrix,
+)
 
 REPORTED_ASPECTS = ("new", "closed", "overdue", "paid", "escalated")
 
@@ -20,17 +27,12 @@ def workload_consolidated(
     spark: SparkSession, inputs: Inputs, store: str | None = None
 ) -> DataFrame:
     """Store the readings of all feeds as one table of employee, aspect, volume and category."""
-    return Store(spark, store).save("workload_consolidated", _readings(spark, inputs))
+    return Store(spark, store).save(CONSOLIDATED, _readings(spark, inputs))
 
 
 def workload_matrix(spark: SparkSession, inputs: Inputs, store: str | None = None) -> DataFrame:
-    """Store the matrix of largest volumes, and return its rows with the cells as arrays.
-
-    It has a row per aspect and category but doesn't show the category, so an aspect can recur.
-    """
-    matrix = build_matrix(_readings(spark, inputs)).drop("category")
-    rows = pack(Store(spark, store).save("workload_matrix", matrix), "employees", "volumes")
-    return rows.withColumn("volumes", F.col("volumes").cast("array<bigint>"))
+    """Store the matrix of largest volumes, and return its rows with the cells as arrays."""
+    return packed_rows(store_matrix(Store(spark, store), _readings(spark, inputs)))
 
 
 def workload_matrix_totals(

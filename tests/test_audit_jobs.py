@@ -1,5 +1,6 @@
 """The audit as a job: the cap guard, restarts, the log and the ledger's upkeep."""
 
+from contextlib import contextmanager
 from datetime import datetime
 from decimal import Decimal
 
@@ -7,13 +8,13 @@ import pytest
 
 from auditframe import Ledger, SchemaError, Sources, backfill, redraw_month, run_audit
 from auditframe.audit import jobs
-from auditframe.audit.ledger import SUMMARY, Verdict
+from auditframe.audit.ledger import OUTPUTS, SAMPLE, SUMMARY, Verdict
 from auditframe.audit.queries import pool_fast_track, pool_refusal, stored_pools
 from auditframe.functions.periods import previous_period
 from auditframe.history.queries import summary_reconciliation
-from auditframe.history.upkeep import INVALID_AMOUNTS, migrate_amounts
+from auditframe.history.upkeep import INVALID_AMOUNTS, migrate_ledger
 from auditframe.joblog.reports import fold_runs
-from auditframe.sources.store import Change
+from auditframe.sources.store import Table
 from auditframe.specs import sql_of
 from tests.support import duck, frame, rows_of
 from tests.worlds import PERIOD
@@ -40,6 +41,20 @@ def outcomes(ledger: Ledger) -> list[str]:
     return [row[1] for row in rows_of(fold_runs(ledger.log.events()), "start_time", "outcome")]
 
 
+@contextmanager
+def failing_for_the_summary(monkeypatch, method: str, error: type[BaseException]):
+    original = getattr(Table, method)
+
+    def fail(table, rows):
+        if table.name == SUMMARY:
+            raise error
+        original(table, rows)
+
+    with monkeypatch.context() as patch, pytest.raises(error):
+        patch.setattr(Table, method, fail)
+        yield
+
+
 @pytest.mark.parametrize(
     "stored, offered, verdict",
     [
@@ -104,20 +119,13 @@ def test_failure_is_logged_and_raised_and_stores_nothing(spark, team):
 
 
 def test_run_killed_between_its_writes_is_invisible_and_restartable(spark, team, monkeypatch):
-    sources, ledger, append = Sources(spark, team), Ledger.create(spark), Change.append
-
-    def die_before_the_summary(change, name, rows):
-        if name == SUMMARY:
-            raise SystemExit
-        return append(change, name, rows)
-
-    with monkeypatch.context() as patch, pytest.raises(SystemExit):
-        patch.setattr(Change, "append", die_before_the_summary)
+    sources, ledger = Sources(spark, team), Ledger.create(spark)
+    with failing_for_the_summary(monkeypatch, "append", SystemExit):
         run_audit(sources, ledger, PERIOD)
 
     reopened = Ledger(spark, ledger.store.path)
-    [abandoned] = reopened.store.snapshot().unused_folders()
-    assert spark.read.parquet(abandoned).count() == 20
+    [abandoned] = (name for name in reopened.store.folder.names("") if name.startswith("_work"))
+    assert spark.read.parquet(f"{ledger.store.path}/{abandoned}/{SAMPLE}").count() == 20
     assert contents(reopened) == [[], []]
     run_audit(sources, reopened, PERIOD)
     assert rows_of(reopened.row_counts()) == [(20, 6)]
@@ -147,6 +155,43 @@ def test_redraw_from_broken_sources_removes_nothing(spark, team):
     assert ledger.periods() == {PERIOD}
 
 
+def test_a_redraw_whose_write_fails_keeps_the_old_month(spark, team, monkeypatch):
+    ledger = ledger_with(spark, (PERIOD, "E1", 2))
+    before = contents(ledger)
+    with failing_for_the_summary(monkeypatch, "append", OSError):
+        redraw_month(Sources(spark, team), ledger, PERIOD)
+    assert contents(ledger) == before
+
+
+def test_a_change_stopped_after_its_marker_is_whole_and_the_next_finishes_it(spark, monkeypatch):
+    ledger, offer = ledger_with(spark, (PERIOD, "E1", 1)), cases(spark, (PERIOD, "E2", 1))
+    with failing_for_the_summary(monkeypatch, "overwrite_partitions", SystemExit):
+        ledger.publish(offer, offer)
+    assert rows_of(ledger.row_counts()) == [(2, 2)]
+    ledger.publish(offer, offer)
+    for name in OUTPUTS:
+        stored = spark.read.parquet(f"{ledger.store.path}/{name}")
+        assert rows_of(stored, "id") == [(1,), (2,), (3,)]
+
+
+def test_the_slower_of_two_concurrent_jobs_stores_nothing(spark, monkeypatch):
+    slow, offer = Ledger.create(spark), cases(spark, (PERIOD, "SLOW", 1))
+    before = slow._finished()
+    Ledger(spark, slow.store.path).publish(*[cases(spark, (PERIOD, "QUICK", 1))] * 2)
+    monkeypatch.setattr(slow, "_finished", lambda: before)
+    with pytest.raises(FileExistsError):
+        slow.publish(offer, offer)
+    assert rows_of(slow.row_counts("employee")) == [("QUICK", 1, 1)]
+
+
+def test_a_deleted_month_is_gone_for_any_parquet_reader(spark):
+    ledger = ledger_with(spark, (201908, "E1", 2), (PERIOD, "E1", 1), (None, "E1", 1))
+    ledger.delete_period(201908)
+    for name in OUTPUTS:
+        stored = spark.read.parquet(f"{ledger.store.path}/{name}")
+        assert rows_of(stored, "period") == [(None,), (PERIOD,)]
+
+
 def test_backfill_continues_after_a_stop(spark, team, monkeypatch):
     sources, ledger, draw = Sources(spark, team), Ledger.create(spark), jobs.draw_sample
 
@@ -194,7 +239,7 @@ def test_audits_continue_after_amounts_are_migrated_in_place(spark, team):
     )
     ledger.delete_period(201907)
     for _ in range(2):
-        migrate_amounts(ledger.store)
+        migrate_ledger(ledger)
     run_audit(Sources(spark, team), ledger, PERIOD)
     amounts = rows_of(ledger.outputs()[0], "id", "requested_amount")
     assert amounts[:3] == [(1, Decimal("12.50")), (2, None), (10, amounts[2][1])]

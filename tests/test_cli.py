@@ -1,6 +1,7 @@
 """The command line, from arguments to stored tables and exit status."""
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from auditframe import Ledger, Store
 from auditframe.cli import EXIT_REJECTED, main
@@ -41,8 +42,24 @@ def test_a_ledgers_life(spark, team, tmp_path, capsys):
     assert run("query run_history", *at) == 0
     assert capsys.readouterr().out.count("committed") == 3
     assert run("reset", *at) == 0
-    assert run("unused-folders", *at) == 0
-    assert ledger.periods() == set() and "audit_history/load=" in capsys.readouterr().out
+    assert ledger.periods() == set() and not list(at[1].glob("*_history/**/*.parquet"))
+
+
+def test_failed_runs_are_shown_with_their_error_codes(tmp_path, capsys):
+    assert run("reset --ledger", tmp_path) == 0
+    with pytest.raises(AnalysisException):
+        run("audit --ledger", tmp_path, "--sources", tmp_path / "nowhere")
+    capsys.readouterr()
+    assert run("runs --ledger", tmp_path) == 0
+    assert "PATH_NOT_FOUND|    42K03" in capsys.readouterr().out
+
+
+def test_matrix_is_built_from_separate_feed_tables(spark, tmp_path):
+    spark.sql("SELECT 'ann' a, 'new' b, 3 c, 'mail' d").write.parquet(str(tmp_path / "open"))
+    spark.sql("SELECT 'Bob' d, 'New' c, 5000000000 b, 'mail' a").createOrReplaceTempView("waiting")
+    assert run("build-matrix --store", tmp_path, tmp_path / "open", "waiting") == 0
+    matrix = spark.read.parquet(str(tmp_path / "workload_matrix"))
+    assert matrix.columns == ["aspect", "ANN", "BOB"] and rows_of(matrix) == [("NEW", 3, 5 * 10**9)]
 
 
 def test_query_takes_arguments_and_writes_files(spark, team, tmp_path):

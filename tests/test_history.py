@@ -3,8 +3,15 @@
 from datetime import datetime
 
 from auditframe import Store
-from auditframe.history.upkeep import CURRENT_SUMMARIES, add_counter, upsert_summaries
+from auditframe.history.upkeep import (
+    CURRENT_SUMMARIES,
+    add_counter,
+    append_summaries,
+    read_summaries,
+    upsert_summaries,
+)
 from auditframe.plans.policy import POOLS, STAGES
+from auditframe.sources.store import Layout
 from tests.support import frame, rows_of
 
 
@@ -27,12 +34,11 @@ def test_latest_summary_wins_whatever_the_order_of_deliveries(spark):
 
 
 def test_a_new_counter_leaves_older_rows_without_a_total(spark):
-    store = Store(spark)
-    store.save("summaries", summaries(spark, (1, 201906, "E1", None)).select("id", *POOLS))
-    add_counter(store, "summaries", "medical_opinion")
-    assert rows_of(store.read("summaries"), "total_cases") == [(5,)]
-    add_counter(store, "summaries", "top_up")
-    with store.change() as change:
-        change.append("summaries", summaries(spark, (2, 201907, "E1", None)).select("id", *STAGES))
-    stored = rows_of(store.read("summaries"), "id", "top_up", "total_cases")
+    old = summaries(spark, (1, 201906, "E1", None)).select("id", *POOLS)
+    table = add_counter(Store(spark).table(Layout("summaries", old.schema)), "medical_opinion")
+    append_summaries(table, old)
+    assert rows_of(spark.read.parquet(table.path), "total_cases") == [(5,)]
+    table = add_counter(table, "top_up")
+    append_summaries(table, summaries(spark, (2, 201907, "E1", None)).select("id", *STAGES))
+    stored = rows_of(read_summaries(table), "id", "top_up", "total_cases")
     assert stored == [(1, None, None), (2, 1, 6)]

@@ -1,13 +1,26 @@
 """Lookups that no SQL specification covers."""
 
-from datetime import datetime, timezone
+from datetime import datetime, timedelta, timezone
+from unittest.mock import Mock
 
+import pytest
+
+from auditframe.lookups.audits import overdue_runs
 from auditframe.lookups.cases import components_in_random_order
-from auditframe.lookups.extracts import stamped_claims
+from auditframe.lookups.extracts import extended_directory, reloaded_dashboard, stamped_claims
 from auditframe.lookups.payments import largest_payout_by_status, payment_turns
+from auditframe.operators import numbering
 from auditframe.operators.pivot import unpivot
 from tests.draws import grouped
-from tests.support import assert_matches_sql, duck, rows_of
+from tests.support import (
+    assert_matches_sql,
+    duck,
+    executed_plan,
+    rows_of,
+    session_settings,
+    write_tables,
+)
+from tests.worlds import component, payment
 
 
 def test_shuffle_is_a_repeatable_permutation(spark, messy):
@@ -27,12 +40,46 @@ def test_payments_are_numbered_within_month_and_claim_type(spark, messy):
         assert sorted(row.turn for row in rows) == list(range(1, len(rows) + 1))
 
 
-def test_payout_pivot_has_a_column_for_every_status_found(spark, messy):
-    cells = unpivot(largest_payout_by_status(spark, messy), "status", "payout")
+def test_turns_take_a_single_global_sort(spark, messy, monkeypatch):
+    number_rows = Mock(wraps=numbering.number_rows)
+    monkeypatch.setattr(numbering, "number_rows", number_rows)
+    assert "Window" not in executed_plan(payment_turns(spark, messy))
+    assert number_rows.call_count == 1
+
+
+def test_payout_pivot_has_a_column_for_every_status_found(spark, messy, tmp_path):
+    statuses = ["", "(blank)", "X" * 200, "X" * 201]
+    payments = [payment(n, "E1", payout=n, payment_status=text) for n, text in enumerate(statuses)]
     expected = """SELECT upper(rtrim(claim_type)) AS claim_type,
                          upper(rtrim(payment_status)) AS status, max(payout_amount) AS payout
-                  FROM payments WHERE status <> '' AND payout_amount IS NOT NULL GROUP BY 1, 2"""
-    assert_matches_sql(cells.where("payout IS NOT NULL"), expected, messy)
+                  FROM payments WHERE status IS NOT NULL AND payout_amount IS NOT NULL
+                  GROUP BY 1, 2"""
+    for folder in (messy, write_tables(tmp_path, payments=payments)):
+        cells = unpivot(largest_payout_by_status(spark, folder), "status", "payout")
+        assert_matches_sql(cells.where("payout IS NOT NULL"), expected, folder)
+
+
+def test_the_landed_dashboard_is_emptied_before_it_is_reloaded(spark, tmp_path):
+    folder = write_tables(tmp_path / "in", dashboard=[component(1, "E1")] * 2)
+    for _ in range(2):
+        reloaded_dashboard(spark, folder, str(tmp_path))
+        assert spark.read.parquet(str(tmp_path / "dashboard")).count() == 1
+
+
+def test_old_and_new_directory_rows_are_read_together(spark, team):
+    rows = rows_of(extended_directory(spark, team), "is_medical", "employee")
+    assert [flag for flag, _ in rows] == [None] * 7 + [False] and rows[-1][1] == "E7"
+
+
+@pytest.mark.parametrize("zone", ["Asia/Tokyo", "America/Los_Angeles"])
+def test_runs_are_overdue_by_the_utc_clock(spark, tmp_path, zone):
+    now = datetime.now(timezone.utc).replace(tzinfo=None)
+    starts = {hours: now - timedelta(hours=hours) for hours in (23, 25)}
+    events = [{"run_id": n, "event_kind": "start", "event_at": at} for n, at in starts.items()]
+    folder = write_tables(tmp_path, run_events=events)
+    with session_settings(spark, {"spark.sql.session.timeZone": zone}):
+        assert rows_of(overdue_runs(spark, folder), "run_id") == [(25,)]
+        assert overdue_runs(spark, folder, now=now + timedelta(hours=2)).count() == 2
 
 
 def test_extract_is_stamped_with_one_time(spark, messy):

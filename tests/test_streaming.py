@@ -12,11 +12,11 @@ from auditframe.audit import queries
 from auditframe.audit.pools import traceable_components
 from auditframe.audit.roster import audit_roster
 from auditframe.joblog.queries import run_history
-from auditframe.sources.store import Change
+from auditframe.sources.store import Table
 from auditframe.sources.tables import read_stream
 from auditframe.specs import sql_of
 from auditframe.streaming import monitors, opinions, pools
-from auditframe.streaming.runner import follow
+from auditframe.streaming.runner import Blocks, follow
 from auditframe.workload.feeds import consolidate
 from auditframe.workload.matrix import build_matrix, filled_cells
 from tests.support import assert_matches_sql, rows_of, write_rows
@@ -74,7 +74,7 @@ def test_pool_sizes_count_each_candidate_once(spark, messy, inbox, store):
         WHERE pool <> 'medical_opinion'
         GROUP BY ALL
     """
-    assert_matches_sql(store.read(pools.POOL_SIZES), expected, messy)
+    assert_matches_sql(store.read(pools.POOL_SIZES).drop("batch"), expected, messy)
 
 
 def test_running_sample_ends_as_the_batch_draw_of_the_same_seed(spark, messy, inbox, store):
@@ -115,7 +115,7 @@ def test_workload_cells_end_as_the_matrix(spark, messy, inbox, store):
     inbox.play(lambda rows: monitors.track_workload(rows, store), "workload_feeds")
     matrix = build_matrix(consolidate(Sources(spark, messy)["workload_feeds"]))
     streamed = store.read(monitors.WORKLOAD_CELLS).where("volume IS NOT NULL")
-    assert rows_of(streamed.drop("last_loaded_at")) == rows_of(filled_cells(matrix))
+    assert rows_of(streamed.drop("last_loaded_at", "block")) == rows_of(filled_cells(matrix))
 
 
 def test_run_rows_end_as_the_folded_log(spark, messy, inbox, store):
@@ -124,38 +124,63 @@ def test_run_rows_end_as_the_folded_log(spark, messy, inbox, store):
     assert rows_of(streamed) == rows_of(run_history(spark, messy), *streamed.columns)
 
 
-@pytest.mark.parametrize("step", [2**20, 2**53])
-def test_a_batch_of_new_runs_leaves_older_blocks_alone(inbox, store, step):
-    def deliver(first: int) -> set[str]:
+@pytest.mark.parametrize("step, blocks", [(2**6, Blocks()), (2**53, Blocks(bits=59))])
+def test_a_batch_of_new_runs_leaves_older_blocks_alone(inbox, store, step, blocks):
+    def deliver(first: int, blocks: Blocks) -> set[str]:
         start = {"event_kind": "start", "event_at": datetime(2019, 9, 1)}
         events = [{"run_id": n * step, **start} for n in range(first, first + 500)]
-        monitors.track_runs(inbox.deliver("run_events", events), store).awaitTermination()
+        stream = inbox.deliver("run_events", events)
+        monitors.track_runs(stream, store, blocks=blocks).awaitTermination()
         return set(store.read(monitors.RUNS).inputFiles())
 
-    before, after = deliver(-500), deliver(0)
+    before, after = deliver(-500, blocks), deliver(0, blocks)
     assert before < after and 4 <= len(before) <= 12
     assert store.read(monitors.RUNS).count() == 1000
+    with pytest.raises(ValueError, match="is stored in"):
+        deliver(500, Blocks(bits=1))
 
 
-@pytest.mark.parametrize("commits_first", [False, True])
-def test_a_batch_cut_off_around_its_commit_counts_once(
-    spark, team, inbox, store, monkeypatch, commits_first
+def test_a_small_batch_reads_only_its_own_block_of_components(spark, inbox, store, monkeypatch):
+    components = spark.range(100_000).selectExpr("id component_id", "'E1' registration_user_code")
+    read, blocks_read = Table.read, set()
+
+    def watched(table, partitions=None):
+        rows = read(table, partitions)
+        blocks_read.update(Path(file).parent.name for file in rows.inputFiles())
+        return rows
+
+    monkeypatch.setattr(Table, "read", watched)
+    new_opinions = inbox.deliver("medical_decisions", [opinion(1, 99_000, "M1")])
+    dashboard = inbox.deliver("dashboard", [component(99_000, "E1")])
+    opinions.match_opinions(new_opinions, dashboard, components, store).awaitTermination()
+    assert rows_of(store.read(opinions.MEDICAL_CANDIDATES), "opinion_id") == [(1,)]
+    assert blocks_read == {"block=6"} and len(store.table(opinions.REGISTRARS).partitions()) == 7
+
+
+def test_each_batch_is_scanned_once(inbox, store):
+    query = pools.route_payments(inbox.deliver("payments", [payment(1, "E1")] * 3), store)
+    query.awaitTermination()
+    assert sum(progress.numInputRows for progress in query.recentProgress) == 3
+
+
+@pytest.mark.parametrize("counts_first", [False, True])
+def test_a_batch_cut_off_around_its_last_write_counts_once(
+    spark, team, inbox, store, monkeypatch, counts_first
 ):
-    roster, commit = audit_roster(Sources(spark, team)), Change.commit
+    roster, write = audit_roster(Sources(spark, team)), Table.overwrite_partitions
     streams = inbox.deliver("payments", [payment(1, "E1")]), inbox.deliver("dashboard", [])
     pools.count_pools(*streams, roster, store).awaitTermination()
 
-    def cut_off(change):
-        if commits_first:
-            commit(change)
+    def cut_off(table, rows):
+        if counts_first:
+            write(table, rows)
         raise OSError("connection lost")
 
     inbox.deliver("payments", [payment(2, "E1")])
     with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
-        patch.setattr(Store, "create_if_absent", lambda *_, **__: None)
-        patch.setattr(Change, "commit", cut_off)
+        patch.setattr(Table, "overwrite_partitions", cut_off)
         pools.count_pools(*streams, roster, store).awaitTermination()
-    assert rows_of(store.read(pools.POOL_SIZES), "fast_track") == [(1 + commits_first,)]
+    assert rows_of(store.read(pools.POOL_SIZES), "fast_track") == [(1 + counts_first,)]
     pools.count_pools(*streams, roster, store).awaitTermination()
     assert rows_of(store.read(pools.POOL_SIZES), "fast_track") == [(2,)]
 
@@ -163,7 +188,7 @@ def test_a_batch_cut_off_around_its_commit_counts_once(
 def test_batches_run_with_adaptive_execution(inbox, store):
     seen = []
 
-    def update(_change, batch):
+    def update(batch, _number):
         seen.append(batch.sparkSession.conf.get("spark.sql.adaptive.enabled"))
 
     query = follow(inbox.deliver("claims", [{"claim_id": 1}]), store, "probe", update, "1 second")

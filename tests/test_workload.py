@@ -2,7 +2,7 @@
 
 import pytest
 
-from auditframe import Store
+from auditframe import SchemaError, Store
 from auditframe.operators.pivot import TooManyColumnsError, unpivot
 from auditframe.workload.feeds import stack_feeds
 from auditframe.workload.matrix import build_matrix, filled_cells, refresh_matrix
@@ -41,6 +41,11 @@ def test_feeds_in_tables_of_their_own_are_matched_by_position(spark):
     assert rows_of(stacked) == rows_of(readings(spark, READINGS))
 
 
+def test_a_feed_without_four_columns_is_refused(spark):
+    with pytest.raises(SchemaError, match="feed 2 has 3 columns"):
+        stack_feeds([readings(spark, []), readings(spark, []).drop("aspect")])
+
+
 def test_any_name_survives_being_stored_as_a_column(spark):
     kelvin, dotted_i = "\N{KELVIN SIGN}", "İ"
     names = ["ASPECT", "ASPECT (2)", "CATEGORY", "EMPLOYEE", "VOLUME", "LOAD", "NULL", "_0", "*"]
