@@ -8,6 +8,7 @@ from auditframe.audit.population import population
 from auditframe.audit.queries import PERIOD
 from auditframe.audit.roster import audit_roster
 from auditframe.functions.periods import period_bounds
+from auditframe.history.findings import projected_rates
 from auditframe.sources.tables import Inputs, as_sources, read_table
 
 
@@ -24,6 +25,12 @@ def sample_weight_raking(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return design.raked_weights(as_sources(spark, inputs))
 
 
+def finding_rate_estimate(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """How many of each audited month's cases were mishandled, projected from the findings."""
+    sources = as_sources(spark, inputs)
+    return projected_rates(design.raked_weights(sources), sources["audit_findings"])
+
+
 def sampler_fairness(spark: SparkSession, inputs: Inputs, seed: int = 0) -> DataFrame:
     """Evidence that small claim types are drawn as readily as large ones."""
     return design.first_draw_fairness(as_sources(spark, inputs), seed=seed)

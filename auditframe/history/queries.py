@@ -7,9 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditframe.audit.ledger import OUTPUTS, SAMPLE, SUMMARY, Ledger
-from auditframe.history import hindsight, reports, upkeep
+from auditframe.history import case_files, findings, hindsight, reports, upkeep
 from auditframe.operators.stacking import union_all
 from auditframe.sources.schemas import TABLES
+from auditframe.sources.scratch import pin
 from auditframe.sources.store import Store
 from auditframe.sources.tables import Inputs, as_sources, read_table
 
@@ -54,6 +55,16 @@ def late_candidates(spark: SparkSession, inputs: Inputs) -> DataFrame:
     return hindsight.arrived_after_audit(as_sources(spark, inputs))
 
 
+def employee_finding_scorecard(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """How many of each employee's reviewed cases were mishandled, against the usual number."""
+    return findings.scorecard(*as_sources(spark, inputs).open(SAMPLE, "audit_findings"))
+
+
+def audit_case_files(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """One file per sampled claim: all its records in date order, with the drawn ones marked."""
+    return case_files.assemble(as_sources(spark, inputs))
+
+
 def migrate_history_amounts(
     spark: SparkSession, inputs: Inputs, store: str | None = None
 ) -> DataFrame:
@@ -81,11 +92,12 @@ def reset_outputs(spark: SparkSession, inputs: Inputs) -> DataFrame:
     ledger.reset()
     emptied = _describe_outputs(ledger, "reset")
     ledger.reload(*sources.open(*OUTPUTS))
-    return union_all([*before, *emptied, *_describe_outputs(ledger, "reloaded")])
+    return union_all([before, emptied, _describe_outputs(ledger, "reloaded")])
 
 
-def _describe_outputs(ledger: Ledger, phase: str) -> list[DataFrame]:
-    return [
+def _describe_outputs(ledger: Ledger, phase: str) -> DataFrame:
+    """Describe the outputs as they are now, before the next phase replaces their files."""
+    described = [
         rows.agg(
             F.lit(name).alias("stored_table"),
             F.lit(phase).alias("phase"),
@@ -96,3 +108,4 @@ def _describe_outputs(ledger: Ledger, phase: str) -> list[DataFrame]:
         )
         for name, rows in zip(OUTPUTS, ledger.outputs())
     ]
+    return pin(union_all(described))

@@ -191,7 +191,7 @@ class _Mess:
 
 
 def messy_company(seed: int = 0, overfull: bool = False) -> dict:
-    """All twelve tables, deliberately corrupted with nulls, repeats, respellings and dead links.
+    """All input tables, deliberately corrupted with nulls, repeats, respellings and dead links.
 
     With ``overfull``, the stored sample already breaks the cap.
     """
@@ -208,6 +208,15 @@ def messy_company(seed: int = 0, overfull: bool = False) -> dict:
         **_messy_history(mess, overfull),
         "workload_feeds": mess.repeated([_messy_reading(mess) for _ in range(300)]),
         "run_events": mess.repeated([_messy_event(mess) for _ in range(200)]),
+        "audit_findings": [
+            {"id": n, "verdict": mess.text("CORRECT", "CORRECT", "MISHANDLED", "INCONCLUSIVE")}
+            for n in range(30, 650)
+        ],
+        "audit_case_links": [
+            {"id": n}
+            | {f"{kind}_id": mess.pick(*range(250)) for kind in ("payment", "component", "opinion")}
+            for n in range(570)
+        ],
     }
 
 
