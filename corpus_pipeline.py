@@ -1,8 +1,9 @@
 """From raw documents to a training mix: filter, deduplicate, decontaminate and reweight.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of input
-tables. Repeated rows share their fate, and further columns are carried along unchanged. What nulls
-and empty texts mean is said by each operator in :mod:`auditframe.llm`; an empty table stays empty.
+tables. Repeated rows share their fate, and an empty table stays empty. Further columns are carried
+along, and only the last stage replaces any that are named like its own. What nulls and empty texts
+mean is said by each operator in :mod:`auditframe.llm`.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -66,8 +67,7 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def _packed(docs: DataFrame) -> DataFrame:
     """Move the columns into ``rest``, where no output of an operator can replace them."""
-    rest = F.struct(*(docs[n] for n, name in enumerate(docs.columns) if name != "text"))
-    return docs.select("doc_id", "text", rest.alias("rest"))
+    return docs.select("doc_id", "text", F.struct("*").dropFields("text").alias("rest"))
 
 
 def _unpacked(packed: DataFrame, like: DataFrame) -> DataFrame:
