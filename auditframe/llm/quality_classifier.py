@@ -73,7 +73,7 @@ def text_features(docs: DataFrame) -> DataFrame:
 
 
 def fit_quality_model(
-    features: DataFrame, trusted: DataFrame, prior: float | None = None, penalty: float = 1e-3
+    features: DataFrame, trusted: DataFrame, prior: float | None = None, penalty: float = 1e-4
 ) -> QualityModel:
     """Learn from the :func:`text_features` of a corpus and the ``doc_id`` of ``trusted`` texts.
 
