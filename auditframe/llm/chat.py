@@ -11,6 +11,9 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditframe.llm.expressions import count_of, evaluated_once, let, or_empty
+from auditframe.operators.grouping import groups_over
+from auditframe.operators.joins import broadcast_if_small
+from auditframe.operators.numbering import number_within
 from auditframe.sources.scratch import write_through
 
 
@@ -40,23 +43,22 @@ def format_chats(
     from ``start`` up to ``end``, that the ``trained_roles`` said, with their closing marker. A
     ``<|`` inside a turn is written ``< |``, so that no turn can pose as several.
 
-    ``turn`` is a position in the conversation. Each ``part_turns`` positions make one ``part`` and
-    one output row, so an endless conversation is kept whole without ever filling a task.
+    Every ``part_turns`` turns make one ``part``, numbered from 0, and one output row. So an endless
+    conversation is kept whole without ever filling a task.
 
     Turns without a conversation are left out. A null text is empty, a null role is ``unknown``, and
-    a null position comes first. Repeated rows count once, and turns that tie in position are
-    ordered by role and the hash of their text. Other columns are ignored, and an empty table gives
-    no rows.
+    a null ``turn`` comes first. Repeated rows count once, and turns that tie are ordered by role
+    and the hash of their text. Other columns are ignored, and an empty table gives no rows.
     """
     text = or_empty("text")
     steps = turns.where(F.isnotnull("conv_id")).select(
         "conv_id",
-        F.floor(F.greatest("turn", F.lit(0)) / part_turns).alias("part"),
         "turn",
         F.coalesce("role", F.lit("unknown")).alias("role"),
         F.unhex(F.md5(text)).alias("digest"),
         text.alias("text"),
     )
+    steps = _with_parts(steps, part_turns)
     survivors = _in_parts(steps, "turn", "role", "digest", "text").join(
         _maximal_parts(steps), ["conv_id", "part"]
     )
@@ -69,6 +71,19 @@ def format_chats(
     )
 
 
+def _with_parts(steps: DataFrame, part_turns: int) -> DataFrame:
+    """Only conversations too long for one part need ranking, by a sort that spans many tasks."""
+    first_part = F.lit(0).cast("bigint")
+    long = write_through(groups_over(steps, ["conv_id"], part_turns))
+    if not (long_count := long.count()):
+        return steps.withColumn("part", first_part)
+    long = broadcast_if_small(long, long_count)
+    of_short, of_long = (steps.join(long, "conv_id", how) for how in ("left_anti", "left_semi"))
+    ranked = number_within(of_long.distinct(), ["conv_id"], ["turn", "role", "digest"], "part")
+    parted = ranked.withColumn("part", F.floor((F.col("part") - 1) / part_turns))
+    return of_short.withColumn("part", first_part).unionByName(parted)
+
+
 def _in_parts(steps: DataFrame, *fields: str) -> DataFrame:
     turns = F.sort_array(F.collect_set(F.struct(*fields)))
     return steps.groupBy("conv_id", "part").agg(turns.alias("turns"))

@@ -60,6 +60,12 @@ def test_nulls_ties_long_texts_and_forged_markers_are_rendered_safely(spark):
     ]
 
 
+def test_a_conversation_of_endless_tied_turns_is_kept_whole_in_bounded_parts(spark):
+    rows = [(1, n % 2, "user", f"message {n}") for n in range(2500)]
+    result = format_chats(frame(spark, TURNS, rows + rows))
+    assert rows_of(result, "part", "n_turns") == [(0, 1024), (1, 1024), (2, 452)]
+
+
 def test_other_templates_and_roles_can_be_trained_on(spark):
     turns = frame(spark, TURNS, [(1, 0, "user", "why"), (1, 1, "assistant", "because")])
     [(text, [(start, end)])] = rows_of(
