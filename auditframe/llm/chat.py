@@ -16,6 +16,8 @@ from auditframe.operators.joins import broadcast_if_small
 from auditframe.operators.numbering import number_within
 from auditframe.sources.scratch import write_through
 
+_ORDER = ("turn", "role", "digest")
+
 
 class ChatTemplate(NamedTuple):
     """A turn is written as ``opening``, role, ``after_role``, text, ``closing`` and ``gap``."""
@@ -59,10 +61,10 @@ def format_chats(
         text.alias("text"),
     )
     steps = _with_parts(steps, part_turns)
-    survivors = _in_parts(steps, "turn", "role", "digest", "text").join(
-        _maximal_parts(steps), ["conv_id", "part"]
-    )
-    return survivors.select(
+    # Grouping after the join, on its left keys, reuses its shuffle: the texts move only once.
+    survivors = _maximal_parts(steps).join(steps, ["conv_id", "part"])
+    parts = survivors.groupBy("conv_id", "part", "n_copies").agg(_in_order("text"))
+    return parts.select(
         "conv_id",
         "part",
         "n_copies",
@@ -79,14 +81,13 @@ def _with_parts(steps: DataFrame, part_turns: int) -> DataFrame:
         return steps.withColumn("part", first_part)
     long = broadcast_if_small(long, long_count)
     of_short, of_long = (steps.join(long, "conv_id", how) for how in ("left_anti", "left_semi"))
-    ranked = number_within(of_long.distinct(), ["conv_id"], ["turn", "role", "digest"], "part")
+    ranked = number_within(of_long.distinct(), ["conv_id"], _ORDER, "part")
     parted = ranked.withColumn("part", F.floor((F.col("part") - 1) / part_turns))
     return of_short.withColumn("part", first_part).unionByName(parted)
 
 
-def _in_parts(steps: DataFrame, *fields: str) -> DataFrame:
-    turns = F.sort_array(F.collect_set(F.struct(*fields)))
-    return steps.groupBy("conv_id", "part").agg(turns.alias("turns"))
+def _in_order(*extra: str) -> Column:
+    return F.sort_array(F.collect_set(F.struct(*_ORDER, *extra))).alias("turns")
 
 
 def _running(items: Column, first: Column, step: Callable[[Column, Column], Column]) -> Column:
@@ -111,7 +112,7 @@ def _maximal_parts(steps: DataFrame) -> DataFrame:
     # Two independent chains make 128 bits. Parts are hashed apart and combined by exclusive or.
     halves = {"high": rolling(1), "low": rolling(2)}
     parts = write_through(
-        _in_parts(steps, "turn", "role", "digest").withColumns(halves).drop("turns")
+        steps.groupBy("conv_id", "part").agg(_in_order()).withColumns(halves).drop("turns")
     )
     totals = parts.withColumns({half: F.element_at(half, -1) for half in halves})
     in_order = Window.partitionBy("conv_id").orderBy("part")
