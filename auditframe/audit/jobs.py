@@ -9,7 +9,7 @@ from auditframe.audit.ledger import Ledger, Verdict, slot_usage
 from auditframe.audit.pools import CASE_TABLES
 from auditframe.audit.population import periods_with_candidates
 from auditframe.audit.roster import audit_roster
-from auditframe.audit.sample import draw_sample, pool_sizes, summarize
+from auditframe.audit.sample import draw_keys, in_sample_layout, pool_sizes, summarize, with_details
 from auditframe.functions.periods import previous_period
 from auditframe.functions.values import total
 from auditframe.joblog.events import REJECTED
@@ -104,8 +104,9 @@ def _run(
 ) -> AuditResult:
     with ledger.log.run(JOB_NAME) as run:
         sources.open(*AUDIT_TABLES)
-        sample = pin(draw_sample(sources, periods, policy, seed))
-        summary = summarize(sample, audit_roster(sources), periods, policy)
+        draws = pin(draw_keys(sources, periods, policy, seed))
+        sample = in_sample_layout(with_details(draws, sources, periods, policy))
+        summary = summarize(draws, audit_roster(sources), periods, policy)
         run.reach_middle()
         verdict = ledger.publish(sample, summary, policy.cap, run.run_id, replacing)
         run.end(verdict.outcome)

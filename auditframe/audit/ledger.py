@@ -4,6 +4,7 @@ import json
 from collections.abc import Callable, Collection, Mapping
 from dataclasses import asdict, dataclass, field, replace
 from datetime import datetime, timezone
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -160,13 +161,20 @@ class Ledger:
         The stored rows of the months ``replacing`` go in the same change, whatever the verdict.
         If another job commits between the check and the write, this one fails and stores nothing.
         """
-        marker, sample = self._finished(), pin(sample)
+        marker = self._finished()
         stored = self._table(SAMPLE, marker)
-        verdict = check_cap(stored.read(stored.partitions() - set(replacing)), sample, cap)
+
+        def checked() -> tuple[DataFrame, Verdict]:
+            rows = pin(sample)
+            return rows, check_cap(stored.read(stored.partitions() - set(replacing)), rows, cap)
+
+        steps = checked, partial(pin, summary), partial(self._with_last_ids, marker)
+        results = map_concurrently(self.store.spark, lambda step: step(), steps)
+        (sample, verdict), summary, marker = results
         if verdict.outcome == COMMITTED:
             self._append(marker, {SAMPLE: sample, SUMMARY: summary}, run_id, replacing)
         elif replacing:
-            self._change(self._with_last_ids(marker), dropped=replacing)
+            self._change(marker, dropped=replacing)
         return verdict
 
     def reload(self, sample: DataFrame, summary: DataFrame) -> None:

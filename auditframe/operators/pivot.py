@@ -5,7 +5,6 @@ from itertools import chain, count
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from auditframe.functions.text import MAX_NAME_LENGTH
 from auditframe.functions.values import literal_array

@@ -193,7 +193,7 @@ def test_a_deleted_month_is_gone_for_any_parquet_reader(spark):
 
 
 def test_backfill_continues_after_a_stop(spark, team, monkeypatch):
-    sources, ledger, draw = Sources(spark, team), Ledger.create(spark), jobs.draw_sample
+    sources, ledger, draw = Sources(spark, team), Ledger.create(spark), jobs.draw_keys
 
     def stop_at_september(sources, periods, *arguments):
         if PERIOD in periods:
@@ -201,7 +201,7 @@ def test_backfill_continues_after_a_stop(spark, team, monkeypatch):
         return draw(sources, periods, *arguments)
 
     with monkeypatch.context() as patch, pytest.raises(SystemExit):
-        patch.setattr(jobs, "draw_sample", stop_at_september)
+        patch.setattr(jobs, "draw_keys", stop_at_september)
         backfill(sources, ledger, months_per_run=1)
     assert ledger.periods() == {201908}
     assert [result.periods for result in backfill(sources, ledger)] == [(201909, 201910)]
