@@ -5,7 +5,6 @@ document that keeps the line; all other sightings of that hash are *repeats*.
 """
 
 import re
-from functools import reduce
 from typing import NamedTuple
 from uuid import uuid4
 
@@ -15,6 +14,7 @@ from pyspark.sql import functions as F
 from auditframe.llm.documents import KEY, keyed_texts, with_findings
 from auditframe.llm.expressions import count_of, let, lines_of, lower_ascii, positions
 from auditframe.operators.joins import lookup
+from auditframe.operators.stacking import union_all
 from auditframe.sources.files import Folder
 from auditframe.sources.scratch import scratch_folder, write_through
 
@@ -84,12 +84,11 @@ class LineIndex:
         while len(newest := self.live_runs()[-self._fanout :]) == self._fanout:
             if len({run.end - run.first for run in newest}) > 1:
                 return
-            merged = reduce(DataFrame.union, map(self._read, newest))
+            merged = union_all(map(self._read, newest))
             self._write(merged, Run(newest[0].first, newest[-1].end, self._buckets))
 
     def _stored_runs(self) -> list[Run]:
-        names = self._folder.names("") if self._folder.exists("") else []
-        found = (re.fullmatch(r"run-(\d+)-(\d+)-(\d+)", name) for name in names)
+        found = (re.fullmatch(r"run-(\d+)-(\d+)-(\d+)", name) for name in self._folder.names(""))
         return [Run(*map(int, match.groups())) for match in found if match]
 
     # Spark knows of bucketing only through its catalog, so a run is entered there for a moment.
@@ -169,10 +168,8 @@ def dedup_lines(
     sightings = write_through(line_sightings(docs, min_chars).withColumn("batch", batch), "batch")
 
     index = LineIndex(spark, scratch_folder(spark, "line-index"))
-    repeats = reduce(
-        DataFrame.union,
-        [index.add(sightings.where(F.col("batch") == n), n) for n in range(len(cuts) + 1)],
-    )
+    added = [index.add(sightings.where(F.col("batch") == n), n) for n in range(len(cuts) + 1)]
+    repeats = write_through(union_all(added).hint("rebalance"))
     # The keeper holds the line too.
     holders = repeats.groupBy("line_hash").agg((F.count_distinct("doc_id") + 1).alias("holders"))
     common = holders.where(F.col("holders") >= min_documents)
