@@ -44,7 +44,7 @@ _VERDICTS = f"doc_id bigint, text_hash int, start int, end int, {_PARCELS}"
 
 
 def dedup_substrings(
-    docs: DataFrame, window: int = 20, minimiser: int = 3, bucket_windows: int = 1_000_000
+    docs: DataFrame, window: int = 20, minimiser: int = 3, bucket_windows: int = 600_000
 ) -> DataFrame:
     """Remove every word inside a run of ``window`` words that also starts earlier in the corpus.
 
@@ -89,6 +89,8 @@ def repeated_spans(docs: DataFrame, window: int, minimiser: int, bucket_windows:
     time; neither affects the result. A first pass measures the buckets. One that a common passage
     or phrase overfills is counted in several parts, and only the first occurrences in each part are
     dealt out again, by their own hash, for a second count.
+
+    A task that is run again must get its rows in the same order, as it does from a stored table.
     """
     if not 1 <= minimiser <= window:
         raise ValueError("the minimiser must have at least one word and fit in the window")
