@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from auditframe.functions.values import first_label
 from auditframe.llm.documents import KEY, keyed_texts
 from auditframe.llm.expressions import evaluated_once, let, lines_of
-from auditframe.llm.known_licenses import CATEGORIES, known_texts
+from auditframe.llm.known_licenses import CATEGORIES, DIGESTS, known_texts
 from auditframe.operators.joins import broadcast_if_small, lookup
 from auditframe.sources.scratch import write_through
 from auditframe.sources.tables import inline_table
@@ -43,9 +43,10 @@ _LAYOUT = r"^\W*+(\d\d?|[a-h])[.)]\s|[^\p{L}\p{N}&]++"
 
 
 def builtin_licenses(spark: SparkSession) -> DataFrame:
-    """Return common licences and notices as ``license_id`` and ``text``."""
+    """Return common licences by ``license_id``, as a ``text`` or as its ``canonical_sha256``."""
     rows = [{"license_id": license_id, "text": text} for license_id, text in known_texts()]
-    return inline_table(spark, rows, "license_id string, text string")
+    rows += [{"license_id": name, "canonical_sha256": digest} for digest, name in DIGESTS.items()]
+    return inline_table(spark, rows, "license_id string, text string, canonical_sha256 string")
 
 
 def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
@@ -54,7 +55,8 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     Both sides ignore letter case, white space, punctuation, list numbers, copyright lines and
     variant spellings. Any other change, even of one word, makes a different text, so a licence with
     an added clause is never taken for the original. Lines are looked up because a notice such as
-    "Released under the MIT License" stands alone within a longer text.
+    "Released under the MIT License" stands alone within a longer text. Instead of its text, a row
+    of ``known`` may give the ``canonical_sha256`` that an earlier scan reported for that text.
 
     Returns for every row its key, its ``canonical_sha256``, the sorted ``licenses`` found,
     ``is_license_text`` if the whole text matched, ``claims_copyright`` if it has a copyright line,
@@ -66,12 +68,7 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     table gives no rows.
     """
     known = builtin_licenses(docs.sparkSession) if known is None else known
-    digests = write_through(
-        known.select("license_id", evaluated_once(_canonical(F.col("text"))))
-        .where(F.isnotnull("license_id") & (F.size("lines") > 0))
-        .select("license_id", "digest")
-        .distinct()
-    )
+    digests = write_through(_digests(known))
     digests = broadcast_if_small(digests, digests.count())
     forms = write_through(keyed_texts(docs).select(*KEY, evaluated_once(_canonical(F.col("text")))))
 
@@ -91,6 +88,18 @@ def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     )
 
 
+def _digests(known: DataFrame) -> DataFrame:
+    """Reduce a catalogue to each ``license_id`` and ``digest``, but for that of a blank text."""
+    text, stated = (
+        F.col(name) if name in known.columns else F.lit(None).cast("string")
+        for name in ("text", "canonical_sha256")
+    )
+    forms = known.select("license_id", stated.alias("stated"), evaluated_once(_canonical(text)))
+    digests = forms.select("license_id", F.coalesce(F.unhex("stated"), "digest").alias("digest"))
+    blank = F.unhex(F.sha2(F.lit(""), 256))
+    return digests.where(F.isnotnull("license_id") & (F.col("digest") != blank)).distinct()
+
+
 def _canonical(text: Column) -> Column:
     """Return the ``digest`` of a text, those of its ``lines``, and if it ``claims_copyright``."""
 

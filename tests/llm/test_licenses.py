@@ -1,6 +1,10 @@
 """Licence scans. The copyright holders and the altered licences are made up for the tests."""
 
 import textwrap
+from pathlib import Path
+
+import pytest
+from pyspark.sql import functions as F
 
 from auditframe.llm.known_licenses import TEXTS
 from auditframe.llm.licenses import scan_licenses
@@ -8,6 +12,8 @@ from tests.llm.corpus import documents, prose, with_clashes
 from tests.support import executed_plan, frame, in_order, rows_of
 
 VERDICT = ("licenses", "is_license_text", "category")
+# Where Debian and its derivatives keep the published texts.
+PUBLISHED = Path("/usr/share/common-licenses")
 
 
 def test_layout_and_spelling_are_ignored_but_no_other_change(spark):
@@ -46,5 +52,28 @@ def test_odd_rows_match_only_what_an_own_catalogue_really_holds(spark, odd_docs,
     )
 
 
+@pytest.mark.skipif(not PUBLISHED.is_dir(), reason="this system has no copies of the licences")
+def test_long_licences_are_known_by_their_digests(spark):
+    apache, gpl, mpl = ((PUBLISHED / n).read_text() for n in ("Apache-2.0", "GPL-3", "MPL-2.0"))
+    signed = apache.replace("[yyyy] [name of copyright owner]", "2024 Example Widgets")
+    cases = {
+        apache: (["Apache-2.0"], True, "permissive"),
+        signed.replace("http:", "https:"): (["Apache-2.0"], True, "permissive"),
+        apache.partition("APPENDIX:")[0]: (["Apache-2.0"], True, "permissive"),
+        textwrap.indent(gpl, "# ").replace("\n", "\r\n"): (["GPL-3.0"], True, "copyleft"),
+        mpl: (["MPL-2.0"], True, "copyleft"),
+        apache.replace("irrevocable", "revocable"): ([], False, "reserved"),
+    }
+    result = scan_licenses(documents(spark, enumerate(cases)))
+    assert [row[1:] for row in rows_of(result, "doc_id", *VERDICT)] == list(cases.values())
+
+
+def test_the_digests_of_one_scan_can_be_the_catalogue_of_the_next(spark):
+    docs = documents(spark, [(1, "Our own terms."), (2, "OUR OWN TERMS"), (3, ""), (4, "Others")])
+    reviewed = scan_licenses(docs.where("doc_id IN (1, 3)")).withColumn("license_id", F.lit("Own"))
+    found = rows_of(scan_licenses(docs, reviewed), "doc_id", "licenses")
+    assert found == [(1, ["Own"]), (2, ["Own"]), (3, []), (4, [])]
+
+
 def test_an_empty_table_gives_no_rows(no_docs):
     assert scan_licenses(no_docs).collect() == []
