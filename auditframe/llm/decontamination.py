@@ -10,9 +10,10 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from auditframe.llm.bloom import prefiltered
 from auditframe.llm.documents import KEY, keyed_texts, merged_spans, without
 from auditframe.llm.expressions import count_of, let, lower_ascii, positions, stretch, words_of
-from auditframe.operators.joins import broadcast_if_small, lookup
+from auditframe.operators.joins import lookup
 from auditframe.sources.scratch import write_through
 
 # All of ASCII but letters and digits.
@@ -148,14 +149,15 @@ def _candidates(texts: DataFrame, windows: DataFrame) -> DataFrame:
 
     rarity = postings.groupBy("shingle").agg(F.count("*").alias("in_corpus"))
     rarest_first = Window.partitionBy("window_id").orderBy("in_corpus", "in_windows", "offset")
-    prefixes = (
+    prefixes = write_through(
         lookup(members, vocabulary.join(rarity, "shingle", "left"), "shingle")
         .withColumn("rank", F.row_number().over(rarest_first))
         .where("rank <= prefix_length AND in_corpus > 0")
+        .select("shingle", "window_id", "offset", "length")
     )
     # The stretch must lie inside the document, which also rules out documents that are too short.
     return (
-        lookup(postings, prefixes, "shingle")
+        lookup(prefiltered(postings, prefixes, ["shingle"]), prefixes, "shingle")
         .withColumn("start", F.col("position") - F.col("offset"))
         .withColumn("end", F.col("start") + F.col("length"))
         .where((F.col("start") >= 0) & (F.col("end") <= F.col("n_words")))
@@ -163,7 +165,7 @@ def _candidates(texts: DataFrame, windows: DataFrame) -> DataFrame:
 
 
 def _postings(texts: DataFrame, vocabulary: DataFrame, widths: list[int]) -> DataFrame:
-    """List the ``position`` of every ``shingle`` in the corpus that the benchmark has too."""
+    """List the ``position`` of every ``shingle`` in the corpus that the benchmark may have too."""
 
     def hashed(words: Column) -> Column:
         length = F.size(words).alias("n_words")
@@ -172,16 +174,14 @@ def _postings(texts: DataFrame, vocabulary: DataFrame, widths: list[int]) -> Dat
     shingles = texts.select(*KEY, F.inline(let(_words("text"), hashed))).select(
         *KEY, "n_words", F.posexplode("all").alias("position", "shingle")
     )
-    known = broadcast_if_small(vocabulary.select("shingle"), vocabulary.count())
-    return shingles.join(known, "shingle", "left_semi")
+    return prefiltered(shingles, vocabulary, ["shingle"])
 
 
 def _verified(candidates: DataFrame, texts: DataFrame, windows: DataFrame) -> DataFrame:
     """Keep the candidates whose words really contain the needed shingles of their window."""
     places = F.collect_set(F.struct("window_id", "start", "end")).alias("places")
     suspects = write_through(candidates.groupBy(*KEY, "n_words").agg(places))
-    keys = broadcast_if_small(suspects.select(*KEY), suspects.count())
-    suspect_texts = lookup(texts, keys, KEY, "left_semi", null_is_key=True)
+    suspect_texts = prefiltered(texts, suspects, KEY)
 
     def stretches(words: Column) -> Column:
         return F.transform(

@@ -5,6 +5,7 @@ from collections import defaultdict
 
 import pytest
 
+from auditframe.llm import bloom
 from auditframe.llm.decontamination import drop_contaminated, find_contamination
 from auditframe.operators import joins
 from tests.llm.corpus import carries_clashes, documents, lower_ascii, prose, windows, with_clashes
@@ -66,6 +67,14 @@ def test_every_occurrence_of_every_window_is_found(spark, odd_rows, monkeypatch,
     assert [row[0] for row in found if row[-1] and row[0] in range(20, 25)] == [20, 23]
 
 
+def test_an_overfull_bloom_filter_changes_no_result(spark, monkeypatch):
+    monkeypatch.setattr(bloom, "_BLOCK_BITS", 1)
+    items = [(n, prose(f"item {n}", 20)) for n in range(150)]
+    rows = [(n, f"{prose(n, 30)} {prose(f'item {n}', 10 + n % 8)}") for n in range(300)]
+    found = find_contamination(documents(spark, rows), frame(spark, ITEMS, items))
+    assert rows_of(found, *COLUMNS) == searched(rows, items)
+
+
 def test_a_lower_containment_also_finds_edited_windows(spark):
     question = tokens(prose("question", 13))
     edits = {0: [], 1: [0], 2: [6], 3: [3, 9]}
