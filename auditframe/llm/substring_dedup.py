@@ -3,7 +3,7 @@
 A *window* is k consecutive words, and its *minimiser* is the smallest hash of any few consecutive
 words in it. Equal windows have equal minimisers, so the minimiser can choose the bucket in which a
 window is counted. Neighbouring windows mostly share it, and such a run, a *super-k-mer*, travels
-as one string: about three times the text is shuffled instead of k times.
+as one packed string: each word is shuffled about three times instead of k times.
 """
 
 from collections.abc import Iterator
@@ -14,7 +14,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -29,6 +28,7 @@ from auditframe.llm.chunks import (
     ranges,
     run_starts,
 )
+from auditframe.llm.codebook import Codebook, recurring_words
 from auditframe.llm.documents import KEY, keyed_texts, merged_spans, with_findings
 from auditframe.llm.expressions import let, stretch
 from auditframe.operators.joins import broadcast_if_small
@@ -37,8 +37,10 @@ from auditframe.sources.scratch import write_through
 # Where a super-k-mer comes from: its document, its first word there, and its number of windows.
 _PLACE = np.dtype([("doc_id", "<i8"), ("text_hash", "<i4"), ("start", "<i4"), ("windows", "<i4")])
 
+# A row counts either the windows of a bucket or the uses of a word.
+_TALLIES = "bucket bigint, word string, count bigint"
 # A parcel holds the super-k-mers that one chunk of texts sends to one bucket.
-_PARCELS = "bucket bigint, part int, places binary, words binary"
+_PARCELS = "bucket bigint, part int, places binary, codes binary, spellings binary"
 # A row is either a span of repeated words or a parcel for the second count.
 _VERDICTS = f"doc_id bigint, text_hash int, start int, end int, {_PARCELS}"
 
@@ -86,9 +88,9 @@ def repeated_spans(docs: DataFrame, window: int, minimiser: int, bucket_windows:
     """Find the words, from ``start`` up to ``end``, that repeated windows cover. Spans may overlap.
 
     A minimiser is ``minimiser`` words long, and a task sorts about ``bucket_windows`` windows at a
-    time; neither affects the result. A first pass measures the buckets. One that a common passage
-    or phrase overfills is counted in several parts, and only the first occurrences in each part are
-    dealt out again, by their own hash, for a second count.
+    time; neither affects the result. A first pass finds the common words and measures the buckets.
+    One that a common passage or phrase overfills is counted in several parts, and only the first
+    occurrences in each part are dealt out again, by their own hash, for a second count.
 
     A task that is run again must get its rows in the same order, as it does from a stored table.
     """
@@ -99,26 +101,29 @@ def repeated_spans(docs: DataFrame, window: int, minimiser: int, bucket_windows:
     words = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / 6
     shape = _Shape(window, minimiser, buckets=max(1, ceil(words / bucket_windows)))
 
-    loads = map_chunks(texts, partial(_bucket_loads, shape), "bucket bigint, windows bigint")
-    parts = F.round(F.sum("windows") / bucket_windows).cast("int").alias("parts")
-    overfull = write_through(loads.groupBy("bucket").agg(parts).where("parts > 1"))
+    tallies = map_chunks(texts, partial(_tallies, shape), _TALLIES).groupBy("bucket", "word")
+    tallies = write_through(tallies.agg(F.sum("count").alias("count")))
+    codebook = Codebook.of(tallies.where(F.isnotnull("word")))
+    parts = F.round(F.col("count") / bucket_windows).cast("int").alias("parts")
+    overfull = tallies.where(F.isnotnull("bucket")).select("bucket", parts).where("parts > 1")
     overfull_count = overfull.count()
 
     parcels = (
-        map_chunks(texts, partial(_parcels_of_texts, shape), _PARCELS)
+        map_chunks(texts, partial(_parcels_of_texts, shape, codebook), _PARCELS)
         .join(broadcast_if_small(overfull, overfull_count), "bucket", "left")
         .fillna(1, "parts")
         .withColumn("part", F.pmod(F.hash("places"), "parts"))
     )
-    verdicts = write_through(_counted(parcels, window))
+    verdicts = write_through(_counted(parcels, window, codebook))
     if overfull_count:
-        finalists = verdicts.where(F.isnotnull("words")).withColumn("parts", F.lit(1))
-        verdicts = verdicts.union(_counted(finalists, window))
+        finalists = verdicts.where(F.isnotnull("codes")).withColumn("parts", F.lit(1))
+        verdicts = verdicts.union(_counted(finalists, window, codebook))
     return verdicts.where(F.isnotnull("doc_id")).select(*KEY, "start", "end")
 
 
-def _counted(parcels: DataFrame, window: int) -> DataFrame:
-    return map_groups(parcels.groupBy("bucket", "part"), partial(_count_bucket, window), _VERDICTS)
+def _counted(parcels: DataFrame, window: int, codebook: Codebook) -> DataFrame:
+    count = partial(_count_bucket, window, codebook)
+    return map_groups(parcels.groupBy("bucket", "part"), count, _VERDICTS)
 
 
 class _Shape(NamedTuple):
@@ -163,50 +168,51 @@ def _sliding_minimum(values: np.ndarray, width: int) -> np.ndarray:
     return values
 
 
-def _bucket_loads(shape: _Shape, chunk: pa.RecordBatch) -> dict:
+def _tallies(shape: _Shape, chunk: pa.RecordBatch) -> dict:
     found = _super_kmers(shape, chunk)
     buckets, slots = np.unique(found.addresses, return_inverse=True)
     windows = np.bincount(slots, found.places["windows"]).astype(np.int64)
-    return {"bucket": buckets, "windows": windows}
+    words, uses = recurring_words(found.words)
+    return {
+        "bucket": pa.concat_arrays([pa.array(buckets), pa.nulls(len(words), pa.int64())]),
+        "word": pa.concat_arrays([pa.nulls(len(buckets), pa.string()), words]),
+        "count": np.concatenate([windows, uses]),
+    }
 
 
-def _parcels_of_texts(shape: _Shape, chunk: pa.RecordBatch) -> dict:
-    buckets, contents = _packed(_super_kmers(shape, chunk), shape.window)
+def _parcels_of_texts(shape: _Shape, codebook: Codebook, chunk: pa.RecordBatch) -> dict:
+    buckets, contents = _packed(_super_kmers(shape, chunk), shape.window, codebook)
     return {"bucket": buckets, "part": np.zeros(len(buckets), np.int32)} | contents
 
 
-def _packed(found: _SuperKmers, window: int) -> tuple[np.ndarray, dict]:
-    """Return the addresses in use, and the compressed ``places`` and ``words`` for each."""
+def _packed(found: _SuperKmers, window: int, codebook: Codebook) -> tuple[np.ndarray, dict]:
+    """Return the addresses in use, and the compressed places and words for each."""
     order = np.argsort(found.addresses, kind="stable")
     addresses, places = found.addresses[order], found.places[order]
     cuts = np.append(np.flatnonzero(run_starts(addresses)), len(order))
     lengths = places["windows"] + window - 1
-    spelled = found.words.vocabulary.take(found.words.codes[ranges(found.firsts[order], lengths)])
-    strings = pc.binary_join(pa.ListArray.from_arrays(bounds_of(lengths)[cuts], spelled), " ")
+    sequence = found.words.codes[ranges(found.firsts[order], lengths)]
+    words = codebook.pack(found.words.vocabulary, sequence, bounds_of(lengths)[cuts])
 
     # Places compress better with their first bytes together, then their second bytes, and so on.
     place_bytes = places.view(np.uint8).reshape(-1, _PLACE.itemsize)
     compress = zstandard.ZstdCompressor(level=3).compress
-    return addresses[cuts[:-1]], {
-        "places": [compress(place_bytes[start:end].T.tobytes()) for start, end in pairwise(cuts)],
-        "words": [compress(string.as_buffer()) for string in strings],
-    }
+    planes = [compress(place_bytes[start:end].T.tobytes()) for start, end in pairwise(cuts)]
+    return addresses[cuts[:-1]], {"places": planes} | words
 
 
-def _unpacked(parcels: pa.Table) -> tuple[Words, np.ndarray]:
+def _places_in(parcels: pa.Table) -> np.ndarray:
     expand = zstandard.ZstdDecompressor().decompress
     planes = [
         np.frombuffer(expand(packed), np.uint8).reshape(_PLACE.itemsize, -1)
         for packed in parcels["places"].to_pylist()
     ]
-    places = np.ascontiguousarray(np.hstack(planes).T).view(_PLACE).ravel()
-    strings = pa.array(map(expand, parcels["words"].to_pylist()), pa.binary())
-    return Words.of(strings.view(pa.string())), places
+    return np.ascontiguousarray(np.hstack(planes).T).view(_PLACE).ravel()
 
 
-def _count_bucket(window: int, parcels: pa.Table) -> Iterator[dict]:
+def _count_bucket(window: int, codebook: Codebook, parcels: pa.Table) -> Iterator[dict]:
     """Report the repeated windows. If this is only part of a bucket, pass the others on."""
-    words, places = _unpacked(parcels)
+    words, places = codebook.unpack(parcels), _places_in(parcels)
     windows = places["windows"]
     firsts = ranges(bounds_of(windows + window - 1)[:-1], windows)
     hashes = gram_hashes(words.hashes(), window)[firsts]
@@ -219,7 +225,7 @@ def _count_bucket(window: int, parcels: pa.Table) -> Iterator[dict]:
         # Single windows carry more words each, so fewer of them fit in a task.
         addresses = (hashes[~repeated] % (parts * ceil(window / 3))).astype(np.int64)
         finalists = _SuperKmers(words, firsts[~repeated], singles[~repeated], addresses)
-        addresses, contents = _packed(finalists, window)
+        addresses, contents = _packed(finalists, window, codebook)
         bucket = np.full(len(addresses), parcels["bucket"][0].as_py())
         yield {"bucket": bucket, "part": addresses} | contents
 
