@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from auditframe.llm.expressions import count_of, evaluated_once, let, or_empty
 from auditframe.operators.grouping import groups_over
-from auditframe.operators.joins import broadcast_if_small
+from auditframe.operators.joins import broadcast_if_small, lookup
 from auditframe.operators.numbering import number_within
 from auditframe.sources.scratch import write_through
 
@@ -52,17 +52,17 @@ def format_chats(
     a null ``turn`` comes first. Repeated rows count once, and turns that tie are ordered by role
     and the hash of their text. Other columns are ignored, and an empty table gives no rows.
     """
-    text = or_empty("text")
+    digest = F.unhex(F.md5("text"))
     steps = turns.where(F.isnotnull("conv_id")).select(
         "conv_id",
         "turn",
         F.coalesce("role", F.lit("unknown")).alias("role"),
-        F.unhex(F.md5(text)).alias("digest"),
-        text.alias("text"),
+        or_empty("text").alias("text"),
     )
-    steps = _with_parts(steps, part_turns)
+    steps = _with_parts(steps.withColumn("digest", digest), part_turns)
     # Grouping after the join, on its left keys, reuses its shuffle: the texts move only once.
-    survivors = _maximal_parts(steps).join(steps, ["conv_id", "part"])
+    survivors = _maximal_parts(steps).join(steps.drop("digest"), ["conv_id", "part"])
+    survivors = survivors.withColumn("digest", digest)
     parts = survivors.groupBy("conv_id", "part", "n_copies").agg(_in_order("text"))
     return parts.select(
         "conv_id",
@@ -129,14 +129,17 @@ def _maximal_parts(steps: DataFrame) -> DataFrame:
         .select(*(F.col("hash")[h].bitwiseXOR(F.col(f"{h}_before")).alias(h) for h in halves))
         .distinct()
     )
-    maximal = (
+    maximal = write_through(
         totals.groupBy("conv_id")
-        .agg(*(F.bit_xor(h).alias(h) for h in halves), F.collect_list("part").alias("parts"))
+        .agg(*(F.bit_xor(h).alias(h) for h in halves), F.count("*").alias("parts"))
         .groupBy(*halves)
         .agg(F.min(F.struct("conv_id", "parts")).alias("first"), F.count("*").alias("n_copies"))
         .join(proper_prefixes, list(halves), "left_anti")
+        .select("first.*", "n_copies")
     )
-    return maximal.select("first.conv_id", F.explode("first.parts").alias("part"), "n_copies")
+    later_parts = parts.where("part > 0").select("conv_id", "part")
+    later_parts = lookup(later_parts, maximal.where("parts > 1"), "conv_id")
+    return later_parts.unionByName(maximal.withColumn("part", F.lit(0))).drop("parts")
 
 
 def _rendered(turns: Column, template: ChatTemplate, trained_roles: Sequence[str]) -> Column:
