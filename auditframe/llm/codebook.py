@@ -1,10 +1,11 @@
 """Packing sequences of words for a shuffle, at two bytes for each common word.
 
 A general compressor needs kilobytes to learn from, but the more buckets a shuffle has, the less a
-task sends to each. A codebook that all tasks share packs a short sequence as well as a long one.
-Words that it lacks are spelled out, so its contents never change a result.
+task sends to each. A codebook that all tasks share also shortens a sequence of a few words. Words
+that it lacks are spelled out, so its contents never change a result.
 """
 
+from collections.abc import Iterable
 from itertools import accumulate, pairwise
 from typing import NamedTuple
 
@@ -21,6 +22,20 @@ from auditframe.llm.chunks import Words
 _SPELLED = 2**16 - 1
 # With that, a codebook is two megabytes at most.
 _MAX_WORD_BYTES = 32
+# Marks bytes that aren't compressed; no Zstandard frame begins so.
+_PLAIN = b"\0"
+
+
+def squeezed(pieces: Iterable[bytes]) -> list[bytes]:
+    """Compress each piece, unless that would make it longer, as it does a short one."""
+    compress = zstandard.ZstdCompressor(level=3).compress
+    return [min(_PLAIN + piece, compress(piece), key=len) for piece in pieces]
+
+
+def expanded(pieces: pa.ChunkedArray) -> list[bytes]:
+    """Undo :func:`squeezed`."""
+    expand = zstandard.ZstdDecompressor().decompress
+    return [one[1:] if one.startswith(_PLAIN) else expand(one) for one in pieces.to_pylist()]
 
 
 def recurring_words(words: Words) -> tuple[pa.Array, np.ndarray]:
@@ -51,17 +66,15 @@ class Codebook(NamedTuple):
         codes = known.to_numpy().astype("<u2")[sequence]
         rare = np.flatnonzero(codes == _SPELLED)
         lists = pa.ListArray.from_arrays(rare.searchsorted(cuts), vocabulary.take(sequence[rare]))
-        compress = zstandard.ZstdCompressor(level=3).compress
         return {
-            "codes": [compress(codes[start:end].tobytes()) for start, end in pairwise(cuts)],
-            "spellings": [compress(string.as_buffer()) for string in pc.binary_join(lists, " ")],
+            "codes": squeezed(codes[start:end].tobytes() for start, end in pairwise(cuts)),
+            "spellings": squeezed(pc.binary_join(lists, " ").view(pa.binary()).to_pylist()),
         }
 
     def unpack(self, packed: pa.Table) -> Words:
         """Restore the words of the rows that :meth:`pack` made, each row as one text."""
-        expand = zstandard.ZstdDecompressor().decompress
-        stretches = [np.frombuffer(expand(row), "<u2") for row in packed["codes"].to_pylist()]
-        strings = pa.array(map(expand, packed["spellings"].to_pylist()), pa.binary())
+        stretches = [np.frombuffer(row, "<u2") for row in expanded(packed["codes"])]
+        strings = pa.array(expanded(packed["spellings"]), pa.binary())
         codes, rare = np.concatenate(stretches, dtype=np.int32), Words.of(strings.view(pa.string()))
         codes[codes == _SPELLED] = len(self.common) + rare.codes
         vocabulary = pa.concat_arrays([self.common, rare.vocabulary])

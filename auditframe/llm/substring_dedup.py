@@ -14,7 +14,6 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import zstandard
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -28,7 +27,7 @@ from auditframe.llm.chunks import (
     ranges,
     run_starts,
 )
-from auditframe.llm.codebook import Codebook, recurring_words
+from auditframe.llm.codebook import Codebook, expanded, recurring_words, squeezed
 from auditframe.llm.documents import KEY, keyed_texts, merged_spans, with_findings
 from auditframe.llm.expressions import let, stretch
 from auditframe.operators.joins import broadcast_if_small
@@ -196,16 +195,14 @@ def _packed(found: _SuperKmers, window: int, codebook: Codebook) -> tuple[np.nda
 
     # Places compress better with their first bytes together, then their second bytes, and so on.
     place_bytes = places.view(np.uint8).reshape(-1, _PLACE.itemsize)
-    compress = zstandard.ZstdCompressor(level=3).compress
-    planes = [compress(place_bytes[start:end].T.tobytes()) for start, end in pairwise(cuts)]
+    planes = squeezed(place_bytes[start:end].T.tobytes() for start, end in pairwise(cuts))
     return addresses[cuts[:-1]], {"places": planes} | words
 
 
 def _places_in(parcels: pa.Table) -> np.ndarray:
-    expand = zstandard.ZstdDecompressor().decompress
     planes = [
-        np.frombuffer(expand(packed), np.uint8).reshape(_PLACE.itemsize, -1)
-        for packed in parcels["places"].to_pylist()
+        np.frombuffer(packed, np.uint8).reshape(_PLACE.itemsize, -1)
+        for packed in expanded(parcels["places"])
     ]
     return np.ascontiguousarray(np.hstack(planes).T).view(_PLACE).ravel()
 

@@ -6,7 +6,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from auditframe.llm.chunks import Words, bounds_of
-from auditframe.llm.codebook import Codebook, recurring_words
+from auditframe.llm.codebook import Codebook, expanded, recurring_words, squeezed
 from tests.llm.corpus import words
 
 
@@ -36,6 +36,14 @@ def test_a_large_vocabulary_gets_codes_for_its_commonest_words_only(spark):
     assert round_trip(codebook, [" ".join(everything)]) == [everything]
 
 
+@given(st.binary())
+def test_squeezing_shortens_repeats_and_adds_one_byte_at_most(piece):
+    pieces = [piece, b"(" + piece * 100 + bytes(100)]
+    short, long = squeezed(pieces)
+    assert len(short) <= len(piece) + 1 and len(long) < len(pieces[1])
+    assert expanded(pa.chunked_array([[short, long]])) == pieces
+
+
 def test_single_and_overlong_words_are_not_worth_a_code():
     found, counts = recurring_words(Words.of(pa.array(["to be or to", f"{'x' * 33} " * 2])))
     assert (found.to_pylist(), counts.tolist()) == (["to"], [2])
