@@ -1,11 +1,12 @@
 """A Bloom filter as a table of bounded size, which thins out rows before they are shuffled."""
 
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from auditframe.llm.documents import spare_name
+from auditframe.llm.expressions import spare_name
 
 # At most 2**20 blocks of a number and four 64-bit lanes are broadcast: 40 megabytes.
 _BLOCK_BITS, _LANES = 20, 4
@@ -18,6 +19,11 @@ def prefiltered(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFr
     one in a thousand passes a filter of ten million keys, and two in a hundred one of thirty
     million, so an exact join must follow. Null is a key like any other.
     """
+    return sifted(rows, wanted, on)[0]
+
+
+def sifted(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> tuple[DataFrame, DataFrame]:
+    """Split rows into those that :func:`prefiltered` keeps and the surely unwanted rest."""
     hashed = F.xxhash64(*on)
     block = F.shiftrightunsigned(hashed, 64 - _BLOCK_BITS)
     places = (F.shiftright(hashed, 6 * lane).bitwiseAND(63).cast("int") for lane in range(_LANES))
@@ -30,4 +36,5 @@ def prefiltered(rows: DataFrame, wanted: DataFrame, on: Sequence[str]) -> DataFr
         *(F.bit_or(bit).alias(lane) for lane, bit in bits.items())
     )
     all_set = [F.col(lane).bitwiseAND(bit) != 0 for lane, bit in bits.items()]
-    return rows.join(F.broadcast(blocks), [block == F.col(number), *all_set], "left_semi")
+    probed = partial(rows.join, F.broadcast(blocks), [block == F.col(number), *all_set])
+    return probed("left_semi"), probed("left_anti")

@@ -1,12 +1,12 @@
 """Telling documents apart, and bringing what was found about them back to their rows."""
 
 from collections.abc import Callable, Mapping
-from itertools import count
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from auditframe.llm.expressions import or_empty
+from auditframe.llm.bloom import sifted
+from auditframe.llm.expressions import or_empty, spare_name
 from auditframe.operators.joins import broadcast_if_small
 from auditframe.sources.scratch import write_through
 
@@ -24,22 +24,23 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(*key_columns(), or_empty("text").alias("text"))
 
 
-def spare_name(rows: DataFrame, wanted: str) -> str:
-    """Return a column name that ``rows`` doesn't use in any letter case."""
-    taken = {name.lower() for name in rows.columns}
-    return next(name for n in count() if (name := f"_{wanted}_{n}") not in taken)
-
-
 def with_findings(
     docs: DataFrame, findings: DataFrame, outputs: Callable[[Column], Mapping[str, Column]]
 ) -> DataFrame:
     """Add columns to ``docs``, computed from ``findings`` that have one row per key at most.
 
     ``outputs`` gets a document's findings as a struct, which is null if it has none.
+
+    Findings grow with the corpus, so they are never broadcast. Instead, a Bloom filter of their ids
+    lets the documents that have none bypass the join and its shuffle.
     """
-    found = spare_name(docs, "found")
-    joined = _joined(docs, findings, found, "left")
-    return joined.withColumns(dict(outputs(F.col(found)))).drop(found)
+    findings = write_through(findings)
+    found, number = spare_name(docs, "found"), spare_name(docs, "number")
+    numbered = docs.withColumn(number, F.col("doc_id").cast("bigint"))
+    suspects, others = sifted(numbered, findings.select(F.col("doc_id").alias(number)), [number])
+    joined = _joined(suspects, findings.hint("merge"), found, "left")
+    everyone = joined.union(others.withColumn(found, F.lit(None)))
+    return everyone.withColumns(dict(outputs(F.col(found)))).drop(found, number)
 
 
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:

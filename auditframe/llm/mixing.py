@@ -11,8 +11,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditframe.functions.values import literal_array
-from auditframe.llm.documents import spare_name
-from auditframe.llm.expressions import count_of, positions, words_of
+from auditframe.llm.expressions import count_of, positions, spare_name, words_of
 from auditframe.operators.joins import broadcast_if_small, lookup
 from auditframe.operators.numbering import number_rows
 from auditframe.sources.scratch import write_through

@@ -4,8 +4,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from auditframe.llm import bloom
-from auditframe.llm.bloom import prefiltered
-from tests.support import frame, rows_of, shuffled_bytes
+from auditframe.llm.bloom import prefiltered, sifted
+from tests.support import frame, in_order, rows_of, shuffled_bytes
 
 
 @pytest.mark.parametrize("keys_per_block, passing_share", [(10, 0.002), (30, 0.03)])
@@ -23,5 +23,13 @@ def test_null_is_a_key_and_no_keys_leave_no_rows(spark):
     assert rows_of(prefiltered(rows, rows.limit(0), ["a", "b"])) == []
 
 
+def test_an_overfull_filter_puts_every_row_on_exactly_one_side(spark, monkeypatch):
+    monkeypatch.setattr(bloom, "_BLOCK_BITS", 1)
+    rows = frame(spark, "id bigint", [(n,) for n in [None, *range(500)]] * 2)
+    passed, rest = map(rows_of, sifted(rows, spark.range(150), ["id"]))
+    assert in_order(passed + rest) == rows_of(rows)
+    assert len(passed) > 300 and rest and not any(n in range(150) for (n,) in rest)
+
+
 def test_the_rows_are_not_shuffled(spark):
     assert shuffled_bytes(prefiltered(spark.range(10**6), spark.range(10), ["id"])) < 1000
