@@ -16,6 +16,7 @@ from auditframe.llm.near_dedup import find_near_duplicates
 from auditframe.llm.quality_classifier import fit_quality_model, text_features
 from auditframe.llm.quality_rules import apply_quality_rules
 from auditframe.llm.substring_dedup import dedup_substrings
+from auditframe.llm.token_counts import TokenCache, Tokenizer, count_tokens
 from auditframe.llm.warc import read_warc, resolve_revisits, write_warc
 from auditframe.sources.scratch import scratch_folder, write_through
 
@@ -127,3 +128,17 @@ def quality_verdicts(spark: SparkSession, folder: str) -> DataFrame:
         "kept",
         F.concat_ws(",", "failed_rules").alias("failed_rules"),
     )
+
+
+def document_token_counts(
+    spark: SparkSession,
+    folder: str,
+    tokenizer_file: str = "piece_bpe_32k.model",
+    cache_folder: str | None = None,
+    context_tokens: int = 4096,
+) -> DataFrame:
+    """Each document's size in bytes and tokens, and whether it overflows a model's context."""
+    tokenizer, cache = Tokenizer.load(tokenizer_file), TokenCache(spark, cache_folder)
+    return count_tokens(read_corpus_table(spark, folder), tokenizer, cache).select(
+        "doc_id", "n_bytes", "n_tokens", (F.col("n_tokens") > context_tokens).alias("over_limit")
+    )
