@@ -2,6 +2,7 @@
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from itertools import pairwise
+from math import ceil
 from typing import NamedTuple
 
 import numpy as np
@@ -9,12 +10,16 @@ import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
 from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 # Bytes of text that a task works on at a time. Its working memory is some twenty times that.
 CHUNK_BYTES = 6 << 20
 
+# A task's sums travel in rows of this many numbers.
+_STRIPE = 64
+
 # The constants of the SplitMix64 generator.
 GOLDEN_GAMMA = 0x9E3779B97F4A7C15
 _MIXERS = (0xBF58476D1CE4E5B9, 0x94D049BB133111EB)
@@ -57,6 +62,36 @@ def map_groups(
     return groups.applyInArrow(apply, columns)
 
 
+def summed(
+    rows: DataFrame, function: Callable[[pa.RecordBatch], np.ndarray], size: int
+) -> np.ndarray:
+    """Add up the ``size`` numbers that ``function`` makes of each batch; collect only the total."""
+    stripes = ceil(size / _STRIPE)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        total = np.zeros(stripes * _STRIPE)
+        for batch in batches:
+            total[:size] += function(batch).ravel()
+        terms = as_lists(total.reshape(stripes, _STRIPE))
+        yield pa.record_batch({"stripe": np.arange(stripes), "terms": terms})
+
+    sums = F.expr(f"array({', '.join(f'sum(terms[{n}])' for n in range(_STRIPE))}) AS terms")
+    shares = rows.mapInArrow(apply, "stripe bigint, terms array<double>")
+    found, total = shares.groupBy("stripe").agg(sums).toArrow(), np.zeros((stripes, _STRIPE))
+    total[found["stripe"].to_numpy()] = as_matrix(found["terms"].combine_chunks(), _STRIPE)
+    return total.ravel()[:size]
+
+
+def as_matrix(lists: pa.Array, width: int) -> np.ndarray:
+    """Stack lists of ``width`` numbers as the rows of a matrix of doubles."""
+    return lists.flatten().to_numpy().astype(np.float64).reshape(len(lists), width)
+
+
+def as_lists(matrix: np.ndarray) -> pa.Array:
+    """Turn each row of a matrix into a list."""
+    return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
+
+
 def _chunks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     sizes = np.zeros(batch.num_rows, np.int64)
     for column in batch.columns:
