@@ -203,7 +203,7 @@ def describe_trie(trie: Trie) -> DataFrame:
 
 
 def _end_digests(ends: DataFrame) -> DataFrame:
-    """Many tasks sort and spell out a long list; only the hashing, which cannot be split, streams."""
+    """Many tasks sort and spell out a long list. A hash cannot be split, so it is streamed."""
     ids = F.array_join(F.sort_array(F.collect_list("conv_id")), ",").cast("binary").alias("ids")
     pieces = ends.groupBy("node", F.shiftright("conv_id", _PIECE_BITS).alias("piece")).agg(ids)
     ordered = pieces.repartition("node").sortWithinPartitions("node", "piece")

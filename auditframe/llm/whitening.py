@@ -110,7 +110,7 @@ class Whitener:
 
         Also returns the *identity error*: the largest absolute entry of the covariance of these
         vectors, as measured, minus the identity. It is rounding error for the table that the
-        whitening was fitted on, and shows how far any other has drifted. An empty table stays empty.
+        whitening was fitted on, and shows how far another has drifted. An empty table stays empty.
         """
         if len(whitening.sums) != self.dimensions:
             raise ValueError(f"fitted on {len(whitening.sums)} dimensions, not {self.dimensions}")
