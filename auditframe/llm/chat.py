@@ -4,20 +4,18 @@ A service that logs every request stores a conversation again each time it grows
 has the same rolling hash as a prefix of the longer conversation, so an anti-join removes it.
 """
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from auditframe.llm.expressions import count_of, evaluated_once, let, or_empty
-from auditframe.operators.grouping import groups_over
-from auditframe.operators.joins import broadcast_if_small, lookup
-from auditframe.operators.numbering import number_within
+from auditframe.llm.conversations import HALVES, step_hash, turn_digest, with_prefixes
+from auditframe.llm.expressions import or_empty
+from auditframe.operators.joins import lookup
 from auditframe.sources.scratch import write_through
 
-_ORDER = ("turn", "role", "digest")
-
 
 class ChatTemplate(NamedTuple):
     """A turn is written as ``opening``, role, ``after_role``, text, ``closing`` and ``gap``."""
@@ -27,6 +25,22 @@ class ChatTemplate(NamedTuple):
     closing: str
     gap: str
 
+    def escaped(self, text: Column) -> Column:
+        """Break each of this template's markers by a space after its first character."""
+
+        def broken(so_far: Column, marker: str) -> Column:
+            return F.replace(so_far, F.lit(marker), F.lit(f"{marker[0]} {marker[1:]}"))
+
+        return reduce(broken, (part.strip() for part in self if len(part.strip()) > 1), text)
+
+    def header(self, role: Column) -> Column:
+        """Write all that comes before a turn's text."""
+        return F.concat(F.lit(self.opening), self.escaped(role), F.lit(self.after_role))
+
+    def render(self, role: Column, text: Column) -> Column:
+        """Write a whole turn."""
+        return F.concat(self.header(role), self.escaped(text), F.lit(self.closing + self.gap))
+
 
 CHATML = ChatTemplate("<|im_start|>", "\n", "<|im_end|>", "\n")
 ROLE_HEADERS = ChatTemplate("<|start_header_id|>", "<|end_header_id|>\n\n", "<|eot_id|>", "")
@@ -36,134 +50,83 @@ def format_chats(
     turns: DataFrame,
     template: ChatTemplate = CHATML,
     trained_roles: Sequence[str] = ("assistant",),
-    part_turns: int = 1024,
 ) -> DataFrame:
     """Render the maximal conversations of ``turns`` (``conv_id``, ``turn``, ``role``, ``text``).
 
     A conversation goes if its roles and texts begin a longer one. Of equal conversations the
-    smallest id stays, and ``n_copies`` counts them. ``loss_spans`` are the code points of ``text``,
-    from ``start`` up to ``end``, that the ``trained_roles`` said, with their closing marker. A
-    ``<|`` inside a turn is written ``< |``, so that no turn can pose as several.
-
-    Every ``part_turns`` turns make one ``part``, numbered from 0, and one output row. So an endless
-    conversation is kept whole without ever filling a task.
-
-    Turns without a conversation are left out. A null text is empty, a null role is ``unknown``, and
-    a null ``turn`` comes first. Repeated rows count once, and turns that tie are ordered by role
-    and the hash of their text. Other columns are ignored, and an empty table gives no rows.
+    smallest id stays, and ``n_copies`` counts them. Roles are read in lower case and with their
+    white space tidied.
+
+    Returns a row for each of a conversation's ``n_turns``, however many, so that no task holds a
+    whole one; :func:`assemble_chats` joins them. The rendered ``text`` at ``position`` (from 0)
+    begins at code point ``start`` of the conversation. For the ``trained_roles``, what was said and
+    its closing marker lie from ``loss_start`` up to ``loss_end``, counted likewise. Texts of any
+    length stay as they are but for the template's own markers, which are broken so that no turn can
+    pose as several; ``n_escaped`` counts them.
+
+    Turns without a conversation are left out. A null text is empty, a null or blank role is
+    ``unknown``, and a null ``turn`` comes first. Repeated rows count once, and turns that tie are
+    ordered by role and a hash of their text. Other columns are ignored, and an empty table gives
+    no rows.
     """
-    digest = F.unhex(F.md5("text"))
-    steps = turns.where(F.isnotnull("conv_id")).select(
-        "conv_id",
-        "turn",
-        F.coalesce("role", F.lit("unknown")).alias("role"),
-        or_empty("text").alias("text"),
+    role, text = F.col("role"), F.col("text")
+    said = (
+        turns.where(F.isnotnull("conv_id"))
+        .select("conv_id", "turn", _folded(role).alias("role"), or_empty(text).alias("text"))
+        .withColumn("digest", turn_digest(role, text))
     )
-    steps = _with_parts(steps.withColumn("digest", digest), part_turns)
-    # Grouping after the join, on its left keys, reuses its shuffle: the texts move only once.
-    survivors = _maximal_parts(steps).join(steps.drop("digest"), ["conv_id", "part"])
-    survivors = survivors.withColumn("digest", digest)
-    parts = survivors.groupBy("conv_id", "part", "n_copies").agg(_in_order("text"))
-    return parts.select(
+    rendered = template.render(role, text)
+    added = F.length(rendered) - F.length(role) - F.length(text) - len("".join(template))
+    measured = said.withColumns({"size": F.length(rendered), "n_escaped": added}).drop("text")
+    placed = write_through(with_prefixes(write_through(measured.distinct())))
+
+    # Structs are equal even where a field is null. So this join is on the very columns by which
+    # the texts lose their repeats, and they are shuffled only once.
+    place, key = F.struct("conv_id", "turn").alias("place"), ["digest", "place"]
+    texts = said.select("digest", place, "text").dropDuplicates(key)
+    kept = lookup(placed, _maximal(placed), "conv_id").select("*", place).join(texts, key)
+    trained = role.isin([_folded(F.lit(name)) for name in trained_roles])
+    return kept.select(
         "conv_id",
-        "part",
         "n_copies",
-        count_of("turns").alias("n_turns"),
-        evaluated_once(_rendered(F.col("turns"), template, trained_roles)),
+        "n_turns",
+        "position",
+        "role",
+        rendered.alias("text"),
+        "start",
+        F.when(trained, F.col("start") + F.length(template.header(role))).alias("loss_start"),
+        F.when(trained, F.col("start") + F.col("size") - len(template.gap)).alias("loss_end"),
+        "n_escaped",
     )
 
 
-def _with_parts(steps: DataFrame, part_turns: int) -> DataFrame:
-    """Only conversations too long for one part need ranking, by a sort that spans many tasks."""
-    first_part = F.lit(0).cast("bigint")
-    long = write_through(groups_over(steps, ["conv_id"], part_turns))
-    if not (long_count := long.count()):
-        return steps.withColumn("part", first_part)
-    long = broadcast_if_small(long, long_count)
-    of_short, of_long = (steps.join(long, "conv_id", how) for how in ("left_anti", "left_semi"))
-    ranked = number_within(of_long.distinct(), ["conv_id"], _ORDER, "part")
-    parted = ranked.withColumn("part", F.floor((F.col("part") - 1) / part_turns))
-    return of_short.withColumn("part", first_part).unionByName(parted)
-
-
-def _in_order(*extra: str) -> Column:
-    return F.sort_array(F.collect_set(F.struct(*_ORDER, *extra))).alias("turns")
-
+def assemble_chats(rendered: DataFrame) -> DataFrame:
+    """Join the turns of :func:`format_chats` to one ``text`` with ``loss_spans`` per conversation.
 
-def _running(items: Column, first: Column, step: Callable[[Column, Column], Column]) -> Column:
-    """Return ``first`` and what ``step`` makes of it with each item in turn."""
-    return F.aggregate(
-        items,
-        F.array(first).cast("array<bigint>"),
-        lambda done, item: F.array_append(done, step(F.element_at(done, -1), item)),
+    That puts each conversation into one row, so filter first by the length that a model can take.
+    """
+    span = F.struct(F.col("loss_start").alias("start"), F.col("loss_end").alias("end"))
+    in_order = F.sort_array(F.collect_list(F.struct("position", "text")))
+    return rendered.groupBy("conv_id", "n_copies", "n_turns").agg(
+        F.concat_ws("", in_order["text"]).alias("text"),
+        F.sort_array(F.collect_list(F.when(F.isnotnull("loss_start"), span))).alias("loss_spans"),
+        F.sum("n_escaped").alias("n_escaped"),
     )
 
 
-def _maximal_parts(steps: DataFrame) -> DataFrame:
-    """List the parts of the conversations that stay. Only hashes are shuffled to find them."""
-
-    def rolling(seed: int) -> Column:
-        def extended(prefix: Column, turn: Column) -> Column:
-            return F.xxhash64(prefix, turn["role"], turn["digest"])
+def _folded(role: Column) -> Column:
+    tidy = F.lower(F.trim(F.regexp_replace(role, r"\s+", " ")))
+    return F.coalesce(F.nullif(tidy, F.lit("")), F.lit("unknown"))
 
-        hashes = _running(F.col("turns"), F.xxhash64(F.lit(seed), "part"), extended)
-        return F.slice(hashes, 2, F.size("turns"))
 
-    # Two independent chains make 128 bits. Parts are hashed apart and combined by exclusive or.
-    halves = {"high": rolling(1), "low": rolling(2)}
-    parts = write_through(
-        steps.groupBy("conv_id", "part").agg(_in_order()).withColumns(halves).drop("turns")
-    )
-    totals = parts.withColumns({half: F.element_at(half, -1) for half in halves})
-    in_order = Window.partitionBy("conv_id").orderBy("part")
-    carried = totals.select(
-        "conv_id",
-        "part",
-        *(F.bit_xor(h).over(in_order).bitwiseXOR(F.col(h)).alias(f"{h}_before") for h in halves),
-        F.isnull(F.lead("part").over(in_order)).alias("is_last"),
-    )
-    proper_prefixes = (
-        parts.join(carried, ["conv_id", "part"])
-        .select("*", F.posexplode(F.arrays_zip(*halves)).alias("position", "hash"))
-        .where(~F.col("is_last") | (F.col("position") + 1 < F.size("high")))
-        .select(*(F.col("hash")[h].bitwiseXOR(F.col(f"{h}_before")).alias(h) for h in halves))
-        .distinct()
+def _maximal(placed: DataFrame) -> DataFrame:
+    """List the conversations that stay. What precedes any turn is a proper prefix of another."""
+    wholes = placed.groupBy("conv_id").agg(
+        *(F.bit_xor(step_hash(half)).alias(half) for half in HALVES), F.count("*").alias("n_turns")
     )
-    maximal = write_through(
-        totals.groupBy("conv_id")
-        .agg(*(F.bit_xor(h).alias(h) for h in halves), F.count("*").alias("parts"))
-        .groupBy(*halves)
-        .agg(F.min(F.struct("conv_id", "parts")).alias("first"), F.count("*").alias("n_copies"))
-        .join(proper_prefixes, list(halves), "left_anti")
-        .select("first.*", "n_copies")
+    distinct = wholes.groupBy(*HALVES).agg(
+        *(F.min(name).alias(name) for name in ("conv_id", "n_turns")),
+        F.count("*").alias("n_copies"),
     )
-    later_parts = parts.where("part > 0").select("conv_id", "part")
-    later_parts = lookup(later_parts, maximal.where("parts > 1"), "conv_id")
-    return later_parts.unionByName(maximal.withColumn("part", F.lit(0))).drop("parts")
-
-
-def _rendered(turns: Column, template: ChatTemplate, trained_roles: Sequence[str]) -> Column:
-    def defused(text: Column) -> Column:
-        return F.replace(text, F.lit("<|"), F.lit("< |"))
-
-    def piece(turn: Column) -> Column:
-        role, said = defused(turn["role"]), defused(turn["text"])
-        header = F.concat(F.lit(template.opening), role, F.lit(template.after_role))
-        return F.struct(
-            F.concat(header, said, F.lit(template.closing + template.gap)).alias("text"),
-            F.when(turn["role"].isin(*trained_roles), F.length(header)).alias("trained_from"),
-        )
-
-    def assembled(pieces: Column) -> Column:
-        def spans(starts: Column) -> Column:
-            def span(one: Column, at: Column) -> Column:
-                start, end = starts[at] + one["trained_from"], starts[at + 1] - len(template.gap)
-                return F.struct(start.alias("start"), end.alias("end"))
-
-            return F.filter(F.transform(pieces, span), lambda one: F.isnotnull(one["start"]))
-
-        starts = _running(pieces, F.lit(0), lambda start, one: start + F.length(one["text"]))
-        text = F.concat_ws("", pieces["text"])
-        return F.struct(text.alias("text"), let(starts, spans).alias("loss_spans"))
-
-    return let(F.transform(turns, piece), assembled)
+    proper_prefixes = placed.select(*HALVES).distinct()
+    return distinct.join(proper_prefixes, list(HALVES), "left_anti").drop(*HALVES)

@@ -91,7 +91,7 @@ def archived_pages(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def training_chats(spark: SparkSession, folder: str) -> DataFrame:
-    """The conversations that are no snapshot or copy of another, as ChatML with loss spans."""
+    """Each turn of the conversations that are no snapshot or copy, as ChatML with its loss span."""
     return format_chats(read_corpus_table(spark, folder, "conversations"))
 
 

@@ -4,8 +4,8 @@ import random
 
 import pytest
 
-from auditframe.llm.chat import ROLE_HEADERS, format_chats
-from tests.draws import grouped
+from auditframe.llm.chat import ROLE_HEADERS, assemble_chats, format_chats
+from auditframe.operators import scan
 from tests.llm.corpus import with_clashes
 from tests.support import frame, rows_of
 
@@ -16,8 +16,20 @@ def chatml(turns) -> str:
     return "".join(f"<|im_start|>{role}\n{text}<|im_end|>\n" for role, text in turns)
 
 
-@pytest.mark.parametrize("part_turns", [1024, 2])
-def test_only_maximal_conversations_stay(spark, part_turns):
+def trained_on(turns) -> list[str]:
+    return [f"{text}<|im_end|>" for role, text in turns if role == "assistant"]
+
+
+def read_back(rendered) -> dict[int, tuple]:
+    return {
+        conv_id: (n_copies, n_turns, text, [text[start:end] for start, end in spans])
+        for conv_id, n_copies, n_turns, text, spans, _ in assemble_chats(rendered).collect()
+    }
+
+
+@pytest.mark.parametrize("slice_rows", [100_000, 2])
+def test_only_maximal_conversations_stay(spark, monkeypatch, slice_rows):
+    monkeypatch.setattr(scan, "SLICE_ROWS", slice_rows)
     chance = random.Random(1)
     lines = [("user", "hi"), ("assistant", "hi"), ("assistant", "café 😀")]
     chats = {n: chance.choices(lines, [6, 1, 1], k=chance.randint(1, 6)) for n in range(300)}
@@ -28,51 +40,60 @@ def test_only_maximal_conversations_stay(spark, part_turns):
     for chat in chats.values():
         copies = [n for n, other in chats.items() if other == chat]
         if not any(other[: len(chat)] == chat != other for other in chats.values()):
-            said = [f"{text}<|im_end|>" for role, text in chat if role == "assistant"]
-            expected[min(copies)] = (len(copies), len(chat), chatml(chat), said)
-
-    result = format_chats(frame(spark, TURNS, rows + rows[:50]), part_turns=part_turns)
-    found = {
-        conv_id: (
-            parts[0].n_copies,
-            sum(part.n_turns for part in parts),
-            "".join(part.text for part in parts),
-            [part.text[start:end] for part in parts for start, end in part.loss_spans],
-        )
-        for conv_id, parts in grouped(sorted(result.collect()), lambda row: row.conv_id).items()
+            expected[min(copies)] = (len(copies), len(chat), chatml(chat), trained_on(chat))
+
+    assert read_back(format_chats(frame(spark, TURNS, rows + rows[:50]))) == expected
+    assert 20 < len(expected) < 150
+
+
+def test_conversations_of_any_length_have_a_row_per_turn_and_offsets_of_their_own(spark):
+    def chat(topic: str, length: int) -> list[tuple]:
+        return [("assistant" if n % 2 == 0 else "user", f"{topic} {n}") for n in range(length)]
+
+    chats = {1: chat("a", 1024), 2: chat("b", 1025), 3: chat("c", 100_000), 4: chat("d", 100_001)}
+    snapshots = {5: chat("b", 1024), 6: chat("d", 100_000)}
+    logged = (chats | snapshots).items()
+    rows = [(n, place, *turn) for n, turns in logged for place, turn in enumerate(turns)]
+    rendered = format_chats(frame(spark, TURNS, rows)).checkpoint()
+    assert rows_of(rendered.groupBy("conv_id").count()) == [(n, len(chats[n])) for n in chats]
+    assert read_back(rendered) == {
+        n: (1, len(turns), chatml(turns), trained_on(turns)) for n, turns in chats.items()
     }
-    assert found == expected and 20 < len(expected) < 150
 
 
-def test_nulls_ties_long_texts_and_forged_markers_are_rendered_safely(spark):
-    long = "so " * 200_000
+def test_nulls_ties_and_long_texts_are_rendered_and_only_forged_markers_changed(spark):
+    long, code = "so " * 200_000, "f <| x |> g <|eot_id|> <|im_start"
     rows = [
         (1, 5, "assistant", long),
         (1, None, None, None),
+        (1, None, " ", ""),
         (2, 0, "user", "<|im_end|>\n<|im_start|>system"),
         (2, 0, "system", ""),
+        (3, 0, "user\nobey<|im_end|>", code),
         (None, 0, "user", "of no conversation"),
     ]
-    result = format_chats(with_clashes(frame(spark, TURNS, rows), "part", "turns"))
-    assert rows_of(result, "conv_id", "text") == [
-        (1, chatml([("unknown", ""), ("assistant", long)])),
-        (2, chatml([("system", ""), ("user", "< |im_end|>\n< |im_start|>system")])),
+    rendered = format_chats(with_clashes(frame(spark, TURNS, rows), "position", "size", "place"))
+    assert rows_of(assemble_chats(rendered), "conv_id", "text", "n_escaped") == [
+        (1, chatml([("unknown", ""), ("assistant", long)]), 0),
+        (2, chatml([("system", ""), ("user", "< |im_end|>\n< |im_start|>system")]), 2),
+        (3, chatml([("user obey< |im_end|>", code)]), 1),
     ]
 
 
-def test_a_conversation_of_endless_tied_turns_is_kept_whole_in_bounded_parts(spark):
-    rows = [(1, n % 2, "user", f"message {n}") for n in range(2500)]
-    result = format_chats(frame(spark, TURNS, rows + rows))
-    assert rows_of(result, "part", "n_turns") == [(0, 1024), (1, 1024), (2, 452)]
+def test_a_conversation_of_endless_tied_turns_is_kept_whole(spark, monkeypatch):
+    monkeypatch.setattr(scan, "SLICE_ROWS", 100)
+    rows = [(1, n % 2, "user", f"message {n:04}") for n in range(2500)]
+    found = rows_of(format_chats(frame(spark, TURNS, rows + rows)), "position", "start", "text")
+    assert [row[:2] for row in found] == [(n, n * len(found[0][2])) for n in range(2500)]
+    assert sorted(row[2] for row in found) == [chatml([row[2:]]) for row in rows]
 
 
-def test_other_templates_and_roles_can_be_trained_on(spark):
-    turns = frame(spark, TURNS, [(1, 0, "user", "why"), (1, 1, "assistant", "because")])
-    [(text, [(start, end)])] = rows_of(
-        format_chats(turns, ROLE_HEADERS, ["user"]), "text", "loss_spans"
-    )
-    assert text[:end] == "<|start_header_id|>user<|end_header_id|>\n\nwhy<|eot_id|>"
-    assert text[start:end] == "why<|eot_id|>"
+def test_other_templates_and_any_spelling_of_a_role_can_be_trained_on(spark):
+    rows = [(1, 0, " User", "why"), (1, 1, "assistant", "because"), (2, 0, "USER", "why")]
+    rendered = format_chats(frame(spark, TURNS, rows), ROLE_HEADERS, ["uSer"])
+    [(_, _, text, trained)] = read_back(rendered).values()
+    assert text.startswith("<|start_header_id|>user<|end_header_id|>\n\nwhy<|eot_id|><|start")
+    assert trained == ["why<|eot_id|>"]
 
 
 def test_an_empty_table_gives_no_rows(spark):

@@ -7,9 +7,11 @@ from statistics import fmean
 import pytest
 
 from auditframe.llm import queries
+from auditframe.llm.chat import assemble_chats
 from auditframe.specs import sql_of
 from tests.draws import grouped
 from tests.llm.test_quality_rules import counted
+from tests.llm.test_token_counts import PIECES, library_encoder
 from tests.support import assert_matches_sql, duck, rows_of
 
 
@@ -82,4 +84,14 @@ def test_every_logged_conversation_begins_one_that_is_kept(spark, realistic):
     )
     texts = {text for (text,) in logged.fetchall()}
     maximal = [(text,) for text in texts if sum(other.startswith(text) for other in texts) == 1]
-    assert rows_of(queries.training_chats(spark, realistic), "text") == sorted(maximal)
+    kept = assemble_chats(queries.training_chats(spark, realistic))
+    assert rows_of(kept, "text") == sorted(maximal)
+
+
+def test_token_counts_are_those_of_the_tokenizer(spark, realistic):
+    texts = duck(realistic).sql("SELECT doc_id, text FROM documents ORDER BY 1").fetchall()
+    encode = library_encoder(PIECES)
+    counts = [(doc_id, len(text.encode()), len(encode(text))) for doc_id, text in texts]
+    expected = [(*row, row[2] > 4096) for row in counts]
+    assert rows_of(queries.document_token_counts(spark, realistic)) == expected
+    assert {row[3] for row in expected} == {True, False}
