@@ -1,23 +1,35 @@
 """Finding benchmark passages in training documents, by a prefix-filtered set join.
 
-Each window of a benchmark item is the set of its word shingles, each at its offset. A stretch of a
-document that contains enough of that set must contain one of its few rarest members, the *prefix*.
-So only prefixes are joined to the corpus, and only the stretches they point to are compared.
+Each window of a benchmark item is the set of its word shingles, each at its offset. If a stretch of
+a document may lack k of them, it must contain one of the k + 1 rarest, the *prefix*. So only
+prefixes are joined to the corpus. The other shingles are dealt among those of the prefix, and one
+of these *hands* must be there in full, each shingle in its place. That positional filter is an
+equality join, so a stretch never meets the many windows with which it merely shares a shingle.
 """
 
 from fractions import Fraction
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from auditframe.llm.bloom import prefiltered
 from auditframe.llm.documents import KEY, keyed_texts, merged_spans, without
-from auditframe.llm.expressions import count_of, let, lower_ascii, positions, stretch, words_of
+from auditframe.llm.expressions import let, lower_ascii, positions, stretch, words_of
 from auditframe.operators.joins import lookup
 from auditframe.sources.scratch import write_through
 
 # All of ASCII but letters and digits.
 _SEPARATORS = r"[\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+# Stretches are verified against segments of this many words, plus an overlap with the next.
+_SEGMENT_WORDS = 64
+
+
+class _Findings(NamedTuple):
+    """The ``n_words`` of every row, and the occurrences in each document that has any."""
+
+    lengths: DataFrame
+    hits: DataFrame
 
 
 def find_contamination(
@@ -39,14 +51,13 @@ def find_contamination(
     their number ``n_hit``, the sorted ``item_ids`` that occur, and ``contaminated``, which is true
     if there are hits and they make up ``min_share`` of the words or more.
 
-    Null and empty texts have no words, in either table. Each document is judged by its own text,
-    even without an id, and repeated rows get the same answer. Repeated items count once; one
-    without an id causes hits but isn't listed. Other columns are ignored. An empty corpus gives no
-    rows, and an empty benchmark no hits.
+    Null and empty texts have no words, in either table. Very long ones are searched whole, in
+    memory that depends on their length but not on how much of the benchmark they resemble. Each
+    document is judged by its own text, even without an id, and repeated rows get the same answer.
+    Repeated items count once; one without an id causes hits but isn't listed. Other columns are
+    ignored. An empty corpus gives no rows, and an empty benchmark no hits.
     """
-    texts = keyed_texts(docs)
-    hits = _hits(texts, benchmark, window, min_share, containment, shingle_words).drop("n_words")
-    lengths = texts.select(*KEY, count_of(words_of("text", _SEPARATORS)).alias("n_words"))
+    lengths, hits = _search(docs, benchmark, window, min_share, containment, shingle_words)
     return lookup(lengths, hits, KEY, "left", null_is_key=True).select(
         *KEY,
         "n_words",
@@ -66,24 +77,32 @@ def drop_contaminated(
     shingle_words: int = 4,
 ) -> DataFrame:
     """Return ``docs`` without the rows that :func:`find_contamination` calls contaminated."""
-    hits = _hits(keyed_texts(docs), benchmark, window, min_share, containment, shingle_words)
+    hits = _search(docs, benchmark, window, min_share, containment, shingle_words).hits
     return without(docs, hits.where("contaminated"))
 
 
-def _hits(
-    texts: DataFrame,
+def _search(
+    docs: DataFrame,
     benchmark: DataFrame,
     window: int,
     min_share: float,
     containment: float,
     shingle_words: int,
-) -> DataFrame:
-    """Sum up the occurrences of windows in each document that has any."""
+) -> _Findings:
     if not 0 < containment <= 1 or min(window, shingle_words) < 1:
         raise ValueError("the containment must be in (0, 1], and all sizes positive")
-    sources = write_through(_item_windows(benchmark, window))
+    texts, sources = keyed_texts(docs), write_through(_item_windows(benchmark, window))
     windows = write_through(_distinct_windows(sources, shingle_words, containment))
-    matches = write_through(_verified(_candidates(texts, windows), texts, windows))
+    members = _members(windows, shingle_words)
+    vocabulary = write_through(members.groupBy("shingle").agg(F.count("*").alias("in_windows")))
+    # Shingles are narrower only in items shorter than one, so there are very few widths.
+    widths = windows.agg(F.collect_set("width")).first()[0]
+    postings = write_through(_postings(texts, vocabulary, widths))
+
+    sightings = postings.where(F.isnotnull("shingle"))
+    hands = write_through(_hands(members, vocabulary, sightings))
+    stretches = _with_words(write_through(_stretches(sightings, hands)), texts, window)
+    matches = write_through(_verified(stretches, hands, windows, shingle_words))
 
     found = matches.select(*KEY, "n_words", "window_id").distinct()
     items = (
@@ -92,7 +111,11 @@ def _hits(
         .agg(F.sort_array(F.collect_set("item_id")).alias("item_ids"))
     )
     hits = lookup(merged_spans(matches), items, KEY, null_is_key=True)
-    return hits.withColumn("contaminated", F.col("covered") >= _share_of("n_words", min_share))
+    contaminated = F.col("covered") >= _share_of("n_words", min_share)
+    return _Findings(
+        postings.where(F.isnull("shingle")).select(*KEY, F.col("n_words").cast("bigint")),
+        hits.withColumn("contaminated", contaminated).drop("n_words"),
+    )
 
 
 def _words(text: str) -> Column:
@@ -126,75 +149,116 @@ def _distinct_windows(sources: DataFrame, shingle_words: int, containment: float
     )
 
 
-def _shingle_hashes(words: Column, width: int) -> Column:
-    starts = positions(F.lit(0), F.size(words) - width + 1)
-    return F.transform(starts, lambda at: F.xxhash64(*(words[at + n] for n in range(width))))
+def _shingle(words: Column, at: Column, width: int) -> Column:
+    """Hash ``width`` words from ``at`` on, or as many as there are."""
+    return F.xxhash64(*(F.get(words, at + n) for n in range(width)))
 
 
-def _candidates(texts: DataFrame, windows: DataFrame) -> DataFrame:
-    """List the stretches, from ``start`` up to ``end``, that hold a prefix shingle of a window."""
-    # Shingles are narrower only in items shorter than one, so there are very few widths.
-    widths = windows.agg(F.collect_set("width")).first()[0] or [1]
-    own_hashes = F.coalesce(
-        *(F.when(F.col("width") == n, _shingle_hashes(F.col("words"), n)) for n in widths)
-    )
-    members = windows.select(
+def _members(windows: DataFrame, shingle_words: int) -> DataFrame:
+    """List each window's ``shingle`` at every ``offset``."""
+    return windows.select(
         "window_id",
         "length",
+        "words",
         (F.col("shingles") - F.col("needed") + 1).alias("prefix_length"),
-        F.posexplode(own_hashes).alias("offset", "shingle"),
+        F.explode(positions(F.lit(0), F.col("shingles"))).alias("offset"),
+    ).withColumn("shingle", _shingle(F.col("words"), F.col("offset"), shingle_words))
+
+
+def _postings(texts: DataFrame, vocabulary: DataFrame, widths: list[int]) -> DataFrame:
+    """List the ``position`` of every ``shingle`` in the corpus that the benchmark may have too.
+
+    This is the only pass that splits every text. So that it also yields the ``n_words`` of them
+    all, each text gets one more row, with a null shingle.
+    """
+    no_shingle = F.lit(None).cast("bigint")
+
+    def hashed(words: Column) -> Column:
+        def of_width(width: int) -> Column:
+            starts = positions(F.lit(0), F.size(words) - width + 1)
+            return F.transform(starts, lambda at: _shingle(words, at, width))
+
+        lists, length = [F.array(no_shingle), *map(of_width, widths)], F.size(words)
+        return F.array(*(F.struct(length.alias("n_words"), one.alias("all")) for one in lists))
+
+    shingles = texts.select(*KEY, F.inline(let(_words("text"), hashed))).select(
+        *KEY, "n_words", F.posexplode("all").alias("position", "shingle")
     )
-    vocabulary = write_through(members.groupBy("shingle").agg(F.count("*").alias("in_windows")))
-    postings = write_through(_postings(texts, vocabulary, widths))
+    extra = texts.sparkSession.range(1, numPartitions=1).select(no_shingle)
+    return prefiltered(shingles, vocabulary.select("shingle").union(extra), ["shingle"])
 
-    rarity = postings.groupBy("shingle").agg(F.count("*").alias("in_corpus"))
+
+def _hands(members: DataFrame, vocabulary: DataFrame, sightings: DataFrame) -> DataFrame:
+    """List the prefix shingles that occur, with the ``offsets`` and ``signature`` of their hand."""
+    rarity = sightings.groupBy("shingle").agg(F.count("*").alias("in_corpus"))
     rarest_first = Window.partitionBy("window_id").orderBy("in_corpus", "in_windows", "offset")
-    prefixes = write_through(
+    return (
         lookup(members, vocabulary.join(rarity, "shingle", "left"), "shingle")
         .withColumn("rank", F.row_number().over(rarest_first))
-        .where("rank <= prefix_length AND in_corpus > 0")
-        .select("shingle", "window_id", "offset", "length")
+        .groupBy("window_id", "length", F.col("rank") % F.col("prefix_length"))
+        .agg(
+            F.min(F.struct("rank", "in_corpus", "shingle", "offset")).alias("rarest"),
+            F.sort_array(F.collect_list("offset")).alias("offsets"),
+            F.bit_xor(F.xxhash64("offset", "shingle")).alias("signature"),
+        )
+        .where("rarest.in_corpus > 0")
+        .select("window_id", "length", "rarest.shingle", "rarest.offset", "offsets", "signature")
     )
-    # The stretch must lie inside the document, which also rules out documents that are too short.
+
+
+def _stretches(sightings: DataFrame, hands: DataFrame) -> DataFrame:
+    """List the stretches that hold a prefix shingle where some window has it.
+
+    Windows of one shape point to the same stretch, so the size of the benchmark doesn't multiply
+    them. A stretch must lie inside its document, which also rules out documents that are too short.
+    """
+    shapes = hands.select("shingle", "offset", "length", "offsets").distinct()
     return (
-        lookup(prefiltered(postings, prefixes, ["shingle"]), prefixes, "shingle")
+        lookup(prefiltered(sightings, hands, ["shingle"]), shapes, "shingle")
         .withColumn("start", F.col("position") - F.col("offset"))
-        .withColumn("end", F.col("start") + F.col("length"))
-        .where((F.col("start") >= 0) & (F.col("end") <= F.col("n_words")))
+        .where("start >= 0 AND start + length <= n_words")
+        .select(*KEY, "n_words", "start", "length", "offsets")
+        .distinct()
+        .withColumn("segment", (F.col("start") / _SEGMENT_WORDS).cast("int"))
     )
 
 
-def _postings(texts: DataFrame, vocabulary: DataFrame, widths: list[int]) -> DataFrame:
-    """List the ``position`` of every ``shingle`` in the corpus that the benchmark may have too."""
+def _with_words(stretches: DataFrame, texts: DataFrame, window: int) -> DataFrame:
+    """Add the words ``seen`` in each stretch. Only the segments that hold one are shuffled."""
 
-    def hashed(words: Column) -> Column:
-        length = F.size(words).alias("n_words")
-        return F.array(*(F.struct(length, _shingle_hashes(words, n).alias("all")) for n in widths))
+    def cut(words: Column) -> Column:
+        def segment(start: Column) -> Column:
+            end = start + _SEGMENT_WORDS + window - 1
+            return stretch(words, start, F.least(end, F.size(words)))
 
-    shingles = texts.select(*KEY, F.inline(let(_words("text"), hashed))).select(
-        *KEY, "n_words", F.posexplode("all").alias("position", "shingle")
+        return F.transform(F.sequence(F.lit(0), F.size(words), F.lit(_SEGMENT_WORDS)), segment)
+
+    place = [*KEY, "segment"]
+    segments = prefiltered(texts, stretches, KEY).select(
+        *KEY, F.posexplode(let(_words("text"), cut)).alias("segment", "seen")
     )
-    return prefiltered(shingles, vocabulary, ["shingle"])
+    joined = lookup(stretches, prefiltered(segments, stretches, place), place, null_is_key=True)
+    return joined.withColumn("seen", F.slice("seen", F.col("start") % _SEGMENT_WORDS + 1, "length"))
 
 
-def _verified(candidates: DataFrame, texts: DataFrame, windows: DataFrame) -> DataFrame:
-    """Keep the candidates whose words really contain the needed shingles of their window."""
-    places = F.collect_set(F.struct("window_id", "start", "end")).alias("places")
-    suspects = write_through(candidates.groupBy(*KEY, "n_words").agg(places))
-    suspect_texts = prefiltered(texts, suspects, KEY)
+def _verified(
+    stretches: DataFrame, hands: DataFrame, windows: DataFrame, shingle_words: int
+) -> DataFrame:
+    """Pair stretches with the windows whose hand they hold, and compare those word by word."""
 
-    def stretches(words: Column) -> Column:
-        return F.transform(
-            "places", lambda at: at.withField("seen", stretch(words, at["start"], at["end"]))
-        )
+    def signed(so_far: Column, offset: Column) -> Column:
+        return so_far.bitwiseXOR(F.xxhash64(offset, _shingle(F.col("seen"), offset, shingle_words)))
 
     def same_shingle(offset: Column) -> Column:
         seen, wanted = (F.slice(words, offset + 1, F.col("width")) for words in ("seen", "words"))
         return seen == wanted
 
-    seen = lookup(suspect_texts, suspects, KEY, null_is_key=True).select(
-        *KEY, "n_words", F.inline(let(_words("text"), stretches))
-    )
+    signature = F.aggregate("offsets", F.lit(0).cast("bigint"), signed)
+    wanted = hands.select("window_id", "signature").join(windows, "window_id")
+    pairs = lookup(stretches.withColumn("signature", signature), wanted, ["length", "signature"])
     contained = F.size(F.filter(positions(F.lit(0), F.col("shingles")), same_shingle))
-    matches = lookup(seen, windows, "window_id").where(contained >= F.col("needed"))
-    return matches.select(*KEY, "n_words", "window_id", "start", "end")
+    return (
+        pairs.where(contained >= F.col("needed"))
+        .selectExpr(*KEY, "n_words", "window_id", "start", "start + length AS end")
+        .distinct()
+    )

@@ -1,7 +1,9 @@
 """Benchmark overlap against searching every window in plain Python."""
 
+import random
 import re
 from collections import defaultdict
+from operator import eq
 
 import pytest
 
@@ -87,6 +89,36 @@ def test_a_lower_containment_also_finds_edited_windows(spark):
     assert rows_of(clean, "doc_id") == [(3,)] and carries_clashes(clean)
 
 
+def test_a_long_text_of_four_different_words_is_searched_whole(spark):
+    def grid(length: int) -> str:
+        return " ".join(chance.choices("0123", k=length))
+
+    # Every stretch of the text shares its rarest shingle with hundreds of windows.
+    chance = random.Random(1)
+    items, rows = [(n, grid(100)) for n in range(1000)], [(1, grid(200_000)), (2, grid(20_000))]
+    docs, benchmark = documents(spark, rows), frame(spark, ITEMS, items)
+    found = rows_of(find_contamination(docs, benchmark), *COLUMNS)
+    assert found == searched(rows, items) and all(row[2] > 100 for row in found)
+
+
+@pytest.mark.parametrize("needed", [5, 8])
+def test_no_stretch_with_enough_shingles_in_place_is_missed(spark, needed):
+    chance = random.Random(needed)
+    text, items = chance.choices("abc", k=3000), [chance.choices("abc", k=13) for _ in range(150)]
+    shingles, hit, seen = windows(text, 4), set(), set()
+    for item_id, wanted in enumerate(windows(item, 4) for item in items):
+        for start, stretch in enumerate(windows(shingles, 10)):
+            if sum(map(eq, stretch, wanted)) >= needed:
+                hit.update(range(start, start + 13))
+                seen.add(item_id)
+
+    docs = documents(spark, [(1, " ".join(text))])
+    benchmark = frame(spark, ITEMS, enumerate(map(" ".join, items)))
+    [found] = find_contamination(docs, benchmark, containment=needed / 10).collect()
+    assert {n for span in found.hit_spans for n in range(*span)} == hit != set()
+    assert found.item_ids == sorted(seen)
+
+
 def test_empty_tables_give_no_hits(spark, no_docs):
     docs, items = documents(spark, [(1, "a b")]), frame(spark, ITEMS, [(1, "a b")])
     assert rows_of(find_contamination(docs, items.limit(0)), *COLUMNS) == [(1, 2, 0, [], False)]
