@@ -1,31 +1,47 @@
 """Finding near copies: fast similarity sketches, banding, and exact verification.
 
-Documents with the same shingles are first collapsed into one *node*. Nodes whose sketches agree
-in a band share a *bucket*. Only the connected groups matter, so a bucket is never expanded into
-its pairs. Its members are compared with one leader, and the few that are still apart after that
-are compared only where a rare shingle shows that they could be similar enough.
+Documents with the same shingles are first collapsed into one *node*. Nodes whose sketches agree in
+a band share a *bucket*, and buckets with members in common are gathered into a *crowd*. Only the
+connected groups matter, so no pairs are listed. A crowd's texts go to a task once, as a *tile*,
+where just enough links are verified to join its groups.
+
+A crowd too large for one tile is dealt out over several, and again for as long as that joins its
+groups. :mod:`auditframe.llm.crowds` finds the tiles in which those still apart could have a link.
 """
 
+import logging
+from collections.abc import Iterator
 from fractions import Fraction
 from functools import partial
-from itertools import pairwise
+from itertools import count, groupby, islice
+from operator import itemgetter
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from auditframe.llm.chunks import GOLDEN_GAMMA, Words, bounds_of, map_chunks, mixed
+from auditframe.llm.chunks import arrow_schema, as_lists, chunks_of, map_chunks
+from auditframe.llm.crowds import remaining_tiles
 from auditframe.llm.documents import KEY, keyed_texts, without
+from auditframe.llm.sketches import band_hashes, each_set, shingle_sets, spanning_links
 from auditframe.operators.graph import connected_components
 from auditframe.operators.joins import broadcast_if_small, lookup
 from auditframe.sources.scratch import write_through
 
-_SKETCHES = "doc_id bigint, text_hash int, n_shingles bigint, digest binary, buckets array<bigint>"
-_UNFILLED = np.iinfo(np.uint64).max
-_VALUE_BITS = 40
+_SKETCHES = (
+    "doc_id bigint, text_hash int, weight bigint, n_shingles bigint, digest binary, "
+    "buckets array<bigint>"
+)
+_SEARCHES = "texts int, screened bigint, verified bigint, ones array<bigint>, others array<bigint>"
+_SEARCHES_PER_BATCH = 256
+# A node weighs its text's bytes plus this, which bounds the number of short texts in a tile.
+_NODE_BYTES = 1024
+# So large a part of one tile of a crowd is repeated in all others, to tie their groups together.
+_ANCHOR_SHARE = 1 / 16
+
+_log = logging.getLogger(__name__)
 
 
 def find_near_duplicates(
@@ -34,34 +50,38 @@ def find_near_duplicates(
     threshold: float = 0.8,
     bands: int = 40,
     band_width: int = 6,
+    tile_bytes: int = 24 << 20,
 ) -> DataFrame:
     """Group documents whose shingle sets have a Jaccard similarity of ``threshold`` or more.
 
     A shingle is ``shingle_words`` words with A to Z in lower case, or all words of a shorter text,
     held as a 64-bit hash. Every link is confirmed on the full sets. A pair of similarity s is
     missed with a probability of about ``(1 - s ** band_width) ** bands``: by default 5 in a million
-    at 0.8, and 6 in a billion at 0.85. Narrow the bands for a lower threshold.
+    at 0.8, and 6 in a billion at 0.85. A crowd that is banded again adds one in a million. Narrow
+    the bands for a lower threshold. A task compares about ``tile_bytes`` of text at a time.
 
     Returns for every row its key, ``n_shingles``, ``component_id``, the smallest ``doc_id`` that
     links lead to, and ``kept``, which is true if that is its own. Null and wordless texts, and rows
-    without an id, are linked with nothing and kept. Repeated rows get the same answer. Other
-    columns are ignored, and an empty table gives no rows.
+    without an id, are linked with nothing and kept. Very long texts are compared whole, even if
+    they overfill a tile. Repeated rows get the same answer. Other columns are ignored, and an empty
+    table gives no rows.
     """
-    if not 0 < threshold <= 1 or min(shingle_words, bands, band_width) < 1:
+    if not 0 < threshold <= 1 or min(shingle_words, bands, band_width, tile_bytes) < 1:
         raise ValueError("the threshold must be in (0, 1], and all sizes positive")
     texts = keyed_texts(docs)
+    weighed = texts.withColumn("weight", F.octet_length("text").cast("bigint") + _NODE_BYTES)
     sketch = partial(_sketch_chunk, shingle_words, bands, band_width)
-    sketches = write_through(map_chunks(texts, sketch, _SKETCHES))
+    sketches = write_through(map_chunks(weighed, sketch, _SKETCHES))
 
     comparable = F.isnotnull("doc_id") & (F.col("n_shingles") > 0)
     nodes = write_through(
         sketches.where(comparable)
         .groupBy("digest")
-        .agg(F.min(F.struct(*KEY, "buckets")).alias("first"))
+        .agg(F.min(F.struct(*KEY, "weight", "n_shingles", "buckets")).alias("first"))
         .select("digest", "first.*", F.monotonically_increasing_id().alias("node"))
     )
-    similarity = _Similarity(shingle_words, Fraction(str(threshold)).limit_denominator(10**6))
-    linked = nodes.join(_components(nodes, texts, similarity), "node", "left")
+    exact = Fraction(str(threshold)).limit_denominator(10**6)
+    linked = nodes.join(_components(nodes, texts, shingle_words, exact, tile_bytes), "node", "left")
     linked = linked.select("digest", "doc_id", F.coalesce("component", "node").alias("component"))
     smallest = linked.groupBy("component").agg(F.min("doc_id").alias("component_id"))
     groups = lookup(linked, smallest, "component").select("digest", "component_id")
@@ -80,165 +100,127 @@ def drop_near_duplicates(docs: DataFrame, **options) -> DataFrame:
     return without(docs, find_near_duplicates(docs, **options).where(~F.col("kept")))
 
 
-def similarity_sketches(shingles: np.ndarray, sizes: np.ndarray, bins: int) -> np.ndarray:
-    """Sketch sets of the given ``sizes`` as Dahlgaard, Knudsen and Thorup (2017) describe.
-
-    In each sweep, every shingle falls into one bin with a value above all of earlier sweeps, and
-    bins keep their smallest value. A set is done once its bins are full, a large one after a single
-    sweep. The first ``bins`` sweeps choose bins by hash; the next take the bins in turn, which
-    fills them for certain. Two sketches agree in a bin as often as the sets' similarity says.
-    """
-    sketches = np.full((len(sizes), bins), _UNFILLED)
-    active = np.flatnonzero(sizes)
-    for sweep in range(2 * bins):
-        if not len(active):
-            break
-        hashes = mixed(shingles + np.uint64(GOLDEN_GAMMA * (sweep + 1) % 2**64))
-        chosen = (hashes >> _VALUE_BITS).astype(np.int64) % bins if sweep < bins else sweep - bins
-        values = hashes & np.uint64(2**_VALUE_BITS - 1) | np.uint64(sweep << _VALUE_BITS)
-        np.minimum.at(sketches.ravel(), np.repeat(active * bins, sizes[active]) + chosen, values)
-        unfilled = sketches[active].max(axis=1) == _UNFILLED
-        shingles, active = shingles[np.repeat(unfilled, sizes[active])], active[unfilled]
-    return sketches
-
-
-def _shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    return Words.of(pc.ascii_lower(texts)).shingle_sets(width)
-
-
-def _each_set(shingles: np.ndarray, sizes: np.ndarray) -> list[np.ndarray]:
-    return [shingles[start:end] for start, end in pairwise(bounds_of(sizes).tolist())]
-
-
 def _sketch_chunk(width: int, bands: int, band_width: int, chunk: pa.RecordBatch) -> dict:
-    shingles, sizes = _shingle_sets(chunk["text"], width)
-    sketches = similarity_sketches(shingles, sizes, bands * band_width)
-    buckets = np.arange(bands, dtype=np.uint64)
-    for offset in range(band_width):
-        buckets = mixed(buckets) + sketches[:, offset::band_width]
-    offsets = np.arange(len(sizes) + 1) * bands
-    return {name: chunk[name] for name in KEY} | {
+    shingles, sizes = shingle_sets(chunk["text"], width)
+    return {name: chunk[name] for name in (*KEY, "weight")} | {
         "n_shingles": sizes,
-        "digest": [xxhash.xxh3_128_digest(one) for one in _each_set(shingles, sizes)],
-        "buckets": pa.ListArray.from_arrays(offsets, buckets.ravel().view(np.int64)),
-    }
-
-
-class _Similarity:
-    """The exact test for a link, and the exact filter for pairs that could pass it."""
-
-    def __init__(self, width: int, threshold: Fraction):
-        self._width, self._threshold = width, threshold
-
-    def reached(self, overlap: Column, size: Column, other_size: Column) -> Column:
-        """Tell whether sets of these sizes are similar enough if they share ``overlap``."""
-        union = size + other_size - overlap
-        return overlap * self._threshold.denominator >= union * self._threshold.numerator
-
-    def links(self, pairs: DataFrame, texts: DataFrame) -> DataFrame:
-        """Keep the pairs of ``node`` and ``other`` that are similar on their full sets."""
-        # A text is half the size of its hashed shingles, so it is the texts that are joined.
-        both = lookup(lookup(pairs, texts, "node"), texts.toDF("other", "other_text"), "other")
-        columns = "node bigint, other bigint, size bigint, other_size bigint, overlap bigint"
-        compared = map_chunks(both, partial(_compare_chunk, self._width), columns)
-        similar = self.reached(F.col("overlap"), F.col("size"), F.col("other_size"))
-        return write_through(compared.where(similar).select("node", "other"))
-
-    def possible_pairs(self, texts: DataFrame) -> DataFrame:
-        """Pair the nodes of different ``component`` that pass a prefix and a positional filter.
-
-        With all sets ordered rarest first, two of them overlap by no more than what is left of
-        either from their first common shingle on. What makes an outlier of a large family differ
-        is rare, so it runs out before it reaches the shingles that the whole family has.
-        """
-        columns = "node bigint, component bigint, size bigint, shingle bigint"
-        shingles = write_through(map_chunks(texts, partial(_list_chunk, self._width), columns))
-        shared = shingles.groupBy("shingle").count().where("count > 1")
-        commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "shingle")
-        left, size = F.col("left"), F.col("size")
-        prefixes = write_through(
-            lookup(shingles, shared, "shingle")
-            .withColumn("left", F.row_number().over(commonest_first).cast("bigint"))
-            .where(self.reached(left, size, left))
-            .drop("count")
-        )
-
-        # Members of a shingle's largest component need no pairs among themselves.
-        holders = prefixes.groupBy("shingle", "component").agg(
-            F.count("*").alias("members"), F.min("size").alias("size")
-        )
-        crowds = holders.groupBy("shingle").agg(
-            F.max(F.struct("members", "component"))["component"].alias("largest"),
-            F.min("size").alias("least_size"),
-        )
-        outsiders = lookup(prefixes, crowds, "shingle").where(
-            (F.col("component") != F.col("largest")) & self.reached(left, size, F.col("least_size"))
-        )
-        others = prefixes.selectExpr("shingle", "struct(node, component, size, left) AS other")
-        other = F.col("other")
-        pairs = outsiders.join(others, "shingle").where(
-            (F.col("component") != other["component"])
-            & self.reached(F.least(left, other["left"]), size, other["size"])
-        )
-        ends = F.least("node", "other.node"), F.greatest("node", "other.node")
-        return pairs.select(*ends).toDF("node", "other").distinct()
-
-
-def _compare_chunk(width: int, chunk: pa.RecordBatch) -> dict:
-    texts = pa.concat_arrays([chunk["text"], chunk["other_text"]]).dictionary_encode()
-    shingles, sizes = _shingle_sets(texts.dictionary, width)
-    sets, (ones, others) = _each_set(shingles, sizes), texts.indices.to_numpy().reshape(2, -1)
-    return {
-        "node": chunk["node"],
-        "other": chunk["other"],
-        "size": sizes[ones],
-        "other_size": sizes[others],
-        "overlap": [
-            len(np.intersect1d(sets[one], sets[other], assume_unique=True))
-            for one, other in zip(ones, others)
-        ],
+        "digest": [xxhash.xxh3_128_digest(one) for one in each_set(shingles, sizes)],
+        "buckets": as_lists(band_hashes(shingles, sizes, bands, band_width)),
     }
 
 
-def _list_chunk(width: int, chunk: pa.RecordBatch) -> dict:
-    shingles, sizes = _shingle_sets(chunk["text"], width)
-    owners = {name: np.repeat(chunk[name].to_numpy(), sizes) for name in ("node", "component")}
-    return owners | {"size": np.repeat(sizes, sizes), "shingle": shingles.view(np.int64)}
-
-
-def _components(nodes: DataFrame, all_texts: DataFrame, similarity: _Similarity) -> DataFrame:
+def _components(
+    nodes: DataFrame, all_texts: DataFrame, width: int, threshold: Fraction, tile_bytes: int
+) -> DataFrame:
     """Give every ``node`` that has a link its ``component``."""
-    members = _bucket_members(nodes)
+    members = write_through(_crowd_members(nodes, tile_bytes))
     candidates = write_through(nodes.join(members, "node", "left_semi").select(*KEY, "node"))
     texts = all_texts.join(broadcast_if_small(candidates, candidates.count()), list(KEY))
     texts = write_through(texts.select("node", "text").dropDuplicates(["node"]))
 
-    followers = members.where("node <> leader")
-    pairs = followers.selectExpr("node", "leader AS other").distinct()
-    components = write_through(connected_components(similarity.links(pairs, texts)))
+    def joined(components: DataFrame, seats: DataFrame) -> DataFrame:
+        links = _links(lookup(seats, texts, "node"), width, threshold)
+        return write_through(connected_components(components.union(links)))
+
+    components = members.select("node", "component").limit(0)
+    for deal in count():
+        components = joined(components, _dealt(members.where("is_due"), deal))
+        members = write_through(_still_divided(members.where("tiles > 1"), components, tile_bytes))
+        left, due = members.agg(F.count("*"), F.count_if("is_due")).first()
+        if not left:
+            return components
+        if not due:
+            return joined(components, remaining_tiles(members, texts, width, threshold, tile_bytes))
+
 
-    # A bucket is settled if all that follow its leader have ended up together.
-    placed = followers.join(components, "node", "left").select(
-        "bucket", "node", F.coalesce("component", "node").alias("component")
+def _crowd_members(nodes: DataFrame, tile_bytes: int) -> DataFrame:
+    """List each ``crowd`` with the number of its ``tiles`` and every ``node`` in it.
+
+    A node ranks by how full its buckets are. The highest rank is passed from nodes to buckets, back
+    and forth again, and then names the bucket's crowd. So a family gathers around its most typical
+    member, while chance collisions cannot chain all of a corpus together. Every bucket lies within
+    one crowd, and few nodes are in several.
+    """
+    rank, of_node = F.col("rank"), Window.partitionBy("node")
+
+    def best_in_bucket(entries: DataFrame, value: str) -> DataFrame:
+        best = entries.groupBy("bucket").agg(F.max(value).alias("best"))
+        return lookup(entries.drop("best"), best, "bucket")
+
+    entries = nodes.select("node", F.explode("buckets").alias("bucket"))
+    shared = entries.groupBy("bucket").count().where("count > 1")
+    company = (F.sum("count").over(of_node) + F.xxhash64("node") / 2.0**64).alias("rank")
+    entries = write_through(lookup(entries, shared, "bucket").select("bucket", "node", company))
+    entries = best_in_bucket(entries, "rank").withColumn("best", F.max("best").over(of_node))
+    members = write_through(
+        best_in_bucket(write_through(entries), "best")
+        .select(F.xxhash64("best").alias("crowd"), "node", "rank")
+        .distinct()
+        .join(nodes.select("node", "weight", "n_shingles"), "node")
+    )
+    crowds = members.groupBy("crowd").agg(
+        F.ceil(F.sum("weight") / tile_bytes).alias("tiles"),
+        F.count("*").alias("groups"),
+        F.max(rank).alias("best"),
     )
-    divided = placed.groupBy("bucket").agg((F.min("component") < F.max("component")).alias("open"))
-    unsettled = lookup(placed, divided.where(F.col("open")), "bucket", "left_semi")
-    unsettled = texts.join(unsettled.select("node", "component").distinct(), "node")
-    links = similarity.links(similarity.possible_pairs(unsettled), texts)
-    return components if links.isEmpty() else connected_components(components.union(links))
+    start = {"component": F.col("node"), "is_head": rank == F.col("best"), "is_due": F.lit(True)}
+    return lookup(members, crowds, "crowd").withColumns(start).drop("rank", "best")
 
 
-def _bucket_members(nodes: DataFrame) -> DataFrame:
-    """List each ``bucket`` of two or more with every ``node`` in it and its ``leader``.
+def _dealt(members: DataFrame, deal: int) -> DataFrame:
+    """Seat each member at a random ``tile`` of its crowd, but the head and a few anchors at all."""
+    lot = (F.xxhash64(F.lit(deal), "node") / 2.0**64 + 0.5) * F.col("tiles")
+    everywhere = F.sequence(F.lit(0), F.col("tiles") - 1)
+    seats = F.when(F.col("is_head") | (lot < _ANCHOR_SHARE), everywhere)
+    seated = members.withColumn("seat", F.explode(seats.otherwise(F.array(F.floor(lot)))))
+    return seated.select(F.xxhash64("crowd", "seat").alias("tile"), "node", "component")
 
-    The leader is the member whose buckets are fullest. In a family of edited copies that is the
-    one nearest to the original, to which most of the others link.
+
+def _still_divided(members: DataFrame, components: DataFrame, tile_bytes: int) -> DataFrame:
+    """Keep the crowds of several groups; a member outside the heaviest group ``is_outsider``.
+
+    Another deal ``is_due`` if the last one joined a tenth of the groups and left many outsiders.
     """
-    members = nodes.select("node", F.explode("buckets").alias("bucket"))
-    shared = members.groupBy("bucket").count().where("count > 1")
-    company = F.sum("count").over(Window.partitionBy("node")).alias("company")
-    members = write_through(lookup(members, shared, "bucket").select("bucket", "node", company))
-    leaders = members.groupBy("bucket").agg(
-        F.max(F.struct("company", "node"))["node"].alias("leader")
+    placed = members.drop("component").join(components, "node", "left")
+    placed = write_through(placed.withColumn("component", F.coalesce("component", "node")))
+    groups = placed.groupBy("crowd", "component").agg(F.sum("weight").alias("weight"))
+    crowds = groups.groupBy("crowd").agg(
+        F.count("*").alias("left"),
+        F.max(F.struct("weight", "component"))["component"].alias("heaviest"),
+        (F.sum("weight") - F.max("weight")).alias("outside"),
     )
-    return write_through(lookup(members, leaders, "bucket").drop("company"))
+    state = {
+        "is_outsider": F.col("component") != F.col("heaviest"),
+        "is_due": (F.col("left") <= 0.9 * F.col("groups")) & (F.col("outside") > tile_bytes),
+        "groups": F.col("left"),
+    }
+    divided = lookup(placed, crowds.where("left > 1"), "crowd")
+    return divided.withColumns(state).drop("left", "heaviest", "outside")
+
+
+def _links(seated: DataFrame, width: int, threshold: Fraction) -> DataFrame:
+    """Search each ``tile``, and return the pairs of components that were found to be linked."""
+    tiles = seated.select("tile", "component", "text").repartition("tile")
+    search = partial(_search_tiles, width, threshold, arrow_schema(_SEARCHES))
+    searches = write_through(tiles.sortWithinPartitions("tile").mapInArrow(search, _SEARCHES))
+    if _log.isEnabledFor(logging.INFO):
+        effort = searches.groupBy().sum("texts", "screened", "verified").fillna(0).first()
+        _log.info("%d texts dealt, %d pairs screened, %d verified", *effort)
+    return searches.select(F.inline(F.arrays_zip("ones", "others")))
+
+
+def _search_tiles(
+    width: int, threshold: Fraction, schema: pa.Schema, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    def seats(chunk: pa.RecordBatch) -> Iterator[tuple]:
+        sets = each_set(*shingle_sets(chunk["text"], width))
+        return zip(chunk["tile"].to_pylist(), chunk["component"].to_pylist(), sets)
+
+    def searched(tile: Iterator[tuple]) -> dict:
+        _, groups, sets = zip(*tile)
+        return spanning_links(list(sets), np.array(groups), threshold) | {"texts": len(sets)}
+
+    rows = (seat for chunk in chunks_of(batches) for seat in seats(chunk))
+    searches = (searched(tile) for _, tile in groupby(rows, itemgetter(0)))
+    while held := list(islice(searches, _SEARCHES_PER_BATCH)):
+        yield pa.RecordBatch.from_pylist(held, schema)

@@ -32,6 +32,16 @@ def edited(text: str, seed: object, changes: int) -> str:
     return " ".join(parts)
 
 
+def templated(count: int, values: int, slots: int = 40, template: object = "form") -> list[str]:
+    """Fill every seventh of 300 words, up to ``slots`` of them, with one of a few ``values``."""
+    chance, pages = random.Random(f"{template} {values}"), []
+    parts, answers = words(prose(template, 300)), [f"answer{n}" for n in range(values)]
+    for _ in range(count):
+        parts[3 : 7 * slots : 7] = chance.choices(answers, k=slots)
+        pages.append(" ".join(parts))
+    return pages
+
+
 def odd_corpus() -> list[tuple]:
     """Return ids and texts with nulls, repeats, ties, odd white space and a very long text."""
     footer, passage = "Étude of the Ministry of Silly Walks", prose("passage", 60, 25)

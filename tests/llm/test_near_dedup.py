@@ -1,15 +1,17 @@
 """Near-copy groups against comparing all pairs, and the sketch against its promises."""
 
-from itertools import combinations
+import logging
+import random
+from collections import Counter, defaultdict
+from fractions import Fraction
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from auditframe.llm.near_dedup import (
-    drop_near_duplicates,
-    find_near_duplicates,
-    similarity_sketches,
-)
+from auditframe.llm import near_dedup
+from auditframe.llm.near_dedup import drop_near_duplicates, find_near_duplicates
+from auditframe.llm.sketches import each_set, shingle_sets, similarity_sketches, spanning_links
 from auditframe.operators import joins
 from tests.llm.corpus import (
     carries_clashes,
@@ -17,6 +19,7 @@ from tests.llm.corpus import (
     edited,
     lower_ascii,
     prose,
+    templated,
     windows,
     with_clashes,
     words,
@@ -29,12 +32,14 @@ COLUMNS = ("doc_id", "n_shingles", "component_id", "kept")
 def grouped(rows, width: int) -> list[tuple]:
     texts = [words(lower_ascii(text)) for _, text in rows]
     sets = [set(windows(text, min(width, len(text)))) if text else set() for text in texts]
-    comparable = [n for n, (doc_id, _) in enumerate(rows) if doc_id is not None and sets[n]]
-    links = [
-        (one, other)
-        for one, other in combinations(comparable, 2)
-        if 9 * len(sets[one] & sets[other]) >= 4 * (len(sets[one]) + len(sets[other]))
-    ]
+    holders, overlaps = defaultdict(list), np.zeros((len(rows), len(rows)), np.int32)
+    for n, (doc_id, _) in enumerate(rows):
+        for shingle in sets[n] if doc_id is not None else ():
+            holders[shingle].append(n)
+    for members, shingles in Counter(map(tuple, holders.values())).items():
+        overlaps[np.ix_(members, members)] += shingles
+    sizes = np.array([max(len(shingles), 1) for shingles in sets])
+    links = np.argwhere(np.triu(9 * overlaps >= 4 * np.add.outer(sizes, sizes), 1)).tolist()
     labels = [doc_id for doc_id, _ in rows]
     while any(labels[one] != labels[other] for one, other in links):
         for one, other in links:
@@ -51,7 +56,8 @@ def test_odd_rows_are_grouped_as_all_pairs_would_be(odd_docs, odd_rows, width):
     assert rows_of(found, *COLUMNS) == grouped(odd_rows, width)
 
 
-def test_families_chains_and_pairs_on_the_threshold_lose_no_link(spark, monkeypatch):
+@pytest.mark.parametrize("tile_bytes", [1 << 24, 40_000])
+def test_families_chains_and_pairs_on_the_threshold_lose_no_link(spark, monkeypatch, tile_bytes):
     monkeypatch.setattr(joins, "MAX_BROADCAST_ROWS", 0)
     original = prose("family", 150)
     texts = [edited(original, n, n % 19) for n in range(300)]
@@ -66,11 +72,51 @@ def test_families_chains_and_pairs_on_the_threshold_lose_no_link(spark, monkeypa
 
     rows = [(n * 7919 % 1009, text) for n, text in enumerate(texts)]
     expected = grouped(rows, 2)
-    assert rows_of(find_near_duplicates(documents(spark, rows), 2), *COLUMNS) == expected
+    found = find_near_duplicates(documents(spark, rows), 2, tile_bytes=tile_bytes)
+    assert rows_of(found, *COLUMNS) == expected
     whole, on_threshold, below = ({row[0]: row[2] for row in expected}[n] for n, _ in rows[-3:])
     assert whole == on_threshold != below
 
 
+def effort_of(spark, caplog, texts: list[str], tile_bytes: int) -> list[int]:
+    """Check the groups; return how many texts were dealt, and pairs screened and verified."""
+    rows = list(enumerate(texts))
+    with caplog.at_level(logging.INFO, near_dedup.__name__):
+        found = find_near_duplicates(documents(spark, rows), 2, tile_bytes=tile_bytes)
+    assert rows_of(found, *COLUMNS) == grouped(rows, 2)
+    return np.sum([record.args for record in caplog.records], axis=0).tolist()
+
+
+def test_pages_of_a_template_with_three_answers_are_searched_in_blocks(spark, caplog):
+    dealt, _, verified = effort_of(spark, caplog, templated(1600, 3), tile_bytes=2_000_000)
+    assert dealt < 10 * 1600 and verified < 0.01 * 1600 * 1599 / 2
+
+
+def test_pages_of_a_template_with_many_answers_are_parted_by_a_second_banding(spark, caplog):
+    def blend(page: str, other: str, slots: int) -> str:
+        parts = words(page)
+        for slot in random.Random(page).sample(range(3, 280, 7), slots):
+            parts[slot] = words(other)[slot]
+        return " ".join(parts)
+
+    # Sixteen changed slots are the most that a link can bear. A page without answers has only the
+    # core, and pages with few answers are linked through it.
+    pages, blank = templated(2400, 30), prose("form", 300)
+    pages += [blend(pages[n], pages[-n], 16 + n % 2) for n in range(1, 300)]
+    pages += [blend(blank, pages[n], n) for n in range(20)]
+    dealt, screened, _ = effort_of(spark, caplog, pages, tile_bytes=150_000)
+    assert dealt < 10 * len(pages) and screened < 0.1 * len(pages) ** 2 / 2
+
+
+def test_the_share_of_pairs_verified_falls_as_a_family_grows():
+    shares = []
+    for size in (1600, 3200, 6400):
+        sets = each_set(*shingle_sets(pa.array(templated(size, 3)), 2))
+        found = spanning_links(sets, np.arange(size), Fraction(4, 5))
+        shares.append(found["verified"] / (size * (size - 1) / 2))
+    assert 0.01 > shares[0] > shares[1] > shares[2]
+
+
 def test_dropping_keeps_the_smallest_id_with_its_columns(spark):
     text = prose(1, 200)
     rows = [(3, text), (2, edited(text, 1, 1)), (5, text.replace("the", "THE"))]
