@@ -84,27 +84,27 @@ the MPL was not distributed with this file, You can obtain one at https://mozill
 """,
 }
 
-# The canonical_sha256 that a scan reports for the published text of long licences. The second of a
-# pair is without the appendix on how to apply it. Scan them again if the canonical form changes.
+# What read_licenses() reports for the published texts of long licences, which Debian keeps in
+# /usr/share/common-licenses. The second of a pair is without the appendix on how to apply it.
 DIGESTS = {
     "f60f8d2e92e99fe178d9276783a2fd857f8a3f6edf37446a099e0483cebce6d2": "Apache-2.0",
     "e5973be2bfbeb124ea99d765ba259a425d123f4b33b3acb078ceb3a802d757fa": "Apache-2.0",
     "2132d310533b586537ad67cc28b2334fc533ec4cf489177ae01f89954523c1de": "CC0-1.0",
-    "14e38fe255b8c3b46e4ef8f98d5e1b93ab1b52177615c0853879e38309be705c": "GFDL-1.2",
-    "c956c133b63da8eb5d66d4eadf1d9bc9c7adbdb4faaa4d86fa7deb7864c519c4": "GFDL-1.3",
-    "841e66f7614bf678ee540fc193654edc5fe67379e7645340d6e08b56e246b926": "GPL-1.0",
-    "b22d0014afa3d8206ec00cbd7a0f9e8e23f9791a5f46503216030214cb375911": "GPL-1.0",
-    "5fc8d1eb79e6808272a01e6e9ae6b8d734050881e58db56a51c96db3926d9367": "GPL-2.0",
-    "3f4f55ef8c3c9732171ec35fe19de593a34a9657aabe4e69a32242e85e18b370": "GPL-2.0",
-    "641b2023c60a052ec3762c30d16f4e5f507e697afdb8891519fab474289672d6": "GPL-3.0",
-    "577fbeaa5dac15b3d2f639357a087558475ef8b565b6461cbecbcf96d1d8c8e0": "GPL-3.0",
-    "9c605ac1baafe7fecfa5992647a430501a3e1d758205af8d28443f7b487d6cd4": "LGPL-2.0",
-    "8e47f47c0d29da672548a42b493f9daa7feda94b5e786242cf6886d175bd5674": "LGPL-2.0",
-    "c3eb20dce867ac44c490f1c9e22a60be1d3e3d7a14e446559b536ed01e99edce": "LGPL-2.1",
-    "0ee3efb78dfadae0e3b326d8c0d94336441c1fe32fbd6fbdbc4e4e87750bb6d9": "LGPL-2.1",
-    "a998df015deafedebb3ccb9677c0a7656a455b5b9aac95fb4356cdc13ef54d98": "LGPL-3.0",
-    "d2c0620f3da5f8181335afc3fb633b9e18cb7d6c146a4a0864cd484228aebabf": "MPL-1.1",
-    "8634c42508452655a2ebcde0805ce2f94498dba6c0d3d4c998a10575633b395d": "MPL-2.0",
+    "15302aa3de165e6564aa1b9f22aa4465e296e6237ad1a2c207721e82e4f1833e": "GFDL-1.2",
+    "89eb0715fec0c5a62277c6d749b29dcf027053008702648fc6a8326928f8b249": "GFDL-1.3",
+    "3ff6a093a326ba70f411ea023b221f6e14b2da206c13f7265a16506d3eace647": "GPL-1.0",
+    "142d2335ee75a7e283ff4c5e3fe374412e97cc8bc946ecef889bd1cb3b206c25": "GPL-1.0",
+    "47c9c49ddea79a11c79a8f67c1d5855e911e08969b7a67b3099181bcc0f23aa0": "GPL-2.0",
+    "c2d962c26115c51123a5a0bb2f54d836345179b068d2706a8e914aa1b1a7f947": "GPL-2.0",
+    "9100ccdf00941d507476d6b5990a573ceefd36efe244824961a7b74ee7591e57": "GPL-3.0",
+    "b2e741f0e6a6ae85816b4a68089b3600915ad316ac1117b58f20370df81b1013": "GPL-3.0",
+    "ad3b1ffee7a288a6f222a75da6a851e9de59c336e15cefec7b8710f8f9b0033a": "LGPL-2.0",
+    "83e563491313b95b9557de2867c7f720510d7e5edafabc7035d5e4f076858e8d": "LGPL-2.0",
+    "30326623aa05837b66b6d3c3075816a3e8e6bdd081758ec41f8b58cb8eb19cbf": "LGPL-2.1",
+    "970cef92b6fb7ea95886106ca24e9793c9e52462579ffc0260e7c2563812259b": "LGPL-2.1",
+    "fe9af09e09aa95ccd601098e1891256124cbaa2f52ca5fb376421b114ffa755d": "LGPL-3.0",
+    "ac535ac0db82cd22c627742f3a3cb75cf92a0d063003ba384a5cec7a897bc68e": "MPL-1.1",
+    "109e98b5c8d18f89f7c814ef410ffa41a88d14da2516c78c71235118b64964db": "MPL-2.0",
 }
 
 # What licences are called, besides by their identifier.

@@ -1,45 +1,19 @@
 """Recognising licences by the digest of their canonical form."""
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditframe.functions.values import first_label
 from auditframe.llm.documents import KEY, keyed_texts
-from auditframe.llm.expressions import evaluated_once, let, lines_of
+from auditframe.llm.expressions import evaluated_once
 from auditframe.llm.known_licenses import CATEGORIES, DIGESTS, known_texts
+from auditframe.llm.license_forms import canonical_digests
 from auditframe.operators.joins import broadcast_if_small, lookup
 from auditframe.sources.scratch import write_through
 from auditframe.sources.tables import inline_table
 
-# Spellings that mean the same in a licence, as they look without spaces and punctuation.
-_EQUIVALENTS = {
-    "&": "and",
-    "acknowledgement": "acknowledgment",
-    "analyse": "analyze",
-    "authoris": "authoriz",
-    "centre": "center",
-    "copyrightowner": "copyrightholder",
-    "favour": "favor",
-    "fulfill": "fulfil",
-    "https": "http",
-    "isation": "ization",
-    "judgement": "judgment",
-    "licenc": "licens",
-    "programme": "program",
-    "recognis": "recogniz",
-    "whilst": "while",
-    "wilful": "willful",
-}
-
-# A line of a licence can begin with the word too, so a mark, a year or a placeholder must follow.
-_COPYRIGHT_LINE = (
-    r"^[^\p{L}\p{N}(©]*+"
-    r"(copyright[\s:]*+(\(c\)|©|\d|[<\[{])|(\(c\)|©)\s*+(\d|copyright)|all rights reserved\W*+$)"
-)
-# The number of a list item, or anything that is neither a letter nor a digit.
-_LAYOUT = r"^\W*+(\d\d?|[a-h])[.)]\s|[^\p{L}\p{N}&]++"
+# What follows this line in a published licence is advice on applying it, which copies may omit.
+_END_OF_TERMS = "END OF TERMS AND CONDITIONS"
 
 
 def builtin_licenses(spark: SparkSession) -> DataFrame:
@@ -49,28 +23,43 @@ def builtin_licenses(spark: SparkSession) -> DataFrame:
     return inline_table(spark, rows, "license_id string, text string, canonical_sha256 string")
 
 
+def read_licenses(spark: SparkSession, folder: str) -> DataFrame:
+    """Make a catalogue of a folder's text files, each named ``<license_id>`` or with ``.txt``.
+
+    Returns each ``license_id`` with its ``canonical_sha256``, and a second without its appendix.
+    """
+    name = F.regexp_replace(F.col("_metadata.file_name"), r"\.txt$", "").alias("license_id")
+    terms = F.split("value", f"(?<={_END_OF_TERMS})", 2)[0]
+    files = spark.read.text(folder, wholetext=True)
+    digests = _digests(files.select(name, F.explode(F.array("value", terms)).alias("text")))
+    return digests.select("license_id", F.lower(F.hex("digest")).alias("canonical_sha256"))
+
+
 def scan_licenses(docs: DataFrame, known: DataFrame | None = None) -> DataFrame:
     """Look up each whole text, and each whole line, among ``known`` (``license_id``, ``text``).
 
-    Both sides ignore letter case, white space, punctuation, list numbers, copyright lines and
-    variant spellings. Any other change, even of one word, makes a different text, so a licence with
-    an added clause is never taken for the original. Lines are looked up because a notice such as
-    "Released under the MIT License" stands alone within a longer text. Instead of its text, a row
-    of ``known`` may give the ``canonical_sha256`` that an earlier scan reported for that text.
+    Both sides ignore letter case, white space, punctuation, list numbers, variant spellings,
+    copyright statements, and the holder's name where a licence has a place for it. A statement ends
+    with its line or sentence, or at the first word that speaks of terms. Any other change, even of
+    one word, makes a different text, so a licence with an added clause is not taken for the
+    original. Lines are looked up because a notice such as "Released under the MIT License" stands
+    alone within a longer text. Instead of its text, a row of ``known`` may give the
+    ``canonical_sha256`` that :func:`read_licenses` or an earlier scan reported for that text.
 
     Returns for every row its key, its ``canonical_sha256``, the sorted ``licenses`` found,
-    ``is_license_text`` if the whole text matched, ``claims_copyright`` if it has a copyright line,
+    ``is_license_text`` if the whole text matched, ``claims_copyright`` if it has a statement,
     and a ``category``: that of its strictest licence (``other`` for one of no known kind), or else
     ``reserved`` or ``unknown``.
 
-    Null and empty texts match nothing, on either side. Each row is judged by its own text, with or
-    without an id, and repeated rows get the same answer. Other columns are ignored, and an empty
-    table gives no rows.
+    Null and empty texts match nothing, on either side, and very long ones are read to their last
+    line. Each row is judged by its own text, with or without an id, and repeated rows get the same
+    answer. Other columns are ignored, and an empty table gives no rows.
     """
     known = builtin_licenses(docs.sparkSession) if known is None else known
     digests = write_through(_digests(known))
     digests = broadcast_if_small(digests, digests.count())
-    forms = write_through(keyed_texts(docs).select(*KEY, evaluated_once(_canonical(F.col("text")))))
+    form = evaluated_once(canonical_digests(F.col("text")))
+    forms = write_through(keyed_texts(docs).select(*KEY, form))
 
     # The whole text is passage 0, and its lines follow.
     passages = F.posexplode(F.array_prepend("lines", F.col("digest"))).alias("passage", "digest")
@@ -94,34 +83,13 @@ def _digests(known: DataFrame) -> DataFrame:
         F.col(name) if name in known.columns else F.lit(None).cast("string")
         for name in ("text", "canonical_sha256")
     )
-    forms = known.select("license_id", stated.alias("stated"), evaluated_once(_canonical(text)))
+    form = evaluated_once(canonical_digests(text))
+    forms = known.select("license_id", stated.alias("stated"), form)
     digests = forms.select("license_id", F.coalesce(F.unhex("stated"), "digest").alias("digest"))
     blank = F.unhex(F.sha2(F.lit(""), 256))
     return digests.where(F.isnotnull("license_id") & (F.col("digest") != blank)).distinct()
 
 
-def _canonical(text: Column) -> Column:
-    """Return the ``digest`` of a text, those of its ``lines``, and if it ``claims_copyright``."""
-
-    def squeezed(line: Column) -> Column:
-        return F.when(~line.rlike(_COPYRIGHT_LINE), F.regexp_replace(line, _LAYOUT, ""))
-
-    def digest(form: Column) -> Column:
-        def respelled(so_far: Column, spellings: tuple[str, str]) -> Column:
-            return F.replace(so_far, *map(F.lit, spellings))
-
-        return F.unhex(F.sha2(reduce(respelled, _EQUIVALENTS.items(), form), 256))
-
-    def described(lines: Column) -> Column:
-        return F.struct(
-            digest(F.concat_ws("", lines)).alias("digest"),
-            F.transform(F.filter(lines, lambda line: line != ""), digest).alias("lines"),
-            F.exists(lines, lambda line: line.isNull()).alias("claims_copyright"),
-        )
-
-    return let(F.transform(lines_of(F.lower(text)), squeezed), described)
-
-
 def _category(ids: Column, claims_copyright: Column) -> Column:
     def kind(license_id: Column) -> Column:
         kinds = {name: license_id.rlike(f"^({'|'.join(CATEGORIES[name])})") for name in strictest}

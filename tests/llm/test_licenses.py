@@ -1,47 +1,173 @@
 """Licence scans. The copyright holders and the altered licences are made up for the tests."""
 
+import hashlib
+import random
+import re
+import string
 import textwrap
+from collections import defaultdict
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
-from auditframe.llm.known_licenses import TEXTS
-from auditframe.llm.licenses import scan_licenses
+from auditframe.llm import license_forms as forms
+from auditframe.llm.known_licenses import CATEGORIES, DIGESTS, TEXTS, known_texts
+from auditframe.llm.licenses import read_licenses, scan_licenses
 from tests.llm.corpus import documents, prose, with_clashes
 from tests.support import executed_plan, frame, in_order, rows_of
 
 VERDICT = ("licenses", "is_license_text", "category")
 # Where Debian and its derivatives keep the published texts.
 PUBLISHED = Path("/usr/share/common-licenses")
+needs_published = pytest.mark.skipif(not PUBLISHED.is_dir(), reason="no copies of the licences")
 
 
-def test_layout_and_spelling_are_ignored_but_no_other_change(spark):
-    def as_comment(text: str) -> str:
-        return textwrap.indent(textwrap.fill(text.replace("icense", "icence"), 37), " * ")
+def as_comment(text: str, width: int = 37) -> str:
+    return textwrap.indent(textwrap.fill(text.replace("icense", "icence"), width), " * ")
 
-    notice, mit = "Copyright (c) 2011-2024 Example Widgets\nAll rights reserved.\n", TEXTS["MIT"]
-    bulleted = TEXTS["BSD-3-Clause"].replace("\n1.", "\n  *").replace("\n2.", "\n(b)")
-    cases = {
-        f"The MIT License (MIT)\n\n{notice}{mit}": (["MIT"], True, "permissive"),
-        f"/* © 2020 Someone\n{as_comment(mit).upper()}\n */": (["MIT"], True, "permissive"),
-        mit.replace("\n", "\r\n").replace(" and ", " & "): (["MIT"], True, "permissive"),
-        notice + bulleted.replace("HOLDER", "OWNER"): (["BSD-3-Clause"], True, "permissive"),
-        as_comment(TEXTS["GPL-3.0"].replace("https", "http")): (["GPL-3.0"], True, "copyleft"),
-        TEXTS["0BSD"]: (["0BSD"], True, "public_domain"),
-        f"{mit}Not for use on Tuesdays.": ([], False, "unknown"),
-        notice + mit.replace("without restriction", "with restriction"): ([], False, "reserved"),
-        f"{prose(1, 40)}\nReleased under the MIT licence\n": (["MIT"], False, "permissive"),
-        "// SPDX-License-Identifier: GPL-2.0-only\nint x;": (["GPL-2.0"], False, "copyleft"),
-        "License: ISC\nLicensed under CC BY-NC 4.0": (["CC-BY-NC-4.0", "ISC"], False, "restricted"),
-        "This is not released under the MIT License.": ([], False, "unknown"),
-    }
-    result = scan_licenses(documents(spark, enumerate(cases)))
-    assert [row[1:] for row in rows_of(result, "doc_id", *VERDICT)] == list(cases.values())
+
+def on_one_line(text: str) -> str:
+    return " ".join(text.split())
+
+
+NOTICE = "Copyright (c) 2011-2024 Example Widgets\nAll rights reserved.\n"
+MIT, BSD = TEXTS["MIT"], TEXTS["BSD-3-Clause"]
+IS_MIT, IS_BSD = (["MIT"], True, "permissive"), (["BSD-3-Clause"], True, "permissive")
+RESERVED, UNKNOWN = ([], False, "reserved"), ([], False, "unknown")
+CASES = {
+    f"The MIT License (MIT)\n\n{NOTICE}{MIT}": IS_MIT,
+    f"/* © 2020 Someone\n{as_comment(MIT).upper()}\n */": IS_MIT,
+    MIT.replace("\n", "\r\n").replace(" and ", " & "): IS_MIT,
+    NOTICE + BSD.replace("\n1.", "\n  *").replace("\n2.", "\n(b)"): IS_BSD,
+    NOTICE + BSD.replace("HOLDER", "OWNER"): IS_BSD,
+    as_comment(TEXTS["GPL-3.0"].replace("https", "http")): (["GPL-3.0"], True, "copyleft"),
+    TEXTS["0BSD"]: (["0BSD"], True, "public_domain"),
+    f"{MIT}Not for use on Tuesdays.": UNKNOWN,
+    NOTICE + MIT.replace("without restriction", "with restriction"): RESERVED,
+    f"{prose(1, 40)}\nReleased under the MIT licence\n": (["MIT"], False, "permissive"),
+    "// SPDX-License-Identifier: GPL-2.0-only\nint x;": (["GPL-2.0"], False, "copyleft"),
+    "License: ISC\nLicensed under CC BY-NC 4.0": (["CC-BY-NC-4.0", "ISC"], False, "restricted"),
+    "License: GNU General Public License, version 2.\nx": (["GPL-2.0"], False, "copyleft"),
+    "This is not released under the MIT License.": UNKNOWN,
+    # A statement takes nothing else on its line along.
+    f"Copyright (c) 2020 Foo. Commercial use is forbidden.{MIT}": RESERVED,
+    f"Copyright (c) 2020 Foo, non-commercial projects only{MIT}": RESERVED,
+    f"Copyright 2020 Foo Inc. Rivals keep out.{MIT}": RESERVED,
+    "Copyright 2020 Foo. Licensed under CC BY-NC 4.0.\nReleased under the MIT License.": (
+        ["CC-BY-NC-4.0", "MIT"],
+        False,
+        "restricted",
+    ),
+    on_one_line(f"Copyright (c) 2020 Foo. {MIT}"): IS_MIT,
+    on_one_line(f"MIT License Copyright (c) 2020 J. R. Foo <you@example.org> {MIT}"): IS_MIT,
+    on_one_line(NOTICE + BSD): IS_BSD,
+    f"Copyright Foo Inc.{MIT}": IS_MIT,
+    f"# Copyright The Foo Co., Ltd. and its affiliates.{MIT}": IS_MIT,
+    # A holder's name may stand in the text, but no clause can hide in its place.
+    BSD.replace("the copyright holder", "Foo, Inc.").replace("THE COPYRIGHT", "FOO"): IS_BSD,
+    MIT.replace("THE AUTHORS OR COPYRIGHT HOLDERS", "FOO & BAR"): IS_MIT,
+    BSD.replace("the copyright holder", "Foo, whom you must pay,"): UNKNOWN,
+}
+
+
+def word_at(text: str, phrases: list[str]) -> bool:
+    """Tell whether a text begins with one of some phrases."""
+    found = re.split(r"[\W_]+", text)
+    return any(found[: phrase.count(" ") + 1] == phrase.split() for phrase in phrases)
+
+
+def after_statement(rest: str) -> str:
+    """Walk over the years and names that follow the opening of a copyright statement."""
+    last = ""
+    for _ in range(forms.MAX_STATEMENT_WORDS):
+        token = re.match(r"[ \t]*(\S*)", rest, re.ASCII)[1]
+        is_initial = re.search(r"(^|\.)[^\W\d_]\.$|\d\.$", last)
+        ended = last.endswith((".", ";", "!", ".,")) and not is_initial
+        resumed = token.startswith("<") or word_at(token, forms.NAME_SEQUELS)
+        is_terms = word_at(token.lstrip(string.punctuation), forms.TERMS_WORDS) and "@" not in token
+        if not token or is_terms or (ended and not resumed):
+            break
+        last, rest = token, rest.partition(token)[2]
+    return rest
+
+
+def without_statements(text: str) -> str:
+    marked = r"copyright[ \t:]*(?=\(c\)|©|\d{4}|[<\[{])|\(c\)[ \t]*(?=\d{4}|copyright)|©"
+    lines = text.split("\n")
+    for number, line in enumerate(lines):
+        if bare := re.match(r"[\W_]*copyright:?[ \t]+(?=[^\W\d_])", line):
+            if not word_at("\n".join(lines[number:])[bare.end() :], forms.NOT_HOLDERS):
+                line = "\n" + after_statement(line[bare.end() :])
+        while found := re.search(marked, line):
+            line = line[: found.start()] + "\n" + after_statement(line[found.end() :])
+        lines[number] = line
+    return re.sub(r"\ball[\W_]+rights[\W_]+reserved\b", "\n", "\n".join(lines))
+
+
+def without_names(text: str) -> str:
+    def emptied(slot: re.Match) -> str:
+        name = re.findall(r"[^\W_]+", slot[2])
+        fits = 0 < len(name) <= forms.MAX_NAME_WORDS and not set(name) & set(forms.TERMS_WORDS)
+        return f"{slot[1]} holder" if fits else slot[0]
+
+    for phrases in forms.HOLDER_SLOTS.items():
+        before, after = (phrase.replace(" ", r"\W+") for phrase in phrases)
+        text = re.sub(rf"(?s)\b({before})\b(.*?)(?=\W+{after}\b)", emptied, text)
+    return text
+
+
+def canonical(text: str | None) -> tuple[str, list[str], bool]:
+    """Return the digest of a text, those of its lines, and whether it has a statement."""
+
+    def digest(form: str) -> str:
+        for spellings in forms.EQUIVALENTS.items():
+            form = form.replace(*spellings)
+        return hashlib.sha256(form.encode()).hexdigest()
+
+    plain = (text or "").lower().replace("&", " and ")
+    wording, lines, last = without_statements(plain), [], ""
+    for line in without_names(wording).split("\n"):
+        lines.append("")
+        for token in re.findall(r"\S+", line, re.ASCII):
+            is_version = last.endswith("version") and token.lstrip("(")[:1].isdigit()
+            kept = token if is_version else re.sub(r"(^|\()(\d\d?|[a-h])[.)]$", "", token)
+            lines[-1] += "".join(filter(str.isalnum, kept))
+            last = "".join(filter(str.isalnum, token)) or last
+    return digest("".join(lines)), list(map(digest, lines)), wording != plain
+
+
+def scanned(rows) -> list[tuple]:
+    """Return all that a scan says about each row, but for the hash in its key."""
+    known, results = defaultdict(set, {digest: {name} for digest, name in DIGESTS.items()}), []
+    for name, text in known_texts():
+        known[canonical(text)[0]].add(name)
+    for doc_id, text in rows:
+        whole, lines, claims = canonical(text)
+        names = sorted(set().union(*(known[digest] for digest in [whole, *lines])))
+        kinds = [kind for kind in CATEGORIES for name in names if name.startswith(CATEGORIES[kind])]
+        kind = kinds[-1] if kinds else "reserved" if claims else "unknown"
+        results.append((doc_id, whole, names, bool(known[whole]), claims, kind))
+    return in_order(results)
+
+
+def test_layout_spelling_and_holders_are_ignored_but_no_other_change(spark):
+    result = scan_licenses(documents(spark, enumerate(CASES)))
+    assert dict(zip(CASES, (row[1:] for row in rows_of(result, "doc_id", *VERDICT)))) == CASES
     assert len(set(rows_of(result.where("doc_id IN (1, 2)"), "canonical_sha256"))) == 1
     assert "Python" not in executed_plan(result)
 
 
+def test_every_column_agrees_with_plain_python(spark, odd_rows):
+    chance = random.Random(1)
+    parts = "Copyright Copyright (c) © 2020, 1999. Foo J. Inc. Co., & <a@b.example> only notice 2."
+    pieces = [*parts.split(), "\n", "\n *", "All rights reserved.", "License: ISC", "version", "é;"]
+    texts = [" ".join(chance.choices(pieces, k=9)) for _ in range(1500)]
+    texts += [as_comment(text, width) for text in CASES for width in (30, 55, 79)]
+    rows = odd_rows + list(enumerate([*texts, "Copyright 2020 " * 5000], 100))
+    assert rows_of(scan_licenses(documents(spark, rows)).drop("text_hash")) == scanned(rows)
+
+
 def test_odd_rows_match_only_what_an_own_catalogue_really_holds(spark, odd_docs, odd_rows):
     known = [("Own-1.0", "One."), ("Own-1.0", "one"), ("Blank", " "), ("Null", None), (None, "one")]
     docs = with_clashes(odd_docs, "digest", "licenses")
@@ -52,7 +178,14 @@ def test_odd_rows_match_only_what_an_own_catalogue_really_holds(spark, odd_docs,
     )
 
 
-@pytest.mark.skipif(not PUBLISHED.is_dir(), reason="this system has no copies of the licences")
+@needs_published
+def test_every_stored_digest_is_that_of_a_published_text(spark):
+    rebuilt = rows_of(read_licenses(spark, str(PUBLISHED)), "canonical_sha256", "license_id")
+    versioned = {digest: name for digest, name in rebuilt if name[-1].isdigit()}
+    assert {digest: re.sub(r"(-\d)$", r"\1.0", n) for digest, n in versioned.items()} == DIGESTS
+
+
+@needs_published
 def test_long_licences_are_known_by_their_digests(spark):
     apache, gpl, mpl = ((PUBLISHED / n).read_text() for n in ("Apache-2.0", "GPL-3", "MPL-2.0"))
     signed = apache.replace("[yyyy] [name of copyright owner]", "2024 Example Widgets")
@@ -61,6 +194,8 @@ def test_long_licences_are_known_by_their_digests(spark):
         signed.replace("http:", "https:"): (["Apache-2.0"], True, "permissive"),
         apache.partition("APPENDIX:")[0]: (["Apache-2.0"], True, "permissive"),
         textwrap.indent(gpl, "# ").replace("\n", "\r\n"): (["GPL-3.0"], True, "copyleft"),
+        on_one_line(apache): (["Apache-2.0"], True, "permissive"),
+        on_one_line(gpl): (["GPL-3.0"], True, "copyleft"),
         mpl: (["MPL-2.0"], True, "copyleft"),
         apache.replace("irrevocable", "revocable"): ([], False, "reserved"),
     }
