@@ -1,29 +1,15 @@
-"""An index of web captures in the order of URL key and time, built by an external merge.
+"""An index of web captures in the order of URL key and time, built by an external merge."""
 
-Every task sorts the captures it reads into runs and cuts the runs at the same splitters. The slices
-between two splitters make one *shard*, and a loser tree merges them without sorting again.
-"""
-
-from collections.abc import Iterable, Iterator, Sequence
-from functools import partial
-from itertools import pairwise
-
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, StructType
 
-from auditframe.functions.values import literal_array
-from auditframe.llm.chunks import bounds_of, map_chunks, map_groups, run_starts
 from auditframe.llm.expressions import or_empty
+from auditframe.llm.external_merge import rank_keys
 from auditframe.operators.joins import lookup
-from auditframe.operators.numbering import number_rows
 from auditframe.sources.scratch import write_through
 
 # Scheme, user, host, port, path and query of a URL.
 _URL_PARTS = r"^([a-z][a-z0-9+.-]*)://([^/?#]*@)?(\[[^\]]*\]|[^/?#:]*)(:\d*)?([^?#]*)\??([^#]*)"
-_SAMPLES_PER_SHARD = 64
 
 
 def url_key(url: Column | str) -> Column:
@@ -48,90 +34,29 @@ def url_key(url: Column | str) -> Column:
     )
 
 
-def capture_histories(records: DataFrame, shard_rows: int = 50_000) -> DataFrame:
+def capture_histories(records: DataFrame, shard_rows: int = 50_000, fan_in: int = 128) -> DataFrame:
     """Order captures by the ``url_key`` of their ``url``, then by ``captured_at``.
 
     Adds ``capture_no``, which counts from 1 through the whole index, and ``visit_no``, which counts
     through the history of one URL key. Ties go by ``record_id``, then by ``path`` and ``offset``,
-    so even a single URL is spread over shards of about ``shard_rows``. Nulls come first. Other
-    columns are carried along unless named like an output, and an empty table stays empty.
+    and repeated rows get consecutive numbers, so even a single URL is spread over many shards. Only
+    keys are merged, however large the records; :func:`rank_keys` explains the two bounds. Nulls
+    come first. Other columns are carried along unless named like an output, and an empty table
+    stays empty.
     """
     records = records.drop("capture_no", "visit_no").withColumn("url_key", url_key("url"))
     # Moved up so that times before 1970 sort as text too.
     time = F.lpad((F.unix_micros("captured_at") + 10**18).cast("string"), 19, "0")
     fields = "url_key", time, "record_id", "path", F.lpad(F.col("offset").cast("string"), 19, "0")
-    captures = write_through(
-        records.select(
-            F.concat_ws(" ", *map(or_empty, fields)).alias("key"), F.struct("*").alias("record")
-        )
-    )
-    sliced = StructType.fromDDL("shard int").add("slice", ArrayType(captures.schema))
-    slices = map_chunks(captures, partial(_sliced_run, _splitters(captures, shard_rows)), sliced)
-    ordered = StructType.fromDDL("shard int, position bigint").add(captures.schema["record"])
-    merged = write_through(map_groups(slices.groupBy("shard"), _merged_shard, ordered))
+    key = F.concat_ws(" ", *map(or_empty, fields), F.monotonically_increasing_id())
+    captures = write_through(records.select(key.alias("key"), F.struct("*").alias("record")))
 
-    sizes = dict(merged.groupBy("shard").count().collect())
-    starts = bounds_of([sizes.get(shard, 0) for shard in range(max(sizes, default=0))]) + 1
-    capture_no = literal_array(starts.tolist(), "bigint")[F.col("shard")] + F.col("position")
-    numbered = merged.select("record", "record.url_key", capture_no.alias("capture_no"))
-    firsts = numbered.groupBy("url_key").agg(F.min("capture_no").alias("first"))
-    return lookup(numbered, firsts, "url_key").selectExpr(
-        "record.*", "capture_no", "capture_no - first + 1 AS visit_no"
+    row = F.substring_index("key", " ", -1).cast("bigint").alias("row")
+    ranks = write_through(
+        rank_keys(captures, shard_rows, fan_in).select(
+            row, F.substring_index("key", " ", 1).alias("url_key"), "rank"
+        )
     )
-
-
-def merge_runs(runs: Sequence[Iterable]) -> Iterator:
-    """Merge sorted runs with a loser tree, at one comparison per level for each item.
-
-    Inner node n holds the run that lost the match between nodes 2n and 2n + 1, and the runs are the
-    leaves. When the overall winner advances, it replays only the matches on its way to the root.
-    """
-    sources = [iter(run) for run in runs]
-    heads = [next(source, None) for source in sources]
-
-    def match(one: int, other: int) -> tuple[int, int]:
-        wins = heads[other] is None or (heads[one] is not None and heads[one] <= heads[other])
-        return (one, other) if wins else (other, one)
-
-    leaves = len(sources)
-    losers, winners = [0] * leaves, [0] * leaves + list(range(leaves))
-    for node in range(leaves - 1, 0, -1):
-        winners[node], losers[node] = match(winners[2 * node], winners[2 * node + 1])
-
-    winner = winners[1] if leaves else None
-    while leaves and heads[winner] is not None:
-        yield heads[winner]
-        heads[winner] = next(sources[winner], None)
-        node = winner + leaves
-        while node := node // 2:
-            winner, losers[node] = match(winner, losers[node])
-
-
-def _splitters(captures: DataFrame, shard_rows: int) -> np.ndarray:
-    """Return one key for each shard but the first. They only balance the work."""
-    stride = max(shard_rows // _SAMPLES_PER_SHARD, 1)
-    samples = captures.select("key").where(F.xxhash64("key") % stride == 0)
-    ranked, _ = number_rows(samples, "rank", order_by=["key"])
-    chosen = ranked.where(F.col("rank") % (shard_rows // stride) == 0).collect()
-    return np.array(sorted(row.key for row in chosen), object)
-
-
-def _sliced_run(splitters: np.ndarray, chunk: pa.RecordBatch) -> dict:
-    run = chunk.sort_by("key")
-    shards = np.searchsorted(splitters, run["key"].to_numpy(zero_copy_only=False))
-    heads = np.flatnonzero(run_starts(shards))
-    slices = pa.ListArray.from_arrays(np.append(heads, len(shards)), run.to_struct_array())
-    return {"shard": shards[heads], "slice": slices}
-
-
-def _merged_shard(slices: pa.Table) -> Iterator[dict]:
-    lists = slices["slice"].combine_chunks()
-    captures = lists.flatten()
-    keys = captures.field("key").to_pylist()
-    bounds = pairwise(bounds_of(lists.value_lengths().to_numpy()).tolist())
-    order = [row for _, row in merge_runs([zip(keys[a:b], range(a, b)) for a, b in bounds])]
-    yield {
-        "shard": pa.repeat(slices["shard"][0], len(order)),
-        "position": np.arange(len(order)),
-        "record": captures.field("record").take(order),
-    }
+    firsts = ranks.groupBy("url_key").agg(F.min("rank").alias("first"))
+    numbered = captures.select(row, "record").join(lookup(ranks, firsts, "url_key"), "row")
+    return numbered.selectExpr("record.*", "rank AS capture_no", "rank - first + 1 AS visit_no")

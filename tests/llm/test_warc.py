@@ -10,8 +10,12 @@ from pathlib import Path
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
-from auditframe.llm.capture_index import capture_histories, merge_runs, url_key
+from auditframe.llm import external_merge
+from auditframe.llm.capture_index import capture_histories, url_key
+from auditframe.llm.chunks import map_groups
+from auditframe.llm.external_merge import merge_runs
 from auditframe.llm.warc import list_archives, read_warc, resolve_revisits, write_warc
 from tests.llm.corpus import carries_clashes, prose, with_clashes
 from tests.support import frame, in_order, rows_of
@@ -90,7 +94,7 @@ def test_captures_are_numbered_in_global_order_even_through_a_hot_url(spark):
     times = [None, *(NOON - timedelta(days=700 * n) for n in range(40))]
     rows = [(chance.choice(urls), chance.choice(times), "id", "file", n) for n in range(1500)]
     records = with_clashes(frame(spark, CAPTURES, rows), "key", "shard", "visit_no")
-    index = capture_histories(records, shard_rows=100)
+    index = capture_histories(records, shard_rows=100, fan_in=5)
 
     found = rows_of(index, "capture_no", "visit_no", "url_key", "captured_at", "offset")
     assert [row[0] for row in found] == list(range(1, 1501))
@@ -102,6 +106,31 @@ def test_captures_are_numbered_in_global_order_even_through_a_hot_url(spark):
     assert carries_clashes(index, "key", "shard")
 
 
+def test_thousands_of_shards_stay_bounded_and_no_row_is_collected(spark, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("rows were collected")
+
+    def watched(groups, *arguments):
+        passes.append(groups.agg(F.count_distinct("source"), F.sum(F.size("keys"))))
+        return map_groups(groups, *arguments)
+
+    # A third of the captures are copies of one row.
+    chance, passes = random.Random(1), []
+    urls = [f"http://example.org/{chance.randrange(2000):04}" for _ in range(6000)]
+    rows = [(url, NOON, "id", "file", 0) for url in urls + urls[:1] * 3000]
+    records = frame(spark, CAPTURES, rows)
+    with monkeypatch.context() as patch:
+        patch.setattr(external_merge, "map_groups", watched)
+        for action in ("collect", "toArrow", "toPandas", "toLocalIterator"):
+            patch.setattr(type(records), action, refuse)
+        index = capture_histories(records, shard_rows=4, fan_in=16)
+
+    assert rows_of(index, "capture_no", "url") == list(enumerate(sorted(r[0] for r in rows), 1))
+    assert len(passes) == 3
+    for shards in map(rows_of, passes):
+        assert len(shards) > 2000 and all(runs <= 16 and keys <= 20 for *_, runs, keys in shards)
+
+
 @given(st.lists(st.lists(st.integers(0, 9)).map(sorted)))
 def test_the_loser_tree_merges_any_runs(runs):
     assert list(merge_runs(runs)) == sorted(item for run in runs for item in run)
