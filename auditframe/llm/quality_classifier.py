@@ -1,225 +1,157 @@
 """A quality classifier that needs only trusted examples of good text, and no bad ones.
 
-The corpus is a mixture of good text, in a share called the *prior*, and bad text. The loss on bad
-text is therefore the loss on the corpus less the prior times that on the trusted examples. Training
-minimises this unbiased risk, held at zero from below as Kiryo et al. (2017) propose.
+It is linear in hashed n-grams, and learns by positive-unlabelled risk from a bounded sample of the
+trusted texts and one of the corpus. The share of good text that this risk needs, the *prior*, is
+estimated over the whole corpus.
 """
 
-import string
-from collections.abc import Callable
-from dataclasses import dataclass
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from auditframe.llm.chunks import Words, map_chunks
+from auditframe.functions.lottery import ticket
+from auditframe.llm.chunks import bounds_of, map_chunks
 from auditframe.llm.documents import KEY, keyed_texts
-from auditframe.llm.stop_words import STOP_WORDS
-from auditframe.operators.joins import lookup
+from auditframe.llm.pu_learning import best_bin_prior, minimise_risk, sigmoid
+from auditframe.llm.text_features import COLUMNS, MEASURES, SparseRows, text_features
+from auditframe.operators.joins import broadcast_if_small, lookup
 from auditframe.sources.scratch import write_through
 
-_CHARACTER_CLASSES = {
-    "capitals": string.ascii_uppercase,
-    "digits": string.digits,
-    "full_stops": ".?",
-    "commas": ",;:",
-    "exclamations": "!",
-    "symbols": "#*$%&@^~+=_\\",
-    "markup": "|<>[]{}/",
-}
-FEATURES = (
-    "words",
-    "word_length",
-    "line_length",
-    "stop_words",
-    "repeated_words",
-    "repeated_triples",
-    *_CHARACTER_CLASSES,
+_EXAMPLE = ("doc_id", "text_hash", "positive")
+_EXAMPLES = (
+    "doc_id bigint, text_hash int, positive boolean, columns array<int>, values array<float>"
 )
-
-_MIN_SPREAD = 0.01
 _SCORE_BINS = 1_000
-_MAX_PASSES = 200
-# The least drop in risk that is worth another pass over the features.
-_TOLERANCE = 1e-5
-
+# Too high a prior lets as much bad text pass for free, while a slightly low one does no harm.
+_PRIOR_MARGIN = 0.95
 
-@dataclass(frozen=True)
-class QualityModel:
-    """A logistic model on :data:`FEATURES`, with the share of good text that it was fitted for."""
 
-    intercept: float
-    weights: tuple[float, ...]
-    prior: float
+class QualityModel(NamedTuple):
+    """The ``weights`` of some feature ``columns``, with the corpus's share of good text."""
 
-    def score(self) -> Column:
-        """Score rows of :func:`text_features` from 0 to 1. A text without words scores 0."""
-        terms = (F.col("features")[n] * weight for n, weight in enumerate(self.weights))
-        return F.coalesce(1 / (1 + F.exp(-sum(terms, F.lit(self.intercept)))), F.lit(0.0))
+    columns: tuple[int, ...] = ()
+    weights: tuple[float, ...] = ()
+    intercept: float = 0.0
+    prior: float = 0.5
 
 
-def text_features(docs: DataFrame) -> DataFrame:
-    """Measure every whole text once: a row with its key and ``features``, null if it has no words.
+def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
+    """Return for every row its key and a ``score`` from 0 to 1, without a shuffle.
 
-    Nothing but the text enters a feature. Repeated rows and rows without an id are measured like
-    any other, further columns are ignored, and an empty table gives no rows.
+    Nothing but the text enters a score, and very long texts enter it whole. A null or wordless text
+    scores 0. Repeated rows and rows without an id are scored like any other, further columns are
+    ignored, and an empty table gives no rows.
     """
-    columns = "doc_id bigint, text_hash int, features array<float>"
-    return write_through(map_chunks(keyed_texts(docs), _measure_chunk, columns))
+    columns = "doc_id bigint, text_hash int, score double"
+    return map_chunks(keyed_texts(docs), partial(_score_chunk, model), columns)
 
 
 def fit_quality_model(
-    features: DataFrame, trusted: DataFrame, prior: float | None = None, penalty: float = 1e-4
+    docs: DataFrame,
+    trusted: DataFrame,
+    prior: float | None = None,
+    sample_rows: int = 5_000,
+    max_features: int = 8_192,
+    penalty: float = 0.01,
+    seed: int = 0,
 ) -> QualityModel:
-    """Learn from the :func:`text_features` of a corpus and the ``doc_id`` of ``trusted`` texts.
+    """Learn from a corpus and the ``doc_id`` of those of its texts that are ``trusted`` as good.
 
-    All rows are the unlabelled text, and each pass collects only a gradient and a Hessian.
-    The trusted documents should be typical of the good ones. Unless ``prior`` is given, the corpus
-    is ranked by its likeness to them for :func:`estimate_prior`. ``penalty`` weighs the ridge.
+    The fit sees at most ``sample_rows`` trusted texts and as many of the corpus, each by the
+    ``max_features`` features that most of them have. The product of the two bounds what is
+    collected. The trusted texts should be typical of the good ones. Unless ``prior`` is given, half
+    of the sample fits a ranking first, which costs one more pass over the corpus.
 
-    Trusted ids that are null, repeated or unknown do no harm. If no trusted document has words,
-    there is nothing to learn from, and every text with words scores one half.
+    Trusted ids that are null, repeated or unknown do no harm, and wordless texts are left out. If
+    no trusted document has words, every text with words scores one half.
     """
-    ids = trusted.select("doc_id", F.lit(True).alias("trusted")).distinct()
-    marked = lookup(features.where(F.isnotnull("features")), ids, "doc_id", "left")
-    examples = write_through(marked.select("features", F.isnotnull("trusted").alias("trusted")))
-
-    values = [F.col("features")[n] for n in range(len(FEATURES))]
-    of_trusted = [F.when(F.col("trusted"), value) for value in values]
-    moments = (F.array(*map(f, v)) for v in (values, of_trusted) for f in (F.avg, F.stddev_pop))
-    totals = examples.agg(F.count("*"), F.count_if("trusted"), *moments).first()
-    rows, positives, means, spreads, trusted_means, trusted_spreads = totals
-    if not positives:
-        return QualityModel(0.0, (0.0,) * len(FEATURES), prior or 0.5)
+    texts = keyed_texts(docs).where(F.col("text").rlike(r"\S"))
+    ids = write_through(trusted.select("doc_id", F.lit(True).alias("trusted")).distinct())
+    keys = write_through(lookup(texts.select(*KEY), ids, "doc_id", "left"))
+    positives, unlabelled = (
+        _sample(rows, sample_rows, seed + flag).withColumn("positive", F.lit(flag))
+        for flag, rows in ((True, keys.where("trusted")), (False, keys))
+    )
+    sample = write_through(positives.union(unlabelled))
+    if sample.where("positive").isEmpty():
+        return QualityModel(prior=prior or 0.5)
+    columns, examples = _examples(texts, broadcast_if_small(sample, 2 * sample_rows), max_features)
+
+    def fitted(chosen: pa.Table, share: float) -> QualityModel:
+        positive = chosen["positive"].to_numpy()
+        if positive.all() or not positive.any():
+            return QualityModel(prior=share)
+        weights, intercept = minimise_risk(
+            _sparse(chosen), positive, len(columns), _PRIOR_MARGIN * share, penalty, seed
+        )
+        return QualityModel(tuple(columns.tolist()), tuple(weights.tolist()), intercept, share)
 
     if prior is None:
-        # A fitted ranking would favour the very rows that it was fitted on, and lower the estimate.
-        distance = sum(
-            ((value - mean) / max(spread, _MIN_SPREAD)) ** 2
-            for value, mean, spread in zip(values, trusted_means, trusted_spreads)
-        )
-        prior = estimate_prior(examples.withColumn("score", 1 / (1 + distance / len(FEATURES))))
-    scale = _Scale(np.array(means), np.maximum(spreads, _MIN_SPREAD), rows, positives, prior)
-    start = np.zeros(len(FEATURES) + 1)
-    return scale.model(_minimised(partial(_risks, examples, scale), start, penalty))
+        ranking = fitted(examples.filter(examples["text_hash"].to_numpy() < 0), 0.5)
+        seen = broadcast_if_small(sample.where("text_hash < 0"), 2 * sample_rows)
+        scored = lookup(score_quality(texts, ranking), ids, "doc_id", "left")
+        prior = _estimated_prior(scored, seen)
+    return fitted(examples, prior)
 
 
-def estimate_prior(scored: DataFrame) -> float:
-    """Estimate the share of good rows from each row's ``score`` and whether it is ``trusted``.
+def _sample(keys: DataFrame, size: int, seed: int) -> DataFrame:
+    """Draw keys by their tickets. A cut-off keeps all but a few times ``size`` from the sort."""
+    lot, share = ticket(seed, *KEY), 2 * size / max(keys.count(), 1)
+    likely = keys.where(1 - F.exp(-lot) < share).select(*KEY).distinct()
+    return likely.orderBy(lot, *KEY).limit(size)
+
+
+def _examples(texts: DataFrame, sample: DataFrame, width: int) -> tuple[np.ndarray, pa.Table]:
+    """Return the sample's commonest columns, and its rows with only those, numbered from 0."""
+    chosen = lookup(texts, sample, KEY, null_is_key=True).dropDuplicates(list(_EXAMPLE))
+    described = write_through(map_chunks(chosen, _describe_chunk, _EXAMPLES))
+    uses = described.select(F.explode("columns").alias("column")).groupBy("column").count()
+    commonest = uses.orderBy(F.desc("count"), "column").limit(width).toArrow()
+    columns = np.sort(commonest["column"].to_numpy())
+    examples = map_chunks(described, partial(_narrow_chunk, columns), _EXAMPLES).toArrow()
+    return columns, examples.sort_by([(name, "ascending") for name in _EXAMPLE])
+
+
+def _estimated_prior(scored: DataFrame, seen: DataFrame) -> float:
+    """A ranking is partial to the rows that it has ``seen``, so they cannot be its evidence."""
+    unseen = lookup(scored, seen.where("NOT positive"), KEY, "left_anti", null_is_key=True)
+    marked = lookup(unseen, seen.where("positive"), KEY, "left", null_is_key=True)
+    bins = marked.groupBy(F.floor(F.col("score") * _SCORE_BINS))
+    counts = bins.agg(F.count("*"), F.count_if(F.col("trusted") & F.isnull("positive"))).collect()
+    _, everyone, trusted = np.reshape(sorted(counts, reverse=True), (-1, 3)).T
+    return best_bin_prior(everyone, trusted) if trusted.any() else 0.5
+
+
+def _score_chunk(model: QualityModel, chunk: pa.RecordBatch) -> dict:
+    weights, rows = np.zeros(COLUMNS), text_features(chunk["text"])
+    weights[list(model.columns)] = model.weights
+    scores = sigmoid(rows.times(weights) + model.intercept) * (rows.lengths > len(MEASURES))
+    return {name: chunk[name] for name in KEY} | {"score": scores}
+
+
+def _describe_chunk(chunk: pa.RecordBatch) -> dict:
+    return _as_examples(chunk, text_features(chunk["text"]))
+
+
+def _narrow_chunk(columns: np.ndarray, chunk: pa.RecordBatch) -> dict:
+    rows = _sparse(pa.table(chunk))
+    kept = np.isin(rows.columns, columns)
+    lengths = np.add.reduceat(kept, bounds_of(rows.lengths)[:-1], dtype=np.int64)
+    numbers = np.searchsorted(columns, rows.columns[kept]).astype(np.int32)
+    return _as_examples(chunk, SparseRows(numbers, rows.values[kept], lengths))
+
+
+def _as_examples(chunk: pa.RecordBatch, rows: SparseRows) -> dict:
+    as_lists = partial(pa.ListArray.from_arrays, bounds_of(rows.lengths))
+    features = {"columns": as_lists(rows.columns), "values": as_lists(rows.values)}
+    return {name: chunk[name] for name in _EXAMPLE} | features
 
-    Above a score that only good rows reach, the corpus is the prior times as frequent as the
-    trusted rows. As in the best-bin estimator of Garg et al. (2021), the cut is the one whose ratio
-    has the lowest upper confidence bound, here one of three standard errors.
-    """
-    bins = scored.groupBy(F.floor(F.col("score") * _SCORE_BINS))
-    counts = sorted(bins.agg(F.count("*"), F.count_if("trusted")).collect(), reverse=True)
-    everyone, trusted = np.cumsum([tuple(row[1:]) for row in counts], axis=0).T
-    corpus_share, trusted_share = everyone / everyone[-1], np.maximum(trusted, 1e-9) / trusted[-1]
-    margin = 3 * np.sqrt(trusted_share * (1 - trusted_share) / trusted[-1]) + 3 / trusted[-1]
-    best = np.argmin((corpus_share + margin) / trusted_share)
-    return float(min(corpus_share[best] / trusted_share[best], 1.0))
-
-
-def _measure_chunk(chunk: pa.RecordBatch) -> dict:
-    words = Words.of(chunk["text"])
-    tallies = np.array(
-        [np.bincount(np.frombuffer(t.as_buffer(), np.uint8), minlength=256) for t in chunk["text"]]
-    )
-    # The bytes from 0x80 to 0xBF continue a character.
-    characters = np.maximum(tallies.sum(axis=1) - tallies[:, 0x80:0xC0].sum(axis=1), 1)
-    count = np.maximum(words.counts, 1)
-    is_stop_word = pc.is_in(words.vocabulary, pa.array(STOP_WORDS)).to_numpy(zero_copy_only=False)
-    owners = np.repeat(np.arange(len(count)), words.counts)
-
-    sizes = [count, characters / count, count / (tallies[:, ord("\n")] + 1)]
-    shares = [
-        np.bincount(owners[is_stop_word[words.codes]], minlength=len(count)) / count,
-        1 - words.shingle_sets(1)[1] / count,
-        1 - words.shingle_sets(3)[1] / np.maximum(count - 2, 1),
-    ]
-    for members in _CHARACTER_CLASSES.values():
-        shares.append(tallies[:, list(members.encode())].sum(axis=1) / characters)
-    table = np.column_stack([*np.log(sizes), *np.sqrt(shares)]).astype(np.float32)
-    offsets, wordless = np.arange(len(count) + 1) * len(FEATURES), pa.array(words.counts == 0)
-    features = pa.ListArray.from_arrays(offsets, table.ravel(), mask=wordless)
-    return {name: chunk[name] for name in KEY} | {"features": features}
-
-
-@dataclass(frozen=True)
-class _Scale:
-    """What standardises the features, and turns sums over rows into risks."""
-
-    means: np.ndarray
-    spreads: np.ndarray
-    rows: int
-    positives: int
-    prior: float
-
-    def model(self, weights: np.ndarray) -> QualityModel:
-        """Translate an intercept and weights on standardised features."""
-        raw = weights[1:] / self.spreads
-        return QualityModel(float(weights[0] - raw @ self.means), tuple(raw.tolist()), self.prior)
-
-
-# The values, gradients and Hessians of the risk on good text and of the risk on bad text.
-_Risks = tuple[np.ndarray, np.ndarray, np.ndarray]
-
-
-def _risks(examples: DataFrame, scale: _Scale, weights: np.ndarray) -> _Risks:
-    terms = map_chunks(examples, partial(_risk_chunk, scale, weights), "cell int, term double")
-    cells = sorted(terms.groupBy("cell").sum("term").collect())
-    sums, size = np.reshape([total for _, total in cells], (2, -1)), len(weights)
-    return sums[:, 0], sums[:, 1 : size + 1], sums[:, size + 1 :].reshape(2, size, size)
-
-
-def _risk_chunk(scale: _Scale, weights: np.ndarray, chunk: pa.RecordBatch) -> dict:
-    raw = chunk["features"].flatten().to_numpy().reshape(-1, len(FEATURES))
-    inputs = np.column_stack([np.ones(len(raw)), (raw - scale.means) / scale.spreads])
-    margins = inputs @ weights
-    scores = np.exp(-np.logaddexp(0, -margins))
-    as_good = chunk["trusted"].to_numpy(zero_copy_only=False) * scale.prior / scale.positives
-
-    terms = []
-    for label, share in ((1, as_good), (0, 1 / scale.rows - as_good)):
-        terms += [
-            [share @ (np.logaddexp(0, margins) - label * margins)],
-            (share * (scores - label)) @ inputs,
-            ((inputs.T * (share * scores * (1 - scores))) @ inputs).ravel(),
-        ]
-    flat = np.concatenate(terms)
-    return {"cell": np.arange(len(flat)), "term": flat}
-
-
-def _minimised(
-    risks_at: Callable[[np.ndarray], _Risks], weights: np.ndarray, penalty: float
-) -> np.ndarray:
-    """Minimise ``good + max(0, bad)`` plus a ridge by Newton steps.
-
-    With the logistic loss this is convex, but has a kink where the risk on bad text reaches zero.
-    Each step therefore gives that risk only the ``pull``, from 0 to 1, that takes it no further.
-    """
 
-    def objective(at: np.ndarray, risks: _Risks) -> float:
-        good, bad = risks[0]
-        return good + max(bad, 0) + penalty / 2 * at @ at
-
-    risks, pull, stride = risks_at(weights), 1.0, 1.0
-    for _ in range(_MAX_PASSES):
-        (_, bad), (good_slope, bad_slope), (good_bend, bad_bend) = risks
-        slope = good_slope + penalty * weights
-        inverse = np.linalg.inv(good_bend + pull * bad_bend + penalty * np.eye(len(weights)))
-        reach = max(bad_slope @ inverse @ bad_slope, 1e-18)
-        pull = np.clip((bad - bad_slope @ inverse @ slope) / reach, 0, 1)
-        step = -stride * inverse @ (slope + pull * bad_slope)
-        if max(bad, 0) - max(bad + bad_slope @ step, 0) - slope @ step < _TOLERANCE:
-            return weights
-        trial = risks_at(weights + step)
-        if objective(weights + step, trial) < objective(weights, risks):
-            weights, risks, stride = weights + step, trial, min(2 * stride, 1.0)
-        else:
-            stride /= 2
-    raise RuntimeError(f"the risk is still falling after {_MAX_PASSES} passes; raise the penalty")
+def _sparse(examples: pa.Table) -> SparseRows:
+    columns, values = (examples[name].combine_chunks() for name in ("columns", "values"))
+    parts = columns.flatten(), values.flatten(), columns.value_lengths()
+    return SparseRows(*(part.to_numpy() for part in parts))

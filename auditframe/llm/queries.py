@@ -13,7 +13,7 @@ from auditframe.llm.licenses import scan_licenses
 from auditframe.llm.line_dedup import dedup_lines
 from auditframe.llm.mixing import Mixer
 from auditframe.llm.near_dedup import find_near_duplicates
-from auditframe.llm.quality_classifier import fit_quality_model, text_features
+from auditframe.llm.quality_classifier import fit_quality_model, score_quality
 from auditframe.llm.quality_rules import apply_quality_rules
 from auditframe.llm.substring_dedup import dedup_substrings
 from auditframe.llm.token_counts import TokenCache, Tokenizer, count_tokens
@@ -66,11 +66,10 @@ def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's quality, learnt from the good examples in four fifths of the labels."""
     held_out = F.crc32(F.col("doc_id").cast("string")) % 5 == 0
     trusted = read_corpus_table(spark, folder, "labels").where(~held_out & (F.col("quality") == 1))
-    features = text_features(read_corpus_table(spark, folder))
-    score = fit_quality_model(features, trusted).score()
-    return features.select("doc_id", held_out.alias("held_out"), score.alias("score")).withColumn(
-        "predicted", (F.col("score") >= 0.3).cast("int")
-    )
+    docs = read_corpus_table(spark, folder)
+    predicted = (F.col("score") >= 0.3).cast("int").alias("predicted")
+    scores = score_quality(docs, fit_quality_model(docs, trusted))
+    return scores.select("doc_id", held_out.alias("held_out"), "score", predicted)
 
 
 def archived_pages(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,9 +1,18 @@
 """The classifier on held-out text, having seen no example of junk."""
 
+import math
+import random
+from collections import Counter
+from statistics import fmean
+
+import numpy as np
+import pyarrow as pa
 import pytest
 
-from auditframe.llm.quality_classifier import fit_quality_model, text_features
-from tests.llm.corpus import documents, prose, with_clashes, words
+from auditframe.llm.pu_learning import non_negative_risk
+from auditframe.llm.quality_classifier import fit_quality_model, score_quality
+from auditframe.llm.text_features import MEASURES, SparseRows, text_features
+from tests.llm.corpus import documents, prose, windows, with_clashes, words
 from tests.support import frame, in_order, rows_of
 
 
@@ -25,24 +34,71 @@ def ids(spark, values):
 @pytest.mark.parametrize("good", [850, 400])
 def test_prior_and_held_out_labels_are_recovered(spark, good):
     rows = [(n, prose(n, 60 + n % 90) if n < good else junk(n)) for n in range(1000)]
-    features = text_features(documents(spark, rows))
-    model = fit_quality_model(features, ids(spark, range(0, good, 3)))
+    docs = documents(spark, rows)
+    model = fit_quality_model(docs, ids(spark, range(0, good, 3)))
     assert model.prior == pytest.approx(good / 1000, abs=0.03)
-    held_out = rows_of(features.where("doc_id % 3 > 0"), "doc_id", model.score())
+    held_out = rows_of(score_quality(docs.where("doc_id % 3 > 0"), model), "doc_id", "score")
     assert sum((score >= 0.5) == (n < good) for n, score in held_out) >= 0.98 * len(held_out)
 
 
+def test_a_small_sample_gives_the_same_model_however_the_corpus_is_split(spark):
+    rows = [(n, prose(n, 80) if n < 700 else junk(n)) for n in range(1000)]
+    docs, trusted = documents(spark, rows), ids(spark, range(400))
+    model, again = (
+        fit_quality_model(corpus, trusted, prior=0.7, sample_rows=150, max_features=500)
+        for corpus in (docs, docs.repartition(5))
+    )
+    assert model == again and len(model.weights) == 500
+    scores = rows_of(score_quality(docs, model), "doc_id", "score")
+    assert fmean((score >= 0.5) == (n < 700) for n, score in scores) >= 0.98
+
+
+@pytest.mark.parametrize("prior, is_held_at_zero", [(0.3, False), (0.95, True)])
+def test_risk_and_gradient_are_those_of_the_definition(prior, is_held_at_zero):
+    chance = random.Random(1)
+    rows = [{n: chance.random() for n in chance.sample(range(1, 6), 3)} for _ in range(30)]
+    positives, unlabelled = [row | {0: 3.0} for row in rows[:10]], rows[10:]
+
+    def risks(intercept: float, *weights: float) -> tuple[float, float]:
+        def loss(row: dict, label: int) -> float:
+            margin = intercept + sum(weights[n] * value for n, value in row.items())
+            return 1 / (1 + math.exp(label * margin))
+
+        as_bad = [fmean(loss(row, -1) for row in side) for side in (unlabelled, positives)]
+        on_bad = max(as_bad[0] - prior * as_bad[1], 0)
+        return prior * fmean(loss(row, 1) for row in positives), on_bad
+
+    point = np.array([-0.2, 1.0, 0.5, -0.7, 0.1, -0.3, 0.4])
+    slopes = [(sum(risks(*point + h)) - sum(risks(*point - h))) / 2e-6 for h in np.eye(7) * 1e-6]
+    columns, values = zip(*(cell for row in positives + unlabelled for cell in row.items()))
+    table = SparseRows(*map(np.array, (columns, values, [4] * 10 + [3] * 20)))
+    risk, gradient, lift = non_negative_risk(table, np.arange(30) < 10, prior, point[1:], point[0])
+    assert [risk, lift, *gradient] == pytest.approx([sum(risks(*point)), *slopes], abs=1e-8)
+    assert (risks(*point)[1] == 0) == is_held_at_zero
+
+
+def test_features_count_the_terms_and_shapes_of_one_text_at_a_time():
+    text = "Élan, élan! ÉLAN 42\nno no no"
+    terms, shapes = "élan élan élan 42 no no no".split(), "Aa, a! A 0 a a a".split()
+    counts = Counter(gram for kind in (terms, shapes) for n in (1, 2) for gram in windows(kind, n))
+    alone = text_features(pa.array([text]))
+    assert sorted(alone.values[len(MEASURES) :] ** 2 * 7) == pytest.approx(sorted(counts.values()))
+    among_others = text_features(pa.array(["before", "", text, "after"])).take(np.array([2]))
+    assert all(map(np.array_equal, alone, among_others))
+
+
 def test_odd_rows_all_get_a_score_and_wordless_ones_zero(spark, odd_docs, odd_rows):
-    features = text_features(with_clashes(odd_docs, "features", "trusted"))
-    model = fit_quality_model(features, ids(spark, [1, 6, 7, 13, 13, None, 999]))
-    scores = rows_of(features, "doc_id", model.score())
+    docs = with_clashes(odd_docs, "score", "trusted", "positive")
+    model = fit_quality_model(docs, ids(spark, [1, 6, 7, 13, 13, None, 999]))
+    scores = rows_of(score_quality(docs, model), "doc_id", "score")
     assert all(0 <= score <= 1 for _, score in scores)
     expected = in_order((doc_id, bool(words(text))) for doc_id, text in odd_rows)
     assert [(doc_id, score > 0) for doc_id, score in scores] == expected
 
 
 def test_without_examples_every_text_scores_one_half(spark, no_docs):
-    features = text_features(documents(spark, [(1, "some words"), (2, "")]))
-    model = fit_quality_model(features, ids(spark, [2]))
-    assert rows_of(features, "doc_id", model.score()) == [(1, 0.5), (2, 0.0)]
-    assert fit_quality_model(text_features(no_docs), ids(spark, [])) == model
+    docs = documents(spark, [(1, "some words"), (2, "")])
+    model = fit_quality_model(docs, ids(spark, [2]))
+    assert rows_of(score_quality(docs, model), "doc_id", "score") == [(1, 0.5), (2, 0.0)]
+    assert fit_quality_model(no_docs, ids(spark, [])) == model
+    assert score_quality(no_docs, model).collect() == []

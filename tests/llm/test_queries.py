@@ -1,6 +1,7 @@
 """The ready-made corpus reports on realistic tables."""
 
 import hashlib
+import random
 import zlib
 from statistics import fmean
 
@@ -10,9 +11,13 @@ from auditframe.llm import queries
 from auditframe.llm.chat import assemble_chats
 from auditframe.specs import sql_of
 from tests.draws import grouped
+from tests.llm.test_licenses import CASES, scanned
 from tests.llm.test_quality_rules import counted
 from tests.llm.test_token_counts import PIECES, library_encoder
-from tests.support import assert_matches_sql, duck, rows_of
+from tests.llm.test_warc import PAGES
+from tests.support import assert_matches_sql, duck, frame, rows_of
+
+DOCS, LABELS = "doc_id bigint, text string", "doc_id bigint, quality int"
 
 
 @pytest.mark.parametrize(
@@ -48,6 +53,44 @@ def test_quality_scores_predict_held_out_labels(spark, realistic):
     assert all(fmean(row.predicted == label for row in held_out[label]) > 0.9 for label in (0, 1))
 
 
+def stored(spark, folder, **tables: tuple[str, list]) -> str:
+    for name, (columns, rows) in tables.items():
+        frame(spark, columns, rows).coalesce(3).write.parquet(str(folder / f"{name}.parquet"))
+    return str(folder)
+
+
+@pytest.mark.parametrize("flaw", ["shuffled", "spam"])
+def test_quality_scores_see_which_words_a_text_has_and_in_what_order(
+    spark, realistic, tmp_path, flaw
+):
+    def spoiled(text: str) -> str:
+        # The spam is made up for the test.
+        parts, spam = text.split(" "), "casino bonus cheap winner click free loans".split()
+        if flaw == "shuffled":
+            return " ".join(chance.sample(parts, len(parts)))
+        return " ".join(chance.choice(spam) if chance.random() < 0.1 else word for word in parts)
+
+    chance = random.Random(2)
+    texts = dict(duck(realistic).sql("SELECT doc_id, text FROM documents").fetchall())
+    labels = dict(duck(realistic).sql("SELECT doc_id, quality FROM labels ORDER BY 1").fetchall())
+    copies = {n + 10**7: spoiled(texts[n]) for n, label in labels.items() if label}
+    labels |= dict.fromkeys(copies, 0)
+    tables = {"documents": (DOCS, (texts | copies).items()), "labels": (LABELS, labels.items())}
+    rows = queries.quality_scores(spark, stored(spark, tmp_path, **tables)).collect()
+    held_out = {row.doc_id: row.predicted for row in rows if row.held_out}
+    assert fmean(held_out[n] for n in held_out if labels.get(n)) >= 0.9
+    assert fmean(not held_out[n] for n in held_out if n in copies) >= 0.9
+
+
+def test_flipping_the_held_out_labels_changes_no_score(spark, realistic, tmp_path):
+    texts = duck(realistic).sql("SELECT doc_id, text FROM documents").fetchall()
+    labels = duck(realistic).sql("SELECT doc_id, quality FROM labels").fetchall()
+    flipped = [(n, label ^ (zlib.crc32(b"%d" % n) % 5 == 0)) for n, label in labels]
+    folder = stored(spark, tmp_path, documents=(DOCS, texts), labels=(LABELS, flipped))
+    before, after = (rows_of(queries.quality_scores(spark, at)) for at in (realistic, folder))
+    assert before == after and flipped != labels
+
+
 def test_source_mix_is_repeatable_and_near_its_targets(spark, realistic):
     rows = queries.source_mix(spark, realistic).collect()
     assert rows_of(queries.source_mix(spark, realistic)) == sorted(map(tuple, rows))
@@ -58,14 +101,30 @@ def test_source_mix_is_repeatable_and_near_its_targets(spark, realistic):
         assert miss <= max(row.size for row in docs) / 2
 
 
-def test_every_page_is_archived_and_indexed(spark, realistic):
-    pages = duck(realistic).sql("SELECT page_id, encode(html) FROM pages ORDER BY 1").fetchall()
-    rows = rows_of(queries.archived_pages(spark, realistic))
-    expected = [(n, len(html), hashlib.sha256(html).hexdigest()) for n, html in pages]
-    assert [row[:3] for row in rows] == expected
+def test_every_page_is_archived_once_and_indexed(spark, realistic, tmp_path):
+    pages = duck(realistic).sql("SELECT page_id, url, html FROM pages").fetchall()
+    pages += [(n + shift, url, html) for n, url, html in pages[::5] for shift in (-9999, 9999)]
+    pages += [(20_000 + n, None, [None, "x" * 99, "x" * 100][n % 3]) for n in range(9)]
+    expected, firsts = [], {}
+    for page_id, _, html in sorted(pages):
+        payload = (html or "").encode()
+        first = firsts.setdefault(payload, page_id) if len(payload) >= 100 else page_id
+        kind = ("response", None) if first == page_id else ("revisit", first)
+        expected.append((page_id, len(payload), hashlib.sha256(payload).hexdigest(), *kind))
+    rows = rows_of(queries.archived_pages(spark, stored(spark, tmp_path, pages=(PAGES, pages))))
+    assert [row[:5] for row in rows] == expected
     assert sorted(row[-2] for row in rows) == list(range(1, len(pages) + 1))
 
 
+def test_whole_licences_among_the_documents_are_found_as_plain_python_does(
+    spark, realistic, tmp_path
+):
+    rows = duck(realistic).sql("SELECT doc_id, text FROM documents").fetchall()
+    rows += enumerate(CASES, 10**6)
+    found = queries.document_licenses(spark, stored(spark, tmp_path, documents=(DOCS, rows)))
+    assert rows_of(found) == scanned(rows)
+
+
 def test_licence_notices_are_found_where_a_search_finds_them(spark, realistic):
     naming = duck(realistic).sql(
         r"""SELECT doc_id FROM documents
