@@ -19,6 +19,8 @@ from auditframe.sources.files import Folder
 from auditframe.sources.scratch import scratch_folder, write_through
 
 _WHITE_SPACE = " \t\n\x0b\x0c\r"
+# A bucket of some hundred megabytes, and the most buckets that Spark accepts by default.
+_SIGHTINGS_PER_BUCKET, _MAX_BUCKETS = 10_000_000, 100_000
 
 
 class Run(NamedTuple):
@@ -52,8 +54,7 @@ class LineIndex:
             raise ValueError("fanout must be at least 2")
         self._spark, self._folder, self._fanout = spark, Folder(spark, folder), fanout
         stored = self._stored_runs()
-        default = buckets or int(spark.conf.get("spark.sql.shuffle.partitions"))
-        self._buckets = stored[0].buckets if stored else default
+        self._buckets = stored[0].buckets if stored else buckets or _shuffle_partitions(spark)
 
     def live_runs(self) -> list[Run]:
         """List the runs that no compacted run has replaced, oldest first."""
@@ -159,7 +160,8 @@ def dedup_lines(
     affect the result. Returns ``docs`` as :func:`drop_lines` does. The keeper keeps all its copies
     of a line, and rows that share an id count as one document. A null or empty text is one empty
     line and stays as it is, as do rows without an id. A text that loses every line becomes empty.
-    Columns named like an output are replaced, and an empty table stays empty.
+    Texts and lines count whole, however long. Columns named like an output are replaced, and an
+    empty table stays empty.
     """
     spark = docs.sparkSession
     ids = docs.select(F.col("doc_id").cast("double"))
@@ -167,10 +169,15 @@ def dedup_lines(
     batch = sum(((F.col("doc_id") <= cut).cast("int") for cut in cuts), F.lit(0))
     sightings = write_through(line_sightings(docs, min_chars).withColumn("batch", batch), "batch")
 
-    index = LineIndex(spark, scratch_folder(spark, "line-index"))
+    buckets = max(_shuffle_partitions(spark), sightings.count() // _SIGHTINGS_PER_BUCKET)
+    index = LineIndex(spark, scratch_folder(spark, "line-index"), min(buckets, _MAX_BUCKETS))
     added = [index.add(sightings.where(F.col("batch") == n), n) for n in range(len(cuts) + 1)]
     repeats = write_through(union_all(added).hint("rebalance"))
     # The keeper holds the line too.
     holders = repeats.groupBy("line_hash").agg((F.count_distinct("doc_id") + 1).alias("holders"))
     common = holders.where(F.col("holders") >= min_documents)
     return drop_lines(docs, lookup(repeats, common, "line_hash", "left_semi"))
+
+
+def _shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))

@@ -32,7 +32,8 @@ class Mixer:
 
     Null is a source of its own. A null text or size counts 0, and nothing of size 0 is taken.
     Every row counts, repeated or not; rows of a source that share an id, or have none, hold the
-    same ticket and are taken together. An empty table gives an empty mix.
+    same ticket and are taken together. Texts are never cut, so a very long one can leave its source
+    far from its target. An empty table gives an empty mix.
     """
 
     def __init__(
