@@ -70,14 +70,17 @@ COUNTS: dict[str, Callable[[_Parts], Column]] = {
 
 
 def apply_quality_rules(
-    docs: DataFrame, rules: Sequence[Rule] = STANDARD_RULES, stop_words: Sequence[str] = STOP_WORDS
+    docs: DataFrame,
+    rules: Sequence[Rule] = STANDARD_RULES,
+    stop_words: Sequence[str] = STOP_WORDS,
+    text: Column | str = "text",
 ) -> DataFrame:
     """Judge every ``text`` by ``rules``, without a shuffle and without leaving the JVM.
 
     Adds the :data:`COUNTS` that the rules use, the names of the ``failed_rules``, and ``kept``,
     which is true if there are none. A null or empty text has counts of 0; a ratio of 0 to 0 passes
-    any bound. Each row is judged alone, so ids and repeats play no part. Columns named like an
-    output are replaced, and an empty table stays empty.
+    any bound. A very long text is counted to its end. Each row is judged alone, so ids and repeats
+    play no part. Columns named like an output are replaced, and an empty table stays empty.
     """
     used = {"n_words"} | {name for rule in rules for name in (rule.count, rule.per) if name}
     if unknown := sorted(used - COUNTS.keys()):
@@ -85,7 +88,7 @@ def apply_quality_rules(
     names = [name for name in COUNTS if name in used]
 
     def measured(words: Column, lines: Column) -> Column:
-        parts = _Parts(or_empty("text"), words, lines, stop_words)
+        parts = _Parts(or_empty(text), words, lines, stop_words)
         return F.struct(*(COUNTS[name](parts).cast("bigint").alias(name) for name in names))
 
     def judged(counts: Column) -> Column:
@@ -97,8 +100,8 @@ def apply_quality_rules(
             (F.size(failed) == 0).alias("kept"),
         )
 
-    filled_lines = F.filter(lines_of("text"), lambda line: line.rlike(r"\S"))
-    counts = let(words_of("text"), lambda w: let(filled_lines, lambda lines: measured(w, lines)))
+    filled_lines = F.filter(lines_of(text), lambda line: line.rlike(r"\S"))
+    counts = let(words_of(text), lambda w: let(filled_lines, lambda lines: measured(w, lines)))
     return docs.drop(*names, "failed_rules", "kept").select(
         "*", evaluated_once(let(counts, judged))
     )

@@ -1,11 +1,14 @@
 """From raw documents to a training mix: filter, deduplicate, decontaminate and reweight.
 
 Each stage takes a session, the documents that the stage before it kept, and the folder of input
-tables. Repeated rows share their fate, and an empty table stays empty. Further columns are carried
-along, and only the last stage replaces any that are named like its own. What nulls and empty texts
-mean is said by each operator in :mod:`auditframe.llm`.
+tables. Very long texts are processed whole, repeated rows share their fate, and an empty table
+stays empty. Further columns are carried along, and only the last stage replaces any that are named
+like its own. What nulls and empty texts mean is said by each operator in :mod:`auditframe.llm`.
 """
 
+from collections.abc import Callable, Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,6 +20,8 @@ from auditframe.llm.quality_rules import apply_quality_rules
 from auditframe.llm.queries import SOURCE_WEIGHTS, read_corpus_table
 from auditframe.sources.scratch import write_through
 
+Stage = tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]
+
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop the documents that fail a quality rule, which null and empty texts do."""
@@ -24,17 +29,24 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def strip_shared_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Cut out boilerplate lines and correct ``n_chars``. Every document stays, even if emptied."""
-    stripped = dedup_lines(_packed(docs))
+    """Cut out boilerplate lines and correct ``n_chars``.
+
+    A text that loses lines is no longer the one that passed the quality rules, so it goes if what
+    is left fails them. All other documents stay, and are not judged again.
+    """
+    stripped, was_cut = dedup_lines(_packed(docs)), F.col("n_dropped") > 0
     if "n_chars" in docs.columns:
-        length = F.when(F.col("n_dropped") > 0, F.length("text")).otherwise(F.col("rest.n_chars"))
+        length = F.when(was_cut, F.length("text")).otherwise(F.col("rest.n_chars"))
         stripped = stripped.withColumn("rest", F.col("rest").withField("n_chars", length))
-    return _unpacked(stripped, docs)
+    judged = apply_quality_rules(stripped, text=F.when(was_cut, F.col("text")))
+    return _unpacked(judged.where(F.col("kept") | ~was_cut), docs)
 
 
-def keep_one_of_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
+def keep_one_of_near_copies(
+    spark: SparkSession, docs: DataFrame, sf_dir: str, shingle_words: int = 5
+) -> DataFrame:
     """Keep the smallest id of each group of near copies. Texts without words all stay."""
-    return drop_near_duplicates(docs)
+    return drop_near_duplicates(docs, shingle_words=shingle_words)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,7 +55,10 @@ def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Reweight the sources: a row for each ``copy`` taken of a document that has words."""
+    """Reweight the sources: a row for each ``copy`` taken of a document that has words.
+
+    Also adds, or replaces, ``size``, ``source_size``, ``target`` and ``copies``.
+    """
     return Mixer(docs, SOURCE_WEIGHTS).mix()
 
 
@@ -55,10 +70,20 @@ STAGES = [
     ("source_mixing", mix_sources),
 ]
 
+# Also removes heavily edited copies. Word pairs survive more edits than longer shingles do, and
+# copies are compared before they have lost the lines that they share.
+STRICT_STAGES = [
+    ("quality_rules", keep_good_documents),
+    ("near_dedup", partial(keep_one_of_near_copies, shingle_words=2)),
+    ("line_dedup", strip_shared_lines),
+    ("decontamination", drop_benchmark_leaks),
+    ("source_mixing", mix_sources),
+]
+
 
-def run(spark: SparkSession, sf_dir: str) -> DataFrame:
+def run(spark: SparkSession, sf_dir: str, stages: Sequence[Stage] = STAGES) -> DataFrame:
     """Apply all stages to ``documents``; each reads the Parquet that the one before it wrote."""
-    *filters, (_, last) = STAGES
+    *filters, (_, last) = stages
     docs = read_corpus_table(spark, sf_dir)
     for _, stage in filters:
         docs = write_through(stage(spark, docs, sf_dir))

@@ -1,15 +1,18 @@
-"""The pipeline on planted cases, stage by stage."""
+"""The pipeline on planted cases, stage by stage, and what is left in its mix."""
 
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
+from auditframe.llm.quality_rules import apply_quality_rules
 from auditframe.sources.scratch import write_through
 from tests.llm.corpus import carries_clashes, documents, edited, prose, with_clashes
+from tests.llm.test_near_dedup import grouped
 from tests.support import frame, rows_of
 
 FOOTER = "Subscribe to the newsletter for more"
 CLASHES = ("kept", "n_words", "n_dropped", "rest")
+MIX_COLUMNS = ("size", "source_size", "target", "copies", "copy")
 
 
 @pytest.fixture(scope="module")
@@ -30,24 +33,37 @@ def test_each_stage_removes_its_own_cases_and_nothing_else(spark, tables):
     clean = {n: prose(n, 100) for n in range(40)} | {None: prose(None, 50), 40: prose(40, 30_000)}
     junk = {50: None, 51: "", 52: "buy now " * 40}
     with_footer = {n: f"{prose(n, 60)}\n{FOOTER}" for n in (60, 61, 62)}
+    scraps = {59: f"{prose(59, 16)}\n{FOOTER}"}
     near_copies = {70: edited(clean[0], 1, 1), 71: edited(clean[0], 2, 1)}
     leaks = {80: f"{prose(80, 100)} {prose('question', 30)}"}
-    rows = [*(clean | junk | with_footer | near_copies | leaks).items(), (3, clean[3])]
-    docs = with_clashes(complete(documents(spark, rows)), *CLASHES)
+    rows = [*(clean | junk | with_footer | scraps | near_copies | leaks).items(), (3, clean[3])]
+    docs = with_clashes(complete(documents(spark, rows)), *CLASHES, *MIX_COLUMNS)
 
     *filters, (_, mix) = corpus_pipeline.STAGES
-    for (_, stage), gone in zip(filters, [junk, {}, near_copies, leaks], strict=True):
+    for (_, stage), gone in zip(filters, [junk, scraps, near_copies, leaks], strict=True):
         before, docs = docs, write_through(stage(spark, docs, tables))
-        assert docs.dtypes == before.dtypes and carries_clashes(docs, *CLASHES)
+        assert docs.dtypes == before.dtypes and carries_clashes(docs, *CLASHES, *MIX_COLUMNS)
         assert rows_of(docs, "doc_id") == [n for n in rows_of(before, "doc_id") if n[0] not in gone]
     assert rows_of(docs.where(F.col("text").contains(FOOTER)), "doc_id") == [(62,)]
     assert docs.where("n_chars <> length(text)").isEmpty()
 
-    copies = dict(rows_of(mix(spark, docs, tables).groupBy("doc_id").count()))
+    mixed = mix(spark, docs, tables)
+    own = rows_of(mixed.where("doc_id = 1"), "size", "copies", "copy")
+    assert own == [(100, 3, n) for n in range(3)] and carries_clashes(mixed, *CLASHES)
+    assert dict(mixed.dtypes)["target"] == "double"
+    copies = dict(rows_of(mixed.groupBy("doc_id").count()))
     assert (copies[1], copies[3], copies[None]) == (3, 6, 3)
     assert 0 < sum(copies.get(n, 0) for n in range(0, 40, 2)) < 20
 
 
+@pytest.mark.parametrize("stages, shingle_words", [("STAGES", 5), ("STRICT_STAGES", 2)])
+def test_the_final_mix_holds_no_near_copies_and_no_scraps(spark, realistic, stages, shingle_words):
+    mix = corpus_pipeline.run(spark, realistic, getattr(corpus_pipeline, stages))
+    mix = write_through(mix.where("copy = 0").select("doc_id", "text"))
+    assert apply_quality_rules(mix).where("NOT kept").isEmpty() and mix.count() > 500
+    assert all(kept for *_, kept in grouped(rows_of(mix), shingle_words))
+
+
 def test_an_empty_corpus_gives_an_empty_mix(spark, tables, no_docs):
     complete(no_docs).write.parquet(f"{tables}/documents.parquet")
     assert corpus_pipeline.run(spark, tables).collect() == []
