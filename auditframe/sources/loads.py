@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 
 from auditframe.operators.joins import broadcast_if_small
 from auditframe.operators.numbering import number_rows
-from auditframe.sources.scratch import pin
 from auditframe.sources.store import Partitions, Table
 
 # A partition is compacted once it holds this many files of under a megabyte.
@@ -87,7 +86,7 @@ def compact(table: Table, partitions: Partitions = None) -> None:
     if table.partition_by:
         table.overwrite_partitions(_in_even_files(table, table.read(partitions)))
     else:
-        table.overwrite(pin(table.read().hint("rebalance")))
+        table.overwrite(table.read().hint("rebalance"))
 
 
 def _small_files(table: Table, partition: int | None) -> int:

@@ -3,6 +3,7 @@
 Any tool can read them. Run one writer per table at a time, and read a table anew after a change.
 """
 
+import time
 from collections.abc import Collection
 from typing import NamedTuple
 
@@ -66,12 +67,19 @@ class Table:
         self._writer(rows).parquet(self.path, "append", self.partition_by)
 
     def overwrite(self, rows: DataFrame) -> None:
-        """Put ``rows``, which must not be read from this table, in the place of all its rows."""
-        self._writer(rows).parquet(self.path, "overwrite", self.partition_by)
+        """Put ``rows`` in the place of all the table's rows. They may be read from it.
+
+        They are written aside and then published by renaming, so a write that fails leaves the
+        table as it was. The earlier table is not deleted, but moved to the store's ``_replaced``.
+        """
+        writer, folder = self._writer(rows), self.store.folder
+        with folder.workspace() as draft:
+            writer.parquet(f"{folder.path}/{draft}", partitionBy=self.partition_by)
+            self.store.replace(self.name, draft)
 
     def reset(self) -> None:
         """Recreate the table empty, whether or not it exists."""
-        self.overwrite(self._nothing())
+        self._writer(self._nothing()).parquet(self.path, "overwrite", self.partition_by)
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace the partitions that ``rows`` have. They may be read from this table."""
@@ -115,10 +123,32 @@ class Store:
         self.path = self.folder.path
 
     def __contains__(self, name: str) -> bool:
+        self._fill_vacancy(name)
         return self.folder.exists(name)
 
+    def replace(self, name: str, draft: str) -> None:
+        """Give a finished ``draft`` folder the name of a table, setting the earlier one aside."""
+        for source, target in ((draft, f"_next/{name}"), (f"_next/{name}", name)):
+            if self.folder.exists(target):
+                self.folder.publish(target, f"_replaced/{name}/{time.time_ns()}")
+            self._move(source, target)
+
+    def _fill_vacancy(self, name: str) -> None:
+        """Finish for a job that set a table aside and stopped before its successor was in place."""
+        if not self.folder.exists(name) and self.folder.exists(f"_next/{name}"):
+            self._move(f"_next/{name}", name)
+
+    def _move(self, source: str, target: str) -> None:
+        """Rename a folder, unless a job that opened the table at that moment has just done so."""
+        try:
+            self.folder.publish(source, target)
+        except FileExistsError:
+            if self.folder.exists(source):
+                raise
+
     def table(self, layout: Layout | str) -> Table:
         """Open a table as declared or, given only its name, as its files describe it."""
+        self._fill_vacancy(layout if isinstance(layout, str) else layout.name)
         if isinstance(layout, str):
             files = self.spark.read.parquet(f"{self.path}/{layout}", mergeSchema=True)
             keys = (entry.partition("=")[0] for entry in self.folder.names(layout) if "=" in entry)

@@ -49,6 +49,7 @@ def refresh_matrix(store: Store, name: str, readings: DataFrame) -> DataFrame:
     """Merge new readings into a stored matrix of largest volumes, creating it if need be.
 
     The stored cells stand in for all earlier readings, and merging a reading twice changes nothing.
+    A refresh that fails leaves the stored matrix as it was.
     """
     if name in store:
         stored = unpivot(store.read(name), "employee", "volume")

@@ -84,3 +84,17 @@ def test_refreshing_step_by_step_equals_building_at_once(spark):
     refreshed = store.read("matrix")
     assert refreshed.dtypes == at_once.dtypes and rows_of(refreshed) == rows_of(at_once)
     assert unpivot(refreshed, "employee", "volume").count() == 5 * 4
+
+
+def test_a_refresh_whose_write_fails_can_be_repeated_without_the_old_readings(spark, monkeypatch):
+    def unwritable(merged):
+        return build_matrix(merged).selectExpr("*", "string(raise_error('disk full')) AS fault")
+
+    store = Store(spark)
+    before = rows_of(refresh_matrix(store, "matrix", readings(spark, READINGS[:3])))
+    with monkeypatch.context() as patch, pytest.raises(Exception, match="disk full"):
+        patch.setattr("auditframe.workload.matrix.build_matrix", unwritable)
+        refresh_matrix(store, "matrix", readings(spark, READINGS[3:]))
+    assert rows_of(spark.read.parquet(f"{store.path}/matrix")) == before
+    after = refresh_matrix(store, "matrix", readings(spark, READINGS[3:]))
+    assert rows_of(after) == rows_of(build_matrix(readings(spark, READINGS)))
