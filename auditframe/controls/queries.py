@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from auditframe.controls import blind_spots, payout_limit, quality
+from auditframe.controls import blind_spots, irregularities, payout_limit, quality
 from auditframe.sources.store import Store
 from auditframe.sources.tables import Inputs, as_sources, read_table
 
@@ -48,3 +48,14 @@ def split_payments(spark: SparkSession, inputs: Inputs) -> DataFrame:
 def approx_payout_quantiles(spark: SparkSession, inputs: Inputs) -> DataFrame:
     """Where the payout limit falls among each month's and claim type's payouts."""
     return payout_limit.payout_quantiles(read_table(spark, inputs, "payments"))
+
+
+def double_payouts(spark: SparkSession, inputs: Inputs, max_gap_days: int = 14) -> DataFrame:
+    """The payments that closely follow one of the same amount on the same claim."""
+    return irregularities.repeated_payouts(read_table(spark, inputs, "payments"), max_gap_days)
+
+
+def opinion_overrides(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """The components decided against the medical opinion that stood on that day."""
+    tables = as_sources(spark, inputs).open("dashboard", "medical_decisions")
+    return irregularities.overridden_opinions(*tables)

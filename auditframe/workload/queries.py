@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from auditframe.functions.periods import period_of
 from auditframe.sources.store import Store
 from auditframe.sources.tables import Inputs, as_sources, read_table
+from auditframe.workload.backlog import dated_cases, roll_forward
 from auditframe.workload.feeds import consolidate, feeds_from_sources
 from auditframe.workload.matrix import (
     CONSOLIDATED,
@@ -59,5 +60,10 @@ def workload_feeds_from_sources(spark: SparkSession, inputs: Inputs) -> DataFram
     return feeds_from_sources(as_sources(spark, inputs))
 
 
+def workload_backlog(spark: SparkSession, inputs: Inputs) -> DataFrame:
+    """Each employee's undecided cases at every month's end, with their flow and their age."""
+    return roll_forward(dated_cases(as_sources(spark, inputs)))
+
+
 def _readings(spark: SparkSession, inputs: Inputs, *keep: str) -> DataFrame:
     return consolidate(read_table(spark, inputs, "workload_feeds"), *keep)
