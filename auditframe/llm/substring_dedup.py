@@ -56,7 +56,11 @@ def dedup_substrings(
 
     Null, empty and short texts stay as they are, as do rows without an id. Windows that tie in id
     and position, as in repeated rows, don't remove each other. Columns named like an output are
-    replaced, and an empty table stays empty. See :func:`repeated_spans` for the other arguments.
+    replaced, and an empty table stays empty. Very long texts are searched to their last word.
+
+    A task that is run again must get its rows in the same order, as it does from a stored table.
+    So store ``docs`` first if they come out of a shuffle. See :func:`repeated_spans` for the other
+    arguments.
     """
 
     def outputs(found: Column) -> dict[str, Column]:
