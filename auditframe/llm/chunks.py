@@ -35,12 +35,13 @@ def map_chunks(
     function: Callable[[pa.RecordBatch], Mapping],
     columns: StructType | str,
     row_bytes: int = 0,
+    chunk_bytes: int = CHUNK_BYTES,
 ) -> DataFrame:
     """Apply ``function`` to :func:`chunks_of` rows; it returns the ``columns`` as named arrays."""
     schema = arrow_schema(columns)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for chunk in chunks_of(batches, row_bytes):
+        for chunk in chunks_of(batches, row_bytes, chunk_bytes):
             yield pa.RecordBatch.from_pydict(function(chunk), schema)
 
     return rows.mapInArrow(apply, columns)
@@ -94,14 +95,16 @@ def as_lists(matrix: np.ndarray) -> pa.Array:
     return pa.ListArray.from_arrays(np.arange(len(matrix) + 1) * matrix.shape[1], matrix.ravel())
 
 
-def chunks_of(batches: Iterable[pa.RecordBatch], row_bytes: int = 0) -> Iterator[pa.RecordBatch]:
+def chunks_of(
+    batches: Iterable[pa.RecordBatch], row_bytes: int = 0, chunk_bytes: int = CHUNK_BYTES
+) -> Iterator[pa.RecordBatch]:
     """Cut batches into chunks of whole rows, each of which weighs its texts plus ``row_bytes``."""
     for batch in batches:
         sizes = np.full(batch.num_rows, row_bytes, np.int64)
         for column in batch.columns:
             if pa.types.is_string(column.type):
                 sizes += pc.binary_length(column).fill_null(0).to_numpy()
-        starts = np.flatnonzero(run_starts(np.cumsum(sizes) // CHUNK_BYTES))
+        starts = np.flatnonzero(run_starts(np.cumsum(sizes) // chunk_bytes))
         for start, end in pairwise([*starts, batch.num_rows]):
             yield batch.slice(start, end - start)
 

@@ -26,6 +26,8 @@ _EXAMPLES = (
     "doc_id bigint, text_hash int, positive boolean, columns array<int>, values array<float>"
 )
 _SCORE_BINS = 1_000
+# Every word makes four n-grams, so chunks of text are smaller than elsewhere.
+_CHUNK_BYTES = 2 << 20
 # Too high a prior lets as much bad text pass for free, while a slightly low one does no harm.
 _PRIOR_MARGIN = 0.95
 
@@ -46,8 +48,8 @@ def score_quality(docs: DataFrame, model: QualityModel) -> DataFrame:
     scores 0. Repeated rows and rows without an id are scored like any other, further columns are
     ignored, and an empty table gives no rows.
     """
-    columns = "doc_id bigint, text_hash int, score double"
-    return map_chunks(keyed_texts(docs), partial(_score_chunk, model), columns)
+    score, columns = partial(_score_chunk, model), "doc_id bigint, text_hash int, score double"
+    return map_chunks(keyed_texts(docs), score, columns, chunk_bytes=_CHUNK_BYTES)
 
 
 def fit_quality_model(
@@ -108,7 +110,9 @@ def _sample(keys: DataFrame, size: int, seed: int) -> DataFrame:
 def _examples(texts: DataFrame, sample: DataFrame, width: int) -> tuple[np.ndarray, pa.Table]:
     """Return the sample's commonest columns, and its rows with only those, numbered from 0."""
     chosen = lookup(texts, sample, KEY, null_is_key=True).dropDuplicates(list(_EXAMPLE))
-    described = write_through(map_chunks(chosen, _describe_chunk, _EXAMPLES))
+    described = write_through(
+        map_chunks(chosen, _describe_chunk, _EXAMPLES, chunk_bytes=_CHUNK_BYTES)
+    )
     uses = described.select(F.explode("columns").alias("column")).groupBy("column").count()
     commonest = uses.orderBy(F.desc("count"), "column").limit(width).toArrow()
     columns = np.sort(commonest["column"].to_numpy())
