@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from auditframe.analytics import design, models, network, profiles, risk
+from auditframe.analytics import design, effort, hindcast, models, monetary, network, profiles, risk
 from auditframe.audit.population import population
 from auditframe.audit.queries import PERIOD
 from auditframe.audit.roster import audit_roster
@@ -85,5 +85,31 @@ def employee_work_profiles(spark: SparkSession, inputs: Inputs, seed: int = 0) -
 def risk_guided_audit_sample(
     spark: SparkSession, inputs: Inputs, period: int = PERIOD, seed: int = 0
 ) -> DataFrame:
-    """The month's sample under the usual quotas, leaning towards cases with surprising outcomes."""
+    """The month's sample under the usual quotas, leaning towards hard cases and odd payouts."""
     return risk.draw_by_risk(as_sources(spark, inputs), period, seed=seed)
+
+
+def findings_guided_audit_sample(
+    spark: SparkSession, inputs: Inputs, period: int = PERIOD, seed: int = 0
+) -> DataFrame:
+    """The month's sample under the usual quotas, leaning towards what auditors faulted before."""
+    return hindcast.draw_by_findings(as_sources(spark, inputs), period, seed=seed)
+
+
+def guided_draw_lift(
+    spark: SparkSession, inputs: Inputs, period: int = 201908, seed: int = 0
+) -> DataFrame:
+    """How many more mishandled cases the guided draws would have found in a reviewed month."""
+    return hindcast.compare_draws(as_sources(spark, inputs), period, seed=seed)
+
+
+def audit_effort_allocation(spark: SparkSession, inputs: Inputs, period: int = PERIOD) -> DataFrame:
+    """How to spread the month's draws so that its mishandled cases are estimated most precisely."""
+    return effort.allocate_effort(as_sources(spark, inputs), period)
+
+
+def monetary_unit_sample(
+    spark: SparkSession, inputs: Inputs, interval: int = 100_000, start: int = 37_500
+) -> DataFrame:
+    """Each month's paid payments, drawn in proportion to their amounts whoever handled them."""
+    return monetary.sample_monetary_units(read_table(spark, inputs, "payments"), interval, start)

@@ -1,8 +1,9 @@
 """An audit that leans towards the cases most likely to have been mishandled.
 
-Findings exist only for the few cases that were drawn, so a case counts as risky when its outcome
-surprises the models of earlier months: a refusal of the kind that is usually paid, a payout of the
-kind that is usually refused or far from the usual amount, or an opinion against the odds.
+This score needs no findings, so it serves from the first audit on. Mistakes gather where a decision
+takes judgement: in the kinds of case that earlier months often refused, and the more so the more of
+the claim was withheld. A payout far from the usual amount is suspect too.
+:mod:`auditframe.analytics.hindcast` measures the score against the auditors' verdicts.
 """
 
 from functools import partial
@@ -24,11 +25,13 @@ from auditframe.session import map_concurrently
 from auditframe.sources.tables import Sources
 
 # A payout this far from the expected one, on a log scale, is as likely wrong as right.
-SUSPICIOUS_LOG_RATIO = 0.5
+SUSPICIOUS_LOG_RATIO = 1.0
 
 # No case is rated below this, so that every case can be drawn.
 MIN_RISK = 0.01
 
+FOCUS = 3.0
+
 
 def score_candidates(sources: Sources, period: int, policy: Policy = STANDARD) -> DataFrame:
     """Give each candidate of a month a ``risk`` from 0 to 1, learned from earlier months only.
@@ -42,39 +45,49 @@ def score_candidates(sources: Sources, period: int, policy: Policy = STANDARD) -
         partial(models.fit_payouts, models.settled_payments(sources["payments"])),
     ]
     refusals, payouts = map_concurrently(sources.spark, lambda fit: fit(month_start), trainings)
-    inputs = [*models.REFUSAL_INPUTS, "requested_amount", "payout_amount", "medical_decision"]
+    inputs = [*models.REFUSAL_INPUTS, "requested_amount", "payout_amount", "component_status"]
     candidates = audited_population(sources, [period], policy, inputs)
     scored = payouts.predict(refusals.predict(candidates, "refusal_chance"), "usual_log_share")
-    parts = {"decision_risk": _decision_surprise(), "amount_risk": _amount_surprise()}
+    parts = {"decision_risk": _judgement_needed(), "amount_risk": _amount_surprise()}
     either = 1 - (1 - F.col("decision_risk")) * (1 - F.col("amount_risk"))
     risk = F.greatest(either, F.lit(MIN_RISK)).alias("risk")
     return scored.withColumns(parts).select(*candidates.columns, *parts, risk).drop(*inputs)
 
 
-def _decision_surprise() -> Column:
-    """Return the probability that the case would have gone the other way."""
-    refused = (F.col("pool") == "refusal") | reads("medical_decision", "false")
-    return F.when(refused, 1 - F.col("refusal_chance")).otherwise(F.col("refusal_chance"))
+def _judgement_needed() -> Column:
+    """Take the chance of a refusal in full if half the claim was withheld, and half if nothing."""
+    unpaid = F.greatest(1 - F.try_divide("payout_amount", "requested_amount"), F.lit(0.0))
+    withheld = F.when(reads("component_status", "REFUSED"), 1.0).otherwise(unpaid)
+    return F.col("refusal_chance") * F.least(0.5 + withheld, F.lit(1.0))
 
 
 def _amount_surprise() -> Column:
-    """Rate a payout's distance from the usual one; incomparable amounts rate one half."""
-    distance = F.pow((models.log_share_paid() - F.col("usual_log_share")) / SUSPICIOUS_LOG_RATIO, 2)
+    """Rate a payout's distance from the usual one; incomparable amounts rate one half.
+
+    The rating rises steeply, so that the ordinary spread of payouts counts for next to nothing.
+    """
+    distance = F.pow((models.log_share_paid() - F.col("usual_log_share")) / SUSPICIOUS_LOG_RATIO, 6)
     surprise = F.coalesce(distance / (1 + distance), F.lit(0.5))
     return F.when(F.col("pool").isin(*PAYMENT_POOLS), surprise).otherwise(0.0)
 
 
 def draw_by_risk(
-    sources: Sources, period: int, policy: Policy = STANDARD, seed: int = 0, focus: float = 3.0
+    sources: Sources, period: int, policy: Policy = STANDARD, seed: int = 0, focus: float = FOCUS
+) -> DataFrame:
+    """Draw a month by :func:`score_candidates`, as :func:`draw_scored` describes."""
+    draws = draw_scored(score_candidates(sources, period, policy), sources, policy, seed, focus)
+    described = with_details(draws, sources, [period], policy)
+    return in_sample_layout(described, "decision_risk", "amount_risk", "risk")
+
+
+def draw_scored(
+    scored: DataFrame, sources: Sources, policy: Policy, seed: int, focus: float
 ) -> DataFrame:
-    """Draw a month under the usual quotas and turns, with chances in proportion to risk ** focus.
+    """Draw under the usual quotas and turns, with chances in proportion to ``risk ** focus``.
 
     A ``focus`` of 0 gives the ordinary audit; one of 100 nearly always takes the riskiest cases.
     """
     if not 0 <= focus <= 100:
         raise ValueError("focus must lie between 0 and 100")
-    scored = score_candidates(sources, period, policy)
     candidates = scored.withColumn("weight", F.pow("risk", focus))
-    draws = draw_cascade(candidates, audit_roster(sources), policy, seed, weight="weight")
-    described = with_details(draws, sources, [period], policy)
-    return in_sample_layout(described, "decision_risk", "amount_risk", "risk")
+    return draw_cascade(candidates, audit_roster(sources), policy, seed, weight="weight")

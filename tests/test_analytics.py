@@ -10,16 +10,17 @@ from pyspark.ml.clustering import KMeansSummary
 from pyspark.sql import functions as F
 
 from auditframe import Sources
-from auditframe.analytics import queries, risk
+from auditframe.analytics import effort, hindcast, queries, risk
 from auditframe.analytics.network import assign_auditors
 from auditframe.analytics.profiles import SHARES, assign_profiles
-from auditframe.audit.queries import audit_sample, candidate_pools
+from auditframe.audit.queries import audit_sample, audit_summary, candidate_pools
 from auditframe.controls.queries import approx_payout_quantiles
+from auditframe.operators.allocation import allocate
 from auditframe.plans.policy import POOLS
 from auditframe.sources.schemas import TABLES
 from auditframe.specs import sql_of
 from tests.draws import cases_in, grouped, roles_in
-from tests.support import duck, frame, rows_of, write_tables
+from tests.support import duck, frame, in_order, rows_of, write_tables
 from tests.worlds import PERIOD, component, on_roster, payment
 
 PAID = "upper(rtrim(payment_status)) = 'PAID' AND upper(rtrim(component_status)) = 'PAIDOUT'"
@@ -264,3 +265,80 @@ def test_focus_raises_the_samples_risk_from_that_of_the_plain_audit(spark, reali
     assert [row[:-3] for row in plain] == rows_of(audit_sample(spark, sources))
     assert all(risk.MIN_RISK <= row[-1] <= 1 for row in focused)
     assert fmean(row[-1] for row in focused) > 1.1 * fmean(row[-1] for row in plain)
+
+
+def test_guided_draws_find_clearly_more_in_a_month_that_no_score_has_seen(spark, data_dir):
+    lifts = queries.guided_draw_lift(spark, str(data_dir / "sf0.1"))
+    draws = {row.draw: row for row in lifts.collect()}
+    plain = draws.pop("plain")
+    assert plain.lift == 1 and sorted(draws) == ["by_findings", "by_risk"]
+    # The draws share most of their cases, so only those that they swap can tell them apart.
+    spread = plain.finding_rate * (1 - plain.finding_rate)
+    for guided in draws.values():
+        error = math.sqrt(spread / guided.added + spread / guided.dropped)
+        assert guided.drawn == plain.drawn and guided.lift > 1
+        assert guided.added_rate > max(1.5 * guided.dropped_rate, guided.dropped_rate + 2 * error)
+
+
+@pytest.mark.parametrize("score", [risk.score_candidates, hindcast.score_by_findings])
+def test_auditors_faulted_the_riskiest_tenth_far_more_often(spark, data_dir, score):
+    sources = Sources(spark, str(data_dir / "sf0.1"))
+    case = ["period", "pool", "candidate_id"]
+    reviews = score(sources, 201908).join(hindcast.reviewed_cases(sources), case)
+    faults = [row[-1] for row in rows_of(reviews, "risk", "candidate_id", "is_mishandled")]
+    assert fmean(faults[-len(faults) // 10 :]) > 1.75 * fmean(faults)
+
+
+def test_the_draw_by_findings_learns_from_earlier_months_only(spark, tmp_path):
+    def month(first_id: int, day: str) -> list[dict]:
+        ids = range(first_id, first_id + 600)
+        return [payment(n, keys[n % 600 // 20], day=day, business_line=f"L{n % 4}") for n in ids]
+
+    # In August the auditors faulted business line 0. September's own verdicts say otherwise.
+    keys, stored = [f"E{n}" for n in range(30)], range(1200)
+    faulted = {n: n % 4 == 0 if n < 600 else n % 4 > 0 for n in stored}
+    folder = write_tables(
+        tmp_path,
+        payments=month(0, "2019-08-05") + month(600, "2019-09-05"),
+        audit_history=[dict(id=n, period=201908 + n // 600, category="Fast Track") for n in stored],
+        audit_case_links=[dict(id=n, payment_id=n) for n in stored],
+        audit_findings=[dict(id=n, verdict=["correct", "mishandled"][faulted[n]]) for n in stored],
+        **on_roster(keys),
+    )
+    sample = queries.findings_guided_audit_sample(spark, folder)
+    assert rows_of(sample, "business_line") == [("L0",)] * 150
+
+
+def least_variance(sizes: list[int], weights: list[float], budget: int) -> float:
+    """Give out one draw at a time, always where it helps most."""
+    draws = [1] * len(sizes)
+    for _ in range(budget - len(sizes)):
+        able = (n for n, size in enumerate(sizes) if draws[n] < size)
+        draws[max(able, key=lambda n: weights[n] / (draws[n] * (draws[n] + 1)))] += 1
+    return variance(sizes, weights, draws)
+
+
+def variance(sizes: list[int], weights: list[float], draws: list[int]) -> float:
+    assert all(1 <= n <= size for n, size in zip(draws, sizes))
+    return sum(weight * (1 / n - 1 / size) for size, weight, n in zip(sizes, weights, draws))
+
+
+def test_effort_goes_where_it_narrows_the_estimate_most(spark, folder):
+    found = rows_of(queries.audit_effort_allocation(spark, folder))
+    strata = duck(folder).sql(sql_of(effort.reviewed_strata)).fetchall()
+    assert [row[:-1] for row in found] == in_order(strata) != []
+    [(cases,)] = duck(folder).sql(sql_of(audit_summary)).sum("total_cases").fetchall()
+    _, _, sizes, _, _, rates, draws = zip(*found)
+    weights = [size**2 * rate * (1 - rate) for size, rate in zip(sizes, rates)]
+    assert sum(draws) == max(cases, len(found))
+    assert variance(sizes, weights, draws) <= 1.00001 * least_variance(sizes, weights, sum(draws))
+
+
+@pytest.mark.parametrize("budget", [40, 57, 333, 530])
+def test_a_budget_is_spent_exactly_even_among_equal_and_full_strata(spark, budget):
+    sizes, weights = [10] * 30 + [1, 2, 3, 200] + [4] * 6, [5.0] * 30 + [1e9] * 4 + [0.0] * 6
+    strata = frame(spark, "id int, size bigint, weight double", zip(range(40), sizes, weights))
+    allotted = allocate(strata, ["id"], "size", F.col("weight"), budget)
+    draws = [n for _, n in rows_of(allotted, "id", "draws")]
+    assert sum(draws) == budget
+    assert variance(sizes, weights, draws) == pytest.approx(least_variance(sizes, weights, budget))

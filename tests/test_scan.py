@@ -1,10 +1,13 @@
 """Running totals against a loop, in groups that fit into a slice and groups that don't."""
 
 import random
+from datetime import date, timedelta
 
 import pytest
 from pyspark.sql import functions as F
 
+from auditframe.analytics.queries import monetary_unit_sample
+from auditframe.controls.queries import double_payouts
 from auditframe.operators import scan
 from auditframe.operators.scan import (
     running_count,
@@ -13,8 +16,10 @@ from auditframe.operators.scan import (
     running_xor,
     totals_before,
 )
+from auditframe.specs import sql_of
 from tests.draws import grouped
-from tests.support import frame, in_order, rows_of
+from tests.support import assert_matches_sql, frame, in_order, rows_of, write_tables
+from tests.worlds import payment
 
 ROWS = "team string, day int, amount bigint"
 
@@ -54,3 +59,15 @@ def test_rows_that_all_tie_still_get_numbers_of_their_own(spark, monkeypatch):
     rows = spark.range(0, 1000, numPartitions=7).selectExpr("'one' AS team", "1 AS day")
     numbered = totals_before(rows, ["team"], ["day"], {"number": running_count()})
     assert rows_of(numbered, "number") == [(n,) for n in range(1000)]
+
+
+@pytest.mark.parametrize("query", [double_payouts, monetary_unit_sample])
+def test_series_and_running_amounts_continue_across_slices(spark, tmp_path, monkeypatch, query):
+    monkeypatch.setattr(scan, "SLICE_ROWS", 7)
+    chance, day, payments = random.Random(1), date(2019, 1, 1), []
+    for number in chance.sample(range(1000), 400):
+        day += timedelta(chance.choice([0] * 30 + [1, 14, 15]))
+        amount = chance.choice([12_500] * 6 + [250_000, "0.01"])
+        payments.append(payment(number, "E1", payout=amount, day=str(day)))
+    folder = write_tables(tmp_path, payments=payments + payments[:30])
+    assert_matches_sql(query(spark, folder), sql_of(query), folder)
