@@ -70,12 +70,13 @@ STAGES = [
     ("source_mixing", mix_sources),
 ]
 
-# Also removes heavily edited copies. Word pairs survive more edits than longer shingles do, and
-# copies are compared before they have lost the lines that they share.
+# Also removes heavily edited copies, as word pairs survive more edits than longer shingles. Texts
+# are compared while they have the lines that they share, and again once their boilerplate is gone.
 STRICT_STAGES = [
     ("quality_rules", keep_good_documents),
     ("near_dedup", partial(keep_one_of_near_copies, shingle_words=2)),
     ("line_dedup", strip_shared_lines),
+    ("near_dedup_again", partial(keep_one_of_near_copies, shingle_words=2)),
     ("decontamination", drop_benchmark_leaks),
     ("source_mixing", mix_sources),
 ]
