@@ -229,4 +229,4 @@ def _tiled(entries: DataFrame, block_bytes: int) -> DataFrame:
         F.xxhash64("bucket", "one.block", "other.block").alias("tile"),
         F.explode(F.array_distinct(F.array("one.block", "other.block"))).alias("block"),
     )
-    return lookup(placed, tiles, ["bucket", "block"]).select("tile", "node", "component")
+    return lookup(placed, tiles, ["bucket", "block"]).select("tile", "block", "node", "component")

@@ -172,8 +172,8 @@ def _dealt(members: DataFrame, deal: int) -> DataFrame:
     lot = (F.xxhash64(F.lit(deal), "node") / 2.0**64 + 0.5) * F.col("tiles")
     everywhere = F.sequence(F.lit(0), F.col("tiles") - 1)
     seats = F.when(F.col("is_head") | (lot < _ANCHOR_SHARE), everywhere)
-    seated = members.withColumn("seat", F.explode(seats.otherwise(F.array(F.floor(lot)))))
-    return seated.select(F.xxhash64("crowd", "seat").alias("tile"), "node", "component")
+    seated = members.withColumn("block", F.explode(seats.otherwise(F.array(F.floor(lot)))))
+    return seated.select(F.xxhash64("crowd", "block").alias("tile"), "block", "node", "component")
 
 
 def _still_divided(members: DataFrame, components: DataFrame, tile_bytes: int) -> DataFrame:
@@ -200,7 +200,7 @@ def _still_divided(members: DataFrame, components: DataFrame, tile_bytes: int) -
 
 def _links(seated: DataFrame, width: int, threshold: Fraction) -> DataFrame:
     """Search each ``tile``, and return the pairs of components that were found to be linked."""
-    tiles = seated.select("tile", "component", "text").repartition("tile")
+    tiles = seated.select("tile", "block", "component", "text").repartition("tile")
     search = partial(_search_tiles, width, threshold, arrow_schema(_SEARCHES))
     searches = write_through(tiles.sortWithinPartitions("tile").mapInArrow(search, _SEARCHES))
     if _log.isEnabledFor(logging.INFO):
@@ -214,11 +214,13 @@ def _search_tiles(
 ) -> Iterator[pa.RecordBatch]:
     def seats(chunk: pa.RecordBatch) -> Iterator[tuple]:
         sets = each_set(*shingle_sets(chunk["text"], width))
-        return zip(chunk["tile"].to_pylist(), chunk["component"].to_pylist(), sets)
+        return zip(*(chunk[name].to_pylist() for name in ("tile", "block", "component")), sets)
 
     def searched(tile: Iterator[tuple]) -> dict:
-        _, groups, sets = zip(*tile)
-        return spanning_links(list(sets), np.array(groups), threshold) | {"texts": len(sets)}
+        _, blocks, groups, sets = zip(*tile)
+        # The pairs within either of two blocks belong to that block's own tile.
+        sides = np.array(blocks) if len(set(blocks)) > 1 else None
+        return spanning_links(list(sets), np.array(groups), threshold, sides) | {"texts": len(sets)}
 
     rows = (seat for chunk in chunks_of(batches) for seat in seats(chunk))
     searches = (searched(tile) for _, tile in groupby(rows, itemgetter(0)))

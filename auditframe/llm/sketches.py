@@ -73,12 +73,15 @@ def parity_sketches(shingles: np.ndarray, sizes: np.ndarray) -> np.ndarray:
     return sketches
 
 
-def spanning_links(sets: list[np.ndarray], groups: np.ndarray, threshold: Fraction) -> dict:
+def spanning_links(
+    sets: list[np.ndarray], groups: np.ndarray, threshold: Fraction, sides: np.ndarray | None = None
+) -> dict:
     """Find just enough links to join all ``groups`` whose sets are similar by ``threshold``.
 
     The search spreads from one group at a time, and looks only at sets that it has not reached.
     Those that their parity sketches cannot rule out are verified in full. Returns the groups at the
     links' ends as ``ones`` and ``others``, and how many pairs were ``screened`` and ``verified``.
+    If the sets have ``sides``, only pairs across these are looked at.
     """
     above, below = threshold.as_integer_ratio()
 
@@ -93,9 +96,10 @@ def spanning_links(sets: list[np.ndarray], groups: np.ndarray, threshold: Fracti
         reached = set() if frontier else {groups[apart[0]]}
         if frontier:
             one = frontier.pop()
-            flipped = np.bitwise_count(parities.take(apart, axis=1) ^ parities[:, [one]])
-            found["screened"] += len(apart)
-            for other in apart[similar(flipped.sum(axis=0), sizes[apart] + sizes[one])]:
+            facing = apart if sides is None else apart[sides[apart] != sides[one]]
+            flipped = np.bitwise_count(parities.take(facing, axis=1) ^ parities[:, [one]])
+            found["screened"] += len(facing)
+            for other in facing[similar(flipped.sum(axis=0), sizes[facing] + sizes[one])]:
                 if groups[other] not in reached:
                     found["verified"] += 1
                     difference = len(np.setxor1d(sets[one], sets[other], assume_unique=True))
