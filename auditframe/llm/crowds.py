@@ -35,11 +35,11 @@ _MEMBER = {
 }
 _MISS_RATE = 1e-6
 # The second banding is chosen among these many thresholds and widths, with at most so many bands.
-_GRADES, _MAX_WIDTH, _MAX_BANDS = 32, 8, 1024
+_GRADES, _MAX_WIDTH, _MAX_BANDS = 32, 8, 8192
 # Making and shuffling a band's hash costs about this share of what dealing out a text does.
 _BAND_COST = 1 / 64
 # What a member counts for in a chunk while it is sketched, so that wide sketches fit in memory.
-_SKETCH_BYTES = 8 << 10
+_SKETCH_BYTES = 32 << 10
 
 
 def remaining_tiles(

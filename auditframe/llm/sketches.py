@@ -37,7 +37,7 @@ def similarity_sketches(shingles: np.ndarray, sizes: np.ndarray, bins: int) -> n
     fills them for certain. Two sketches agree in a bin as often as the sets' similarity says.
     """
     sketches = np.full((len(sizes), bins), _UNFILLED)
-    active = np.flatnonzero(sizes)
+    active, next_look = np.flatnonzero(sizes), 0
     for sweep in range(2 * bins):
         if not len(active):
             break
@@ -45,8 +45,11 @@ def similarity_sketches(shingles: np.ndarray, sizes: np.ndarray, bins: int) -> n
         chosen = (hashes >> _VALUE_BITS).astype(np.int64) % bins if sweep < bins else sweep - bins
         values = hashes & np.uint64(2**_VALUE_BITS - 1) | np.uint64(sweep << _VALUE_BITS)
         np.minimum.at(sketches.ravel(), np.repeat(active * bins, sizes[active]) + chosen, values)
-        unfilled = sketches[active].max(axis=1) == _UNFILLED
-        shingles, active = shingles[np.repeat(unfilled, sizes[active])], active[unfilled]
+        # Further sweeps cannot change a full sketch, so wide ones are looked over ever more rarely.
+        if sweep >= next_look:
+            next_look = sweep * 1.25
+            unfilled = sketches[active].max(axis=1) == _UNFILLED
+            shingles, active = shingles[np.repeat(unfilled, sizes[active])], active[unfilled]
     return sketches
 
 
