@@ -6,7 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 
 from auditframe.audit.ledger import Ledger, Verdict, slot_usage
-from auditframe.audit.pools import CASE_TABLES
+from auditframe.audit.pools import CASE_TABLES, OpinionTables
 from auditframe.audit.population import periods_with_candidates
 from auditframe.audit.roster import audit_roster
 from auditframe.audit.sample import draw_keys, in_sample_layout, pool_sizes, summarize, with_details
@@ -104,8 +104,9 @@ def _run(
 ) -> AuditResult:
     with ledger.log.run(JOB_NAME) as run:
         sources.open(*AUDIT_TABLES)
-        draws = pin(draw_keys(sources, periods, policy, seed))
-        sample = in_sample_layout(with_details(draws, sources, periods, policy))
+        medical = OpinionTables(sources, periods, policy)
+        draws = pin(draw_keys(sources, periods, policy, seed, medical))
+        sample = in_sample_layout(with_details(draws, sources, periods, policy, medical))
         summary = summarize(draws, audit_roster(sources), periods, policy)
         run.reach_middle()
         verdict = ledger.publish(sample, summary, policy.cap, run.run_id, replacing)

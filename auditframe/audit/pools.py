@@ -18,7 +18,7 @@ The ``*_cases`` functions keep all source rows and columns, repeats included, an
 import operator
 from collections.abc import Collection
 from decimal import Decimal
-from functools import reduce
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,7 +26,7 @@ from pyspark.sql import functions as F
 from auditframe.functions.periods import dated_in, period_of
 from auditframe.functions.text import fold, reads, same_text
 from auditframe.functions.values import choose
-from auditframe.operators.joins import lookup, near_ids
+from auditframe.operators.joins import IdFilter, lookup
 from auditframe.plans.policy import PAYOUT_LIMIT, STANDARD, Policy
 from auditframe.sources.schemas import CASE_DETAILS, MONEY, TEXT
 from auditframe.sources.tables import Sources
@@ -114,13 +114,32 @@ def traceable_components(sources: Sources) -> DataFrame:
     return traced.select("component_id", "registration_user_code")
 
 
-def tables_around(opinions: DataFrame, sources: Sources) -> list[DataFrame]:
-    """Cut the dashboard and the trail tables, which hold all time, down to about these opinions."""
-    dashboard, components, contracts, claims = sources.open("dashboard", *TRAIL_TABLES)
-    components = near_ids(components, opinions, "component_id")
-    contracts = near_ids(contracts, components, "customer_contract_id")
-    claims = near_ids(claims, contracts, "claim_id")
-    return [near_ids(dashboard, opinions, "component_id"), components, contracts, claims]
+class OpinionTables:
+    """The ``opinions`` of some months, and the tables of all time cut down to about their cases.
+
+    The cuts are worked out once. Share one of these among the steps of a job, but make a new one
+    for the next job, which may meet opinions that have arrived since.
+    """
+
+    def __init__(self, sources: Sources, periods: Periods, policy: Policy = STANDARD):
+        opinions, self._dashboard, *self._trail = sources.open(*POOL_TABLES["medical_opinion"])
+        self.opinions = dated_opinions(opinions, periods, policy.favourable_opinions_only)
+        self._components = None if periods is None else IdFilter(self.opinions, "component_id")
+
+    @cached_property
+    def dashboard(self) -> DataFrame:
+        """The dashboard rows that may describe the opinions."""
+        return self._components.apply(self._dashboard) if self._components else self._dashboard
+
+    @cached_property
+    def trail(self) -> list[DataFrame]:
+        """The components, contracts and claims that the opinions may trace back to."""
+        components, contracts, claims = self._trail
+        if self._components:
+            components = self._components.apply(components)
+            contracts = IdFilter(components, "customer_contract_id").apply(contracts)
+            claims = IdFilter(contracts, "claim_id").apply(claims)
+        return [components, contracts, claims]
 
 
 def independent_opinions(
@@ -191,8 +210,7 @@ def list_pool(sources: Sources, pool: str, period: int, policy: Policy = STANDAR
     elif pool == "refusal":
         cases = refusal_cases(sources["dashboard"], [period])
     else:
-        opinions, *_ = sources.open(*POOL_TABLES[pool])
-        opinions = dated_opinions(opinions, [period], policy.favourable_opinions_only)
-        dashboard, *trail = tables_around(opinions, sources)
-        cases = opinion_cases(independent_opinions(opinions, *trail), dashboard)
+        tables = OpinionTables(sources, [period], policy)
+        opinions = independent_opinions(tables.opinions, *tables.trail)
+        cases = opinion_cases(opinions, tables.dashboard)
     return cases.select("period", "employee", *CASE_DETAILS.names, category(), "candidate_id")

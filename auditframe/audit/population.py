@@ -9,14 +9,12 @@ from auditframe.audit.pools import (
     CASE_TABLES,
     PAYMENT_POOLS,
     POOL_TABLES,
-    TRAIL_TABLES,
+    OpinionTables,
     Periods,
-    dated_opinions,
     independent_opinions,
     opinion_cases,
     payment_cases,
     refusal_cases,
-    tables_around,
 )
 from auditframe.functions.periods import dated_in, is_period, period_of, periods_in
 from auditframe.functions.text import fold, folded
@@ -33,12 +31,14 @@ def population(
     pools: Collection[str] = POOLS,
     details: Sequence[str] = (),
     authors: DataFrame | None = None,
+    medical: OpinionTables | None = None,
 ) -> DataFrame:
     """Give one row to every candidate of every pool, however often the source repeats it.
 
     The columns are ``pool``, ``candidate_id``, ``period``, ``employee``, the source columns named
     in ``details`` (null in pools that lack them) and ``copies``. Nothing else is read or shuffled.
-    If ``authors`` lists each ``employee`` whose opinions matter, other opinions are left out.
+    If ``authors`` lists each ``employee`` whose opinions matter, other opinions are left out. A
+    job that needs the ``medical`` tables of these months again passes in its own.
     """
     sources.open(*{table for pool in pools for table in POOL_TABLES[pool]})
     keys = ["pool", "candidate_id", period_of("case_date").alias("period"), "employee"]
@@ -54,24 +54,16 @@ def population(
     if "refusal" in pools:
         parts.append(collapse_copies(narrowed(refusal_cases(sources["dashboard"], periods))))
     if "medical_opinion" in pools:
-        opinions = _opinion_candidates(sources, periods, policy, details, authors)
-        parts.append(narrowed(opinions, "copies"))
+        medical = medical or OpinionTables(sources, periods, policy)
+        parts.append(narrowed(_opinion_candidates(medical, details, authors), "copies"))
     return union_all(parts)
 
 
 def _opinion_candidates(
-    sources: Sources,
-    periods: Periods,
-    policy: Policy,
-    details: Sequence[str],
-    authors: DataFrame | None,
+    medical: OpinionTables, details: Sequence[str], authors: DataFrame | None
 ) -> DataFrame:
     """Collapse the dashboard before the join, so that its copies don't multiply the opinions."""
-    opinions, dashboard = sources.open("medical_decisions", "dashboard")
-    opinions = dated_opinions(opinions, periods, policy.favourable_opinions_only)
-    trail = sources.open(*TRAIL_TABLES)
-    if periods is not None:
-        dashboard, *trail = tables_around(opinions, sources)
+    opinions, dashboard, trail = medical.opinions, medical.dashboard, medical.trail
     if authors is not None:
         opinions = opinions.join(authors, fold("opinion_user_code") == F.col("employee"), "semi")
     dashboard = dashboard.select("component_id", *(c for c in details if c in dashboard.columns))
@@ -79,7 +71,11 @@ def _opinion_candidates(
 
 
 def audited_population(
-    sources: Sources, periods: Periods, policy: Policy = STANDARD, details: Sequence[str] = ()
+    sources: Sources,
+    periods: Periods,
+    policy: Policy = STANDARD,
+    details: Sequence[str] = (),
+    medical: OpinionTables | None = None,
 ) -> DataFrame:
     """Return what a draw needs: the keys and ``stratum`` of each candidate, and any ``details``.
 
@@ -89,7 +85,7 @@ def audited_population(
     if policy.quotas["medical_opinion"].regular == 0:
         authors = sources["roster_keys"].where("is_medical").select(*folded("employee"))
     columns = list(dict.fromkeys([*details, "claim_type"]))
-    candidates = population(sources, periods, policy, POOLS, columns, authors)
+    candidates = population(sources, periods, policy, POOLS, columns, authors, medical)
     return candidates.withColumn("stratum", fold("claim_type")).drop(*set(columns) - set(details))
 
 

@@ -4,6 +4,7 @@ Jobs that store something do so in a working copy of the history, never in the f
 """
 
 from dataclasses import asdict, replace
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -20,6 +21,7 @@ from auditframe.operators.stacking import union_all
 from auditframe.plans.cascade import explain_cascade
 from auditframe.plans.draw import EMPLOYEE_MONTH, draw_cascade, draw_fixed_quotas
 from auditframe.plans.policy import CAP, LEGACY, MEDICAL, REGULAR, STAGES, STANDARD, TOP_UP, Policy
+from auditframe.session import map_concurrently
 from auditframe.sources.loads import append_with_ids
 from auditframe.sources.schemas import BIGINT, MONEY, extended
 from auditframe.sources.scratch import pin
@@ -246,7 +248,8 @@ def _top_up(sources: Sources, period: int, policy: Policy, role: str, seed: int)
 
 
 def _run_and_read_back(sources: Sources, period: int, policy: Policy, seed: int) -> DataFrame:
-    ledger = Ledger.working_copy(sources)
+    steps = partial(Ledger.working_copy, sources), partial(sources.open, *AUDIT_TABLES)
+    ledger, _ = map_concurrently(sources.spark, lambda step: step(), steps)
     result = jobs.run_audit(sources, ledger, period, policy, seed)
     stored, _ = ledger.outputs()
     return (

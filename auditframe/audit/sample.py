@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from auditframe.audit.pools import (
+    OpinionTables,
     category,
-    dated_opinions,
     opinion_cases,
     payment_cases,
     refusal_cases,
@@ -16,7 +16,7 @@ from auditframe.audit.population import audited_population, population, stratifi
 from auditframe.audit.roster import audit_roster
 from auditframe.functions.values import literal_array
 from auditframe.operators.grouping import count_each
-from auditframe.operators.joins import broadcast_if_small, near_ids
+from auditframe.operators.joins import broadcast_if_small, lookup
 from auditframe.operators.stacking import union_all
 from auditframe.plans.cascade import planned_counts, report_counts
 from auditframe.plans.draw import EMPLOYEE_MONTH, draw_cascade
@@ -40,37 +40,50 @@ def draw_sample(
     sources: Sources, periods: Collection[int], policy: Policy = STANDARD, seed: int = 0
 ) -> DataFrame:
     """Draw the cases to audit for every roster employee in the given months."""
-    draws = draw_keys(sources, periods, policy, seed)
-    return in_sample_layout(with_details(draws, sources, periods, policy))
+    medical = OpinionTables(sources, periods, policy)
+    draws = draw_keys(sources, periods, policy, seed, medical)
+    return in_sample_layout(with_details(draws, sources, periods, policy, medical))
 
 
 def draw_keys(
-    sources: Sources, periods: Collection[int], policy: Policy = STANDARD, seed: int = 0
+    sources: Sources,
+    periods: Collection[int],
+    policy: Policy = STANDARD,
+    seed: int = 0,
+    medical: OpinionTables | None = None,
 ) -> DataFrame:
     """Decide which cases are drawn. Only their keys and strata are shuffled and sorted."""
-    candidates = audited_population(sources, periods, policy)
+    candidates = audited_population(sources, periods, policy, medical=medical)
     return draw_cascade(candidates, audit_roster(sources), policy, seed)
 
 
 def with_details(
-    draws: DataFrame, sources: Sources, periods: Collection[int], policy: Policy = STANDARD
+    draws: DataFrame,
+    sources: Sources,
+    periods: Collection[int],
+    policy: Policy = STANDARD,
+    medical: OpinionTables | None = None,
 ) -> DataFrame:
-    """Fetch the details of drawn cases by a second scan of their months."""
-    key = ["pool", "candidate_id"]
-    draws = pin(draws)
-    winners = broadcast_if_small(draws.select(*key), draws.count())
-    payments, dashboard, opinions = sources.open("payments", "dashboard", "medical_decisions")
-
-    as_candidate = {"pool": F.lit("medical_opinion"), "candidate_id": F.col("opinion_id")}
-    opinions = dated_opinions(opinions, periods).withColumns(as_candidate)
-    shown = near_ids(dashboard, opinions, "component_id")
+    """Fetch the details of drawn cases by a second scan of their months.
+
+    While the draws are few enough to broadcast, only the finished rows are shuffled, to collapse
+    the copies that the sources hold of them. ``medical`` spares pruning those tables again.
+    """
+    key, draws = ["pool", "candidate_id"], pin(draws)
+    count = draws.count()
+    payments, dashboard = sources.open("payments", "dashboard")
+    medical = medical or OpinionTables(sources, periods, policy)
+
+    # Opinion ids are unique, so there are no more drawn opinions than draws.
+    ids = draws.where("pool = 'medical_opinion'").selectExpr("candidate_id AS opinion_id")
+    opinions = medical.opinions.join(broadcast_if_small(ids, count), "opinion_id", "left_semi")
     kinds = [
-        payment_cases(payments, periods, policy.payout_limit).join(winners, key, "left_semi"),
-        refusal_cases(dashboard, periods).join(winners, key, "left_semi"),
-        opinion_cases(opinions.join(winners, key, "left_semi"), shown),
+        payment_cases(payments, periods, policy.payout_limit),
+        refusal_cases(dashboard, periods),
+        opinion_cases(broadcast_if_small(opinions, count), medical.dashboard),
     ]
     details = union_all(cases.select(*key, *CASE_DETAILS.names) for cases in kinds)
-    return draws.join(details.distinct(), key)
+    return lookup(details, broadcast_if_small(draws, count), key).distinct()
 
 
 def in_sample_layout(draws: DataFrame, *extra: str) -> DataFrame:

@@ -1,8 +1,9 @@
 """Joins that hold up when one key owns much of a table."""
 
 from collections.abc import Sequence
+from functools import cached_property
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from auditframe.functions.values import literal_array
@@ -42,24 +43,34 @@ def broadcast_if_small(table: DataFrame, row_count: int) -> DataFrame:
     return F.broadcast(table) if row_count <= MAX_BROADCAST_ROWS else table
 
 
-def near_ids(rows: DataFrame, wanted: DataFrame, id_column: str) -> DataFrame:
-    """Drop, as they are scanned, most rows whose id ``wanted`` doesn't name. A join does the rest.
+class IdFilter:
+    """Drops, as they are scanned, most rows whose id ``wanted`` doesn't name. A join does the rest.
 
     The range of the wanted ids goes to Parquet, and a bitmap of fixed size marks the stretches of
     that range in which any of them lies. Where ids grow with time, one month's ids thus leave out
-    the history, however many they are. A table that Spark would broadcast is not worth the passes.
+    the history, however many they are. Both are computed when the first table needs them, and then
+    serve all others.
     """
-    size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
-    if size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold():
-        return rows
-    lowest, highest = wanted.agg(F.min(id_column), F.max(id_column)).first()
-    if lowest is None:
-        return rows.limit(0)
-    shift = max((highest - lowest).bit_length() - _MAP_BITS, 0)
-    stretch = F.shiftright(id_column, shift).bitwiseAND(2**_MAP_BITS - 1).cast("int")
-    word, bit = F.shiftright(stretch, 6), stretch % 64
-    flag = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
-    marked = dict(wanted.groupBy(word).agg(F.bit_or(flag)).collect())
-    bitmap = literal_array((marked.get(n, 0) for n in range(2**_MAP_BITS // 64)), "bigint")
-    is_marked = F.bit_get(bitmap[word], bit) == 1
-    return rows.where(F.col(id_column).between(lowest, highest) & is_marked)
+
+    def __init__(self, wanted: DataFrame, id_column: str):
+        self._wanted, self._id = wanted, F.col(id_column)
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """Thin out a table. One that Spark would broadcast is not worth it, and stays whole."""
+        size = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+        if size <= rows.sparkSession._jconf.autoBroadcastJoinThreshold():
+            return rows
+        return rows.where(self._is_near)
+
+    @cached_property
+    def _is_near(self) -> Column:
+        lowest, highest = self._wanted.agg(F.min(self._id), F.max(self._id)).first()
+        if lowest is None:
+            return F.lit(False)
+        shift = max((highest - lowest).bit_length() - _MAP_BITS, 0)
+        stretch = F.shiftright(self._id, shift).bitwiseAND(2**_MAP_BITS - 1).cast("int")
+        word, bit = F.shiftright(stretch, 6), stretch % 64
+        flag = F.call_function("shiftleft", F.lit(1).cast("bigint"), bit)
+        marked = dict(self._wanted.groupBy(word).agg(F.bit_or(flag)).collect())
+        bitmap = literal_array((marked.get(n, 0) for n in range(2**_MAP_BITS // 64)), "bigint")
+        return self._id.between(lowest, highest) & (F.bit_get(bitmap[word], bit) == 1)

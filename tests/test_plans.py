@@ -1,6 +1,7 @@
 """Properties of the physical plans that decide whether the jobs scale."""
 
 import re
+from unittest.mock import Mock
 
 import pytest
 from pyspark.sql import functions as F
@@ -12,7 +13,7 @@ from auditframe.audit.population import population
 from auditframe.audit.sample import draw_keys
 from auditframe.functions.periods import dated_in
 from auditframe.operators import joins
-from auditframe.operators.joins import lookup, near_ids
+from auditframe.operators.joins import IdFilter, lookup
 from auditframe.sources.scratch import pin
 from auditframe.workload.feeds import consolidate
 from tests.support import executed_plan, frame, rows_of, session_settings, shuffled_bytes
@@ -71,7 +72,22 @@ def test_tenfold_older_history_barely_adds_to_the_medical_pools_shuffle(spark, r
 def test_the_filter_for_nearby_ids_loses_no_wanted_one(spark, wanted):
     ids = [*wanted, 2**60, 2**61]
     rows, keys = (frame(spark, "id bigint", [(n,) for n in values]) for values in (ids, wanted))
-    assert rows_of(near_ids(rows, keys, "id")) == rows_of(keys.dropna())
+    assert rows_of(IdFilter(keys, "id").apply(rows)) == rows_of(keys.dropna())
+
+
+@pytest.mark.parametrize(
+    "query", [queries.pool_medical_opinion, queries.audit_sample, queries.monthly_audit_run]
+)
+def test_a_job_maps_its_components_contracts_and_claims_once_each(spark, messy, monkeypatch, query):
+    bitmap = Mock(wraps=joins.literal_array)
+    monkeypatch.setattr(joins, "literal_array", bitmap)
+    query(spark, messy)
+    assert bitmap.call_count == 3
+
+
+def test_fetching_details_shuffles_only_the_finished_sample(spark, messy):
+    plan = executed_plan(queries.audit_sample(spark, messy))
+    assert plan.count("Exchange hashpartitioning") == 1 and "SortMergeJoin" not in plan
 
 
 def test_pruning_changes_neither_the_medical_pool_nor_the_sample(spark, messy, monkeypatch):
