@@ -17,6 +17,8 @@ SETTINGS = {
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.codegen.cache.maxEntries": "1000",
+    # A megabyte of packed keys is too many rows for one task to rank while other cores are idle.
+    "spark.sql.adaptive.coalescePartitions.minPartitionSize": "128k",
 }
 
 
