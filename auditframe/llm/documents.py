@@ -24,6 +24,19 @@ def keyed_texts(docs: DataFrame) -> DataFrame:
     return docs.select(*key_columns(), or_empty("text").alias("text"))
 
 
+def repeatable(rows: DataFrame) -> DataFrame:
+    """Make sure that a task that is run again gets the same rows in the same order.
+
+    Filters and projections of stored files do that as they are. Anything else, such as the output
+    of a shuffle, is written to the shared folder first.
+    """
+    plan = source = rows._jdf.queryExecution().optimizedPlan()
+    while source.nodeName() in ("Project", "Filter"):
+        source = source.child()
+    is_scan = source.nodeName() == "LogicalRelation" and len(rows._jdf.inputFiles()) > 0
+    return rows if is_scan and plan.deterministic() else write_through(rows)
+
+
 def with_findings(
     docs: DataFrame, findings: DataFrame, outputs: Callable[[Column], Mapping[str, Column]]
 ) -> DataFrame:

@@ -28,7 +28,7 @@ from auditframe.llm.chunks import (
     run_starts,
 )
 from auditframe.llm.codebook import Codebook, expanded, recurring_words, squeezed
-from auditframe.llm.documents import KEY, keyed_texts, merged_spans, with_findings
+from auditframe.llm.documents import KEY, keyed_texts, merged_spans, repeatable, with_findings
 from auditframe.llm.expressions import let, stretch
 from auditframe.operators.joins import broadcast_if_small
 from auditframe.sources.scratch import write_through
@@ -58,9 +58,7 @@ def dedup_substrings(
     and position, as in repeated rows, don't remove each other. Columns named like an output are
     replaced, and an empty table stays empty. Very long texts are searched to their last word.
 
-    A task that is run again must get its rows in the same order, as it does from a stored table.
-    So store ``docs`` first if they come out of a shuffle. See :func:`repeated_spans` for the other
-    arguments.
+    See :func:`repeated_spans` for the other arguments.
     """
 
     def outputs(found: Column) -> dict[str, Column]:
@@ -95,11 +93,12 @@ def repeated_spans(docs: DataFrame, window: int, minimiser: int, bucket_windows:
     One that a common passage or phrase overfills is counted in several parts, and only the first
     occurrences in each part are dealt out again, by their own hash, for a second count.
 
-    A task that is run again must get its rows in the same order, as it does from a stored table.
+    Which part a window goes to depends on the order of the texts. So that losing an executor cannot
+    change it, texts that don't come straight from files are stored first.
     """
     if not 1 <= minimiser <= window:
         raise ValueError("the minimiser must have at least one word and fit in the window")
-    texts = keyed_texts(docs.where(F.isnotnull("doc_id")))
+    texts = repeatable(keyed_texts(docs.where(F.isnotnull("doc_id"))))
     # A word and its space take about six bytes.
     words = (texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0) / 6
     shape = _Shape(window, minimiser, buckets=max(1, ceil(words / bucket_windows)))

@@ -4,7 +4,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from auditframe.llm import bloom
-from auditframe.llm.documents import key_columns, with_findings
+from auditframe.llm.documents import key_columns, repeatable, with_findings
 from tests.llm.corpus import documents, prose
 from tests.support import rows_of, shuffled_bytes
 
@@ -26,3 +26,13 @@ def test_texts_without_findings_are_not_shuffled(spark):
     rows = [(n, prose(n, 500)) for n in range(200)]
     moved = shuffled_bytes(with_every_tenth_marked(documents(spark, rows)))
     assert 0 < moved < 0.2 * sum(len(text) for _, text in rows)
+
+
+def test_only_rows_whose_order_a_retry_could_change_are_stored(spark, tmp_path):
+    documents(spark, [(n, prose(n, 5)) for n in range(20)]).write.parquet(str(tmp_path / "docs"))
+    scanned = spark.read.parquet(str(tmp_path / "docs")).where("doc_id > 3").select("text")
+    assert repeatable(scanned) is scanned
+    for unsteady in (scanned.repartition(2, "text"), scanned.where(F.randn() < 100)):
+        steady = repeatable(unsteady)
+        assert set(steady.inputFiles()).isdisjoint(scanned.inputFiles())
+        assert repeatable(steady) is steady and rows_of(steady) == rows_of(scanned)

@@ -1,6 +1,7 @@
 """Passage deduplication against plain Python."""
 
 import random
+from unittest.mock import Mock
 
 import numpy as np
 import pytest
@@ -55,6 +56,15 @@ def test_overfull_buckets_are_counted_in_parts_with_the_same_result(spark, width
     assert outcome(result) == deduplicated(rows, width)
 
 
+def test_texts_that_come_out_of_a_shuffle_are_packed_from_files(spark, monkeypatch):
+    packing = Mock(wraps=substring_dedup.map_chunks)
+    monkeypatch.setattr(substring_dedup, "map_chunks", packing)
+    rows = [(n, f"{prose(0, 30)} {prose(n, 5)}") for n in range(60)]
+    result = dedup_substrings(documents(spark, rows).repartition(4, "text"), bucket_windows=100)
+    assert outcome(result) == deduplicated(rows, 20)
+    assert packing.called and all(call.args[0].inputFiles() for call in packing.call_args_list)
+
+
 def test_what_is_kept_keeps_its_white_space(spark):
     rows = [(1, "b c d"), (2, "\t a\n\nb c\nd  e\r\nf "), (3, " b c d "), (4, None)]
     result = dedup_substrings(documents(spark, rows), window=3)
