@@ -43,6 +43,9 @@ _PARCELS = "bucket bigint, part int, places binary, codes binary, spellings bina
 # A row is either a span of repeated words or a parcel for the second count.
 _VERDICTS = f"doc_id bigint, text_hash int, start int, end int, {_PARCELS}"
 
+# A task counts a few buckets, one after the other; more only where a stage would have too many.
+_BUCKETS_PER_TASK, _MAX_TASKS = 3, 200_000
+
 
 def dedup_substrings(
     docs: DataFrame, window: int = 20, minimiser: int = 3, bucket_windows: int = 600_000
@@ -116,24 +119,27 @@ def repeated_spans(docs: DataFrame, window: int, minimiser: int, bucket_windows:
         .fillna(1, "parts")
         .withColumn("part", F.pmod(F.hash("places"), "parts"))
     )
-    verdicts = write_through(_counted(parcels, window, codebook))
+    verdicts = write_through(_counted(parcels, shape, codebook))
     if overfull_count:
         finalists = verdicts.where(F.isnotnull("codes")).withColumn("parts", F.lit(1))
-        verdicts = verdicts.union(_counted(finalists, window, codebook))
+        verdicts = verdicts.union(_counted(finalists, shape, codebook))
     return verdicts.where(F.isnotnull("doc_id")).select(*KEY, "start", "end")
 
 
-def _counted(parcels: DataFrame, window: int, codebook: Codebook) -> DataFrame:
-    count = partial(_count_bucket, window, codebook)
-    return map_groups(parcels.groupBy("bucket", "part"), count, _VERDICTS)
-
-
 class _Shape(NamedTuple):
     window: int
     minimiser: int
     buckets: int
 
 
+def _counted(parcels: DataFrame, shape: _Shape, codebook: Codebook) -> DataFrame:
+    """Count each part of each bucket, in a number of tasks that follows the corpus."""
+    cores = parcels.sparkSession.sparkContext.defaultParallelism
+    tasks = min(max(ceil(shape.buckets / _BUCKETS_PER_TASK), cores), shape.buckets, _MAX_TASKS)
+    parts = parcels.repartition(tasks, "bucket", "part").groupBy("bucket", "part")
+    return map_groups(parts, partial(_count_bucket, shape.window, codebook), _VERDICTS)
+
+
 class _SuperKmers(NamedTuple):
     """Runs of windows: where each begins in ``words``, its place, and where it is to go."""
 

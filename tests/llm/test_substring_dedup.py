@@ -1,6 +1,7 @@
 """Passage deduplication against plain Python."""
 
 import random
+import re
 from unittest.mock import Mock
 
 import numpy as np
@@ -65,6 +66,21 @@ def test_texts_that_come_out_of_a_shuffle_are_packed_from_files(spark, monkeypat
     assert packing.called and all(call.args[0].inputFiles() for call in packing.call_args_list)
 
 
+def test_the_number_of_counting_tasks_grows_with_the_corpus(spark, monkeypatch):
+    storing = Mock(wraps=substring_dedup.write_through)
+    monkeypatch.setattr(substring_dedup, "write_through", storing)
+
+    def tasks(texts: int) -> int:
+        docs = documents(spark, [(n, prose(n, 40)) for n in range(texts)])
+        substring_dedup.repeated_spans(docs, window=20, minimiser=3, bucket_windows=100)
+        plan = storing.call_args.args[0]._jdf.queryExecution().executedPlan().toString()
+        [count] = re.findall(r"Exchange hashpartitioning\(.*, (\d+)\)", plan)
+        return int(count)
+
+    few = 8 * spark.sparkContext.defaultParallelism
+    assert tasks(3 * few) > 2 * tasks(few)
+
+
 def test_what_is_kept_keeps_its_white_space(spark):
     rows = [(1, "b c d"), (2, "\t a\n\nb c\nd  e\r\nf "), (3, " b c d "), (4, None)]
     result = dedup_substrings(documents(spark, rows), window=3)
