@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from auditframe.functions.text import fold
 from auditframe.operators.joins import broadcast_if_small, lookup
-from auditframe.sources.scratch import pin
+from auditframe.sources.scratch import pin, write_through
 
 # The fit has settled when a sweep changes the loss by less than this share of its first value.
 _TOLERANCE = 1e-3
@@ -87,7 +87,8 @@ def _refitted(
     """Take a Newton step for each category of one input; also return the squared error before."""
     n, estimate = F.col("n"), F.col("estimate")
     residual = F.col("mean") - estimate
-    categories = pin(
+    # Each step joins the steps before it, so a checkpoint's estimated size would grow without end.
+    categories = write_through(
         model._with_effects(cells)
         .withColumn("estimate", model._estimate())
         .groupBy(_key(column))

@@ -16,6 +16,7 @@ from auditframe.analytics.profiles import SHARES, assign_profiles
 from auditframe.audit.queries import audit_sample, audit_summary, candidate_pools
 from auditframe.controls.queries import approx_payout_quantiles
 from auditframe.operators.allocation import allocate
+from auditframe.operators.backfitting import backfit
 from auditframe.plans.policy import POOLS
 from auditframe.sources.schemas import TABLES
 from auditframe.specs import sql_of
@@ -209,6 +210,14 @@ def test_models_keep_up_with_their_baselines_however_many_claim_types(spark, typ
     assert error <= 1.02 * baseline.agg(F.avg((share - F.col("s")) ** 2)).first()[0]
 
 
+def test_the_estimated_size_of_effects_does_not_grow_with_the_steps_of_a_fit(spark):
+    inputs = {f"mod_{n}": (F.col("id") % n).cast("string") for n in (2, 3, 4, 6)}
+    rows = spark.range(600).withColumns(inputs)
+    model = backfit(rows, list(inputs), F.col("id") % 12)
+    plans = (effects._jdf.queryExecution().optimizedPlan() for effects in model.effects.values())
+    assert all(plan.stats().sizeInBytes() < 100_000 for plan in plans)
+
+
 def test_a_clustering_with_an_empty_profile_is_never_returned(spark, monkeypatch):
     mixes = [tuple(float(pool == kind) for pool in range(5)) for kind in range(3)]
     shares = frame(spark, ", ".join(f"{share} double" for share in SHARES), mixes)
