@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from auditframe.analytics.models import log_share_paid
 from auditframe.analytics.risk import FOCUS, MIN_RISK, draw_scored, score_candidates
 from auditframe.audit.jobs import AUDIT_TABLES
-from auditframe.audit.pools import PAYMENT_POOLS, pool_of_category
+from auditframe.audit.pools import PAYMENT_POOLS, OpinionTables, pool_of_category
 from auditframe.audit.population import audited_population, population
 from auditframe.audit.sample import in_sample_layout, with_details
 from auditframe.functions.periods import periods_in
@@ -42,12 +42,15 @@ def reviewed_cases(sources: Sources) -> DataFrame:
     return linked.select(*_CASE, "is_mishandled").dropna()
 
 
-def score_by_findings(sources: Sources, period: int, policy: Policy = STANDARD) -> DataFrame:
+def score_by_findings(
+    sources: Sources, period: int, policy: Policy = STANDARD, medical: OpinionTables | None = None
+) -> DataFrame:
     """Give each candidate of a month its ``risk``: the chance that an auditor would fault it.
 
     A logistic model learns that from the verdicts on earlier months. It sees what kind of case it
     was and how it ended, but not who handled it: quotas are per person, so that could change no
-    draw. Without any verdicts, all cases are equally risky.
+    draw. Without any verdicts, all cases are equally risky. A job that needs the month's
+    ``medical`` tables again passes in its own.
     """
     sources.open(*AUDIT_TABLES, *REVIEW_TABLES)
     reviews = pin(reviewed_cases(sources).where(F.col("period") < period))
@@ -56,7 +59,7 @@ def score_by_findings(sources: Sources, period: int, policy: Policy = STANDARD)
     inputs = ["claim_type", "business_line", *traits]
     model = backfit(past.withColumns(traits), inputs, mishandled, logistic=True)
 
-    candidates = audited_population(sources, [period], policy, _DETAILS)
+    candidates = audited_population(sources, [period], policy, _DETAILS, medical)
     scored = model.predict(candidates.withColumns(traits), "risk").drop(*_DETAILS, *traits)
     return scored.withColumn("risk", F.greatest("risk", F.lit(MIN_RISK)))
 
@@ -72,8 +75,10 @@ def draw_by_findings(
     sources: Sources, period: int, policy: Policy = STANDARD, seed: int = 0, focus: float = FOCUS
 ) -> DataFrame:
     """Draw a month by :func:`score_by_findings`, under the usual quotas and turns."""
-    draws = draw_scored(score_by_findings(sources, period, policy), sources, policy, seed, focus)
-    return in_sample_layout(with_details(draws, sources, [period], policy), "risk")
+    medical = OpinionTables(sources, [period], policy)
+    scored = score_by_findings(sources, period, policy, medical)
+    draws = draw_scored(scored, sources, policy, seed, focus)
+    return in_sample_layout(with_details(draws, sources, [period], policy, medical), "risk")
 
 
 def compare_draws(

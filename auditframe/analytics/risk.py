@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from auditframe.analytics import models
 from auditframe.audit.jobs import AUDIT_TABLES
-from auditframe.audit.pools import PAYMENT_POOLS
+from auditframe.audit.pools import PAYMENT_POOLS, OpinionTables
 from auditframe.audit.population import audited_population
 from auditframe.audit.roster import audit_roster
 from auditframe.audit.sample import in_sample_layout, with_details
@@ -33,10 +33,13 @@ MIN_RISK = 0.01
 FOCUS = 3.0
 
 
-def score_candidates(sources: Sources, period: int, policy: Policy = STANDARD) -> DataFrame:
+def score_candidates(
+    sources: Sources, period: int, policy: Policy = STANDARD, medical: OpinionTables | None = None
+) -> DataFrame:
     """Give each candidate of a month a ``risk`` from 0 to 1, learned from earlier months only.
 
-    It combines ``decision_risk`` and ``amount_risk``, which tell the auditor what to look at.
+    It combines ``decision_risk`` and ``amount_risk``, which tell the auditor what to look at. A job
+    that needs the month's ``medical`` tables again passes in its own.
     """
     sources.open(*AUDIT_TABLES)
     month_start, _ = period_bounds(period)
@@ -46,7 +49,7 @@ def score_candidates(sources: Sources, period: int, policy: Policy = STANDARD) -
     ]
     refusals, payouts = map_concurrently(sources.spark, lambda fit: fit(month_start), trainings)
     inputs = [*models.REFUSAL_INPUTS, "requested_amount", "payout_amount", "component_status"]
-    candidates = audited_population(sources, [period], policy, inputs)
+    candidates = audited_population(sources, [period], policy, inputs, medical)
     scored = payouts.predict(refusals.predict(candidates, "refusal_chance"), "usual_log_share")
     parts = {"decision_risk": _judgement_needed(), "amount_risk": _amount_surprise()}
     either = 1 - (1 - F.col("decision_risk")) * (1 - F.col("amount_risk"))
@@ -75,8 +78,10 @@ def draw_by_risk(
     sources: Sources, period: int, policy: Policy = STANDARD, seed: int = 0, focus: float = FOCUS
 ) -> DataFrame:
     """Draw a month by :func:`score_candidates`, as :func:`draw_scored` describes."""
-    draws = draw_scored(score_candidates(sources, period, policy), sources, policy, seed, focus)
-    described = with_details(draws, sources, [period], policy)
+    medical = OpinionTables(sources, [period], policy)
+    scored = score_candidates(sources, period, policy, medical)
+    draws = draw_scored(scored, sources, policy, seed, focus)
+    described = with_details(draws, sources, [period], policy, medical)
     return in_sample_layout(described, "decision_risk", "amount_risk", "risk")
 
 

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from auditframe import RoundRobin, Sources
+from auditframe.analytics import queries as analytics
 from auditframe.audit import queries
 from auditframe.audit.pools import TRAIL_TABLES
 from auditframe.audit.population import population
@@ -85,6 +86,17 @@ def test_a_job_maps_its_components_contracts_and_claims_once_each(spark, messy,
     assert bitmap.call_count == 3
 
 
+@pytest.mark.parametrize(
+    "query, spans",
+    [(analytics.risk_guided_audit_sample, 1), (analytics.findings_guided_audit_sample, 2)],
+)
+def test_a_guided_draw_maps_each_span_of_months_once(spark, data_dir, monkeypatch, query, spans):
+    bitmap = Mock(wraps=joins.literal_array)
+    monkeypatch.setattr(joins, "literal_array", bitmap)
+    query(spark, str(data_dir / "sf0.001"))
+    assert bitmap.call_count == 3 * spans
+
+
 def test_fetching_details_shuffles_only_the_finished_sample(spark, messy):
     plan = executed_plan(queries.audit_sample(spark, messy))
     assert plan.count("Exchange hashpartitioning") == 1 and "SortMergeJoin" not in plan
