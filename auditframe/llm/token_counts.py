@@ -7,6 +7,7 @@ to the stored counts, and only one copy of each text that the cache lacks is enc
 import base64
 import hashlib
 import os
+import re
 from collections.abc import Callable
 from functools import partial
 from importlib import metadata
@@ -31,6 +32,13 @@ from auditframe.sources.tables import empty_table
 _LIBRARIES = {".json": "tokenizers", ".model": "sentencepiece", ".tiktoken": "tiktoken"}
 _COUNTS = "digest binary, n_tokens bigint"
 
+# Encoding takes some hundred bytes a character, so texts are counted about this many at a time.
+_STRETCH_CHARS = 1 << 14
+# The last character of a word or a sentence.
+_WORD_END = re.compile(r"[\w.。](?=[ \n])")
+# A sentencepiece token that goes on beyond the end of a word. The library writes a space as ▁.
+_SPANNING_PIECE = re.compile("[^▁\n][▁\n]")
+
 
 class Tokenizer(NamedTuple):
     """The content of a vocabulary file. It travels with the tasks, so executors need no copy."""
@@ -63,10 +71,7 @@ class Tokenizer(NamedTuple):
         Only the library in use is imported, so the others need not be installed.
         """
         if self.library == "sentencepiece":
-            import sentencepiece
-
-            pieces = sentencepiece.SentencePieceProcessor(model_proto=self.model)
-            return partial(pieces.encode, add_bos=False, add_eos=False)
+            return self._pieces().encode
         if self.library == "tokenizers":
             import tokenizers
 
@@ -82,6 +87,28 @@ class Tokenizer(NamedTuple):
             "counted", pat_str=self.pattern, mergeable_ranks=ranks, special_tokens={}
         ).encode_ordinary
 
+    def parts_words(self) -> bool:
+        """Tell whether the vocabulary proves that no word affects how the next one is encoded.
+
+        So it is for a sentencepiece model that merges by rank, and thus has whole-number scores, if
+        none of its pieces spans the end of a word. A unigram model rounds scores that it adds up
+        over the whole text, and the other libraries split by patterns that may be anything.
+        """
+        if self.library != "sentencepiece":
+            return False
+        pieces = self._pieces()
+        return all(
+            pieces.get_score(n).is_integer() and not _SPANNING_PIECE.search(pieces.id_to_piece(n))
+            for n in range(len(pieces))
+        )
+
+    def _pieces(self):
+        import sentencepiece
+
+        return sentencepiece.SentencePieceProcessor(
+            model_proto=self.model, add_bos=False, add_eos=False
+        )
+
 
 class TokenCache:
     """Counts by content ``digest``, as a Parquet table partitioned by ``tokenizer`` version.
@@ -120,9 +147,10 @@ def count_tokens(
 
     Returns for every row its key, the ``n_bytes`` and ``n_tokens`` of its normalised text, and
     whether the count ``was_cached``. Each row is counted by its own text, with or without an id,
-    and repeated rows get the same answer. A very long text is encoded whole, for which the
-    libraries need up to some hundred times its size in memory. Other columns are ignored, and an
-    empty table gives no rows.
+    and repeated rows get the same answer. A very long text gets the count of its whole encoding.
+    If the tokenizer :meth:`~Tokenizer.parts_words`, that is added up from stretches between word
+    ends; else the library needs up to some hundred times the text's size in memory. Other columns
+    are ignored, and an empty table gives no rows.
     """
     cache = cache or TokenCache(docs.sparkSession)
     content = F.make_valid_utf8(or_empty(normalise(F.col("text")) if normalise else "text"))
@@ -135,7 +163,8 @@ def count_tokens(
     stored = prefiltered(cache.read(tokenizer), digests, ["digest"]).dropDuplicates(["digest"])
     distinct = write_through(wanted.join(stored, "digest", "left"))
     misses = _one_copy_of_misses(texts.select("digest", "text"), distinct)
-    fresh = write_through(map_chunks(misses, partial(_count_chunk, tokenizer), _COUNTS))
+    count = partial(_count_chunk, tokenizer, _STRETCH_CHARS if tokenizer.parts_words() else None)
+    fresh = write_through(map_chunks(misses, count, _COUNTS))
     if not fresh.isEmpty():
         cache.append(tokenizer, fresh)
 
@@ -156,7 +185,20 @@ def _one_copy_of_misses(texts: DataFrame, distinct: DataFrame) -> DataFrame:
     return unique.union(doubtful.join(misses.hint("merge"), "digest", "left_semi"))
 
 
-def _count_chunk(tokenizer: Tokenizer, chunk: pa.RecordBatch) -> dict:
+def _count_chunk(tokenizer: Tokenizer, stretch: int | None, chunk: pa.RecordBatch) -> dict:
     encode = tokenizer.encoder()
-    counts = [len(encode(text.as_py())) for text in chunk["text"]]
+    counts = [_count(encode, text.as_py(), stretch) for text in chunk["text"]]
     return {"digest": chunk["digest"], "n_tokens": counts}
+
+
+def _count(encode: Callable[[str], list[int]], text: str, stretch: int | None) -> int:
+    """Count a text, cutting it at the first word end after every ``stretch`` characters.
+
+    The next stretch begins with that word's last character, whose tokens are taken off again. So
+    whatever the library adds to or trims from the beginning of a text cancels out.
+    """
+    total = start = 0
+    while stretch and (last := _WORD_END.search(text, start + stretch)):
+        total += len(encode(text[start : last.end()])) - len(encode(last[0]))
+        start = last.start()
+    return total + len(encode(text[start:]))

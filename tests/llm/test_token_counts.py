@@ -2,6 +2,7 @@
 
 import base64
 import os
+import random
 from pathlib import Path
 
 import pytest
@@ -10,7 +11,7 @@ import tiktoken
 import tokenizers
 from pyspark.sql import functions as F
 
-from auditframe.llm import bloom
+from auditframe.llm import bloom, token_counts
 from auditframe.llm.token_counts import TokenCache, Tokenizer, count_tokens
 from tests.llm.corpus import documents, prose, with_clashes
 from tests.support import in_order, rows_of
@@ -46,6 +47,37 @@ def test_odd_rows_are_counted_as_the_library_counts_them(spark, odd_rows, name):
     )
 
 
+@pytest.mark.parametrize("stretch", [1, 17])
+def test_stretches_add_up_to_the_count_of_the_whole_text(spark, monkeypatch, stretch):
+    monkeypatch.setattr(token_counts, "_STRETCH_CHARS", stretch)
+    chance, tokenizer, encode = random.Random(1), Tokenizer.load(PIECES), library_encoder(PIECES)
+    parts = [*"   \n\n\r\t\xa0▁._7。語😀é", *"the ing A e\u0301 ﬁ <s> </s> ;".split(), " " * 19]
+    rows = [(n, "".join(chance.choices(parts, k=n % 90))) for n in range(3000)]
+    counts = count_tokens(documents(spark, rows), tokenizer)
+    assert tokenizer.parts_words()
+    assert rows_of(counts, "doc_id", "n_tokens") == [(n, len(encode(text))) for n, text in rows]
+
+
+def test_a_long_text_reaches_the_library_in_short_stretches():
+    text, encode, lengths = prose(1, 50_000), library_encoder(PIECES), []
+
+    def watched(stretch: str) -> list[int]:
+        lengths.append(len(stretch))
+        return encode(stretch)
+
+    assert token_counts._count(watched, text, 1000) == len(encode(text))
+    assert max(lengths) < 1100 and sum(lengths) < 1.01 * len(text)
+
+
+def test_a_vocabulary_with_a_piece_across_words_encodes_texts_uncut(spark, monkeypatch):
+    monkeypatch.setattr(token_counts, "_STRETCH_CHARS", 1)
+    # The piece "▁of▁the" is made up for the test, and takes the place of one as long.
+    plain, swap = Tokenizer.load(PIECES), ("\n\v▁question".encode(), "\n\v▁of▁the".encode())
+    spanning, text = plain._replace(model=plain.model.replace(*swap)), "one of the two"
+    assert len(spanning.encoder()(text)) == 3 and not spanning.parts_words()
+    assert rows_of(count_tokens(documents(spark, [(1, text)]), spanning), "n_tokens") == [(3,)]
+
+
 @pytest.mark.parametrize("filter_bits", [20, 1])
 def test_each_distinct_text_is_encoded_once_across_runs(spark, tmp_path, monkeypatch, filter_bits):
     monkeypatch.setattr(bloom, "_BLOCK_BITS", filter_bits)
