@@ -4,12 +4,13 @@ Identical vectors are grouped first. Each distinct vector then enters the covari
 by its number of copies or by one, and is whitened once; a join brings the result to its rows.
 """
 
+import json
 from functools import partial
 from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from auditframe.functions.values import literal_array
@@ -17,11 +18,13 @@ from auditframe.llm.chunks import as_lists, as_matrix, map_chunks, summed
 from auditframe.llm.expressions import spare_name
 from auditframe.operators.grouping import group_sizes
 from auditframe.operators.joins import lookup
+from auditframe.sources.files import Folder
 from auditframe.sources.scratch import write_through
 
 # Two 64-bit hashes stand for a vector in the join, as they are far cheaper to sort.
 _FINGERPRINT = ("high", "low")
 _WHITENED = "high bigint, low bigint, weight bigint, vector array<double>"
+_MODEL_FILE = "whitening.json"
 
 # A variance is rounding error below these shares of the largest one and of the squared mean.
 _MIN_SHARE_OF_VARIANCE = 1e-10
@@ -51,6 +54,23 @@ class Whitening(NamedTuple):
         centred = vectors - self.sums / max(self.weight, 1)
         return centred @ (self.components / np.sqrt(self.variances))
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the transform to the last bit, so that later batches are whitened alike.
+
+        The file appears whole or not at all. Vectors of two fits cannot be compared, so a folder
+        that already holds one raises ``FileExistsError``.
+        """
+        fields = {name: np.asarray(value).tolist() for name, value in self._asdict().items()}
+        Folder(spark, folder).create_text(_MODEL_FILE, json.dumps(fields))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "Whitening":
+        """Read the transform that :meth:`save` stored in a folder."""
+        fields = json.loads(Folder(spark, folder).read_text(_MODEL_FILE))
+        sums, variances = np.array(fields["sums"]), np.array(fields["variances"])
+        components = np.reshape(fields["components"], (len(sums), len(variances)))
+        return cls(fields["weight"], sums, components, variances, fields["total_variance"])
+
 
 class Whitener:
     """Fits and applies whitenings to the vectors in one ``column`` of a table.

@@ -3,7 +3,7 @@
 import numpy as np
 import pytest
 
-from auditframe.llm.whitening import Whitener, whitening_report
+from auditframe.llm.whitening import Whitener, Whitening, whitening_report
 from tests.llm.corpus import carries_clashes, with_clashes
 from tests.support import frame, rows_of
 
@@ -67,6 +67,27 @@ def test_the_identity_error_shows_drift_in_another_table(spark):
         whitener(correlated(5, 2)).apply(model)
 
 
+def test_a_stored_transform_whitens_a_later_batch_alike_and_is_never_replaced(spark, tmp_path):
+    vectors, folder = correlated(60) + 1e7, str(tmp_path / "model")
+    model = Whitener(frame(spark, VECTORS, enumerate(vectors[:50].tolist()))).fit(3)
+    model.save(spark, folder)
+    later = Whitener(frame(spark, VECTORS, enumerate(vectors[50:].tolist())))
+    with pytest.raises(FileExistsError):
+        later.fit().save(spark, folder)
+
+    stored = Whitening.load(spark, folder)
+    assert all(map(np.array_equal, stored, model))
+    found = [vector for _, vector in rows_of(later.apply(stored)[0], "vec_id", "whitened")]
+    np.testing.assert_allclose(found, model.transform(vectors[50:]), atol=1e-12)
+
+
+@pytest.mark.parametrize("dimensions", [0, 2])
+def test_a_transform_without_components_can_be_stored(spark, tmp_path, dimensions):
+    model = Whitening(0, np.zeros(dimensions), np.zeros((dimensions, 0)), np.zeros(0), 0.0)
+    model.save(spark, str(tmp_path))
+    assert all(map(np.array_equal, Whitening.load(spark, str(tmp_path)), model))
+
+
 def test_the_report_states_deviations_exactly_or_not_at_all(spark):
     vectors = [[0, 1], [0, 0], [1_000_000_001, 1], [-1_100_000_000, 7]]
     rows = frame(spark, "vec_id bigint, embedding array<int>", enumerate(vectors))
