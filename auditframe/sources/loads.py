@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from auditframe.operators.joins import broadcast_if_small
 from auditframe.operators.numbering import number_rows
+from auditframe.sources.scratch import pin
 from auditframe.sources.store import Partitions, Table
 
 # A partition is compacted once it holds this many files of under a megabyte.
@@ -46,11 +47,20 @@ def touched_partitions(table: Table, rows: DataFrame) -> list[int | None]:
     return [value for (value,) in rows.select(table.partition_by).distinct().collect()]
 
 
-def append_new(table: Table, rows: DataFrame, key: Sequence[str]) -> list[int | None]:
+def append_new(
+    table: Table,
+    rows: DataFrame,
+    key: Sequence[str],
+    known: DataFrame | None = None,
+    on_added: Callable[[DataFrame], object] | None = None,
+) -> list[int | None]:
     """Append, once each, the rows whose key isn't stored yet; return the partitions they touch.
 
     Rows with the same key must be copies, and the key must begin with an id. Stored keys are read
     only from those partitions and from the rows' range of ids, and are shuffled only if they match.
+
+    A caller that has already read the stored rows with these keys saves that scan by passing them
+    as ``known``. One that needs the appended rows gets them, pinned, through ``on_added``.
     """
     spread = F.min(key[0]), F.max(key[0]), F.count("*")
     if not (touched := rows.groupBy(table.partition_by).agg(*spread).collect()):
@@ -58,9 +68,14 @@ def append_new(table: Table, rows: DataFrame, key: Sequence[str]) -> list[int |
     partitions, lowest, highest, counts = map(list, zip(*touched))
     if crowded := [value for value in partitions if _small_files(table, value) >= MAX_SMALL_FILES]:
         compact(table, crowded)
-    nearby = table.read(partitions).where(F.col(key[0]).between(min(lowest), max(highest)))
-    known = nearby.join(broadcast_if_small(rows.select(*key), sum(counts)), list(key), "left_semi")
-    table.append(_in_even_files(table, rows.distinct().join(known, list(key), "left_anti")))
+    if known is None:
+        nearby = table.read(partitions).where(F.col(key[0]).between(min(lowest), max(highest)))
+        keys = broadcast_if_small(rows.select(*key), sum(counts))
+        known = broadcast_if_small(nearby.join(keys, list(key), "left_semi"), sum(counts))
+    added = rows.distinct().join(known, list(key), "left_anti")
+    if on_added:
+        on_added(added := pin(added))
+    table.append(_in_even_files(table, added))
     return partitions
 
 

@@ -7,6 +7,9 @@ from pyspark.sql.streaming import StreamingQuery
 from auditframe.audit.pools import by_another_person, dated_opinions
 from auditframe.functions.periods import period_of
 from auditframe.functions.text import fold, folded
+from auditframe.operators.grouping import group_sizes
+from auditframe.operators.joins import broadcast_if_small
+from auditframe.operators.stacking import union_all
 from auditframe.plans.policy import STANDARD, Policy
 from auditframe.sources.loads import append_new, touched_partitions
 from auditframe.sources.schemas import BIGINT, INT, TEXT, schema
@@ -38,8 +41,9 @@ def match_opinions(
 
     ``components`` are the traceable ones; they are stored when the query starts, and ``None`` keeps
     those of an earlier start. All four tables are partitioned by component block, and a batch reads
-    only the blocks that it touches. Unlike a stream-to-stream join, this keeps an opinion waiting
-    only until it is matched, and splits a component with very many opinions like any hot key.
+    only the blocks that it touches, once. Unlike a stream-to-stream join, this keeps an opinion
+    waiting only until it is matched, and splits a component with very many opinions like any hot
+    key.
     """
     blocks.settle(store, MEDICAL_CANDIDATES.name)
     block = blocks.of("component_id").alias("block")
@@ -59,21 +63,39 @@ def match_opinions(
     described = dashboard.select("component_id", *folded(*_CLAIM))
     arrivals = dated.unionByName(described, allowMissingColumns=True)
 
+    def show(batch: DataFrame, sizes: dict[int, int]) -> DataFrame:
+        """Store the batch's new dashboard rows, and describe all shown components that it names."""
+        count = sum(sizes.values())
+        named = broadcast_if_small(batch.select("component_id"), count)
+        earlier = shown.read(sizes).join(named, "component_id", "left_semi")
+        if shown.partitions() & sizes.keys():
+            earlier = pin(earlier)
+        new_rows, parts = batch.where("opinion_id IS NULL").to(shown.schema), [earlier]
+        known = broadcast_if_small(earlier, count)
+        append_new(shown, new_rows, ["component_id"], known, on_added=parts.append)
+        return union_all(parts).drop("block").withColumn("shown", F.lit(True))
+
     def update(batch: DataFrame, _number: int) -> None:
+        sizes = dict(group_sizes(batch, ["block"]).collect())
         new_opinions = batch.where("opinion_id IS NOT NULL")
         asked = touched_partitions(registrars, new_opinions)
         traced = new_opinions.join(registrars.read(asked).drop("block"), "component_id")
-        new_rows = batch.where("opinion_id IS NULL").to(shown.schema)
-        touched = {*asked, *append_new(shown, new_rows, ["component_id"])}
+        independent = traced.where(by_another_person()).to(waiting.schema)
+        pending = (
+            waiting.read(sizes)
+            .withColumn("waited", F.lit(True))
+            .union(independent.withColumn("waited", F.lit(False)))
+            .groupBy(*waiting.schema.names)
+            .agg(F.bool_or("waited").alias("waited"))
+        )
 
-        pending = waiting.read(touched).union(traced.where(by_another_person()).to(waiting.schema))
-        known = shown.read(touched).drop("block").withColumn("shown", F.lit(True))
-        tried = pin(pending.distinct().join(known, "component_id", "left"))
-        append_new(pool, tried.where("shown").drop("shown"), ["opinion_id"])
+        # An opinion that is waiting can only be matched by a row of this batch.
+        tried = pin(pending.join(show(batch, sizes), "component_id", "left"))
+        append_new(pool, tried.where("shown").drop("shown", "waited"), ["opinion_id"])
 
         # Opinions stop waiting only now that they are in the pool, so a stop loses none.
         unmatched = tried.where("shown IS NULL").to(waiting.schema)
-        waited = touched_partitions(waiting, waiting.read(touched))
+        waited = touched_partitions(waiting, tried.where("waited"))
         waiting.overwrite_partitions(unmatched.hint("rebalance", "block"))
         waiting.clear(set(waited) - set(touched_partitions(waiting, unmatched)))
 
