@@ -53,6 +53,7 @@ def append_new(
     key: Sequence[str],
     known: DataFrame | None = None,
     on_added: Callable[[DataFrame], object] | None = None,
+    partitions: Partitions = None,
 ) -> list[int | None]:
     """Append, once each, the rows whose key isn't stored yet; return the partitions they touch.
 
@@ -60,15 +61,19 @@ def append_new(
     only from those partitions and from the rows' range of ids, and are shuffled only if they match.
 
     A caller that has already read the stored rows with these keys saves that scan by passing them
-    as ``known``. One that needs the appended rows gets them, pinned, through ``on_added``.
+    as ``known``, and a pass over ``rows`` if it also names the ``partitions`` that they touch. One
+    that needs the appended rows gets them, pinned, through ``on_added``.
     """
-    spread = F.min(key[0]), F.max(key[0]), F.count("*")
-    if not (touched := rows.groupBy(table.partition_by).agg(*spread).collect()):
+    if known is None or partitions is None:
+        spread = F.min(key[0]), F.max(key[0]), F.count("*")
+        touched = rows.groupBy(table.partition_by).agg(*spread).collect()
+        partitions = [value for value, *_ in touched]
+    if not partitions:
         return []
-    partitions, lowest, highest, counts = map(list, zip(*touched))
     if crowded := [value for value in partitions if _small_files(table, value) >= MAX_SMALL_FILES]:
         compact(table, crowded)
     if known is None:
+        _, lowest, highest, counts = zip(*touched)
         nearby = table.read(partitions).where(F.col(key[0]).between(min(lowest), max(highest)))
         keys = broadcast_if_small(rows.select(*key), sum(counts))
         known = broadcast_if_small(nearby.join(keys, list(key), "left_semi"), sum(counts))
@@ -76,7 +81,7 @@ def append_new(
     if on_added:
         on_added(added := pin(added))
     table.append(_in_even_files(table, added))
-    return partitions
+    return list(partitions)
 
 
 def merge(

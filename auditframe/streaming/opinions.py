@@ -62,42 +62,49 @@ def match_opinions(
     )
     described = dashboard.select("component_id", *folded(*_CLAIM))
     arrivals = dated.unionByName(described, allowMissingColumns=True)
+    is_opinion = F.isnotnull("opinion_id")
 
-    def show(batch: DataFrame, sizes: dict[int, int]) -> DataFrame:
+    def show(batch: DataFrame, count: int, touched: set[int], updated: set[int]) -> DataFrame:
         """Store the batch's new dashboard rows, and describe all shown components that it names."""
-        count = sum(sizes.values())
         named = broadcast_if_small(batch.select("component_id"), count)
-        earlier = shown.read(sizes).join(named, "component_id", "left_semi")
-        if shown.partitions() & sizes.keys():
+        earlier = shown.read(touched).join(named, "component_id", "left_semi")
+        if shown.partitions() & touched:
             earlier = pin(earlier)
-        new_rows, parts = batch.where("opinion_id IS NULL").to(shown.schema), [earlier]
+        new_rows, parts = batch.where(~is_opinion).to(shown.schema), [earlier]
         known = broadcast_if_small(earlier, count)
-        append_new(shown, new_rows, ["component_id"], known, on_added=parts.append)
+        append_new(shown, new_rows, ["component_id"], known, parts.append, partitions=updated)
         return union_all(parts).drop("block").withColumn("shown", F.lit(True))
 
     def update(batch: DataFrame, _number: int) -> None:
-        sizes = dict(group_sizes(batch, ["block"]).collect())
-        new_opinions = batch.where("opinion_id IS NOT NULL")
-        asked = touched_partitions(registrars, new_opinions)
-        traced = new_opinions.join(registrars.read(asked).drop("block"), "component_id")
+        # One pass finds the blocks that opinions ask about and those that dashboard rows update.
+        sizes = group_sizes(batch, ["block", is_opinion.alias("of_opinions")]).collect()
+        asked = {size.block for size in sizes if size.of_opinions}
+        updated = {size.block for size in sizes if not size.of_opinions}
+        count, touched = sum(size.rows for size in sizes), asked | updated
+
+        traced = batch.where(is_opinion).join(registrars.read(asked).drop("block"), "component_id")
         independent = traced.where(by_another_person()).to(waiting.schema)
         pending = (
-            waiting.read(sizes)
+            waiting.read(touched)
             .withColumn("waited", F.lit(True))
             .union(independent.withColumn("waited", F.lit(False)))
-            .groupBy(*waiting.schema.names)
-            .agg(F.bool_or("waited").alias("waited"))
         )
 
         # An opinion that is waiting can only be matched by a row of this batch.
-        tried = pin(pending.join(show(batch, sizes), "component_id", "left"))
+        tried = pin(pending.join(show(batch, count, touched, updated), "component_id", "left"))
         append_new(pool, tried.where("shown").drop("shown", "waited"), ["opinion_id"])
 
         # Opinions stop waiting only now that they are in the pool, so a stop loses none.
-        unmatched = tried.where("shown IS NULL").to(waiting.schema)
-        waited = touched_partitions(waiting, tried.where("waited"))
+        if waiting.partitions() & updated:
+            waiting.clear(touched_partitions(waiting, _emptied_blocks(tried)))
+        unmatched = tried.where("shown IS NULL").to(waiting.schema).distinct()
         waiting.overwrite_partitions(unmatched.hint("rebalance", "block"))
-        waiting.clear(set(waited) - set(touched_partitions(waiting, unmatched)))
 
     arrivals = arrivals.dropna(subset=["component_id"]).select("*", block)
     return follow(arrivals, store, MEDICAL_CANDIDATES.name, update, every)
+
+
+def _emptied_blocks(tried: DataFrame) -> DataFrame:
+    """List the blocks in which opinions were waiting, and none is left unmatched."""
+    emptied = F.bool_or("waited") & F.bool_and(F.isnotnull("shown"))
+    return tried.groupBy("block").agg(emptied.alias("emptied")).where("emptied")

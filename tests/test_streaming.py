@@ -111,6 +111,68 @@ def test_an_opinion_waits_only_until_its_component_arrives(spark, team, inbox, s
     assert deliver([opinion(2, 8, "M1")], [component(7, "E1")] * 2) == [[], [(1,), (2,)]]
 
 
+@pytest.fixture
+def match(spark, inbox, store):
+    """Deliver one batch, with each component in a block of its own; return who waits after it."""
+    components = spark.range(10).selectExpr("id component_id", "'E1' registration_user_code")
+    at_first_start = iter([components])
+
+    def deliver(new_opinions=(), new_components=()) -> list[int]:
+        streams = (
+            inbox.deliver("medical_decisions", new_opinions),
+            inbox.deliver("dashboard", new_components),
+        )
+        blocks, given = Blocks(bits=0), next(at_first_start, None)
+        opinions.match_opinions(*streams, given, store, blocks=blocks).awaitTermination()
+        return [n for (n,) in rows_of(store.read(opinions.WAITING_OPINIONS), "opinion_id")]
+
+    return deliver
+
+
+def test_a_medical_batch_is_summed_up_once_and_its_matches_twice(spark, match, monkeypatch):
+    match([opinion(1, 1, "M1"), opinion(2, 2, "M1")], [component(3, "E1")])
+    frames, summaries = type(spark.range(0)), []
+    collect = frames.collect
+
+    def watched(rows):
+        summaries.extend(name for name in rows.columns if name == "block")
+        return collect(rows)
+
+    monkeypatch.setattr(frames, "collect", watched)
+    assert match([opinion(3, 3, "M1")], [component(1, "E1")]) == [2]
+    assert len(summaries) == 3
+
+
+def test_null_repeated_and_one_sided_deliveries_leave_each_opinion_once(store, match):
+    odd = [opinion(4, None, "M1"), opinion(5, 1, None), opinion(6, 1, "M1", day=None)]
+    excluded = [opinion(7, 1, "e1 "), opinion(8, 99, "M1")]
+    early = [opinion(1, 1, "M1"), opinion(2, 2, "M1")]
+    assert match(early * 2 + odd + excluded) == [1, 2]
+    assert match() == [1, 2]
+    assert match(early, [component(1, "E1", claim_type=None)] * 2 + [component(None, "E1")]) == [2]
+    assert match([], [component(1, "E1", claim_type="B"), component(2, "E1")]) == []
+    assert match(early + [opinion(3, 1, "M1")] * 2) == []
+    pool = rows_of(store.read(opinions.MEDICAL_CANDIDATES), "opinion_id", "claim_type")
+    assert pool == [(1, None), (2, "A"), (3, None)]
+    assert rows_of(store.read(opinions.SHOWN), "component_id") == [(1,), (2,)]
+
+
+@pytest.mark.parametrize("step", ["append", "clear", "overwrite_partitions"])
+def test_a_medical_batch_cut_off_after_a_write_is_finished_once(store, match, monkeypatch, step):
+    write = getattr(Table, step)
+
+    def cut_off(table, rows):
+        write(table, rows)
+        raise OSError("connection lost")
+
+    match([opinion(1, 1, "M1")])
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException):
+        patch.setattr(Table, step, cut_off)
+        match([opinion(2, 1, "M1"), opinion(3, 2, "M1")], [component(1, "E1")])
+    assert match() == [3]
+    assert rows_of(store.read(opinions.MEDICAL_CANDIDATES), "opinion_id") == [(1,), (2,)]
+
+
 def test_workload_cells_end_as_the_matrix(spark, messy, inbox, store):
     inbox.play(lambda rows: monitors.track_workload(rows, store), "workload_feeds")
     matrix = build_matrix(consolidate(Sources(spark, messy)["workload_feeds"]))
