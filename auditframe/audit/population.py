@@ -32,6 +32,7 @@ def population(
     details: Sequence[str] = (),
     authors: DataFrame | None = None,
     medical: OpinionTables | None = None,
+    collapse: bool = True,
 ) -> DataFrame:
     """Give one row to every candidate of every pool, however often the source repeats it.
 
@@ -39,6 +40,9 @@ def population(
     in ``details`` (null in pools that lack them) and ``copies``. Nothing else is read or shuffled.
     If ``authors`` lists each ``employee`` whose opinions matter, other opinions are left out. A
     job that needs the ``medical`` tables of these months again passes in its own.
+
+    Without ``collapse``, each copy of a payment or refusal stays a row of its own. That spares them
+    a shuffle in a job that can drop the copies in a later one.
     """
     sources.open(*{table for pool in pools for table in POOL_TABLES[pool]})
     keys = ["pool", "candidate_id", period_of("case_date").alias("period"), "employee"]
@@ -47,12 +51,15 @@ def population(
         known = [name if name in cases.columns else F.lit(None).alias(name) for name in details]
         return cases.select(*keys, *known, *extra)
 
+    def with_copies(cases: DataFrame) -> DataFrame:
+        return collapse_copies(cases) if collapse else cases.selectExpr("*", "1L AS copies")
+
     parts = []
     if any(pool in pools for pool in PAYMENT_POOLS):
         cases = payment_cases(sources["payments"], periods, policy.payout_limit, pools)
-        parts.append(collapse_copies(narrowed(cases)))
+        parts.append(with_copies(narrowed(cases)))
     if "refusal" in pools:
-        parts.append(collapse_copies(narrowed(refusal_cases(sources["dashboard"], periods))))
+        parts.append(with_copies(narrowed(refusal_cases(sources["dashboard"], periods))))
     if "medical_opinion" in pools:
         medical = medical or OpinionTables(sources, periods, policy)
         parts.append(narrowed(_opinion_candidates(medical, details, authors), "copies"))
@@ -95,10 +102,11 @@ def stratified_population(
     policy: Policy = STANDARD,
     pools: Collection[str] = POOLS,
     details: Sequence[str] = (),
+    collapse: bool = True,
 ) -> DataFrame:
     """Return the :func:`population` with each case's ``stratum``: its folded claim type."""
     columns = list(dict.fromkeys([*details, "claim_type"]))
-    return population(sources, periods, policy, pools, columns).withColumn(
+    return population(sources, periods, policy, pools, columns, collapse=collapse).withColumn(
         "stratum", fold("claim_type")
     )
 

@@ -1,5 +1,7 @@
 """Parts of the draw that are useful on their own."""
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,8 +32,12 @@ def sample_payments(payments: DataFrame, n: int, seed: int = 0) -> DataFrame:
 
 def review_queues(sources: Sources, policy: Policy = STANDARD, seed: int = 0) -> DataFrame:
     """Order every pool as an audit with this seed draws it, from the first case to the last."""
-    candidates = stratified_population(sources, policy=policy).drop("claim_type", "copies")
-    return draw_order(seed).queue(candidates.withColumn("stage", F.col("pool"))).drop("stage")
+    # Every stage here bears the name of its pool, so one column serves as both.
+    order = replace(draw_order(seed), group=["employee", "period", "pool"])
+    cases = stratified_population(sources, policy=policy, pools=REGULAR_POOLS, collapse=False)
+    opinions = stratified_population(sources, policy=policy, pools=["medical_opinion"])
+    queues = order.queue(cases.drop("copies"), distinct=True).drop("claim_type")
+    return queues.union(order.queue(opinions.drop("claim_type", "copies")))
 
 
 def fixed_quota_table(spark: SparkSession, policy: Policy = STANDARD) -> DataFrame:

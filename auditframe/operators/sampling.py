@@ -105,32 +105,63 @@ class RoundRobin:
         ticketed = self.issue_tickets(rows)
         return number_within(ticketed, self._cell, self._by_ticket, "turn").drop(TICKET)
 
-    def queue(self, rows: DataFrame, max_rows_per_task: int = MAX_ROWS_PER_TASK) -> DataFrame:
+    def queue(
+        self, rows: DataFrame, max_rows_per_task: int = MAX_ROWS_PER_TASK, distinct: bool = False
+    ) -> DataFrame:
         """Put all rows in order, adding bigint ``turn`` and ``queue_no``, both from 1.
 
         The head of a queue is what :meth:`sample` draws. Most groups are ranked by windows after
         one shuffle; those of more than ``max_rows_per_task`` rows by sorts that span many tasks.
+        With ``distinct``, identical rows are queued once, at the cost of another shuffle only for
+        those large groups. Copies count towards a group's size, so no task is flooded by them.
         """
-        ticketed = self.issue_tickets(pin(rows))
-        large = pin(groups_over(ticketed, self.group, max_rows_per_task))
+        rows = pin(rows)
+        loads = rows.count() // max(max_rows_per_task, 1) + 1
+        large = pin(self._large_groups(rows, max_rows_per_task, loads))
         large_count = large.count()
         if not large_count:
-            return self._queue_small_groups(ticketed).drop(TICKET)
+            return self._queue_small_groups(rows, loads, distinct).drop(TICKET)
 
         large = broadcast_if_small(large, large_count)
-        of_small = lookup(ticketed, large, self.group, "left_anti", null_is_key=True)
-        of_large = lookup(ticketed, large, self.group, "left_semi", null_is_key=True)
-        queues = self._queue_small_groups(of_small).union(self._queue_large_groups(of_large))
-        return queues.drop(TICKET)
-
-    def _queue_small_groups(self, ticketed: DataFrame) -> DataFrame:
-        return (
-            ticketed.repartition(*self.group)
-            .withColumn("turn", rank_within(self._cell, self._by_ticket).cast("bigint"))
-            .withColumn("queue_no", rank_within(self.group, self._by_turn).cast("bigint"))
-        )
-
-    def _queue_large_groups(self, ticketed: DataFrame) -> DataFrame:
+        of_small = lookup(rows, large, self.group, "left_anti", null_is_key=True)
+        of_large = lookup(rows, large, self.group, "left_semi", null_is_key=True)
+        queues = self._queue_small_groups(of_small, loads, distinct)
+        return queues.union(self._queue_large_groups(of_large, distinct)).drop(TICKET)
+
+    def _large_groups(self, rows: DataFrame, cap: int, loads: int) -> DataFrame:
+        """List the groups of more than ``cap`` rows, among fewer than ``loads * cap`` in all.
+
+        Groups are hashed into buckets that are a quarter full on average. Only those in overfull
+        buckets are then counted one by one, so the keys of all others are not shuffled.
+        """
+        bucketed = rows.withColumn("_bucket", F.pmod(F.xxhash64(*self.group), 4 * loads))
+        overfull = broadcast_if_small(groups_over(bucketed, ["_bucket"], cap), loads)
+        return groups_over(lookup(bucketed, overfull, "_bucket", "left_semi"), self.group, cap)
+
+    def _queue_small_groups(self, rows: DataFrame, loads: int, distinct: bool) -> DataFrame:
+        # Tickets don't compress, so they are issued after the shuffle. The rest compresses so well
+        # that tasks are sized by rows: merged by their bytes, they would have too many to sort.
+        spark = rows.sparkSession
+        tasks = max(loads, spark.sparkContext.defaultParallelism)
+        gathered = rows.repartition(min(tasks, spark._jconf.numShufflePartitions()), *self.group)
+        ticketed = self.issue_tickets(gathered)
+        if distinct:
+            with_turns = self._turns_without_copies(ticketed)
+        else:
+            with_turns = ticketed.withColumn("turn", rank_within(self._cell, self._by_ticket))
+        numbers = {"turn": F.col("turn"), "queue_no": rank_within(self.group, self._by_turn)}
+        return with_turns.withColumns({name: n.cast("bigint") for name, n in numbers.items()})
+
+    def _turns_without_copies(self, ticketed: DataFrame) -> DataFrame:
+        """Order by all columns, so that only copies tie. They share a turn, and the first stays."""
+        others = [name for name in ticketed.columns if name not in self._cell + self._by_ticket]
+        cell = Window.partitionBy(*self._cell).orderBy(*self._by_ticket, *others)
+        is_first = F.row_number().over(cell) == F.rank().over(cell)
+        ranked = ticketed.withColumns({"turn": F.dense_rank().over(cell), "_first": is_first})
+        return ranked.where("_first").drop("_first")
+
+    def _queue_large_groups(self, rows: DataFrame, distinct: bool) -> DataFrame:
+        ticketed = self.issue_tickets(rows.distinct() if distinct else rows)
         with_turns = number_within(ticketed, self._cell, self._by_ticket, "turn")
         seated = with_turns.withColumn("_seat", self._seat)
         order = ["turn", "_seat", self.stratum]

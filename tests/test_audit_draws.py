@@ -17,8 +17,8 @@ from auditframe.plans.policy import POOLS, STAGES
 from auditframe.sources.schemas import CASE_DETAILS, TABLES
 from auditframe.specs import sql_of
 from tests.draws import Case, assert_round_robin, cases_in, grouped, roles_in
-from tests.support import duck, rows_of
-from tests.worlds import PERIOD, fold
+from tests.support import duck, rows_of, write_tables
+from tests.worlds import PERIOD, component, fold, on_roster, opinion, payment, traceable
 
 POOL_OF = {label: pool for pool, label in CATEGORIES.items()}
 CUSTOM = replace(STANDARD, cap=8).with_quotas(
@@ -187,6 +187,39 @@ def test_review_queue_holds_every_candidate_in_turns(spark, folder):
     assert not queues
 
 
+@pytest.fixture
+def repeated_ids(tmp_path) -> str:
+    """Exact copies, and ids that are null or come twice although the tables promise otherwise."""
+    payments = [
+        *[payment(1, "E1", claim_type=None)] * 3,
+        *(payment(2, "E2", claim_type=spelling) for spelling in ("a ", "A", "a ")),
+        *[payment(None, "E1", "E2", 20000)] * 2,
+        payment(3, None),
+    ]
+    return write_tables(
+        tmp_path,
+        payments=payments,
+        medical_decisions=[opinion(1, 1, "M1")] * 2,
+        **traceable([component(1, "E1")] * 2),
+        **on_roster(["E1", "E2"], ["M1"]),
+    )
+
+
+def test_review_queue_drops_only_copies_of_payments_and_components(spark, repeated_ids, empty):
+    queue = queries.review_queue(spark, repeated_ids)
+    assert rows_of(queue.drop("period")) == [
+        ("E1", "fast_track", 1, 1, None, 1),
+        ("E1", "refusal", 1, 1, "A", 1),
+        ("E1", "second_approval", 1, 1, "A", None),
+        ("E2", "approval", 1, 1, "A", None),
+        ("E2", "fast_track", 1, 1, "A", 2),
+        ("E2", "fast_track", 2, 2, "A", 2),
+        ("M1", "medical_opinion", 1, 1, "A", 1),
+        ("M1", "medical_opinion", 2, 2, "A", 1),
+    ]
+    assert queries.review_queue(spark, empty).isEmpty()
+
+
 def test_an_audit_draws_the_head_of_each_review_queue(spark, messy):
     sample = queries.audit_sample(spark, messy, seed=5).where("stage <> 'top_up'")
     queue = queries.review_queue(spark, messy, seed=5)

@@ -13,7 +13,7 @@ from auditframe.audit.pools import TRAIL_TABLES
 from auditframe.audit.population import population
 from auditframe.audit.sample import draw_keys
 from auditframe.functions.periods import dated_in
-from auditframe.operators import joins
+from auditframe.operators import joins, sampling
 from auditframe.operators.joins import IdFilter, lookup
 from auditframe.sources.scratch import pin
 from auditframe.workload.feeds import consolidate
@@ -134,6 +134,25 @@ def test_sampler_trims_before_each_of_its_shuffles(spark):
     assert all(re.search(r"WindowGroupLimit .*, 3, Partial", line) for line in below_shuffles)
 
 
+def test_the_review_queue_shuffles_payments_once_and_without_tickets(spark, messy, monkeypatch):
+    pinned = Mock(wraps=pin)
+    monkeypatch.setattr(sampling, "pin", pinned)
+    lines = executed_plan(queries.review_queue(spark, messy)).splitlines()
+    below_shuffles = [below for line, below in zip(lines, lines[1:]) if "Exchange" in line]
+    assert below_shuffles and all("Scan ExistingRDD" in line for line in below_shuffles)
+    cases = executed_plan(pinned.call_args_list[0].args[0])
+    assert scans(cases, "payments") and "Exchange" not in cases
+
+
+def test_a_flood_of_copies_is_not_left_to_one_task_of_a_queue(spark, monkeypatch):
+    spread = Mock(wraps=sampling.number_within)
+    monkeypatch.setattr(sampling, "number_within", spread)
+    ids = spark.range(0, 5000, numPartitions=4).selectExpr("IF(id % 5 = 0, 0, id) AS id")
+    rows = ids.selectExpr("id DIV 5 AS team", "'a' AS kind", "id")
+    assert RoundRobin(["team"], "kind", ["id"]).queue(rows, 500, distinct=True).count() == 4001
+    assert rows_of(spread.call_args_list[0].args[0], "id") == [(n,) for n in range(5)]
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_splits_a_hot_key_where_a_plain_join_does_not(spark, how):
     rows = spark.range(0, 200_000, numPartitions=8).selectExpr("id", "IF(id % 2 = 0, 1, id) AS key")

@@ -7,6 +7,7 @@ from itertools import permutations
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from auditframe import RoundRobin
 from tests.draws import Case, assert_round_robin, grouped
@@ -85,6 +86,16 @@ def test_spreading_large_groups_does_not_change_the_queue(spark, max_rows_per_ta
     assert [row for row in whole if row[-1] <= 9] == rows_of(ORDER.sample(rows, 9))
 
 
+@pytest.mark.parametrize("max_rows_per_task", [1, 300, 10_000])
+def test_a_distinct_queue_drops_only_identical_rows(spark, max_rows_per_task):
+    rows = spark.range(3000).selectExpr("IF(id < 1000, 7, id % 700) AS id", "id > 2900 AS note")
+    rows = rows.selectExpr("nullif(id % 20, 0) AS team", "nullif(id % 3, 0) AS kind", "id", "note")
+    rows = rows.withColumn("id", F.nullif("id", F.lit(5)))
+    queue = ORDER.queue(rows, max_rows_per_task, distinct=True)
+    assert rows_of(queue) == rows_of(ORDER.sample(rows.distinct(), 3000))
+    assert ORDER.queue(rows, max_rows_per_task).count() == 3000
+
+
 def test_chances_equal_those_of_trying_every_seating(spark):
     shapes = [(1,), (4,), (1, 1, 1), (1, 2, 9), (2, 2, 3, 7)]
     teams = [(sizes, quota) for sizes in shapes for quota in range(9)]
