Send fewer rows through fewer shuffles in quota_sample

Symptom: Drawing the fixed quotas shuffled 286 MB, written and read alike, for 0.09 GB of input.
Evidence: After 53 MB to collapse copies, candidates crossed three more shuffles (shortlist 73 MB, numbering 52, roster join 29), the first two with the pool's name twice, and all with a pool that has no quota.
Fix: Pools without a quota are filtered out first, the stage column is added after the draw, and the shortlist is shuffled by employee once for both the numbering and the roster join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 547 -> 623 s, shuffle 2.70 -> 2.08 GB, spill 0.00 -> 0.00 GB, read 0.57 -> 0.57 GB, longest task 12 -> 13 s, peak JVM execution memory of a task 738 -> 570 MB; at 6 GB of input CPU 2742 -> 1958 s, shuffle 18.48 -> 12.90 GB, spill 0.00 -> 0.00 GB, read 3.43 -> 3.43 GB, longest task 17 -> 13 s, peak JVM execution memory of a task 772 -> 738 MB; with hot keys, at 1 GB of input CPU 633 -> 547 s, shuffle 2.36 -> 1.82 GB, spill 0.00 -> 0.00 GB, read 0.56 -> 0.56 GB, longest task 11 -> 12 s, peak JVM execution memory of a task 604 -> 570 MB.

@@ -1,7 +1,5 @@
 """Parts of the draw that are useful on their own."""
 
-from dataclasses import replace
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -13,7 +11,7 @@ from auditframe.operators.grouping import count_each, group_sizes
 from auditframe.operators.joins import lookup
 from auditframe.operators.sampling import RoundRobin
 from auditframe.plans.cascade import allot, slots_before, stage_quota
-from auditframe.plans.draw import EMPLOYEE_MONTH, draw_order, fill_slots
+from auditframe.plans.draw import EMPLOYEE_MONTH, draw_order, fill_slots, pool_order
 from auditframe.plans.policy import FILL, POOLS, REGULAR, REGULAR_POOLS, STANDARD, TOP_UP, Policy
 from auditframe.sources.tables import Sources, inline_table
 
@@ -32,8 +30,7 @@ def sample_payments(payments: DataFrame, n: int, seed: int = 0) -> DataFrame:
 
 def review_queues(sources: Sources, policy: Policy = STANDARD, seed: int = 0) -> DataFrame:
     """Order every pool as an audit with this seed draws it, from the first case to the last."""
-    # Every stage here bears the name of its pool, so one column serves as both.
-    order = replace(draw_order(seed), group=["employee", "period", "pool"])
+    order = pool_order(seed)
     cases = stratified_population(sources, policy=policy, pools=REGULAR_POOLS, collapse=False)
     opinions = stratified_population(sources, policy=policy, pools=["medical_opinion"])
     queues = order.queue(cases.drop("copies"), distinct=True).drop("claim_type")

@@ -44,9 +44,15 @@ class RoundRobin:
     seed: int = 0
     weight: str | None = None
 
-    def sample(self, rows: DataFrame, n: int) -> DataFrame:
-        """Draw up to ``n`` rows per group, adding ``turn`` and ``draw_no``, both from 1."""
+    def sample(self, rows: DataFrame, n: int, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Draw up to ``n`` rows per group, adding ``turn`` and ``draw_no``, both from 1.
+
+        If ``partition_by`` names some of the group's columns, a later join on them needs no further
+        shuffle. One task then gets ``n`` rows per stratum of all groups that agree in them.
+        """
         shortlisted = self.shortlist(self.issue_tickets(rows), n).drop(TICKET)
+        if partition_by:
+            shortlisted = shortlisted.repartition(*partition_by)
         return top_n(shortlisted, self.group, self._by_turn, n, name="draw_no")
 
     def issue_tickets(self, rows: DataFrame) -> DataFrame:

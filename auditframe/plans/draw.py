@@ -5,6 +5,8 @@ Any others are carried along. Pools are cut down to a shortlist first, so that e
 the roster join included, sees at most ``cap`` rows per employee, month, pool and claim type.
 """
 
+from dataclasses import replace
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -22,6 +24,11 @@ def draw_order(seed: int, weight: str | None = None) -> RoundRobin:
     return RoundRobin(group, "stratum", ["pool", "candidate_id"], seed, weight)
 
 
+def pool_order(seed: int) -> RoundRobin:
+    """Return the same order for stages that bear their pool's name, without a ``stage`` column."""
+    return replace(draw_order(seed), group=["employee", "period", "pool"])
+
+
 def draw_cascade(
     candidates: DataFrame,
     roster: DataFrame,
@@ -67,10 +74,11 @@ def draw_fixed_quotas(
 
     With the same seed and quotas, these are the cases that :func:`draw_cascade` draws.
     """
-    largest = quotas.agg(F.max("quota")).first()[0] or 0
+    largest, stages = quotas.where("quota > 0").agg(F.max("quota"), F.collect_set("stage")).first()
     return (
-        draw_order(seed)
-        .sample(candidates.withColumn("stage", F.col("pool")), largest)
+        pool_order(seed)
+        .sample(candidates.where(F.col("pool").isin(stages)), largest or 0, ["employee"])
+        .withColumn("stage", F.col("pool"))
         .join(roster, "employee")
         .join(quotas, ["audit_role", "stage"])
         .where(F.col("draw_no") <= F.col("quota"))

@@ -10,14 +10,15 @@ from auditframe import FILL, LEGACY, STANDARD, Policy, Sources, draw_sample
 from auditframe.analytics.queries import risk_guided_audit_sample
 from auditframe.audit import queries
 from auditframe.audit.pools import CATEGORIES
+from auditframe.audit.population import stratified_population
 from auditframe.audit.roster import audit_roster
 from auditframe.audit.sample import plan_summary, summarize
-from auditframe.plans.draw import draw_cascade
+from auditframe.plans.draw import draw_cascade, draw_fixed_quotas
 from auditframe.plans.policy import POOLS, STAGES
 from auditframe.sources.schemas import CASE_DETAILS, TABLES
 from auditframe.specs import sql_of
 from tests.draws import Case, assert_round_robin, cases_in, grouped, roles_in
-from tests.support import duck, rows_of, write_tables
+from tests.support import duck, frame, rows_of, write_tables
 from tests.worlds import PERIOD, component, fold, on_roster, opinion, payment, traceable
 
 POOL_OF = {label: pool for pool, label in CATEGORIES.items()}
@@ -243,6 +244,28 @@ def test_fixed_quotas_are_drawn_for_every_month(spark, folder):
     assert not draws
 
 
+def test_fixed_quotas_treat_repeated_and_null_ids_like_the_queue(spark, repeated_ids, empty):
+    queue = queries.review_queue(spark, repeated_ids).where("pool <> 'approval'")
+    assert rows_of(queries.quota_sample(spark, repeated_ids).drop("audit_role")) == rows_of(queue)
+    assert queries.quota_sample(spark, empty).isEmpty()
+
+
+@pytest.mark.parametrize(
+    "quotas, expected",
+    [
+        ([], []),
+        ([("regular", "refusal", 0), ("regular", "approval", None), ("regular", None, 1)], []),
+        ([("regular", "approval", 3), ("medical", "approval", 0)], [("E2", "approval")] * 3),
+    ],
+)
+def test_the_quota_table_alone_decides_which_pools_are_drawn(spark, team, quotas, expected):
+    sources = Sources(spark, team)
+    table = frame(spark, "audit_role string, stage string, quota int", quotas)
+    candidates = stratified_population(sources, [PERIOD])
+    draws = draw_fixed_quotas(candidates, audit_roster(sources), table)
+    assert rows_of(draws, "employee", "stage") == expected
+
+
 def test_approvals_fill_the_free_slots_of_regular_employees(spark, folder):
     draws = grouped(queries.approval_fill(spark, folder).collect(), lambda row: row[:3])
     roles = roles_in(folder)

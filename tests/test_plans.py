@@ -12,9 +12,11 @@ from auditframe.audit import queries
 from auditframe.audit.pools import TRAIL_TABLES
 from auditframe.audit.population import population
 from auditframe.audit.sample import draw_keys
+from auditframe.audit.stages import fixed_quota_table
 from auditframe.functions.periods import dated_in
 from auditframe.operators import joins, sampling
 from auditframe.operators.joins import IdFilter, lookup
+from auditframe.plans.draw import draw_fixed_quotas
 from auditframe.sources.scratch import pin
 from auditframe.workload.feeds import consolidate
 from tests.support import executed_plan, frame, rows_of, session_settings, shuffled_bytes
@@ -153,6 +155,29 @@ def test_a_flood_of_copies_is_not_left_to_one_task_of_a_queue(spark, monkeypatch
     assert rows_of(spread.call_args_list[0].args[0], "id") == [(n,) for n in range(5)]
 
 
+def test_fixed_quotas_number_draws_in_the_shuffle_of_the_roster_join(spark, messy):
+    lines = executed_plan(queries.quota_sample(spark, messy)).splitlines()
+    shuffles = [n for n, line in enumerate(lines) if "Exchange hashpartitioning(employee" in line]
+    assert len(shuffles) == 2
+    assert re.search(r"WindowGroupLimit .*stratum.*, 2, Partial", lines[shuffles[-1] + 1])
+
+
+def test_a_pool_without_a_quota_is_not_shuffled(spark):
+    roster = frame(spark, "employee bigint, audit_role string", [(1, "regular")])
+    candidates = spark.range(20_000).selectExpr(
+        "IF(id < 100, 'refusal', 'approval') AS pool",
+        "id AS candidate_id",
+        f"{PERIOD} AS period",
+        "id % 2 AS employee",
+        "string(id) AS stratum",
+    )
+    both, alone = (
+        shuffled_bytes(draw_fixed_quotas(rows, roster, fixed_quota_table(spark)))
+        for rows in (candidates, candidates.where("pool = 'refusal'"))
+    )
+    assert both == alone > 0
+
+
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_splits_a_hot_key_where_a_plain_join_does_not(spark, how):
     rows = spark.range(0, 200_000, numPartitions=8).selectExpr("id", "IF(id % 2 = 0, 1, id) AS key")
